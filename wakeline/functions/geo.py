@@ -42,6 +42,11 @@ def wrap_degrees(angle: Column) -> Column:
     return angle + F.when(angle >= 180, -360.0).when(angle < -180, 360.0).otherwise(0.0)
 
 
+def angle_between(course: Column, other: Column) -> Column:
+    """By how much two courses differ, from 0 to 180."""
+    return F.abs(wrap_degrees(other - course))
+
+
 def distance_km(a: Point, b: Point) -> Column:
     """The great-circle distance by the haversine formula; exactly 0 for equal positions."""
     along_meridian = F.pow(F.sin(F.radians(b.latitude - a.latitude) / 2), 2)

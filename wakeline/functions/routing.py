@@ -1,0 +1,82 @@
+"""The part of route imputation that runs inside tasks: A* search over the lanes around some gaps."""
+
+import heapq
+from collections import defaultdict
+
+import numpy as np
+import pandas as pd
+
+PATH_SCHEMA = (
+    "mmsi bigint, start_second bigint, seconds bigint, point_no int, share double, "
+    "longitude double, latitude double, method string"
+)
+
+# A path may join and leave the lanes this far from a gap's ends, at this cost for each kilometre.
+ACCESS_KM = 5.0
+OPEN_WATER_COST = 3.0
+MAX_DETOUR = 2.0
+DIRECT_STEP_KM = 10.0
+
+
+def route_gaps(gaps: pd.DataFrame, lanes: pd.DataFrame, radius_km: float, top_speed_kmh: float) -> pd.DataFrame:
+    """The points of each gap's path, with the ``share`` of the path's length that lies before each."""
+    ends = np.concatenate([lanes[[f"{side}_longitude", f"{side}_latitude"]] for side in ("from", "to")])
+    _, firsts, nodes = np.unique(np.r_[lanes.from_waypoint, lanes.to_waypoint], return_index=True, return_inverse=True)
+    waypoints = _vectors(ends[firsts].astype(float)) * radius_km
+    ways = defaultdict(list)
+    # A kilometre costs up to twice as much on a lane that few vessels use.
+    costs = lanes.length_km * (1 + 1 / lanes.vessels)
+    for source, *way in zip(*nodes.reshape(2, -1).tolist(), costs, lanes.vessels, lanes.only_mmsi, strict=True):
+        ways[source].append(way)
+
+    rows = []
+    for gap in gaps.itertuples():
+        known = np.array([[gap.start_longitude, gap.start_latitude], [gap.end_longitude, gap.end_latitude]])
+        start, end = _vectors(known) * radius_km
+        direct_km, reach_km = _arcs(np.array([start, end]), radius_km)[-1], top_speed_kmh * gap.seconds / 3600
+        path, method = np.vstack([start, waypoints[_search(ways, waypoints, start, end, gap.mmsi)], end]), "lanes"
+        if len(path) < 4 or _arcs(path, radius_km)[-1] > min(MAX_DETOUR * direct_km, reach_km):
+            method = "direct" if direct_km <= reach_km else "impossible"
+            path = np.linspace(start, end, int(direct_km // DIRECT_STEP_KM) + 3 if method == "direct" else 2)
+        x, y, z = path.T
+        degrees = np.degrees(np.c_[np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
+        degrees[[0, -1]] = known
+        sailed = _arcs(_vectors(degrees) * radius_km, radius_km)
+        shares = sailed / sailed[-1] if direct_km else np.linspace(0, 1, len(path))
+        rows += [(gap.mmsi, gap.start_second, gap.seconds, n, shares[n], *degrees[n], method) for n in range(len(path))]
+    return pd.DataFrame(rows)
+
+
+def _search(ways: dict, waypoints: np.ndarray, start: np.ndarray, end: np.ndarray, mmsi: int) -> list[int]:
+    """The waypoints of the cheapest path over lanes that not only this vessel sailed; none if there is none."""
+    from_start, to_end = (np.linalg.norm(waypoints - position, axis=1) for position in (start, end))
+    outside = -1
+    near = np.flatnonzero(from_start <= ACCESS_KM)
+    queue = sorted((cost + to_end[node], cost, node, outside) for node, cost in zip(near, from_start[near] * OPEN_WATER_COST))
+    came_from = {}
+    while queue and outside not in came_from:
+        _, spent, node, before = heapq.heappop(queue)
+        if came_from.setdefault(node, before) != before or node == outside:
+            continue
+        if to_end[node] <= ACCESS_KM:
+            total = spent + to_end[node] * OPEN_WATER_COST
+            heapq.heappush(queue, (total, total, outside, node))
+        for target, cost, vessels, only_mmsi in ways[node]:
+            if target not in came_from and (vessels > 1 or only_mmsi != mmsi):
+                heapq.heappush(queue, (spent + cost + to_end[target], spent + cost, target, node))
+    path, node = [], came_from.get(outside, outside)
+    while node != outside:
+        path.append(node)
+        node = came_from[node]
+    return path[::-1]
+
+
+def _vectors(degrees: np.ndarray) -> np.ndarray:
+    longitude, latitude = np.radians(degrees).T
+    return np.c_[np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+
+
+def _arcs(path: np.ndarray, radius_km: float) -> np.ndarray:
+    """The distance along a path on the sphere up to each of its points."""
+    chords = np.linalg.norm(np.diff(path, axis=0), axis=1)
+    return np.r_[0, np.cumsum(2 * radius_km * np.arcsin(np.minimum(chords / (2 * radius_km), 1)))]

@@ -49,6 +49,22 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("is_child = 1 AND degree > 1").isEmpty()
 
 
+def chain_heads(links: DataFrame) -> DataFrame:
+    """``node`` and the ``head`` of its chain, for acyclic links from a ``node`` to its one ``parent``.
+
+    Each pass follows the links four times over, so the passes are logarithmic in the longest chain.
+    """
+    links = materialize(links.select("node", "parent", F.lit(True).alias("moved")))
+    while not links.where("moved").isEmpty():
+        onward = links.select(F.col("node").alias("parent"), F.col("parent").alias("further"))
+        for _ in range(3):
+            links = links.join(onward, "parent", "left").select(
+                "node", F.coalesce("further", "parent").alias("parent"), F.col("further").isNotNull().alias("moved")
+            )
+        links = materialize(links)
+    return links.select("node", F.col("parent").alias("head"))
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``node`` and its weighted PageRank ``score``. A walker at a node without a way on jumps anywhere.
 

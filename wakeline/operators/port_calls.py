@@ -37,7 +37,7 @@ def port_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def passages(calls: DataFrame) -> DataFrame:
-    """Each vessel's moves from one call to the next at another port: when, from where and to where."""
+    """Each vessel's moves from one call to the next at another port: when, between which, and after which."""
     in_order = Ordering(("mmsi",), "arrival", "day")
     return (
         with_neighbours(calls.withColumn("day", utc_day("arrival")), in_order, ["port_id"])
@@ -48,13 +48,14 @@ def passages(calls: DataFrame) -> DataFrame:
             "next.arrival",
             F.col("port_id").alias("origin_id"),
             F.col("next.port_id").alias("destination_id"),
+            F.col("previous.port_id").alias("came_from_id"),
         )
     )
 
 
 def port_voyages(fixes: DataFrame, calls: DataFrame) -> DataFrame:
     """The passages with their ``hours``, the distance sailed and whether the track is ``complete``."""
-    moves = passages(calls)
+    moves = passages(calls).drop("came_from_id")
     # Calls last half an hour, so a vessel's day holds at most 49 passages.
     legs = join_within(with_legs(fixes), moves, ["mmsi"], "fix_time", ("departure", "arrival"), DAY)
     return (

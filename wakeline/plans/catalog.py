@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans import fleet, history, ingest, live, places, tracks
+from wakeline.plans import fleet, history, ingest, learning, live, places, tracks
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """The public functions of the query modules."""
     return {
         name: function
-        for module in (history, ingest, live, tracks, fleet, places)
+        for module in (history, ingest, live, tracks, fleet, places, learning)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import encounters, similarity, traffic, vessels
+from wakeline.operators import emissions, encounters, similarity, traffic, vessels
 from wakeline.operators.cleaning import ALL
 from wakeline.operators.core.spatial import MAP_CELL
 from wakeline.plans.inputs import Inputs
@@ -75,3 +75,10 @@ def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
     sketches = write_table(traffic.vessel_sketches(Inputs(spark, folder).fixes()), scratch_path(spark, "sketches"))
     periods = sketches.withColumn("fix_day", F.explode(F.array(F.col("fix_day").cast("string"), F.lit(ALL))))
     return traffic.estimate_vessels(periods, [*MAP_CELL, "fix_day"])
+
+
+def emission_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated fuel use and exhaust per vessel, day and cell of an eighth of a degree."""
+    inputs = Inputs(spark, folder)
+    sizes = vessels.vessel_registry(inputs.clean()).select("mmsi", "vessel_class", "length")
+    return emissions.emission_inventory(inputs.fixes(), materialize(sizes))

@@ -1,8 +1,8 @@
-"""Tracks set against places: ports, anchorages, sea zones and counting lines."""
+"""Tracks set against places: ports, anchorages, sea zones, counting lines and lanes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators import anchorages, passage_lines, port_network, tracks, zones
+from wakeline.operators import anchorages, anomalies, lanes, passage_lines, port_network, tracks, zones
 from wakeline.operators import port_calls as calls
 from wakeline.operators.port_lookup import with_nearest_port
 from wakeline.plans.inputs import Inputs
@@ -76,3 +76,16 @@ def passage_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily transits in each direction across the counting lines."""
     inputs = Inputs(spark, folder)
     return passage_lines.line_crossings(inputs.fixes(), inputs.table("passage_lines"))
+
+
+def shipping_lane_network(spark: SparkSession, folder: str) -> DataFrame:
+    """A routable network of waypoints and lanes, drawn from all tracks, as a list of directed edges."""
+    inputs = Inputs(spark, folder)
+    return lanes.lane_network(inputs.fixes(), inputs.table("ports")).drop("only_mmsi")
+
+
+def gap_route_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely path of each vessel that went dark under way, along the lanes that other vessels sailed."""
+    inputs = Inputs(spark, folder)
+    fixes = inputs.stored_fixes()
+    return lanes.impute_routes(anomalies.silences_under_way(fixes), lanes.lane_network(fixes, inputs.table("ports")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.jobs import exports
 from wakeline.jobs.fix_tables import build_fix_table, merge_positions
-from wakeline.operators import anomalies, shapes, tracks
+from wakeline.operators import anomalies, shapes, tracks, transmitters
 from wakeline.operators.fixes import live_fixes, reconcile
 from wakeline.plans.inputs import Inputs
 from wakeline.sources.scratch import scratch_path
@@ -93,6 +93,11 @@ def shared_identity_detection(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.shared_identities(Inputs(spark, folder).fixes())
 
 
+def shared_identity_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The positions sent under shared ids, each assigned to one of the real transmitters."""
+    return transmitters.split_shared_ids(Inputs(spark, folder).clean())
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Vessels that went dark under way, and whether others nearby were still heard."""
     return anomalies.reporting_gaps(Inputs(spark, folder).stored_fixes())
