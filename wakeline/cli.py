@@ -1,0 +1,205 @@
+"""Load, stream and analyse AIS vessel positions on Spark."""
+
+import argparse
+import datetime
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from wakeline.jobs import compaction, exports, fix_tables, history
+from wakeline.operators.archive import POLICY_ACTIONS, audit_archive
+from wakeline.operators.boxes import Box
+from wakeline.operators.events import latest_events, register_view
+from wakeline.plans.catalog import named_queries
+from wakeline.session import build_session
+from wakeline.sources.archive import HeaderError, list_archive
+from wakeline.sources.tables import read_table, write_table
+from wakeline.sources.topics import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic, read_feed_stream
+from wakeline.streaming import ingest, live_fixes, live_views, monitors, publish
+from wakeline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, drain, supervise
+
+Options = argparse.Namespace
+
+_REPORT_ROWS = 1000
+_VIEWS = {
+    "traffic": live_views.WindowTraffic,
+    "sessions": live_views.TrackSessions,
+    "silences": live_views.SilenceAlerts,
+    "proximity": live_views.ProximityAlerts,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if it met a missing, bad or refused file."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wakeline").setLevel(logging.INFO)
+    try:
+        return int(bool(options.run(SparkSession.getActiveSession() or build_session(options.master), options)))
+    except (FileNotFoundError, HeaderError) as error:
+        print(f"wakeline: {error}", file=sys.stderr)
+        return 1
+    except KeyboardInterrupt:
+        return 130
+
+
+def _process_history(spark: SparkSession, options: Options) -> None:
+    """Clean all daily CSV files into the history table, replacing it."""
+    _show(history.process_history(spark, options.source, options.target, multiline=options.multiline))
+
+
+def _load_days(spark: SparkSession, options: Options) -> bool:
+    """Validate, land, clean and store single days."""
+    report = history.load_days(
+        spark, options.source, options.archive, options.target, options.date, options.year, options.if_exists
+    )
+    _show(report.orderBy("request_id"))
+    return not report.where("action NOT IN ('loaded', 'replaced', 'skipped')").isEmpty()
+
+
+def _audit_archive(spark: SparkSession, options: Options) -> bool:
+    """List the missing, empty and wrongly named files of the raw archive."""
+    audit = audit_archive(list_archive(spark, options.archive), options.first_day, options.last_day)
+    faults = audit.where("status != 'ok'")
+    _show(faults.orderBy("file_path"))
+    return not faults.isEmpty()
+
+
+def _build_fixes(spark: SparkSession, options: Options) -> None:
+    """Build the table of fixes from the history table."""
+    fix_tables.build_fix_table(read_table(spark, options.history), options.target)
+
+
+def _extract(spark: SparkSession, options: Options) -> None:
+    """Write a period's fixes in each subscriber's areas as CSV files."""
+    fixes, subscriptions = read_table(spark, options.fixes), read_table(spark, options.subscriptions)
+    exports.export_extracts(fixes, subscriptions, options.first_day, options.last_day, options.target)
+
+
+def _publish_feed(spark: SparkSession, options: Options) -> None:
+    """Publish the position reports in captured feed messages as events."""
+    feed, boxes = read_feed_stream(spark, options.feed), options.box and [Box(*bounds) for bounds in options.box]
+    _wait(options, publish.start_feed_publisher(feed, _topic(options), options.root, boxes, _trigger(options)))
+
+
+def _backfill(spark: SparkSession, options: Options) -> None:
+    """Publish stored fixes as events."""
+    publish.backfill(read_table(spark, options.fixes), _topic(options), options.name)
+
+
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Append the log's records to the accepted and the rejected table."""
+    lake = ingest.EventLake(spark, options.root)
+    _wait(options, *ingest.start_ingest(_topic(options), lake, options.mode, options.starting, _trigger(options)))
+
+
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Repair quarantined records into the recovered table."""
+    _wait(options, ingest.start_recovery(ingest.EventLake(spark, options.root), _trigger(options)))
+
+
+def _live(spark: SparkSession, options: Options) -> None:
+    """Keep live fixes, latest positions, the log monitors and the chosen views up to date."""
+    root, trigger = options.root, _trigger(options)
+    records = _topic(options).read_stream(spark, options.starting, f"{root}/checkpoints")
+    views = [_VIEWS[name](spark, root) for name in dict.fromkeys(options.view)]
+    if options.zones:
+        views.append(live_views.GeofenceTransitions(spark, root, read_table(spark, options.zones)))
+    _wait(
+        options,
+        live_fixes.start_live_fixes(records, root, views, trigger),
+        live_fixes.start_latest_positions(records, root, trigger),
+        monitors.start_reject_rates(records, root, trigger),
+        monitors.start_heavy_senders(records, root, trigger),
+    )
+
+
+def _inspect(spark: SparkSession, options: Options) -> None:
+    """Show the latest accepted events, or run SQL on them as the view ais."""
+    accepted = ingest.EventLake(spark, options.root).read("accepted")
+    register_view(accepted)
+    _show(spark.sql(options.sql) if options.sql else latest_events(accepted))
+
+
+def _compact(spark: SparkSession, options: Options) -> None:
+    """Copy the accepted events into a few large files for each day."""
+    compacted = compaction.compact_events(ingest.EventLake(spark, options.root).read("accepted"), options.target)
+    _show(compaction.describe_days(compacted).orderBy("event_day"))
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = named_queries()[options.name](spark, options.data)
+    (write_table(result, options.output) if options.output else result).show(truncate=60)
+
+
+def _show(report: DataFrame) -> None:
+    report.show(_REPORT_ROWS, truncate=False)
+
+
+def _topic(options: Options) -> Topic:
+    return KafkaTopic(options.kafka, options.topic) if options.kafka else FolderTopic(options.log, options.topic)
+
+
+def _trigger(options: Options) -> Trigger:
+    return UNTIL_CAUGHT_UP if options.catch_up else {"processingTime": f"{options.every} seconds"}
+
+
+def _wait(options: Options, *queries: StreamingQuery) -> None:
+    (drain if options.catch_up else supervise)(*queries)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wakeline", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    period, topic, reading, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+
+    def command(run: Callable, *shared: argparse.ArgumentParser, **paths: str) -> argparse.ArgumentParser:
+        name = run.__name__.strip("_").replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
+        added.set_defaults(run=run)
+        for option, meaning in paths.items():
+            added.add_argument(f"--{option}", required=True, help=meaning)
+        return added
+
+    for end in ("--first-day", "--last-day"):
+        period.add_argument(end, required=True, type=datetime.date.fromisoformat, metavar="YYYY-MM-DD")
+    place = topic.add_mutually_exclusive_group(required=True)
+    place.add_argument("--kafka", metavar="SERVERS", help="the brokers that hold the topic")
+    place.add_argument("--log", metavar="FOLDER", help="a folder that stands in for the topic")
+    topic.add_argument("--topic", default=DEFAULT_TOPIC)
+    reading.add_argument("--starting", choices=("earliest", "latest"), default="latest", help="for the first run")
+    streaming.add_argument("--catch-up", action="store_true", help="stop once all present input is processed")
+    streaming.add_argument("--every", type=int, default=60, metavar="SECONDS", help="the micro-batch interval")
+
+    root, archive = "the job's folder of tables and checkpoints", "the folder that holds raw/<year>/"
+    table, fixes = "the history table", "the table of fixes"
+
+    added = command(_process_history, source="the folder of daily CSV files", target=table)
+    added.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    added = command(_load_days, source="the download folder, laid out like the archive", archive=archive, target=table)
+    added.add_argument("--year", type=int, help="default: the date's year, or 2024")
+    added.add_argument("--date", action="append", default=[], help="repeatable; default: 1 January of the year")
+    added.add_argument("--if-exists", choices=POLICY_ACTIONS, default="skip")
+    command(_audit_archive, period, archive=archive)
+    command(_build_fixes, history=table, target=fixes)
+    command(_extract, period, fixes=fixes, subscriptions="the table of boxes", target="the folder of extracts")
+    added = command(_publish_feed, topic, streaming, feed="Parquet with received_at and message", root=root)
+    added.add_argument("--box", action="append", nargs=4, type=float, metavar=("SOUTH", "NORTH", "WEST", "EAST"))
+    command(_backfill, topic, fixes=fixes, name="a name that keeps a rerun from publishing to a folder twice")
+    added = command(_ingest, topic, reading, streaming, root=root)
+    added.add_argument("--mode", choices=("strict", "lenient"), default="strict")
+    command(_recover, streaming, root=root)
+    added = command(_live, topic, reading, streaming, root=root)
+    added.add_argument("--view", action="append", choices=_VIEWS, default=[], help="repeatable")
+    added.add_argument("--zones", help="a table of sea zones, to keep geofence transitions too")
+    command(_inspect, root=root).add_argument("--sql", help="a statement to run instead")
+    command(_compact, root=root, target="the compacted table")
+    added = command(_query, data="the folder of input tables")
+    added.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    added.add_argument("--output", help="also store the whole result here as Parquet")
+    return parser

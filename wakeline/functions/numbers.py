@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also take Java literals such as 12f or 0x1p3, so the form is checked first.
+from wakeline.functions.logic import any_of
+
 DECIMAL_FORM = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_NOT_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 
 
 def parse_double(text: Column) -> Column:
-    """A decimal number, which may be space-padded, signed or in exponent form, or NaN or Infinity."""
-    return F.when(text.rlike(rf"\A *+(?:{DECIMAL_FORM}|{_NOT_FINITE}) *+\z"), text.try_cast("double"))
+    """A decimal number, which may be padded, signed or in exponent form, or NaN or Infinity."""
+    # The cast alone would also take Java literals such as 12f or 0x1p3. Looking for their letters costs a
+    # fraction of matching every value against a pattern.
+    java_literal = any_of(text.contains(letter) for letter in "dfxDFX") & ~text.rlike("(?i)inf")
+    return F.when(~java_literal, text.try_cast("double"))
 
 
 def parse_id(text: Column) -> Column:
@@ -20,8 +23,8 @@ def parse_id(text: Column) -> Column:
         F.when(magnitude < 1, 0).when(magnitude < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
     )
     without_fraction = F.regexp_replace(text, r"\.\d* *\z", "").try_cast("bigint")
-    whole_part = F.coalesce(text.try_cast("bigint"), without_fraction, from_exponent_form)
-    return F.when(text.rlike(rf"\A *+{DECIMAL_FORM} *+\z"), whole_part)
+    whole_part = F.when(text.rlike(rf"\A *+{DECIMAL_FORM} *+\z"), F.coalesce(without_fraction, from_exponent_form))
+    return F.coalesce(text.try_cast("bigint"), whole_part)
 
 
 def is_finite(value: Column) -> Column:

@@ -12,7 +12,7 @@ _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 def parse_time(text: Column) -> Column:
     """The UTC time written exactly ``yyyy-MM-dd HH:mm:ss``; null for other forms and impossible times."""
-    return F.when(text.rlike(_TIME_FORM), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_TIME_FORM), F.timestamp_seconds(F.unix_timestamp(text.try_cast("timestamp_ntz"))))
 
 
 def format_time(time: Column | str) -> Column:

@@ -16,6 +16,7 @@ ACCESS_KM = 5.0
 OPEN_WATER_COST = 3.0
 MAX_DETOUR = 2.0
 DIRECT_STEP_KM = 10.0
+SMOOTHING_PASSES = 3
 
 
 def route_gaps(gaps: pd.DataFrame, lanes: pd.DataFrame, radius_km: float, top_speed_kmh: float) -> pd.DataFrame:
@@ -34,8 +35,9 @@ def route_gaps(gaps: pd.DataFrame, lanes: pd.DataFrame, radius_km: float, top_sp
         known = np.array([[gap.start_longitude, gap.start_latitude], [gap.end_longitude, gap.end_latitude]])
         start, end = _vectors(known) * radius_km
         direct_km, reach_km = _arcs(np.array([start, end]), radius_km)[-1], top_speed_kmh * gap.seconds / 3600
-        path, method = np.vstack([start, waypoints[_search(ways, waypoints, start, end, gap.mmsi)], end]), "lanes"
-        if len(path) < 4 or _arcs(path, radius_km)[-1] > min(MAX_DETOUR * direct_km, reach_km):
+        passed = waypoints[_search(ways, waypoints, start, end, gap.mmsi)]
+        path, method = _fitted(passed, start, end) if len(passed) > 2 else None, "lanes"
+        if path is None or _arcs(path, radius_km)[-1] > min(MAX_DETOUR * direct_km, reach_km):
             method = "direct" if direct_km <= reach_km else "impossible"
             path = np.linspace(start, end, int(direct_km // DIRECT_STEP_KM) + 3 if method == "direct" else 2)
         x, y, z = path.T
@@ -71,6 +73,14 @@ def _search(ways: dict, waypoints: np.ndarray, start: np.ndarray, end: np.ndarra
     return path[::-1]
 
 
+def _fitted(waypoints: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Smooth the corners that the grid puts into a path, and shift it so that it begins and ends at the fixes."""
+    path = waypoints.copy()
+    for _ in range(SMOOTHING_PASSES):
+        path[1:-1] = (path[:-2] + 2 * path[1:-1] + path[2:]) / 4
+    return path + np.linspace(start - path[0], end - path[-1], len(path))
+
+
 def _vectors(degrees: np.ndarray) -> np.ndarray:
     longitude, latitude = np.radians(degrees).T
     return np.c_[np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]

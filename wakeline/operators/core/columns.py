@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """``withColumns`` for parsers whose result is both filtered on and kept.
+    """``withColumns`` for costly values, such as a parser's, that are filtered on afterwards.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once for each
-    mention. It does not push filters through a generator, so a generator of one row keeps a single parse.
+    mention. It does not push filters through a generator, so a generator of one row keeps the work single.
     """
     computed = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
     return (

@@ -2,11 +2,10 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.kernels import networks
 from wakeline.operators.core.joins import fits_broadcast, lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -14,11 +13,12 @@ from wakeline.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it reaches, for each node with an edge to another.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A chain shrinks geometrically, and no node's neighbours are ever gathered.
+    Every task first contracts the edges that it holds. What remains is settled by the large-star and small-star
+    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), in which a chain shrinks
+    geometrically and no node's neighbours are ever gathered.
     """
-    oriented = edges.select(F.greatest("source", "target").alias("node"), F.least("source", "target").alias("parent"))
-    links = materialize(oriented.where(F.col("node") != F.col("parent")).distinct())
+    evenly_spread = edges.select("source", "target").hint("rebalance", "source")
+    links = materialize(evenly_spread.mapInPandas(networks.contract, "node bigint, parent bigint"))
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
@@ -49,22 +49,6 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where("is_child = 1 AND degree > 1").isEmpty()
 
 
-def chain_heads(links: DataFrame) -> DataFrame:
-    """``node`` and the ``head`` of its chain, for acyclic links from a ``node`` to its one ``parent``.
-
-    Each pass follows the links four times over, so the passes are logarithmic in the longest chain.
-    """
-    links = materialize(links.select("node", "parent", F.lit(True).alias("moved")))
-    while not links.where("moved").isEmpty():
-        onward = links.select(F.col("node").alias("parent"), F.col("parent").alias("further"))
-        for _ in range(3):
-            links = links.join(onward, "parent", "left").select(
-                "node", F.coalesce("further", "parent").alias("parent"), F.col("further").isNotNull().alias("moved")
-            )
-        links = materialize(links)
-    return links.select("node", F.col("parent").alias("head"))
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``node`` and its weighted PageRank ``score``. A walker at a node without a way on jumps anywhere.
 
@@ -80,16 +64,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
 
 
 def _iterate_in_task(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["source", "target"]].to_numpy(), return_inverse=True)
-        (source, target), share = ends.reshape(-1, 2).T, graph["share"].to_numpy()
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(steps):
-            walked = damping * np.bincount(target, score[source] * share, len(nodes))
-            score = walked + (1 - walked.sum()) / len(nodes)
-        return pd.DataFrame({"node": nodes, "score": score})
-
-    return moves.groupBy().applyInPandas(iterate, "node bigint, score double")
+    return moves.groupBy().applyInPandas(
+        lambda graph: networks.random_walk(graph, damping, steps), "node bigint, score double"
+    )
 
 
 def _iterate_by_joins(moves: DataFrame, damping: float, steps: int) -> DataFrame:

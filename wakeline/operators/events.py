@@ -34,12 +34,12 @@ def decode_events(records: DataFrame) -> DataFrame:
 
     A healthy record is parsed once. Only a suspect one is parsed again, to tell its fields' types apart.
     """
-    text = F.col("raw_value")
-    parsed = with_columns_once(
-        records.withColumn("raw_value", payload_text(F.col("value"))), {"_quick": parse_event(text)}
+    text, quick, loose = F.col("raw_value"), F.col("_quick"), F.col("_loose")
+    parsed = (
+        records.withColumn("raw_value", payload_text(F.col("value")))
+        .withColumn("_quick", parse_event(text))
+        .withColumn("_loose", F.when(needs_second_look(quick), parse_loose_event(text)))
     )
-    quick, loose = F.col("_quick"), F.col("_loose")
-    parsed = with_columns_once(parsed, {"_loose": F.when(needs_second_look(quick), parse_loose_event(text))})
     healthy = quick.dropFields("_fault").withField("malformed", F.lit(False))
     event = F.when(loose.isNotNull(), type_event(loose)).otherwise(healthy)
     return _checked(parsed, event).drop("value", "_quick", "_loose")
@@ -76,8 +76,8 @@ def recover_events(quarantined: DataFrame) -> DataFrame:
     text, loose = F.col("raw_value"), F.col("_loose")
     repaired = loose.withField("mmsi", F.coalesce(loose["mmsi"], F.from_json(text, "MMSI variant")["MMSI"]))
     repaired = repaired.withField("base_date_time", F.regexp_replace(loose["base_date_time"], _ISO_TIME, "$1 $2"))
-    parsed = with_columns_once(quarantined.withColumnRenamed("reason", "_why"), {"_loose": parse_loose_event(text)})
-    checked = _checked(with_columns_once(parsed, {"_loose": repaired}), type_event(loose, unquote=True))
+    parsed = quarantined.withColumnRenamed("reason", "_why").withColumn("_loose", parse_loose_event(text))
+    checked = _checked(parsed.withColumn("_loose", repaired), type_event(loose, unquote=True))
     return checked.where(is_accepted()).select(*EVENT_FIELDS, *ORIGIN, F.col("_why").alias("reason"))
 
 
@@ -111,14 +111,10 @@ def latest_events(accepted: DataFrame, n: int = 10) -> DataFrame:
 
 def _checked(rows: DataFrame, typed_event: Column) -> DataFrame:
     """Add the fields of ``typed_event``, with the time parsed, and its first fault as ``reason``."""
-    event = F.col("_event")
-    rows = with_columns_once(rows, {"_event": typed_event})
-    rows = with_columns_once(rows, {"base_date_time": parse_time(event["base_date_time"])})
-    faults = (
-        event.isNull(),
-        event["malformed"],
-        any_of(event[name].isNull() for name in REQUIRED_COLUMNS),
-        F.col("base_date_time").isNull(),
-    )
+    event, time = F.col("_event"), F.col("base_date_time")
+    rows = rows.withColumn("_event", typed_event).withColumn("base_date_time", parse_time(event["base_date_time"]))
+    incomplete = any_of(event[name].isNull() for name in REQUIRED_COLUMNS)
+    faults = (event.isNull(), event["malformed"], incomplete, time.isNull())
     reason = F.coalesce(*(F.when(fault, name) for fault, name in zip(faults, REASONS, strict=True)))
-    return rows.withColumns({**{name: event[name] for name in ("mmsi", *MOTION)}, "reason": reason}).drop("_event")
+    fields = {name: event[name] for name in EVENT_FIELDS} | {"base_date_time": time, "reason": reason}
+    return with_columns_once(rows, fields).drop("_event")

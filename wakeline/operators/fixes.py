@@ -32,7 +32,8 @@ def valid_positions(clean: DataFrame) -> DataFrame:
 
 def one_per_second(positions: DataFrame, winner: Column, columns: Sequence[str]) -> DataFrame:
     """Keep ``columns`` of the struct that the aggregate ``winner`` picks for each vessel and second."""
-    chosen = positions.groupBy(*FIX_KEY).agg(winner.alias("winner"))
+    # This aggregate sorts by its keys. Reports come roughly in time order, so with time first there is little to do.
+    chosen = positions.groupBy("fix_time", "mmsi").agg(winner.alias("winner"))
     return chosen.select(*FIX_KEY, *(f"winner.{name}" for name in columns), utc_day("fix_time").alias("fix_day"))
 
 

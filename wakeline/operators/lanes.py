@@ -5,13 +5,12 @@ next on some vessel's way, so every track is a path in the network.
 """
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import routing
 from wakeline.functions.geo import EARTH_RADIUS_KM, KMH_PER_KNOT, Point, distance_km, interpolate, point, wrap_degrees
 from wakeline.functions.times import shift_time
+from wakeline.kernels import routing
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.port_lookup import with_port
 from wakeline.operators.tracks import MAX_SPEED_KMH, UNDER_WAY_KNOTS, with_legs
@@ -31,9 +30,6 @@ GAPS_PER_TASK = 500
 _COLUMNS = 360 * CELLS_PER_DEGREE
 _REGION = ("west", "east", "south", "north")
 
-# Sent along with the tasks, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(routing)
-
 
 def waypoint_id(position: Point) -> Column:
     """The number of the cell that holds a position."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KM_PER_DEGREE, Point, distance_km, on_globe, point, point_of
 from wakeline.functions.numbers import clamp
+from wakeline.operators.core.columns import with_columns_once
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL, SphereGrid, cover_box, flat_cell
 from wakeline.schemas import POSITION
@@ -79,9 +80,10 @@ def _nearest_candidates(cells: DataFrame, ports: DataFrame) -> DataFrame:
 
 
 def _narrowed(cells: DataFrame, cell: str, level: int) -> DataFrame:
-    ranged = cells.withColumn("ranged", F.sort_array(_ranged("candidates", _centre(F.col(cell), level))))
-    bound = F.col("ranged")[0]["km"] + _diameter_km(level)
-    return ranged.withColumn("candidates", F.filter("ranged", lambda found: found["km"] <= bound)["port"])
+    distances = F.transform("candidates", lambda port: distance_km(point(), point_of(port)))
+    ranged = cells.withColumns(_centre(F.col(cell), level)._asdict()).withColumn("distances", distances)
+    bounded = with_columns_once(ranged, {"bound": F.array_min("distances") + _diameter_km(level)})
+    return bounded.withColumn("candidates", F.filter("candidates", lambda _, n: F.get("distances", n) <= F.col("bound")))
 
 
 def _ranged(candidates: str, position: Point) -> Column:

@@ -65,17 +65,18 @@ def infer_column_types(raw: DataFrame, columns: Sequence[str] = ARCHIVE_COLUMNS)
 def _fitting_types(text: Column) -> Column:
     """The set of types that fit a trimmed value; null for no value."""
     as_int, as_bigint, as_double, as_timestamp = _TYPE_BITS.values()
-    whole = text.try_cast("bigint")
     integer_types = (
-        F.when(whole.between(-(2**31), 2**31 - 1), as_int | as_bigint | as_double)
-        .when(whole.isNotNull(), as_bigint | as_double)
+        F.when((F.octet_length(text) < 10) | text.try_cast("int").isNotNull(), as_int | as_bigint | as_double)
+        .when(text.try_cast("bigint").isNotNull(), as_bigint | as_double)
         .otherwise(as_double)
     )
+    # The cheap tests come first, so that the usual value meets one pattern at most.
     return (
-        F.when(text.rlike(r"\A[+-]?+\d++\z"), integer_types)
-        .when(text.rlike(rf"\A(?:{DECIMAL_FORM}|NaN|-?Infinity)\z"), as_double)
-        .when(parse_time(text).isNotNull(), as_timestamp)
-        .when(text != "", 0)
+        F.when(text.isin("NaN", "Infinity", "-Infinity"), as_double)
+        .when(text >= "A", 0)
+        .when(text.contains(":"), parse_time(text).isNotNull().cast("int") * as_timestamp)
+        .when(~text.contains(".") & text.rlike(r"\A[+-]?+\d++\z"), integer_types)
+        .when(text != "", text.rlike(rf"\A{DECIMAL_FORM}\z").cast("int") * as_double)
     )
 
 

@@ -3,22 +3,18 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import thinning
 from wakeline.functions.geo import EARTH_RADIUS_KM
 from wakeline.functions.times import DAY, seconds_between
+from wakeline.kernels import thinning
 from wakeline.operators.tracks import with_segments
 from wakeline.schemas import FIX_KEY, POSITION
 
 TOLERANCE_KM = 0.1
 STRETCH_SECONDS = 16 * DAY
 
-# Sent along with the tasks, so that executors do not need this package installed.
-cloudpickle.register_pickle_by_value(thinning)
-
 
 def simplify_tracks(
     fixes: DataFrame, tolerance_km: float = TOLERANCE_KM, stretch_seconds: int = STRETCH_SECONDS

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.ais import known_text
 from wakeline.functions.geo import KMH_PER_KNOT, distance_km, point, travel
-from wakeline.functions.times import HOUR, MINUTE, seconds_between, slot, utc_day
+from wakeline.functions.times import HOUR, MINUTE, seconds_between, slot
 from wakeline.operators.anomalies import shared_identities
-from wakeline.operators.core.graphs import chain_heads
+from wakeline.operators.core.graphs import connected_components
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import nearby_candidates
 from wakeline.operators.fixes import one_per_second, track_fixes, valid_positions
@@ -61,15 +61,15 @@ def chain_reports(reports: DataFrame) -> DataFrame:
         .where(wait.between(1, MAX_LEG_SECONDS) & (miss <= GATE_KM))
         .select(
             (miss + wait / MINUTE * KM_PER_MINUTE_WAITED).alias("cost"),
-            F.col("a.report").alias("parent"),
-            F.col("b.report").alias("node"),
+            F.col("a.report").alias("source"),
+            F.col("b.report").alias("target"),
         )
     )
     # Every option is offered to both of its ends, and becomes a link if it is the first choice of both.
-    offers = options.select(F.struct("*").alias("option"), F.posexplode(F.array("parent", "node")).alias("end", "to"))
+    offers = options.select(F.struct("*").alias("option"), F.posexplode(F.array("source", "target")).alias("end", "to"))
     choices = offers.groupBy("end", "to").agg(F.min("option").alias("option"))
-    links = choices.groupBy("option.node", "option.parent").count().where(F.col("count") == 2).drop("count")
-    chained = reports.join(chain_heads(links).toDF("report", "head"), "report", "left")
+    links = choices.groupBy("option.source", "option.target").count().where(F.col("count") == 2).drop("count")
+    chained = reports.join(connected_components(links).toDF("report", "head"), "report", "left")
     return chained.withColumn("transmitter_id", F.coalesce("head", "report")).drop("head", "report")
 
 
