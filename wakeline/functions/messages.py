@@ -24,6 +24,11 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def has_content(text: Column) -> Column:
+    """Whether there is anything but JSON white space; never null."""
+    return is_true(F.btrim(text, F.lit(" \t\r\n")) != "")
+
+
 def json_integer(value: Column) -> Column:
     """A variant as a 64-bit integer; null unless the JSON text was one."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

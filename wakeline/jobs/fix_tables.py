@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.operators.fixes import tag_source, track_fixes, unify
+from wakeline.operators.fixes import least_per_second, tag_source, track_fixes, unify
 from wakeline.schemas import MOTION_SCHEMA
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import PartitionedTable
@@ -29,6 +29,16 @@ def build_fix_table(clean: DataFrame, target: str) -> DataFrame:
     return table.read()
 
 
+def extend_fix_table(clean: DataFrame, target: str) -> DataFrame:
+    """Add the fixes in newly loaded history to the table, which ends up as if it had been built from all of it.
+
+    Only the days on which the new rows fall are rewritten, among them the earlier days of late rows.
+    """
+    table = fix_table(clean.sparkSession, target)
+    table.merge(materialize(track_fixes(clean)), lambda stored, new: least_per_second(stored.unionByName(new)))
+    return table.read()
+
+
 def merge_positions(
     spark: SparkSession, target: str, history: DataFrame | None = None, live: DataFrame | None = None
 ) -> DataFrame:
@@ -37,9 +47,9 @@ def merge_positions(
     sides = [tag_source(fixes, name) for name, fixes in (("history", history), ("live", live)) if fixes is not None]
     if not sides:
         return table.read()
-    incoming = reduce(lambda a, b: a.unionByName(b), sides)
+    incoming = reduce(unify, sides)
     if table.exists():
         table.merge(materialize(incoming), unify)
     else:
-        table.append(unify(table.read(), incoming))
+        table.append(incoming)
     return table.read()

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from wakeline.functions.archive_names import archive_day
 from wakeline.operators.archive import POLICY_ACTIONS, decide_loads, resolve_requests
 from wakeline.operators.cleaning import cast_positions, clean_positions, cleaning_counts, drop_incomplete
+from wakeline.operators.core.joins import lookup_join
 from wakeline.schemas import ARCHIVE_COLUMNS, MEASURES, REQUEST_SCHEMA
-from wakeline.sources.archive import daily_files, land_files, list_archive, read_positions_csv
+from wakeline.sources.archive import daily_files, list_archive, read_positions_csv
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import PartitionedTable, small_frame, write_table
+from wakeline.sources.transfer import copy_files
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +50,15 @@ def process_history(spark: SparkSession, source: str, target: str, *, multiline:
     """Replace the table at ``target`` with the clean rows of all daily CSV files below ``source``.
 
     Returns one row with the input, clean and removed counts. They are taken during the write, so the files
-    are read once and nothing is shuffled. A bad header fails the job before the table is touched.
+    are read once. A bad header, or a source without any daily file, fails the job before the table is touched.
     """
-    raw = read_positions_csv(spark, source, daily_files(spark, source), multiline=multiline)
+    paths = daily_files(spark, source)
+    if not paths:
+        raise FileNotFoundError(f"{source} holds no daily CSV file")
     counts = Observation()
-    write_table(with_day(drop_incomplete(cast_positions(raw).observe(counts, *cleaning_counts()))), target, DAY)
+    typed = cast_positions(read_positions_csv(spark, source, paths, multiline=multiline))
+    clean = drop_incomplete(typed.observe(counts, *cleaning_counts()))
+    write_table(_with_day_of_file(clean, paths), target, DAY)
     report = counts.get
     log.info("Processed %s into %s: %s", source, target, report)
     return small_frame(spark, [report.values()], ", ".join(f"{name} bigint" for name in report))
@@ -102,12 +108,18 @@ def serve_requests(
     writes = decided.where(F.col("action").isin("loaded", "replaced"))
     first_writes = writes.groupBy("file_path").agg(F.min("request_id").alias("first_write"))
     paths = sorted(row.file_path for row in first_writes.collect())
-    land_files(spark, source, archive, paths)
+    copy_files(spark, source, archive, paths)
     clean = clean_positions(read_positions_csv(spark, archive, paths, multiline=multiline))
-    table.replace(with_day(clean), table.partitions_of(writes))
+    table.replace(_with_day_of_file(clean, paths), table.partitions_of(writes), gather=False)
 
     written = F.col("request_id") >= F.col("first_write")
     records = F.when(written, F.col("records_after")).when(valid, F.col("records_before"))
     return with_count(decided.join(first_writes, "file_path", "left"), "records_after").select(
         "request_id", "file_path", "action", F.coalesce(records, F.lit(0)).alias("stored_records")
     )
+
+
+def _with_day_of_file(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """``with_day`` for the rows of known files, with each name taken apart once instead of once for every row."""
+    days = with_day(small_frame(rows.sparkSession, [(path,) for path in paths], "file_path string"))
+    return lookup_join(rows, days, ["file_path"], "left").select(rows["*"], *DAY)

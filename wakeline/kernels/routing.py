@@ -1,4 +1,7 @@
-"""The part of route imputation that runs inside tasks: A* search over the lanes around some gaps."""
+"""The part of route imputation that runs inside tasks: A* search over the lanes around some gaps.
+
+Positions are vectors from the Earth's centre, in kilometres, so the antimeridian needs no special care.
+"""
 
 import heapq
 from collections import defaultdict
@@ -18,61 +21,87 @@ MAX_DETOUR = 2.0
 DIRECT_STEP_KM = 10.0
 SMOOTHING_PASSES = 3
 
+# The node that stands for the gap's ends, which lie off the network.
+_OUTSIDE = -1
+
 
 def route_gaps(gaps: pd.DataFrame, lanes: pd.DataFrame, radius_km: float, top_speed_kmh: float) -> pd.DataFrame:
     """The points of each gap's path, with the ``share`` of the path's length that lies before each."""
-    ends = np.concatenate([lanes[[f"{side}_longitude", f"{side}_latitude"]] for side in ("from", "to")])
-    _, firsts, nodes = np.unique(np.r_[lanes.from_waypoint, lanes.to_waypoint], return_index=True, return_inverse=True)
-    waypoints = _vectors(ends[firsts].astype(float)) * radius_km
-    ways = defaultdict(list)
-    # A kilometre costs up to twice as much on a lane that few vessels use.
-    costs = lanes.length_km * (1 + 1 / lanes.vessels)
-    for source, *way in zip(*nodes.reshape(2, -1).tolist(), costs, lanes.vessels, lanes.only_mmsi, strict=True):
-        ways[source].append(way)
-
+    waypoints, ways = _network(lanes, radius_km)
     rows = []
     for gap in gaps.itertuples():
         known = np.array([[gap.start_longitude, gap.start_latitude], [gap.end_longitude, gap.end_latitude]])
-        start, end = _vectors(known) * radius_km
-        direct_km, reach_km = _arcs(np.array([start, end]), radius_km)[-1], top_speed_kmh * gap.seconds / 3600
+        start, end = _vectors(known, radius_km)
         passed = waypoints[_search(ways, waypoints, start, end, gap.mmsi)]
-        path, method = _fitted(passed, start, end) if len(passed) > 2 else None, "lanes"
-        if path is None or _arcs(path, radius_km)[-1] > min(MAX_DETOUR * direct_km, reach_km):
-            method = "direct" if direct_km <= reach_km else "impossible"
-            path = np.linspace(start, end, int(direct_km // DIRECT_STEP_KM) + 3 if method == "direct" else 2)
-        x, y, z = path.T
-        degrees = np.degrees(np.c_[np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
-        degrees[[0, -1]] = known
-        sailed = _arcs(_vectors(degrees) * radius_km, radius_km)
-        shares = sailed / sailed[-1] if direct_km else np.linspace(0, 1, len(path))
-        rows += [(gap.mmsi, gap.start_second, gap.seconds, n, shares[n], *degrees[n], method) for n in range(len(path))]
+        path, method = _chosen_path(passed, start, end, top_speed_kmh * gap.seconds / 3600, radius_km)
+        points = _degrees(path)
+        points[[0, -1]] = known
+        sailed = _sailed_km(_vectors(points, radius_km), radius_km)
+        shares = np.linspace(0, 1, len(points)) if (start == end).all() else sailed / sailed[-1]
+        for point_no, (share, position) in enumerate(zip(shares, points, strict=True)):
+            rows.append((gap.mmsi, gap.start_second, gap.seconds, point_no, share, *position, method))
     return pd.DataFrame(rows)
 
 
+def _network(lanes: pd.DataFrame, radius_km: float) -> tuple[np.ndarray, dict]:
+    """The waypoints' positions, and for each one's index the lanes that leave it."""
+    ends = np.concatenate([lanes[[f"{side}_longitude", f"{side}_latitude"]] for side in ("from", "to")])
+    _, firsts, nodes = np.unique(np.r_[lanes.from_waypoint, lanes.to_waypoint], return_index=True, return_inverse=True)
+    sources, targets = nodes.reshape(2, -1).tolist()
+    # A kilometre costs up to twice as much on a lane that few vessels use.
+    costs = lanes.length_km * (1 + 1 / lanes.vessels)
+    ways = defaultdict(list)
+    for source, *way in zip(sources, targets, costs, lanes.vessels, lanes.only_mmsi, strict=True):
+        ways[source].append(way)
+    return _vectors(ends[firsts].astype(float), radius_km), ways
+
+
 def _search(ways: dict, waypoints: np.ndarray, start: np.ndarray, end: np.ndarray, mmsi: int) -> list[int]:
     """The waypoints of the cheapest path over lanes that not only this vessel sailed; none if there is none."""
     from_start, to_end = (np.linalg.norm(waypoints - position, axis=1) for position in (start, end))
-    outside = -1
-    near = np.flatnonzero(from_start <= ACCESS_KM)
-    queue = sorted((cost + to_end[node], cost, node, outside) for node, cost in zip(near, from_start[near] * OPEN_WATER_COST))
-    came_from = {}
-    while queue and outside not in came_from:
+    queue, came_from = [], {}
+
+    def offer(node: int, before: int, spent: float) -> None:
+        at_least = spent if node == _OUTSIDE else spent + to_end[node]
+        heapq.heappush(queue, (at_least, spent, node, before))
+
+    for node in np.flatnonzero(from_start <= ACCESS_KM):
+        offer(node, _OUTSIDE, from_start[node] * OPEN_WATER_COST)
+    while queue:
         _, spent, node, before = heapq.heappop(queue)
-        if came_from.setdefault(node, before) != before or node == outside:
+        if node in came_from:
             continue
+        came_from[node] = before
+        if node == _OUTSIDE:
+            break
         if to_end[node] <= ACCESS_KM:
-            total = spent + to_end[node] * OPEN_WATER_COST
-            heapq.heappush(queue, (total, total, outside, node))
+            offer(_OUTSIDE, node, spent + to_end[node] * OPEN_WATER_COST)
         for target, cost, vessels, only_mmsi in ways[node]:
             if target not in came_from and (vessels > 1 or only_mmsi != mmsi):
-                heapq.heappush(queue, (spent + cost + to_end[target], spent + cost, target, node))
-    path, node = [], came_from.get(outside, outside)
-    while node != outside:
+                offer(target, node, spent + cost)
+
+    path, node = [], came_from.get(_OUTSIDE, _OUTSIDE)
+    while node != _OUTSIDE:
         path.append(node)
         node = came_from[node]
     return path[::-1]
 
 
+def _chosen_path(
+    passed: np.ndarray, start: np.ndarray, end: np.ndarray, reach_km: float, radius_km: float
+) -> tuple[np.ndarray, str]:
+    """The path along the waypoints ``passed`` if it is plausible, or else the great circle; and which it is."""
+    ends = np.array([start, end])
+    direct_km = _sailed_km(ends, radius_km)[-1]
+    if direct_km > reach_km:
+        return ends, "impossible"
+    if len(passed) > 2:
+        path = _fitted(passed, start, end)
+        if _sailed_km(path, radius_km)[-1] <= min(MAX_DETOUR * direct_km, reach_km):
+            return path, "lanes"
+    return np.linspace(start, end, int(direct_km // DIRECT_STEP_KM) + 3), "direct"
+
+
 def _fitted(waypoints: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Smooth the corners that the grid puts into a path, and shift it so that it begins and ends at the fixes."""
     path = waypoints.copy()
@@ -81,12 +110,18 @@ def _fitted(waypoints: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return path + np.linspace(start - path[0], end - path[-1], len(path))
 
 
-def _vectors(degrees: np.ndarray) -> np.ndarray:
+def _vectors(degrees: np.ndarray, radius_km: float) -> np.ndarray:
     longitude, latitude = np.radians(degrees).T
-    return np.c_[np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)]
+    from_axis = np.cos(latitude)
+    return radius_km * np.c_[from_axis * np.cos(longitude), from_axis * np.sin(longitude), np.sin(latitude)]
+
+
+def _degrees(vectors: np.ndarray) -> np.ndarray:
+    x, y, z = vectors.T
+    return np.degrees(np.c_[np.arctan2(y, x), np.arctan2(z, np.hypot(x, y))])
 
 
-def _arcs(path: np.ndarray, radius_km: float) -> np.ndarray:
+def _sailed_km(path: np.ndarray, radius_km: float) -> np.ndarray:
     """The distance along a path on the sphere up to each of its points."""
     chords = np.linalg.norm(np.diff(path, axis=0), axis=1)
     return np.r_[0, np.cumsum(2 * radius_km * np.arcsin(np.minimum(chords / (2 * radius_km), 1)))]

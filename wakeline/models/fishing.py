@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import angle_between
 from wakeline.models.forest import Forest
-from wakeline.operators.cleaning import timed_reports
 from wakeline.operators.tracks import speed_kmh, with_legs
 from wakeline.schemas import FIX_KEY
 
-FISHING_STATUS = "7"
-
 _FEATURES = ("sog", "sog_before", "sog_after", "turn_before", "turn_after", "speed_kmh", "progress_kmh")
 _FOREST = Forest(_FEATURES, classes=2, depth=6)
 
 
-def declarations(clean: DataFrame) -> DataFrame:
-    """Per vessel and second, whether any report ``declared`` fishing; null if none gave a status."""
-    seconds = timed_reports(clean).groupBy("mmsi", F.col("report_time").alias("fix_time"))
-    return seconds.agg(F.bool_or(F.nullif(F.col("status"), F.lit("")) == FISHING_STATUS).alias("declared"))
-
-
 def movement_features(fixes: DataFrame) -> DataFrame:
     """Speed and turning at each fix and its two neighbours. Fishing is slow, winding and makes little progress."""
     return with_legs(fixes, ["sog", "cog"]).select(

@@ -32,7 +32,8 @@ def departures(passages: DataFrame, fixes: DataFrame) -> DataFrame:
 def train(leaving: DataFrame, ports: DataFrame, folder: str) -> None:
     """Store each origin's options and the forest, learned from materialized departures with a destination."""
     places = located_ports(ports).select("port_id", *POSITION)
-    neighbours = nearby_candidates(places, places, [], NEARBY_KM).where(distance_km(point("a."), point("b.")) <= NEARBY_KM)
+    is_near = distance_km(point("a."), point("b.")) <= NEARBY_KM
+    neighbours = nearby_candidates(places, places, [], NEARBY_KM).where(is_near)
     links = (
         leaving.select("origin_id", "destination_id", F.lit(1), F.lit(0))
         .union(leaving.select("destination_id", "origin_id", F.lit(0), F.lit(1)))
@@ -54,13 +55,15 @@ def predict(leaving: DataFrame, ports: DataFrame, folder: str) -> DataFrame:
     choices = _FOREST.apply(options, folder).groupBy(*_DEPARTURE).agg(best.alias("predicted_id"))
     first_ports = [row.port_id for row in ports.select("port_id").orderBy("port_id").take(2)]
     any_other = (F.when(F.col("origin_id") != port, F.lit(port)) for port in first_ports)
-    return leaving.join(choices, list(_DEPARTURE), "left").withColumn("predicted_id", F.coalesce("predicted_id", *any_other))
+    chosen = leaving.join(choices, list(_DEPARTURE), "left")
+    return chosen.withColumn("predicted_id", F.coalesce("predicted_id", *any_other))
 
 
 def _options(leaving: DataFrame, routes: DataFrame, ports: DataFrame) -> DataFrame:
     """One row of features for each departure and port that it may be bound for."""
     is_return = F.col("option_id").eqNullSafe(F.col("came_from_id"))
-    back = lookup_join(leaving.withColumn("option_id", F.col("came_from_id")), routes, ["origin_id", "option_id"], "left")
+    returning = leaving.withColumn("option_id", F.col("came_from_id"))
+    back = lookup_join(returning, routes, ["origin_id", "option_id"], "left")
     options = lookup_join(leaving, routes, ["origin_id"]).where(~is_return).unionByName(back)
     targets = ports.select(F.col("port_id").alias("option_id"), *point().named("port_"))
     off_course = angle_between(F.col("cog"), bearing(point(), point("port_")))

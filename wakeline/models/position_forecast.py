@@ -28,7 +28,7 @@ _PRIOR_CASES = 8
 def forecast_cases(fixes: DataFrame) -> DataFrame:
     """Each fix under way with its target: the first fix of its segment that is at least half an hour later."""
     pieces = materialize(
-        with_segments(fixes, ["cog"]).select(
+        with_segments(fixes, ["sog", "cog"]).select(
             *FIX_KEY,
             "segment_no",
             *MOTION,
@@ -46,10 +46,9 @@ def forecast_cases(fixes: DataFrame) -> DataFrame:
 
 def train(cases: DataFrame, folder: str) -> None:
     """Fit and store both tables of corrections by least squares. ``cases`` is read once for each."""
-    sailed, drift = distance_km(point(), point("target_")), F.radians(bearing(point(), point("target_")) - F.col("cog"))
-    misses = _described(cases).withColumns(
-        {"along": sailed * F.cos(drift) / F.col("reckoned_km") - 1, "across": sailed * F.sin(drift) / F.col("reckoned_km")}
-    )
+    sailed = distance_km(point(), point("target_")) / F.col("reckoned_km")
+    drift = F.radians(bearing(point(), point("target_")) - F.col("cog"))
+    misses = _described(cases).withColumns({"along": sailed * F.cos(drift) - 1, "across": sailed * F.sin(drift)})
     weight = F.col("reckoned_km") * F.col("reckoned_km")
     trust = F.count("*") / (F.count("*") + _PRIOR_CASES)
     for name, keys in _TABLES.items():

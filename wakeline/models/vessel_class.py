@@ -30,6 +30,7 @@ _FOREST = Forest(_TRAITS, classes=len(CLASSES), trees=48, depth=7, min_leaf_rows
 def movement_traits(fixes: DataFrame) -> DataFrame:
     """One row of movement traits for each vessel with enough fixes. Nothing that it declares goes in."""
     sog, sailing = F.col("sog"), F.col("sog") >= UNDER_WAY_KNOTS
+    local_hour = F.pmod(slot("fix_time", HOUR) + F.col("longitude") / 15, 24)
 
     def share(condition: Column) -> Column:
         return F.avg(condition.cast("int"))
@@ -44,7 +45,7 @@ def movement_traits(fixes: DataFrame) -> DataFrame:
         "report_interval": F.avg(F.when(sailing & F.col("plausible"), F.col("seconds"))),
         "heading_share": share(F.col("heading").isNotNull()),
         "departure_rate": share(sailing & (F.col("previous.sog") < UNDER_WAY_KNOTS)),
-        "daytime_share": share(F.when(sailing, F.pmod(slot("fix_time", HOUR) + F.col("longitude") / 15, 24).between(6, 18))),
+        "daytime_share": share(F.when(sailing, local_hour.between(6, 18))),
     }
     # Cutting the last digits keeps the order of summation from ever reaching a tree's decision.
     aggregates = (F.bround(traits[name], 6).alias(name) for name in _TRAITS)

@@ -59,8 +59,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     share = (F.col("weight") / F.col("leaving")).alias("share")
     moves = lookup_join(edges, leaving, ["source"]).select("source", "target", share)
     steps = math.ceil(math.log(tolerance / 2, damping))
-    iterate = _iterate_in_task if fits_broadcast(edges) else _iterate_by_joins
-    return iterate(moves, damping, steps)
+    if fits_broadcast(edges):
+        return _iterate_in_task(moves, damping, steps)
+    return _iterate_by_joins(materialize(moves), damping, steps, tolerance)
 
 
 def _iterate_in_task(moves: DataFrame, damping: float, steps: int) -> DataFrame:
@@ -69,17 +70,17 @@ def _iterate_in_task(moves: DataFrame, damping: float, steps: int) -> DataFrame:
     )
 
 
-def _iterate_by_joins(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    moves = materialize(moves)
-    nodes = materialize(moves.select(F.explode(F.array("source", "target")).alias("node")).distinct())
-    size = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / size))
+def _iterate_by_joins(moves: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
+    """Follow one walker from each node until nearly all have jumped. Scores are in proportion to the visits."""
+    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    state = materialize(nodes.withColumns({"walkers": F.lit(1.0), "visits": F.lit(1.0)}))
     for _ in range(steps):
-        arriving = lookup_join(moves, scores.withColumnRenamed("node", "source"), ["source"]).select(
-            F.col("target").alias("node"), (damping * F.col("score") * F.col("share")).alias("walked")
-        )
-        everyone = arriving.unionByName(nodes.withColumn("walked", F.lit(0.0)))
-        walked = materialize(everyone.groupBy("node").agg(F.sum("walked").alias("walked")))
-        jumping = 1 - walked.agg(F.sum("walked")).first()[0]
-        scores = walked.select("node", (F.col("walked") + jumping / size).alias("score"))
-    return scores
+        walkers, visits = state.agg(F.sum("walkers"), F.sum("visits")).first()
+        if walkers <= tolerance * (1 - damping) * visits:
+            break
+        walking = state.where(F.col("walkers") > 0).select(F.col("node").alias("source"), "walkers")
+        onward = damping * F.col("walkers") * F.col("share")
+        arriving = lookup_join(moves, walking, ["source"]).select("target", onward, onward)
+        everyone = state.withColumn("walkers", F.lit(0.0)).union(arriving)
+        state = materialize(everyone.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("walkers", "visits"))))
+    return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))

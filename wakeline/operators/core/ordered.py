@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wakeline.functions.logic import is_true
+from wakeline.functions.logic import all_of, is_true
 
 Continues = Callable[[Column, Column], Column]
 Aggregate = Callable[[str], Column]
@@ -108,7 +108,7 @@ def collapse_runs(
 
 
 def label_runs(rows: DataFrame, ordering: Ordering, continues: Continues, carry: Sequence[str] = ()) -> DataFrame:
-    """Like ``collapse_runs``, but keeps every row.
+    """Like ``collapse_runs``, but keeps every row, with the columns of the ordering and those in ``carry``.
 
     Adds ``run_no``, which counts a key's runs from 1, and two structs of ``ordering.by`` and the ``carry``
     columns: the run's ``first`` row, and the ``previous`` row of the run, which is null for the first.
@@ -118,6 +118,9 @@ def label_runs(rows: DataFrame, ordering: Ordering, continues: Continues, carry:
     this = F.struct(*fields)
     inside, across = ordering.in_block(), ordering.across_blocks()
 
+    # Spark reads one shuffle twice only if both branches are alike below it. Left to itself, the optimiser
+    # would prune their columns differently and push the join's null checks into just one of them.
+    rows = rows.select(*keys, block, *fields).where(all_of(F.col(name).isNotNull() for name in (*keys, block)))
     local = _number_runs(rows, inside, continues, this, this).withColumn(
         "first", F.last(F.when(~F.col("_linked"), this), ignorenulls=True).over(_so_far(inside))
     )

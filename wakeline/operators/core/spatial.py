@@ -12,6 +12,9 @@ from wakeline.operators.core.joins import sharded_join
 MAP_CELL = ("cell_x", "cell_y")
 PAIR_SHARD_ROWS = 2_000
 
+# Keeps rounding from losing a position that lies exactly on the edge of a search circle.
+_SLACK_DEGREES = 1e-9
+
 
 def flat_cell(position: Point, per_degree: float) -> dict[str, Column]:
     """``cell_x`` and ``cell_y`` on a plain degree grid. Positions off the map fall into its border cells."""
@@ -46,7 +49,7 @@ class SphereGrid:
 
     def cover(self, rows: DataFrame, centre: Point, radius_km: Column | float) -> DataFrame:
         """Repeat each row for every ``cell`` that can hold a position within ``radius_km`` of ``centre``."""
-        reach = F.lit(radius_km) / KM_PER_DEGREE + 1e-9
+        reach = F.lit(radius_km) / KM_PER_DEGREE + _SLACK_DEGREES
         sideways = F.degrees(F.asin(F.sin(F.radians(reach)) / F.cos(F.radians(centre.latitude))))
         width = F.when(F.abs(centre.latitude) + reach < 89.999, sideways).otherwise(180.0)
         south, north = (self._band(clamp(centre.latitude + side * reach, -90.0, 90.0)) for side in (-1, 1))
@@ -90,4 +93,5 @@ def nearby_candidates(seekers: DataFrame, targets: DataFrame, on: Sequence[str],
     grid = SphereGrid(2 * radius_km)
     visits = grid.cover(seekers, point(), radius_km).select(*on, "cell", packed(seekers, "a"))
     homes = targets.select(*on, grid.cell(point()).alias("cell"), packed(targets, "b"))
-    return sharded_join(homes, visits, [*on, "cell"], "inner", PAIR_SHARD_ROWS).drop("cell")
+    in_reach = F.abs(F.col("a.latitude") - F.col("b.latitude")) <= radius_km / KM_PER_DEGREE + _SLACK_DEGREES
+    return sharded_join(homes, visits, [*on, "cell"], "inner", PAIR_SHARD_ROWS).where(in_reach).drop("cell")

@@ -44,7 +44,7 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
         materialize(together),
         Ordering(PAIR, "grid_time", "day"),
         lambda before, after: seconds_between(before["grid_time"], after["grid_time"]) == GRID_SECONDS,
-        POSITION,
+        (*POSITION, "km"),
     )
     stays_put = F.max(distance_km(point("first."), point())) <= RENDEZVOUS_KM
     return (

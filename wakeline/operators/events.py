@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.logic import any_of
 from wakeline.functions.messages import (
     event_json,
+    has_content,
     needs_second_look,
     parse_event,
     parse_loose_event,
@@ -46,10 +47,13 @@ def decode_events(records: DataFrame) -> DataFrame:
 
 
 def is_accepted(mode: Mode = "strict") -> Column:
-    """Whether a decoded record is accepted; never null."""
+    """Whether a decoded record is accepted; never null.
+
+    Lenient mode goes by the text alone, so the query that collects its rejects parses no JSON.
+    """
     if mode not in ("strict", "lenient"):
         raise ValueError(f"The mode must be strict or lenient, not {mode!r}")
-    return F.col("reason").isNull() if mode == "strict" else ~F.col("reason").eqNullSafe("empty_payload")
+    return F.col("reason").isNull() if mode == "strict" else has_content(F.col("raw_value"))
 
 
 def accepted_events(decoded: DataFrame, mode: Mode = "strict", now: Column | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.ais import NOT_AVAILABLE, available
-from wakeline.functions.geo import distance_km, on_globe, point, point_of
+from wakeline.functions.geo import distance_km, on_globe, point
 from wakeline.functions.times import utc_day
 from wakeline.operators.cleaning import timed_reports
 from wakeline.operators.core.joins import lookup_join
@@ -37,14 +37,19 @@ def one_per_second(positions: DataFrame, winner: Column, columns: Sequence[str])
     return chosen.select(*FIX_KEY, *(f"winner.{name}" for name in columns), utc_day("fix_time").alias("fix_day"))
 
 
-def track_fixes(clean: DataFrame) -> DataFrame:
-    """The fixes in clean history. Of conflicting reports the least wins, so row order does not matter."""
+def least_per_second(positions: DataFrame) -> DataFrame:
+    """One fix for each vessel and second. The least position wins, so neither order nor batching matters."""
     # Structs order nulls first. Standing in for null, the code for "not available" sorts after every value.
     nulls_last = (F.coalesce(name, F.lit(code)).alias(name) for name, code in NOT_AVAILABLE.items())
-    fixes = one_per_second(valid_positions(clean), F.min(F.struct("latitude", "longitude", *nulls_last)), MEASURES)
+    fixes = one_per_second(positions, F.min(F.struct("latitude", "longitude", *nulls_last)), MEASURES)
     return fixes.withColumns({name: available(name) for name in NOT_AVAILABLE})
 
 
+def track_fixes(clean: DataFrame) -> DataFrame:
+    """The fixes in clean history."""
+    return least_per_second(valid_positions(clean))
+
+
 def live_positions(events: DataFrame) -> DataFrame:
     """The valid events with a position in range, timed by ``fix_time``; unavailable values become null."""
     fix_time = F.col("base_date_time").alias("fix_time")
@@ -65,25 +70,19 @@ def tag_source(fixes: DataFrame, source: str) -> DataFrame:
 
 def unify(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Merge tagged fixes. History's values beat live ones, and within a side incoming beat stored ones."""
-    rows = stored.withColumn("incoming", F.lit(False)).unionByName(incoming.withColumn("incoming", F.lit(True)))
-    merged = rows.groupBy(*FIX_KEY, "fix_day").agg(
-        F.max(F.struct(F.col("source") != "live", "incoming", *MEASURES)).alias("winner"),
-        F.when(F.min("source") == F.max("source"), F.min("source")).otherwise("both").alias("source"),
+    old, new = F.col("old"), F.col("new")
+    winner = F.when(new.isNull() | ((new["source"] == "live") & (old["source"] != "live")), old).otherwise(new)
+    source = F.when(old["source"] != new["source"], "both").otherwise(winner["source"])
+    return _side_by_side((*MEASURES, "source"), old=stored, new=incoming).select(
+        *FIX_KEY, *(winner[name].alias(name) for name in MEASURES), source.alias("source"), "fix_day"
     )
-    return merged.select(*FIX_KEY, *(f"winner.{name}" for name in MEASURES), "source", "fix_day")
 
 
 def reconcile(history: DataFrame, live: DataFrame) -> DataFrame:
     """How the two sides cover and agree with each other, per vessel and day, on the days that both have."""
-    sides = [
-        fixes.select(*FIX_KEY, F.struct(*POSITION).alias(name))
-        for name, fixes in (("history", history), ("live", live))
-    ]
-    shift = distance_km(point_of(F.col("history")), point_of(F.col("live")))
     vessel_days = materialize(
-        sides[0]
-        .join(sides[1], list(FIX_KEY), "full")
-        .select(utc_day("fix_time").alias("fix_day"), "mmsi", "history", "live", shift.alias("shift_km"))
+        _side_by_side(POSITION, history=history, live=live)
+        .withColumn("shift_km", distance_km(point("history."), point("live.")))
         .groupBy("fix_day", "mmsi")
         .agg(
             F.count("shift_km").alias("matched"),
@@ -96,3 +95,10 @@ def reconcile(history: DataFrame, live: DataFrame) -> DataFrame:
     seen = (F.sum(F.col("matched") + F.col(only)) for only in ("history_only", "live_only"))
     shared_days = vessel_days.groupBy("fix_day").agg(F.least(*seen).alias("fixes")).where(F.col("fixes") > 0)
     return lookup_join(vessel_days, shared_days, ["fix_day"], "left_semi")
+
+
+def _side_by_side(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Each vessel and second of two sets of fixes, with a struct of ``columns`` for each side that has it."""
+    left, right = (fixes.select(*FIX_KEY, F.struct(*columns).alias(name)) for name, fixes in sides.items())
+    # With the keys in the order of one_per_second, fixes that come straight from it need no further shuffle.
+    return left.join(right, ["fix_time", "mmsi"], "full").withColumn("fix_day", utc_day("fix_time"))

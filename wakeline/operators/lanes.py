@@ -96,28 +96,12 @@ def impute_routes(gaps: DataFrame, lanes: DataFrame) -> DataFrame:
         *point("start_").named("start_"),
         *point("end_").named("end_"),
     )
-    tiles = (
-        regions.where("west <= east")
-        .withColumn("x", F.explode(F.sequence("west", "east")))
-        .withColumn("tile_y", F.explode(F.sequence("south", "north")))
-        .select(*_REGION, "shards", F.pmod("x", F.lit(360)).alias("tile_x"), "tile_y")
-    )
-    tiled = lanes.withColumns({"tile_x": F.pmod(F.floor("from_longitude"), F.lit(360)), "tile_y": F.floor("from_latitude")})
-    charts = lookup_join(tiled, materialize(tiles), ["tile_x", "tile_y"]).select(
-        *_REGION,
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        *(f"{side}_{name}" for side in ("from", "to") for name in ("waypoint", *POSITION)),
-        "length_km",
-        "vessels",
-        F.coalesce("only_mmsi", F.lit(0)).alias("only_mmsi"),
-    )
-
-    radius_km, top_speed = EARTH_RADIUS_KM, MAX_SPEED_KMH
 
     def route(some_gaps: pd.DataFrame, chart: pd.DataFrame) -> pd.DataFrame:
-        return routing.route_gaps(some_gaps, chart, radius_km, top_speed)
+        return routing.route_gaps(some_gaps, chart, EARTH_RADIUS_KM, MAX_SPEED_KMH)
 
-    paths = sharded.groupBy(*_REGION, "shard").cogroup(charts.groupBy(*_REGION, "shard")).applyInPandas(route, routing.PATH_SCHEMA)
+    with_charts = sharded.groupBy(*_REGION, "shard").cogroup(_charts(regions, lanes).groupBy(*_REGION, "shard"))
+    paths = with_charts.applyInPandas(route, routing.PATH_SCHEMA)
     start_time = F.timestamp_seconds("start_second")
     return paths.select(
         "mmsi",
@@ -130,6 +114,25 @@ def impute_routes(gaps: DataFrame, lanes: DataFrame) -> DataFrame:
     )
 
 
+def _charts(regions: DataFrame, lanes: DataFrame) -> DataFrame:
+    """The lanes that start in each region, once for each ``shard`` of its gaps."""
+    tiles = (
+        regions.where("west <= east")
+        .withColumn("x", F.explode(F.sequence("west", "east")))
+        .withColumn("tile_y", F.explode(F.sequence("south", "north")))
+        .select(*_REGION, "shards", F.pmod("x", F.lit(360)).alias("tile_x"), "tile_y")
+    )
+    own_tile = {"tile_x": F.pmod(F.floor("from_longitude"), F.lit(360)), "tile_y": F.floor("from_latitude")}
+    return lookup_join(lanes.withColumns(own_tile), materialize(tiles), list(own_tile)).select(
+        *_REGION,
+        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
+        *(f"{side}_{name}" for side in ("from", "to") for name in ("waypoint", *POSITION)),
+        "length_km",
+        "vessels",
+        F.coalesce("only_mmsi", F.lit(0)).alias("only_mmsi"),
+    )
+
+
 def _surroundings() -> list[Column]:
     """The range of tiles around a gap, where ``east`` may run past the antimeridian; empty for a wide gap."""
     start, end = point("start_"), point("end_")

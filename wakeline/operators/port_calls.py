@@ -3,19 +3,23 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import distance_km, point
 from wakeline.functions.numbers import is_finite, parse_double
 from wakeline.functions.times import DAY, HOUR, MINUTE, seconds_between, slot, utc_day
 from wakeline.operators.cleaning import timed_reports
-from wakeline.operators.core.joins import join_within
+from wakeline.operators.core.joins import join_within, lookup_join
 from wakeline.operators.core.ordered import Ordering, collapse_runs, with_neighbours
 from wakeline.operators.core.percentiles import exact_percentiles
 from wakeline.operators.fixes import TRACK
-from wakeline.operators.port_lookup import with_port
+from wakeline.operators.port_lookup import at_sea, with_port
 from wakeline.operators.tracks import follows_within, with_legs
+from wakeline.sources.scratch import materialize
 
 MAX_CALL_SILENCE = 6 * HOUR
 MIN_CALL_SECONDS = 30 * MINUTE
 DRAFT_CHANGE_METRES = 0.25
+# A stop this far outside the circle of a vessel's next port counts as waiting for it.
+WAITING_AREA_KM = 50.0
 ROUTE = ("origin_id", "destination_id")
 
 
@@ -112,6 +116,30 @@ def daily_congestion(calls: DataFrame) -> DataFrame:
     return loads.join(peaks, list(port_day))
 
 
+def waiting_times(calls: DataFrame, stops: DataFrame, ports: DataFrame) -> DataFrame:
+    """How long the vessels that arrived at each port on each day had lain still off that port beforehand."""
+    arrivals = materialize(passages(calls).select("mmsi", "departure", "arrival", "destination_id"))
+    roads = ports.select(F.col("port_id").alias("destination_id"), *point().named("port_"), "radius_km")
+    on_the_way = join_within(at_sea(stops, ports), arrivals, ["mmsi"], "start_time", ("departure", "arrival"), DAY)
+    waits = (
+        lookup_join(materialize(on_the_way), roads, ["destination_id"])
+        .where(distance_km(point(), point("port_")) <= F.col("radius_km") + WAITING_AREA_KM)
+        .groupBy("mmsi", "arrival")
+        .agg((F.sum(seconds_between("start_time", F.least("end_time", "arrival"))) / HOUR).alias("hours"))
+    )
+    hours = F.coalesce("hours", F.lit(0.0))
+    return (
+        arrivals.join(waits, ["mmsi", "arrival"], "left")
+        .groupBy(F.col("destination_id").alias("port_id"), utc_day("arrival").alias("port_day"))
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.count_if(hours > 0).alias("waiting_arrivals"),
+            F.sum(hours).alias("waiting_hours"),
+            F.max(hours).alias("longest_wait_hours"),
+        )
+    )
+
+
 def draft_changes(clean: DataFrame, calls: DataFrame) -> DataFrame:
     """Whether a vessel loaded or discharged during a call, by its first and last reported draft there."""
     drafts = (

@@ -83,7 +83,8 @@ def _narrowed(cells: DataFrame, cell: str, level: int) -> DataFrame:
     distances = F.transform("candidates", lambda port: distance_km(point(), point_of(port)))
     ranged = cells.withColumns(_centre(F.col(cell), level)._asdict()).withColumn("distances", distances)
     bounded = with_columns_once(ranged, {"bound": F.array_min("distances") + _diameter_km(level)})
-    return bounded.withColumn("candidates", F.filter("candidates", lambda _, n: F.get("distances", n) <= F.col("bound")))
+    survivors = F.filter("candidates", lambda _, place: F.get("distances", place) <= F.col("bound"))
+    return bounded.withColumn("candidates", survivors)
 
 
 def _ranged(candidates: str, position: Point) -> Column:

@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.ais import NOT_AVAILABLE, in_range, is_ship_mmsi
+from wakeline.functions.archive_names import archive_day
 from wakeline.functions.geo import on_globe, point
 from wakeline.functions.numbers import DECIMAL_FORM
-from wakeline.functions.times import parse_time
+from wakeline.functions.times import DAY, parse_time, shift_time, utc_day
 from wakeline.operators.cleaning import cast_positions, timed_reports
-from wakeline.schemas import ARCHIVE_COLUMNS
+from wakeline.schemas import ARCHIVE_COLUMNS, POSITION
+
+GPS_ERA_DAYS = 1024 * 7
+# A report may come in the file of a day this much later than its own.
+MAX_DAYS_LATE = 7
 
 # From narrowest to widest, and the bit that stands for each in a set of types.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
@@ -112,3 +117,27 @@ def duplicate_reports(clean: DataFrame) -> DataFrame:
         .where(F.col("reports") > 1)
         .withColumn("kind", F.when(F.col("positions") > 1, "conflict").otherwise("repeat"))
     )
+
+
+def repair_rollovers(clean: DataFrame) -> DataFrame:
+    """The reports that are dated whole GPS eras before their file's day, with the ``repaired_time``.
+
+    GPS counts weeks in ten bits. A receiver that misses the rollover is right about everything but the date,
+    so its positions are worth winning back.
+    """
+    days_early = F.datediff(archive_day(F.col("file_path"))["date"].try_cast("date"), utc_day("report_time"))
+    rollovers = F.floor(days_early / GPS_ERA_DAYS)
+    # Nearly all rows carry the year of their file, and need no closer look.
+    suspects = clean.where(~F.col("file_path").contains(F.substring("base_date_time", 1, len("yyyy-"))))
+    return (
+        timed_reports(suspects)
+        .where((rollovers > 0) & (days_early % GPS_ERA_DAYS <= MAX_DAYS_LATE))
+        .select(
+            "mmsi",
+            "report_time",
+            shift_time("report_time", rollovers * GPS_ERA_DAYS * DAY).alias("repaired_time"),
+            rollovers.cast("int").alias("rollovers"),
+            *POSITION,
+            "file_path",
+        )
+    )

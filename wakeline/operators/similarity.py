@@ -80,11 +80,12 @@ def _proposed(tiles: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
     shared = F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
+    in_either = F.col("cells_a") + F.col("cells_b") - shared
     return (
         pairs.join(tiles.toDF("a", "tile", "bits_a"), "a")
         .join(tiles.toDF("b", "tile", "bits_b"), ["b", "tile"])
         .groupBy("a", "b", "cells_a", "cells_b")
-        .agg(shared.alias("shared_cells"), (shared / (F.col("cells_a") + F.col("cells_b") - shared)).alias("similarity"))
+        .agg(shared.alias("shared_cells"), (shared / in_either).alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .drop("cells_a", "cells_b")
     )

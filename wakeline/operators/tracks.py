@@ -90,7 +90,7 @@ def daily_summary(fixes: DataFrame) -> DataFrame:
 
 
 def with_segments(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Add each fix's ``segment_no``, and the segment's ``first`` and ``previous`` fix.
+    """Each fix's position and ``carry`` columns, its ``segment_no``, and the ``first`` and ``previous`` fix in that.
 
     A segment is a continuous track: it ends at a silence or an impossible jump.
     """

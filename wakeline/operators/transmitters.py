@@ -85,7 +85,8 @@ def _signed(positions: DataFrame) -> DataFrame:
         )
     )
     only_sign = F.when(F.min("call_sign") == F.max("call_sign"), F.min("call_sign")).alias("borrowed")
-    named = lookup_join(distinct, distinct.groupBy("mmsi", "vessel_name").agg(only_sign), ["mmsi", "vessel_name"], "left")
+    same_name = ("mmsi", "vessel_name")
+    named = lookup_join(distinct, distinct.groupBy(*same_name).agg(only_sign), same_name, "left")
     signature = F.coalesce("call_sign", "borrowed", "vessel_name")
     return named.select(*FIX_KEY, *MOTION, signature.alias("signature"), F.xxhash64("mmsi", signature).alias("sender"))
 

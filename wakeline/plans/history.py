@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from wakeline.jobs.deliveries import load_deliveries, reload_days, upsert_fixes
 from wakeline.jobs.fix_tables import build_fix_table, fix_table
 from wakeline.jobs.history import history_table, with_day
-from wakeline.operators import quality
+from wakeline.operators import quality, status
 from wakeline.operators.archive import POLICY_ACTIONS, audit_archive
 from wakeline.operators.cleaning import cleaning_report
 from wakeline.operators.deliveries import LINE_ORIGIN, LOADED, loaded_lines, parse_deliveries
 from wakeline.plans.inputs import Inputs
 from wakeline.schemas import ARCHIVE_COLUMNS, FIX_KEY, MEASURES
 from wakeline.sources.scratch import materialize, scratch_path
+from wakeline.sources.transfer import copy_folder
 
 
 def archive_audit(
@@ -53,6 +54,16 @@ def duplicate_report_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_reports(Inputs(spark, folder).clean())
 
 
+def clock_rollover_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that a GPS week rollover dated nearly twenty years early, with the time they really belong to."""
+    return quality.repair_rollovers(Inputs(spark, folder).clean())
+
+
+def status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessel days whose declared status contradicts the speed, and so should not be trusted as a label."""
+    return status.status_conflicts(Inputs(spark, folder).clean())
+
+
 def delivery_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line with its outcome, as stored by ``load_deliveries`` in its two tables."""
     root = scratch_path(spark, "deliveries")
@@ -63,15 +74,22 @@ def delivery_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``reload_days`` makes of the history table under each policy, day by day."""
+    """What ``reload_days`` makes of the history table under each policy, day by day.
+
+    Each policy is tried on a copy of the table, so the three outcomes can be compared before one is chosen.
+    """
     inputs = Inputs(spark, folder)
-    history, loaded = materialize(with_day(inputs.clean())), materialize(_loaded(inputs))
+    tables = {policy: history_table(spark, scratch_path(spark, policy)) for policy in POLICY_ACTIONS}
+    original, *copies = tables.values()
+    original.overwrite(with_day(inputs.clean()))
+    for copy in copies:
+        copy_folder(spark, original.path, copy.path)
+    loaded = materialize(_loaded(inputs))
 
     def outcome(policy: str) -> DataFrame:
-        table = history_table(spark, scratch_path(spark, policy))
-        table.overwrite(history)
-        actions = reload_days(loaded, table.path, policy)
-        days = table.read().groupBy("file_path").agg(F.count("*").alias("records"), F.count_distinct("mmsi").alias("vessels"))
+        actions = reload_days(loaded, tables[policy].path, policy)
+        counts = F.count("*").alias("records"), F.count_distinct("mmsi").alias("vessels")
+        days = tables[policy].read().groupBy("file_path").agg(*counts)
         action = F.coalesce("action", F.lit("untouched")).alias("action")
         return days.join(actions, "file_path", "left").select(
             F.lit(policy).alias("policy"), "file_path", action, "records", "vessels"

@@ -12,7 +12,7 @@ from wakeline.schemas import ORIGIN
 from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.topics import FolderTopic, Topic
 from wakeline.streaming.ingest import EventLake, start_enrichment, start_ingest, start_recovery
-from wakeline.streaming.publish import backfill, start_feed_publisher
+from wakeline.streaming.publish import backfill, skipped_messages, start_feed_publisher
 from wakeline.streaming.runner import UNTIL_CAUGHT_UP, drain
 
 # The area that the live feed is subscribed to.
@@ -74,12 +74,21 @@ def ingest_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The events that ``start_feed_publisher`` makes of the feed, as a consumer of the topic sees them."""
-    return published_events(_published(spark, folder).read(spark))
+    return published_events(_published(Inputs(spark, folder), scratch_path(spark, "feed")).read(spark))
+
+
+def feed_error_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What the publisher skipped in each hour, with the feed's own error texts, to tell why reports are missing."""
+    root = scratch_path(spark, "feed")
+    _published(Inputs(spark, folder), root)
+    skipped = skipped_messages(spark, root).read()
+    return skipped.groupBy("hour_start", "outcome", "message_type", "error").agg(F.sum("messages").alias("messages"))
 
 
 def feed_to_lake(spark: SparkSession, folder: str, area: Box = SUBSCRIBED_AREA) -> DataFrame:
     """The whole live path: the feed's reports inside ``area``, published, ingested and read from the lake."""
-    return _ingested(spark, _published(spark, folder, [area]), "lenient").read("accepted")
+    topic = _published(Inputs(spark, folder), scratch_path(spark, "feed"), [area])
+    return _ingested(spark, topic, "lenient").read("accepted")
 
 
 def history_backfill_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,8 +120,7 @@ def _ingested(spark: SparkSession, source: Topic, mode: Mode, now: Column | None
     return lake
 
 
-def _published(spark: SparkSession, folder: str, boxes: list[Box] | None = None) -> FolderTopic:
-    root = scratch_path(spark, "feed")
+def _published(inputs: Inputs, root: str, boxes: list[Box] | None = None) -> FolderTopic:
     topic = FolderTopic(f"{root}/topic")
-    drain(start_feed_publisher(Inputs(spark, folder).feed_stream(), topic, root, boxes, UNTIL_CAUGHT_UP))
+    drain(start_feed_publisher(inputs.feed_stream(), topic, root, boxes, UNTIL_CAUGHT_UP))
     return topic

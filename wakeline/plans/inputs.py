@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.events import valid_events
 from wakeline.operators.fixes import track_fixes
-from wakeline.schemas import ARCHIVE_COLUMNS, FEED_SCHEMA, REQUEST_SCHEMA
+from wakeline.schemas import FEED_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table
 from wakeline.sources.topics import FolderTopic, read_feed_stream
 
 SCHEMAS = {
-    "position_reports": ", ".join(f"{name} string" for name in (*ARCHIVE_COLUMNS, "file_path")),
+    "position_reports": RAW_SCHEMA,
     "delivery_lines": "delivery_id bigint, line_no bigint, file_path string, line_text string",
     "feed_messages": FEED_SCHEMA,
     "archive_files": "file_path string, size_bytes bigint",
@@ -22,7 +22,9 @@ SCHEMAS = {
         "subscriber string, min_latitude double, max_latitude double, min_longitude double, max_longitude double"
     ),
     "ports": "port_id bigint, longitude double, latitude double, radius_km double",
-    "sea_zones": "zone_id bigint, speed_limit double, ring array<struct<longitude: double, latitude: double>>",
+    "sea_zones": (
+        "zone_id bigint, zone_kind string, speed_limit double, ring array<struct<longitude: double, latitude: double>>"
+    ),
     "passage_lines": "line_id bigint, longitude_a double, latitude_a double, longitude_b double, latitude_b double",
 }
 

@@ -12,6 +12,7 @@ from wakeline.models import position_forecast as forecast
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.fixes import VESSEL_DAY, track_fixes
 from wakeline.operators.port_calls import ROUTE, passages, port_calls, port_voyages
+from wakeline.operators.status import fishing_declarations
 from wakeline.operators.tracks import daily_summary
 from wakeline.operators.vessels import vessel_registry
 from wakeline.plans.inputs import Inputs
@@ -28,7 +29,8 @@ def vessel_class_model(spark: SparkSession, folder: str) -> DataFrame:
     inputs, model = Inputs(spark, folder), scratch_path(spark, "model")
     classes = vessel_registry(inputs.clean()).select("mmsi", "vessel_class")
     held_out = (F.col("vessel_class") == UNKNOWN_CLASS) | (F.col("mmsi") % HOLD_OUT_ONE_IN == 0)
-    vessels = materialize(vessel_class.movement_traits(inputs.fixes()).join(classes, "mmsi").withColumn("held_out", held_out))
+    traits = vessel_class.movement_traits(inputs.fixes())
+    vessels = materialize(traits.join(classes, "mmsi").withColumn("held_out", held_out))
     vessel_class.train(vessels.where(~F.col("held_out")), model)
     return vessel_class.predict(vessels, model).select("mmsi", "vessel_class", "held_out", "predicted_class")
 
@@ -38,9 +40,11 @@ def fishing_activity_model(spark: SparkSession, folder: str, split: datetime.dat
     clean, model = Inputs(spark, folder).clean(), scratch_path(spark, "model")
     fleet = materialize(vessel_registry(clean).where(F.col("vessel_class") == "fishing").select("mmsi"))
     reports = materialize(lookup_join(clean.select("mmsi", "base_date_time", *MEASURES, "status"), fleet, ["mmsi"]))
-    features = materialize(fishing.movement_features(track_fixes(reports)).join(fishing.declarations(reports), list(FIX_KEY)))
+    movements = fishing.movement_features(track_fixes(reports))
+    features = materialize(movements.join(fishing_declarations(reports), list(FIX_KEY)))
     fishing.train(features.where(F.col("fix_time") < split), model)
-    return fishing.predict(features.where(F.col("fix_time") >= split), model).select(*FIX_KEY, "declared", "probability")
+    predicted = fishing.predict(features.where(F.col("fix_time") >= split), model)
+    return predicted.select(*FIX_KEY, "declared", "probability")
 
 
 def position_forecast(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:

@@ -1,8 +1,9 @@
 """Tracks set against places: ports, anchorages, sea zones, counting lines and lanes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wakeline.operators import anchorages, anomalies, lanes, passage_lines, port_network, tracks, zones
+from wakeline.operators import anchorages, anomalies, lanes, passage_lines, port_network, status, tracks, zones
 from wakeline.operators import port_calls as calls
 from wakeline.operators.port_lookup import with_nearest_port
 from wakeline.plans.inputs import Inputs
@@ -39,6 +40,13 @@ def port_daily_congestion(spark: SparkSession, folder: str) -> DataFrame:
     return calls.daily_congestion(materialize(port_calls(spark, folder)))
 
 
+def port_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The queue off each port, which occupancy does not show: how many of a day's arrivals waited, and how long."""
+    inputs = Inputs(spark, folder)
+    fixes, ports = inputs.stored_fixes(), inputs.table("ports")
+    return calls.waiting_times(calls.port_calls(fixes, ports), tracks.vessel_stops(fixes), ports)
+
+
 def port_draft_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Loading and discharging, inferred from the change of draft during each call."""
     return calls.draft_changes(Inputs(spark, folder).clean(), port_calls(spark, folder))
@@ -72,6 +80,14 @@ def zone_speed_compliance(spark: SparkSession, folder: str) -> DataFrame:
     return zones.speed_compliance(inputs.fixes(), inputs.table("sea_zones"))
 
 
+def protected_zone_fishing(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared fishing inside protected zones, in hours per vessel and day, as leads for inspection."""
+    inputs = Inputs(spark, folder)
+    fishing = status.fishing_declarations(inputs.clean().where(F.col("status") == status.FISHING))
+    protected = inputs.table("sea_zones").where(F.col("zone_kind") == "protected")
+    return status.fishing_in_zones(inputs.fixes(), fishing, protected)
+
+
 def passage_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily transits in each direction across the counting lines."""
     inputs = Inputs(spark, folder)

@@ -28,6 +28,7 @@ EVENT_FIELDS = ("mmsi", "base_date_time", *MOTION)
 ORIGIN = ("topic", "partition", "offset")
 FIX_KEY = ("mmsi", "fix_time")
 
+RAW_SCHEMA = ", ".join(f"{name} string" for name in (*ARCHIVE_COLUMNS, "file_path"))
 MOTION_SCHEMA = "longitude double, latitude double, sog double, cog double"
 ORIGIN_SCHEMA = "topic string, partition int, offset bigint"
 WIRE_EVENT_SCHEMA = f"mmsi bigint, base_date_time string, {MOTION_SCHEMA}"

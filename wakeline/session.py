@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task writes to few partitions of a table, so it can keep their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Lets streaming queries, which each run in a session of their own, and their micro-batches share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

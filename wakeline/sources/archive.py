@@ -2,27 +2,28 @@
 
 import csv
 import logging
-import posixpath
-import uuid
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import urlsplit
+from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wakeline.functions.archive_names import ARCHIVE_PATH, ARCHIVE_SUFFIX, DEFAULT_YEAR
-from wakeline.schemas import ARCHIVE_COLUMNS, NUMERIC_COLUMNS
+from wakeline.schemas import ARCHIVE_COLUMNS, NUMERIC_COLUMNS, RAW_SCHEMA
 from wakeline.sources import files
 from wakeline.sources.tables import small_frame
 
 log = logging.getLogger(__name__)
 
+# This much compressed CSV unpacks to about one of Spark's usual input partitions.
+COMPRESSED_BYTES_PER_TASK = 32 * 1024 * 1024
+
 # A zstd block holds at most 128 KiB, so this much of a file always yields its first line.
 _HEAD_BYTES = 160 * 1024
 _HEADER_BYTES = 16 * 1024
@@ -33,6 +34,14 @@ class HeaderError(ValueError):
     """A CSV file's header does not allow its columns to be bound by name."""
 
 
+class _Layout(NamedTuple):
+    """What files must have in common to share a scan."""
+
+    header: tuple[str, ...]
+    depth: int
+    oversized: bool
+
+
 def list_archive(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, relative to ``root``, and ``size_bytes`` of every file below it."""
     return small_frame(spark, files.walk(spark, root), "file_path string, size_bytes bigint")
@@ -77,27 +86,31 @@ def read_positions_csv(
     Spark binds CSV columns by position, so the files are grouped by header and each group is one scan.
     Columns are text unless ``infer`` asks for a further pass that guesses their types. ``multiline`` allows
     line breaks inside quotes, at the price that plain files can no longer be split among tasks.
+
+    A compressed file can only be read by one task. If it is more than a core's share of all the files, its
+    rows are dealt out to several tasks for the work that follows. Other files are not shuffled.
     """
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         headers = list(pool.map(lambda path: read_header(spark, f"{root}/{path}"), paths))
-    layouts = defaultdict(list)
-    for path, header in zip(paths, headers, strict=True):
+        sizes = list(pool.map(lambda path: files.size(spark, f"{root}/{path}"), paths))
+    fair_share = max(COMPRESSED_BYTES_PER_TASK, sum(sizes) / spark.sparkContext.defaultParallelism)
+    groups = defaultdict(list)
+    for path, header, size in zip(paths, headers, sizes, strict=True):
         if header:
-            layouts[header].append(files.literal(f"{root}/{path}"))
-
-    depth = urlsplit(files.qualified(spark, root)).path.count("/")
-    below_root = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+            layout = _Layout(header, path.count("/") + 1, path.endswith(".zst") and size > fair_share)
+            groups[layout].append(files.FileEntry(path, size))
 
-    def scan(header: tuple[str, ...]) -> DataFrame:
-        schema = None if infer else StructType([StructField(name, StringType()) for name in header])
+    def scan(layout: _Layout) -> DataFrame:
+        schema = None if infer else StructType([StructField(name, StringType()) for name in layout.header])
         reader = spark.read.options(header=True, escape='"', inferSchema=infer, multiLine=multiline)
-        rows = reader.csv(layouts[header], schema).withColumn("file_path", file_path)
-        return rows.withColumns({n: F.lit(None).cast("string") for n in ARCHIVE_COLUMNS if n not in header})
+        rows = reader.csv([files.literal(f"{root}/{entry.file_path}") for entry in groups[layout]], schema)
+        absent = {name: F.lit(None).cast("string") for name in ARCHIVE_COLUMNS if name not in layout.header}
+        rows = rows.withColumns({**absent, "file_path": _relative_path(layout.depth)})
+        return _dealt_out(rows, groups[layout]) if layout.oversized else rows
 
-    if not layouts:
-        return small_frame(spark, [], ", ".join(f"{n} string" for n in (*ARCHIVE_COLUMNS, "file_path")))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, layouts))
+    if not groups:
+        return small_frame(spark, [], RAW_SCHEMA)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(scan, groups))
 
 
 def read_archive(
@@ -108,26 +121,13 @@ def read_archive(
     return read_positions_csv(spark, root, [ARCHIVE_PATH % (day.partition("-")[0], day) for day in days])
 
 
-def land_files(spark: SparkSession, source: str, target: str, paths: Sequence[str]) -> None:
-    """Copy files byte for byte to the same relative paths below ``target``, one task a file.
+def _relative_path(depth: int) -> Column:
+    """The last ``depth`` parts of the path of a row's file, which Spark gives as a percent-encoded URI."""
+    encoded = F.substring_index("_metadata.file_path", "/", -depth)
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
 
-    A copy gets its name only when it is whole, so a retried task or a stopped job leaves no cut file.
-    """
-    origin, destination = (files.qualified(spark, root).replace("s3a:", "s3:", 1) for root in (source, target))
-    if not paths or origin == destination:
-        return
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from_system, from_root = pyarrow.fs.FileSystem.from_uri(origin)
-        to_system, to_root = pyarrow.fs.FileSystem.from_uri(destination)
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                folder = posixpath.dirname(f"{to_root}/{path}")
-                draft = f"{folder}/.landing-{uuid.uuid4().hex}"
-                to_system.create_dir(folder)
-                pyarrow.fs.copy_files(f"{from_root}/{path}", draft, from_system, to_system)
-                to_system.move(draft, f"{to_root}/{path}")
-            yield batch
-
-    wanted = small_frame(spark, [(path,) for path in paths], "file_path string")
-    wanted.repartition(len(paths)).mapInArrow(copy, wanted.schema).write.format("noop").mode("append").save()
+
+def _dealt_out(rows: DataFrame, entries: Sequence[files.FileEntry]) -> DataFrame:
+    tasks = [math.ceil(entry.size_bytes / COMPRESSED_BYTES_PER_TASK) for entry in entries]
+    shard = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.lit(max(tasks)))
+    return rows.repartition(sum(tasks), "file_path", shard)

@@ -21,6 +21,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _existing(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist")
+    return system, location
+
+
 def literal(path: str) -> str:
     """The path with its wildcard characters escaped, for readers that expand them."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -38,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)
@@ -54,25 +67,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def walk(spark: SparkSession, folder: str) -> Iterator[FileEntry]:
     """Every file below a folder, including the empty and hidden ones that Spark's readers pass over."""
-    system, location = _locate(spark, folder)
+    system, location = _existing(spark, folder)
     for status in system.listStatus(location):
         name = status.getPath().getName()
         if status.isDirectory():
-            yield from (FileEntry(f"{name}/{path}", size) for path, size in walk(spark, f"{folder}/{name}"))
+            for entry in walk(spark, f"{folder}/{name}"):
+                yield FileEntry(f"{name}/{entry.file_path}", entry.size_bytes)
         else:
             yield FileEntry(name, status.getLen())
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name."""
-    system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    (system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(location, destination):
         raise OSError(f"Could not rename {source} to {target}")
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """A small file, or the first ``limit`` bytes of a large one."""
-    system, location = _locate(spark, path)
+    system, location = _existing(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))

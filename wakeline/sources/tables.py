@@ -1,6 +1,7 @@
 """Parquet tables. They are plain partitioned folders that ``spark.read.parquet`` can open."""
 
 import json
+import posixpath
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -48,7 +49,8 @@ class PartitionedTable:
     """A table that one writer at a time changes, partition by partition.
 
     Overwriting a partition removes its old files before the new ones are in place. So a change is first
-    written in full under ``_changes``, and whoever writes next finishes a change that was cut short.
+    written in full under ``_staged`` and noted under ``_changes``, and whoever writes next finishes a change
+    that was cut short. Like Spark's own checkpoints, this relies on a file system that renames atomically.
     """
 
     spark: SparkSession
@@ -96,21 +98,23 @@ class PartitionedTable:
         """Add the rows without touching a stored file."""
         self._gathered(rows).write.parquet(self.path, "append", list(self.partition_by))
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition], *, gather: bool = True) -> None:
         """Make the rows, which may be derived from this table, the content of the given partitions.
 
-        Call ``recover`` before reading the table to derive them.
+        Call ``recover`` before reading the table to derive them. Turn ``gather`` off to save the shuffle
+        where the rows of a partition already lie together.
         """
         if not partitions:
             return
         change = files.OwnFolder(self.spark, f"{self.path}/_changes", "change")
-        staged = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
-        rows.write.parquet(staged.path, "append")
-        plan = {"rows": staged.path.rpartition("/")[2], "partitions": sorted(partitions)}
+        folder = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
+        (self._gathered(rows) if gather else rows).write.parquet(folder.path, "append", list(self.partition_by))
+        plan = {"folder": posixpath.basename(folder.path), "schema": rows.schema.toDDL()}
+        plan["emptied"] = sorted(set(partitions) - set(self._staged(plan).partitions()))
         files.write_note(self.spark, f"{change.path}/plan", json.dumps(plan))
         self._apply(plan)
         change.remove()
-        staged.remove()
+        folder.remove()
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in the partitions that the rows belong in; others stay as they are.
@@ -144,12 +148,19 @@ class PartitionedTable:
                 self._apply(json.loads(files.read_bytes(self.spark, f"{change}/plan")))
                 files.write_note(self.spark, f"{change}/done")
 
+    def _staged(self, plan: dict) -> "PartitionedTable":
+        return PartitionedTable(self.spark, f"{self.path}/_staged/{plan['folder']}", plan["schema"], self.partition_by)
+
     def _apply(self, plan: dict) -> None:
-        rows = self.spark.read.parquet(files.literal(f"{self.path}/_staged/{plan['rows']}"))
-        writer = self._gathered(rows).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, "overwrite", list(self.partition_by))
-        for emptied in set(map(tuple, plan["partitions"])) - set(self.partitions_of(rows)):
-            rows.drop(*self.partition_by).where(F.lit(False)).write.parquet(self._folder(emptied), "overwrite")
+        """Move the partitions that are new into place, and overwrite the others. Each step can be repeated."""
+        staged = self._staged(plan)
+        for new in set(staged.partitions()) - set(self.partitions()):
+            files.rename(self.spark, staged._folder(new), self._folder(new))
+        if remaining := staged.partitions():
+            writer = staged.read(remaining).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite", list(self.partition_by))
+        for emptied in plan["emptied"]:
+            staged.read([]).drop(*self.partition_by).write.parquet(self._folder(emptied), "overwrite")
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
@@ -157,4 +168,5 @@ class PartitionedTable:
 
     def _folder(self, partition: Partition) -> str:
         values = (_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) for value in partition)
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self.partition_by, values))])
+        levels = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=False))
+        return "/".join([self.path, *levels])

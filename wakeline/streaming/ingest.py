@@ -83,7 +83,9 @@ def start_recovery(lake: EventLake, trigger: Trigger = None) -> StreamingQuery:
     return lake.append("recovered", recover_events(quarantined), trigger)
 
 
-def start_enrichment(records: DataFrame, registry: DataFrame, lake: EventLake, trigger: Trigger = None) -> StreamingQuery:
+def start_enrichment(
+    records: DataFrame, registry: DataFrame, lake: EventLake, trigger: Trigger = None
+) -> StreamingQuery:
     """Append each valid event to ``enriched`` with its vessel's name and class from a stored registry."""
     vessels = registry.select("mmsi", F.lit(True).alias("known"), "vessel_name", "vessel_class")
     enriched = lookup_join(valid_events(records), vessels, ["mmsi"], "left")

@@ -70,18 +70,18 @@ def start_live_fixes(
     table = live_fix_table(records.sparkSession, root)
 
     def absorb(batch: DataFrame, _: int) -> None:
-        fixes = materialize(live_fixes(valid_events(batch)))
-        is_first = not table.exists()
-        if is_first:
-            table.append(fixes)
-        else:
+        fixes = live_fixes(valid_events(batch))
+        if table.exists():
+            fixes = materialize(fixes)
             _merge_fixes(table, fixes)
+        else:
+            table.append(fixes)
         for view in views:
             built = f"{view.table.path}/_built"
             if files.exists(table.spark, built):
                 view.refresh(Arrival(batch, fixes, table))
             else:
-                view.build(fixes if is_first else table.read(), batch)
+                view.build(table.read(), batch)
                 files.write_note(table.spark, built)
 
     return for_each_batch(records, absorb, f"{root}/checkpoints/live_fixes", trigger)
@@ -121,6 +121,7 @@ def _merge_fixes(table: PartitionedTable, fixes: DataFrame) -> None:
     table.recover()
     stored = table.read(table.partitions_of(fixes)).select(*FIX_KEY, F.struct(*ARRIVAL).alias("holder"))
     is_new = F.col("holder").isNull()
-    winners = materialize(fixes.join(stored, list(FIX_KEY), "left").where(is_new | (F.struct(*ARRIVAL) < F.col("holder"))))
+    is_earlier = F.struct(*ARRIVAL) < F.col("holder")
+    winners = materialize(fixes.join(stored, list(FIX_KEY), "left").where(is_new | is_earlier))
     table.append(winners.where(is_new).drop("holder"))
     table.upsert(winners.where(~is_new).drop("holder"), FIX_KEY)

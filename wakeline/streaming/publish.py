@@ -15,12 +15,12 @@ from wakeline.sources.tables import PartitionedTable, write_table
 from wakeline.sources.topics import Topic
 from wakeline.streaming.runner import Trigger, for_each_batch
 
-_SKIPPED_SCHEMA = "hour_start timestamp, outcome string, message_type string, error string, messages bigint, batch bigint"
+_SKIPPED_SCHEMA = "hour_start timestamp, outcome string, message_type string, error string, messages bigint"
 
 
 def skipped_messages(spark: SparkSession, root: str) -> PartitionedTable:
     """The publisher's report: the feed's error texts and the other unpublished messages, counted per batch."""
-    return PartitionedTable(spark, f"{root}/skipped_messages", _SKIPPED_SCHEMA, ("batch",))
+    return PartitionedTable(spark, f"{root}/skipped_messages", f"{_SKIPPED_SCHEMA}, batch bigint", ("batch",))
 
 
 def start_feed_publisher(
