@@ -9,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+# What no statement can know: processing times, the spelling of JSON and the origin of newly published records.
+OPEN_COLUMNS = ("processed_at", "rejected_at", "value", "partition", "offset")
+
 
 def data_folder(scale: str) -> str:
     """The folder of the shared input tables at one scale."""
@@ -28,10 +31,19 @@ def run_sql(folder: str, statement: str, **results: DataFrame) -> pa.Table:
 def to_arrow(rows: DataFrame) -> pa.Table:
     """A Spark result with its times as plain UTC clock readings."""
     table = rows.toArrow()
-    plain = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    plain = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(plain))
 
 
+def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+    """The result holds the statement's rows, of which there are some. Columns that it leaves open are filled."""
+    actual, expected = to_arrow(result), run_sql(folder, statement)
+    left_open = [name for name in OPEN_COLUMNS if name in actual.column_names and name not in expected.column_names]
+    assert not any(actual[name].null_count for name in left_open)
+    assert_same_rows(actual.drop_columns(left_open), expected)
+    assert expected.num_rows
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows. Doubles may differ in their last digits."""
     actual, expected = (_in_order(to_arrow(t) if isinstance(t, DataFrame) else t) for t in (actual, expected))

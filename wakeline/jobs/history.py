@@ -1,9 +1,10 @@
 """The processed history table: rebuilt from the whole raw archive, or loaded day by day."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.archive_names import archive_day
@@ -11,9 +12,9 @@ from wakeline.operators.archive import POLICY_ACTIONS, decide_loads, resolve_req
 from wakeline.operators.cleaning import cast_positions, clean_positions, cleaning_counts, drop_incomplete
 from wakeline.operators.core.joins import lookup_join
 from wakeline.schemas import ARCHIVE_COLUMNS, MEASURES, REQUEST_SCHEMA
-from wakeline.sources.archive import daily_files, list_archive, read_positions_csv
+from wakeline.sources.archive import daily_files, list_archive, read_positions_csv, with_bad_header
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import PartitionedTable, small_frame, write_table
+from wakeline.sources.tables import Partition, PartitionedTable, small_frame, write_table
 from wakeline.sources.transfer import copy_files
 
 log = logging.getLogger(__name__)
@@ -46,15 +47,18 @@ def check_policy(if_exists: str) -> None:
         raise ValueError(f"if_exists must be one of {', '.join(POLICY_ACTIONS)}, not {if_exists!r}")
 
 
-def process_history(spark: SparkSession, source: str, target: str, *, multiline: bool = False) -> DataFrame:
-    """Replace the table at ``target`` with the clean rows of all daily CSV files below ``source``.
+def process_history(
+    spark: SparkSession, source: str, target: str, paths: Sequence[str] | None = None, *, multiline: bool = False
+) -> DataFrame:
+    """Replace the table at ``target`` with the clean rows of the CSV file or folder ``source``.
+
+    Of a folder all daily files are read, or just the given relative ``paths``, whatever they are called.
 
     Returns one row with the input, clean and removed counts. They are taken during the write, so the files
     are read once. A bad header, or a source without any daily file, fails the job before the table is touched.
     """
-    paths = daily_files(spark, source)
-    if not paths:
-        raise FileNotFoundError(f"{source} holds no daily CSV file")
+    if paths is None:
+        source, paths = daily_files(spark, source)
     counts = Observation()
     typed = cast_positions(read_positions_csv(spark, source, paths, multiline=multiline))
     clean = drop_incomplete(typed.observe(counts, *cleaning_counts()))
@@ -88,37 +92,50 @@ def serve_requests(
 ) -> DataFrame:
     """Serve daily load requests and report each one's ``action`` and the day's ``stored_records`` after it.
 
-    A requested file is validated against ``listing``, landed from ``source`` in the raw folder of its year
-    below ``archive``, cleaned, and stored as its day in the table at ``target``. All days share one scan and
-    one write, since loading a file several times ends as loading it once does.
+    A requested file is validated by ``listing`` and by its header, landed from ``source`` in the raw folder of
+    its year below ``archive``, cleaned, and stored as its day in the table at ``target``. A file that is
+    ``missing``, ``empty`` or has a ``bad_header`` changes nothing and stops no other request. All days share
+    one scan and one write, since loading a file several times ends as loading it once does.
     """
     spark = requests.sparkSession
     table = history_table(spark, target)
     table.recover()
     resolved = with_day(resolve_requests(requests)).join(stored_days(table), list(DAY), "left")
-    decided = decide_loads(resolved.fillna({"stored": False}), listing)
-    valid = F.col("action").isin("loaded", *POLICY_ACTIONS.values())
-    days = table.partitions_of(decided.where(valid))
-
-    def with_count(rows: DataFrame, name: str) -> DataFrame:
-        counts = table.read(days).groupBy(*DAY).agg(F.count("*").alias(name))
-        return materialize(rows.join(counts, list(DAY), "left"))
-
-    decided = with_count(decided, "records_before")
-    writes = decided.where(F.col("action").isin("loaded", "replaced"))
-    first_writes = writes.groupBy("file_path").agg(F.min("request_id").alias("first_write"))
-    paths = sorted(row.file_path for row in first_writes.collect())
+    decided = materialize(decide_loads(resolved.fillna({"stored": False}), listing))
+    valid, writes = F.col("action").isin("loaded", *POLICY_ACTIONS.values()), F.col("action").isin("loaded", "replaced")
+    first_write = F.min(F.when(writes, F.col("request_id"))).alias("first_write")
+    # One row for each requested file of the archive, however many requests there are.
+    wanted = decided.where(valid).groupBy("file_path", *DAY).agg(first_write).collect()
+    bad = with_bad_header(spark, source, [day.file_path for day in wanted if day.first_write is not None])
+    to_write = [day for day in wanted if day.first_write is not None and day.file_path not in bad]
+
+    before = _record_counts(table, wanted)
+    paths = sorted(day.file_path for day in to_write)
     copy_files(spark, source, archive, paths)
     clean = clean_positions(read_positions_csv(spark, archive, paths, multiline=multiline))
-    table.replace(_with_day_of_file(clean, paths), table.partitions_of(writes), gather=False)
-
-    written = F.col("request_id") >= F.col("first_write")
-    records = F.when(written, F.col("records_after")).when(valid, F.col("records_before"))
-    return with_count(decided.join(first_writes, "file_path", "left"), "records_after").select(
-        "request_id", "file_path", "action", F.coalesce(records, F.lit(0)).alias("stored_records")
+    table.replace(_with_day_of_file(clean, paths), [_partition(day) for day in to_write], gather=False)
+    after = _record_counts(table, to_write)
+
+    outcomes = ((day.file_path, day.first_write, before[_partition(day)], after[_partition(day)]) for day in wanted)
+    counts = small_frame(spark, outcomes, "file_path string, first_write bigint, before bigint, after bigint")
+    records = F.when(F.col("request_id") >= F.col("first_write"), F.col("after")).otherwise(F.col("before"))
+    return decided.join(counts, "file_path", "left").select(
+        "request_id",
+        "file_path",
+        F.when(F.col("file_path").isin(bad), "bad_header").otherwise(F.col("action")).alias("action"),
+        F.coalesce(records, F.lit(0)).alias("stored_records"),
     )
 
 
+def _partition(day: Row) -> Partition:
+    return str(day.year), day.date
+
+
+def _record_counts(table: PartitionedTable, days: Sequence[Row]) -> Counter[Partition]:
+    counts = table.read([_partition(day) for day in days]).groupBy(*DAY).count()
+    return Counter({_partition(day): day["count"] for day in counts.collect()})
+
+
 def _with_day_of_file(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     """``with_day`` for the rows of known files, with each name taken apart once instead of once for every row."""
     days = with_day(small_frame(rows.sparkSession, [(path,) for path in paths], "file_path string"))

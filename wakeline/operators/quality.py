@@ -89,7 +89,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """Missing and distinct values, lengths and the commonest value of every text column, all exact."""
     value = F.when(F.trim("text") != "", F.col("text"))
     values = raw.select(F.posexplode(F.array(*raw.columns)).alias("place", "text"))
-    counts = values.groupBy("place", value.alias("value")).count()
+    every_column = raw.sparkSession.range(len(raw.columns)).select(F.col("id").cast("int"), F.lit(None), F.lit(0))
+    counts = values.groupBy("place", value.alias("value")).count().union(every_column)
     present = F.col("value").isNotNull()
     top = F.min(F.when(present, F.struct((-F.col("count")).alias("rarity"), "value")))
     profile = counts.groupBy("place").agg(

@@ -2,19 +2,26 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wakeline.plans import fleet, history, ingest, learning, live, places, tracks
 
-Query = Callable[[SparkSession, str], DataFrame]
+# Called with a session and a folder of input tables. Any further parameter has a default.
+Query = Callable[..., DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+    """Every query."""
+    return queries_of(history, ingest, live, tracks, fleet, places, learning)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that some query modules define."""
     return {
         name: function
-        for module in (history, ingest, live, tracks, fleet, places, learning)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

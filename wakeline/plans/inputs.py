@@ -1,15 +1,20 @@
-"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
+"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``.
+
+Most analyses start from the fixes. If the folder holds them as ``track_fixes.parquet``, as ``build_fix_table``
+writes them, they are read from there, which saves every query the parsing of the archive and one shuffle.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.jobs.fix_tables import fix_table
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.events import valid_events
 from wakeline.operators.fixes import track_fixes
 from wakeline.schemas import FEED_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import read_table
+from wakeline.sources.tables import PartitionedTable, read_table
 from wakeline.sources.topics import FolderTopic, read_feed_stream
 
 SCHEMAS = {
@@ -62,11 +67,15 @@ class Inputs:
 
     def fixes(self) -> DataFrame:
         """The fixes in the archive, for a plan that reads them once."""
-        return track_fixes(self.clean())
+        built = self._fix_table()
+        return built.read() if built.exists() else track_fixes(self.clean())
 
     def stored_fixes(self) -> DataFrame:
-        """The fixes in the archive, computed now, for a plan that reads them several times."""
-        return materialize(self.fixes())
+        """The fixes in the archive, in a table, for a plan that reads them several times."""
+        return self.fixes() if self._fix_table().exists() else materialize(self.fixes())
+
+    def _fix_table(self) -> PartitionedTable:
+        return fix_table(self.spark, self._path("track_fixes"))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -1,6 +1,8 @@
 """Learned models. Each query trains one, stores it, and scores cases that the training did not see."""
 
 import datetime
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,41 +19,73 @@ from wakeline.operators.tracks import daily_summary
 from wakeline.operators.vessels import vessel_registry
 from wakeline.plans.inputs import Inputs
 from wakeline.schemas import FIX_KEY, MEASURES
+from wakeline.sources import files
 from wakeline.sources.scratch import materialize, scratch_path
 
-# Models learn from what happened before this time, and are applied from then on.
 SPLIT = datetime.datetime(2024, 1, 4, tzinfo=datetime.UTC)
 HOLD_OUT_ONE_IN = 4
 
 
-def vessel_class_model(spark: SparkSession, folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class Study:
+    """How a model is come by. It learns from what happened before ``split``, and is applied from then on.
+
+    It is kept in the folder ``model``, or else in scratch space. Turn ``trains`` off to use one that is there.
+    """
+
+    model: str | None = None
+    split: datetime.datetime = SPLIT
+    trains: bool = True
+
+    def earlier(self, cases: DataFrame, time: str) -> DataFrame:
+        """The cases to learn from."""
+        return cases.where(F.col(time) < self.split)
+
+    def later(self, cases: DataFrame, time: str) -> DataFrame:
+        """The cases to score."""
+        return cases.where(F.col(time) >= self.split)
+
+    def fit(self, train: Callable[..., None], examples: DataFrame, *others: DataFrame) -> str:
+        """The model's folder, after calling ``train`` with the tables and that folder if this study trains."""
+        spark = examples.sparkSession
+        folder = self.model or scratch_path(spark, "model")
+        if self.trains:
+            train(examples, *others, folder)
+        elif not files.exists(spark, folder):
+            raise FileNotFoundError(f"{folder} holds no model")
+        return folder
+
+
+FROM_SCRATCH = Study()
+
+
+def vessel_class_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """Each vessel's declared class and the one its movement suggests. Held-out vessels are not learned from."""
-    inputs, model = Inputs(spark, folder), scratch_path(spark, "model")
+    inputs = Inputs(spark, folder)
     classes = vessel_registry(inputs.clean()).select("mmsi", "vessel_class")
     held_out = (F.col("vessel_class") == UNKNOWN_CLASS) | (F.col("mmsi") % HOLD_OUT_ONE_IN == 0)
     traits = vessel_class.movement_traits(inputs.fixes())
     vessels = materialize(traits.join(classes, "mmsi").withColumn("held_out", held_out))
-    vessel_class.train(vessels.where(~F.col("held_out")), model)
+    model = study.fit(vessel_class.train, vessels.where(~F.col("held_out")))
     return vessel_class.predict(vessels, model).select("mmsi", "vessel_class", "held_out", "predicted_class")
 
 
-def fishing_activity_model(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:
+def fishing_activity_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later fix of a fishing vessel, whether it declared fishing and the chance that it was."""
-    clean, model = Inputs(spark, folder).clean(), scratch_path(spark, "model")
+    clean = Inputs(spark, folder).clean()
     fleet = materialize(vessel_registry(clean).where(F.col("vessel_class") == "fishing").select("mmsi"))
     reports = materialize(lookup_join(clean.select("mmsi", "base_date_time", *MEASURES, "status"), fleet, ["mmsi"]))
     movements = fishing.movement_features(track_fixes(reports))
     features = materialize(movements.join(fishing_declarations(reports), list(FIX_KEY)))
-    fishing.train(features.where(F.col("fix_time") < split), model)
-    predicted = fishing.predict(features.where(F.col("fix_time") >= split), model)
-    return predicted.select(*FIX_KEY, "declared", "probability")
+    model = study.fit(fishing.train, study.earlier(features, "fix_time"))
+    return fishing.predict(study.later(features, "fix_time"), model).select(*FIX_KEY, "declared", "probability")
 
 
-def position_forecast(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:
+def position_forecast(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later fix under way, the position expected about half an hour ahead and how far off that was."""
-    cases, model = materialize(forecast.forecast_cases(Inputs(spark, folder).fixes())), scratch_path(spark, "model")
-    forecast.train(cases.where(F.col("target_time") < split), model)
-    return forecast.predict(cases.where(F.col("fix_time") >= split), model).select(
+    cases = materialize(forecast.forecast_cases(Inputs(spark, folder).fixes()))
+    model = study.fit(forecast.train, study.earlier(cases, "target_time"))
+    return forecast.predict(study.later(cases, "fix_time"), model).select(
         *FIX_KEY,
         "target_time",
         "predicted_longitude",
@@ -60,37 +94,36 @@ def position_forecast(spark: SparkSession, folder: str, split: datetime.datetime
     )
 
 
-def arrival_time_model(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:
+def arrival_time_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each fix of a later voyage, the actual and the predicted hours to the destination."""
-    inputs, model = Inputs(spark, folder), scratch_path(spark, "model")
+    inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
     cases = materialize(arrival_time.voyage_cases(fixes, port_voyages(fixes, port_calls(fixes, ports)), ports))
-    arrival_time.train(cases.where(F.col("arrival") < split), model)
-    predicted = arrival_time.predict(cases.where(F.col("departure") >= split), model)
+    model = study.fit(arrival_time.train, study.earlier(cases, "arrival"))
+    predicted = arrival_time.predict(study.later(cases, "departure"), model)
     return predicted.select(*FIX_KEY, "destination_id", "actual_hours", "predicted_hours")
 
 
-def next_port_model(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:
+def next_port_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later voyage, its true destination and the one predicted on departure."""
-    inputs, model = Inputs(spark, folder), scratch_path(spark, "model")
+    inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
     leaving = materialize(next_port.departures(passages(port_calls(fixes, ports)), fixes))
-    next_port.train(leaving.where(F.col("arrival") < split), ports, model)
-    predicted = next_port.predict(leaving.where(F.col("departure") >= split), ports, model)
+    model = study.fit(next_port.train, study.earlier(leaving, "arrival"), ports)
+    predicted = next_port.predict(study.later(leaving, "departure"), ports, model)
     return predicted.select("mmsi", "departure", *ROUTE, "predicted_id")
 
 
-def behaviour_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """Each vessel day's pattern of operation, one of six."""
-    days, model = behaviour.telling_days(daily_summary(Inputs(spark, folder).fixes())), scratch_path(spark, "model")
+    days = behaviour.telling_days(daily_summary(Inputs(spark, folder).fixes()))
     days = materialize(days.select(*VESSEL_DAY, *behaviour.FEATURES))
-    behaviour.train(days, model)
-    return behaviour.predict(days, model).select(*VESSEL_DAY, "cluster_no")
+    return behaviour.predict(days, study.fit(behaviour.train, days)).select(*VESSEL_DAY, "cluster_no")
 
 
-def movement_anomaly_scores(spark: SparkSession, folder: str, split: datetime.datetime = SPLIT) -> DataFrame:
+def movement_anomaly_scores(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
     """How unusual each later movement is for its sea cell."""
-    fixes, model = Inputs(spark, folder).stored_fixes(), scratch_path(spark, "model")
-    normal_movement.train(fixes.where(F.col("fix_time") < split), model)
-    scored = normal_movement.score(fixes.where(F.col("fix_time") >= split), model)
+    fixes = Inputs(spark, folder).stored_fixes()
+    model = study.fit(normal_movement.train, study.earlier(fixes, "fix_time"))
+    scored = normal_movement.score(study.later(fixes, "fix_time"), model)
     return scored.select(*FIX_KEY, "cell_fixes", "pattern_fixes", "score")

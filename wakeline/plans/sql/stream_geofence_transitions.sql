@@ -3,8 +3,8 @@ WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY fix_time) AS n FROM stream_live_fixes
 ), inside AS (
     SELECT mmsi, n, zone_id
-    FROM numbered JOIN zone_edges ON latitude >= least(y1, y2) AND latitude < greatest(y1, y2)
-    WHERE longitude BETWEEN west AND east AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)
+    FROM numbered JOIN zone_edges ON floor(latitude) = degree
+    WHERE (y1 > latitude) <> (y2 > latitude) AND longitude < x1 + (latitude - y1) * (x2 - x1) / (y2 - y1)
     GROUP BY ALL
     HAVING count(*) % 2 = 1
 ), was_inside AS (

@@ -3,10 +3,12 @@
 import csv
 import logging
 import math
+import posixpath
 from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,7 +33,7 @@ _HEADER_READERS = 16
 
 
 class HeaderError(ValueError):
-    """A CSV file's header does not allow its columns to be bound by name."""
+    """A CSV file's header cannot be read, or does not allow its columns to be bound by name."""
 
 
 class _Layout(NamedTuple):
@@ -47,25 +49,30 @@ def list_archive(spark: SparkSession, root: str) -> DataFrame:
     return small_frame(spark, files.walk(spark, root), "file_path string, size_bytes bigint")
 
 
-def daily_files(spark: SparkSession, root: str) -> list[str]:
-    """The CSV files below ``root``, without unpacked twins of compressed files, which would double a day."""
-    visible = {
-        path
-        for path, _ in files.walk(spark, root)
-        if not any(part.startswith(("_", ".")) for part in path.split("/"))
-    }
-    return sorted(
-        path
-        for path in visible
-        if path.endswith(ARCHIVE_SUFFIX) or (path.endswith(".csv") and f"{path}.zst" not in visible)
-    )
+def daily_files(spark: SparkSession, source: str) -> tuple[str, list[str]]:
+    """A folder, and the relative paths of the CSV files that the file or folder ``source`` stands for.
+
+    Unpacked twins of compressed files, which would double a day, are left out. Finding nothing is an error.
+    """
+    if files.is_file(spark, source):
+        folder, name = posixpath.split(source)
+        return folder or ".", [name]
+    listed = (path for path, _ in files.walk(spark, source))
+    visible = {path for path in listed if not any(part.startswith(("_", ".")) for part in path.split("/"))}
+    found = [p for p in visible if p.endswith(ARCHIVE_SUFFIX) or (p.endswith(".csv") and f"{p}.zst" not in visible)]
+    if not found:
+        raise FileNotFoundError(f"{source} holds no daily CSV file")
+    return source, sorted(found)
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """A file's column names in lower case, or none if it is empty. Raises ``HeaderError`` for a bad header."""
     head = files.read_bytes(spark, path, _HEAD_BYTES)
     if head and path.endswith(".zst"):
-        head = pa.CompressedInputStream(pa.BufferReader(head), "zstd").read(_HEADER_BYTES)
+        try:
+            head = pa.CompressedInputStream(pa.BufferReader(head), "zstd").read(_HEADER_BYTES)
+        except OSError as error:
+            raise HeaderError(f"{path} cannot be unpacked: {error}") from error
     lines = head.decode("utf-8-sig", "replace").strip().splitlines()
     if not lines:
         log.warning("%s is empty", path)
@@ -78,6 +85,21 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return names
 
 
+def with_bad_header(spark: SparkSession, root: str, paths: Sequence[str]) -> list[str]:
+    """Those of the files below ``root`` that ``read_positions_csv`` would refuse. The reasons are logged."""
+
+    def is_bad(path: str) -> bool:
+        try:
+            read_header(spark, f"{root}/{path}")
+        except HeaderError as error:
+            log.error("%s", error)
+            return True
+        return False
+
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        return list(compress(paths, pool.map(is_bad, paths)))
+
+
 def read_positions_csv(
     spark: SparkSession, root: str, paths: Sequence[str], *, infer: bool = False, multiline: bool = False
 ) -> DataFrame:

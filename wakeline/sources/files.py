@@ -45,6 +45,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    system, location = _existing(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file."""
     system, location = _locate(spark, path)

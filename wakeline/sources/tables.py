@@ -26,7 +26,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in struct))
+        return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in struct)).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
