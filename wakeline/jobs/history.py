@@ -82,8 +82,8 @@ def load_days(
     Without ``year``, a date is looked for in the folder of its own year.
     """
     check_policy(if_exists)
-    wanted = [(year or int(date.partition("-")[0]), date) for date in dates] or [(year, None)]
-    requests = small_frame(spark, ((n, *day, if_exists) for n, day in enumerate(wanted, 1)), REQUEST_SCHEMA)
+    asked = small_frame(spark, ((n, year, day, if_exists) for n, day in enumerate(dates or [None], 1)), REQUEST_SCHEMA)
+    requests = asked.withColumn("load_year", F.coalesce("load_year", F.substring("load_date", 1, 4).try_cast("int")))
     return serve_requests(requests, list_archive(spark, source), source, archive, target)
 
 

@@ -61,6 +61,19 @@ def with_neighbours(rows: DataFrame, ordering: Ordering, carry: Sequence[str] =
     return linked.where(~F.col("_at_end")).unionByName(ends).drop("_at_end")
 
 
+def with_close_previous(rows: DataFrame, ordering: Ordering, reach: Column, carry: Sequence[str] = ()) -> DataFrame:
+    """Add just ``previous``, for callers to whom a row no longer matters after the block ``reach``.
+
+    ``reach`` is a row's own block or the next, to which the row is then lent. A ``previous`` row that does not
+    reach this one's block is null. This takes a single window, and leaves the rows partitioned by block.
+    """
+    own = F.col(ordering.block)
+    blocks = F.posexplode(F.when(reach > own, F.array(own, reach)).otherwise(F.array(own)))
+    lent = rows.select(*rows.drop(ordering.block).columns, blocks.alias("_lent", ordering.block))
+    linked = lent.withColumn("previous", F.lag(F.struct(ordering.by, *carry)).over(ordering.in_block()))
+    return linked.where("_lent = 0").select(*rows.columns, "previous")
+
+
 def collapse_runs(
     rows: DataFrame,
     ordering: Ordering,
@@ -117,19 +130,20 @@ def label_runs(rows: DataFrame, ordering: Ordering, continues: Continues, carry:
     fields = (by, *carry)
     this = F.struct(*fields)
     inside, across = ordering.in_block(), ordering.across_blocks()
+    opens = ~F.col("_linked")
 
     # Spark reads one shuffle twice only if both branches are alike below it. Left to itself, the optimiser
     # would prune their columns differently and push the join's null checks into just one of them.
     rows = rows.select(*keys, block, *fields).where(all_of(F.col(name).isNotNull() for name in (*keys, block)))
     local = _number_runs(rows, inside, continues, this, this).withColumn(
-        "first", F.last(F.when(~F.col("_linked"), this), ignorenulls=True).over(_so_far(inside))
+        "first", F.last(F.when(opens, this), ignorenulls=True).over(_so_far(inside))
     )
     blocks = local.groupBy(*keys, block).agg(
         F.min(by).alias(by),
-        F.max("_run").alias("_runs"),
+        F.count_if(opens).alias("_runs"),
         _row_at(F.min_by, fields).alias("_head"),
         _row_at(F.max_by, fields).alias("_tail"),
-        _row_at(F.max_by, fields, "first.").alias("_tail_first"),
+        _row_at(F.max_by, fields, F.when(opens, F.col(by))).alias("_tail_first"),
     )
     begun = F.col("_runs") - F.col("_joined").cast("int")
     open_run_first = F.last(F.when(begun > 0, F.col("_tail_first")), ignorenulls=True)
@@ -172,9 +186,9 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _row_at(pick: Callable[[str, str], Column], fields: Sequence[str], prefix: str = "") -> Column:
+def _row_at(pick: Callable[..., Column], fields: Sequence[str], order: Column | None = None) -> Column:
     """The first or last row of a group. Field by field it fits a hash aggregate; a struct would need a sort."""
-    return F.struct(*(pick(f"{prefix}{name}", fields[0]).alias(name) for name in fields))
+    return F.struct(*(pick(name, fields[0] if order is None else order).alias(name) for name in fields))
 
 
 def _number_runs(rows: DataFrame, window: WindowSpec, continues: Continues, head: Column, tail: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from wakeline.functions.numbers import clamp
 from wakeline.functions.times import HOUR
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.operators.tracks import with_legs
+from wakeline.operators.tracks import with_plausible_legs
 
 
 class ShipProfile(NamedTuple):
@@ -55,7 +55,7 @@ def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
     A leg counts for the day on which it ends and the cell of its midpoint.
     """
     reported = F.coalesce((F.col("sog") + F.col("previous.sog")) / 2, F.col("speed_kmh") / KMH_PER_KNOT)
-    legs = with_legs(fixes, ["sog"]).where("plausible").select(
+    legs = with_plausible_legs(fixes, ["sog"]).where("plausible").select(
         "mmsi",
         "fix_day",
         *map_cell(interpolate(point("previous."), point(), F.lit(0.5)), CELLS_PER_DEGREE),

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, KMH_PER_KNOT, Point, distance_km, interpolate, point, wrap_degrees
+from wakeline.functions.numbers import clamp
 from wakeline.functions.times import shift_time
 from wakeline.kernels import routing
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.port_lookup import with_port
-from wakeline.operators.tracks import MAX_SPEED_KMH, UNDER_WAY_KNOTS, with_legs
+from wakeline.operators.tracks import MAX_SPEED_KMH, UNDER_WAY_KNOTS, with_plausible_legs
 from wakeline.schemas import POSITION
 from wakeline.sources.scratch import materialize
 
@@ -22,8 +23,9 @@ STEP_KM = 1.5
 # The least number of distinct vessels on a lane of each class.
 LANE_CLASSES = {"main": 10, "regular": 2, "occasional": 1}
 
-# A gap is routed within the whole-degree tiles around its ends. Wider gaps are bridged by the great circle.
-MARGIN_DEGREES = 0.25
+# A gap is routed within the whole-degree tiles around its ends, with a margin of half its span for detours.
+MARGIN_DEGREES = (0.25, 3.0)
+# Over a wider gap the vessel could have gone anywhere, so it is bridged by the great circle.
 MAX_SPAN_DEGREES = 12
 GAPS_PER_TASK = 500
 
@@ -43,7 +45,7 @@ def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     ``only_mmsi`` names the vessel on a lane that no other sailed.
     """
     # Legs are walked in short steps, so that a lane joins adjacent cells however seldom a vessel reports.
-    legs = with_legs(fixes).where(F.col("plausible") & (F.col("distance_km") > 0))
+    legs = with_plausible_legs(fixes).where(F.col("plausible") & (F.col("distance_km") > 0))
     steps = legs.withColumn("steps", F.ceil(F.col("distance_km") / STEP_KM)).withColumn(
         "step", F.explode(F.sequence(F.lit(1), "steps"))
     )
@@ -137,9 +139,10 @@ def _surroundings() -> list[Column]:
     """The range of tiles around a gap, where ``east`` may run past the antimeridian; empty for a wide gap."""
     start, end = point("start_"), point("end_")
     eastward, northward = wrap_degrees(end.longitude - start.longitude), end.latitude - start.latitude
-    near = F.greatest(F.abs(eastward), F.abs(northward)) <= MAX_SPAN_DEGREES
+    span = F.greatest(F.abs(eastward), F.abs(northward))
+    near, margin = span <= MAX_SPAN_DEGREES, clamp(span / 2, *MARGIN_DEGREES)
     edges = (
-        pick(origin, origin + offset) + side * MARGIN_DEGREES
+        pick(origin, origin + offset) + side * margin
         for origin, offset in zip(start, (eastward, northward), strict=True)
         for pick, side in ((F.least, -1), (F.greatest, 1))
     )

@@ -8,7 +8,7 @@ from wakeline.functions.logic import all_of, any_of
 from wakeline.functions.numbers import is_finite
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL, cover_box, flat_cell
-from wakeline.operators.tracks import with_legs
+from wakeline.operators.tracks import with_plausible_legs
 
 _CELLS_PER_DEGREE = 4
 
@@ -18,7 +18,7 @@ def line_crossings(fixes: DataFrame, lines: DataFrame) -> DataFrame:
     a, b = (Point(F.col(f"longitude_{end}"), F.col(f"latitude_{end}")) for end in "ab")
     start, end = point("previous."), point()
     usable = lines.where(all_of(map(is_finite, (*a, *b))) & any_of(p != q for p, q in zip(a, b, strict=True)))
-    legs = with_legs(fixes).where(F.col("plausible") & (F.abs(end.longitude - start.longitude) <= 180))
+    legs = with_plausible_legs(fixes).where(F.col("plausible") & (F.abs(end.longitude - start.longitude) <= 180))
     near = lookup_join(_covered(legs, start, end), _covered(usable, a, b), MAP_CELL)
 
     # Two boxes can share several cells. A pair is counted only in the south-west one of them.

@@ -1,5 +1,7 @@
 """Port calls, the voyages between them, and what they say about ports and cargo."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,11 +10,11 @@ from wakeline.functions.numbers import is_finite, parse_double
 from wakeline.functions.times import DAY, HOUR, MINUTE, seconds_between, slot, utc_day
 from wakeline.operators.cleaning import timed_reports
 from wakeline.operators.core.joins import join_within, lookup_join
-from wakeline.operators.core.ordered import Ordering, collapse_runs, with_neighbours
+from wakeline.operators.core.ordered import Aggregate, Ordering, collapse_runs, with_neighbours
 from wakeline.operators.core.percentiles import exact_percentiles
 from wakeline.operators.fixes import TRACK
 from wakeline.operators.port_lookup import at_sea, with_port
-from wakeline.operators.tracks import follows_within, with_legs
+from wakeline.operators.tracks import follows_within, with_plausible_legs
 from wakeline.sources.scratch import materialize
 
 MAX_CALL_SILENCE = 6 * HOUR
@@ -22,29 +24,21 @@ DRAFT_CHANGE_METRES = 0.25
 WAITING_AREA_KM = 50.0
 ROUTE = ("origin_id", "destination_id")
 
+_BY_ARRIVAL = Ordering(("mmsi",), "arrival", "day")
+
 
 def port_calls(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """Each stay of a vessel in one port that lasts at least half an hour. Any fix elsewhere ends a stay."""
+    return _stays(fixes, ports).where("is_call").select("mmsi", "arrival", "departure", "port_id", "fixes")
 
-    def same_place(before: Column, after: Column) -> Column:
-        return before["port_id"].eqNullSafe(after["port_id"]) & follows_within(MAX_CALL_SILENCE, before, after)
-
-    # Counting the open sea as one place folds a whole passage into a single run before the second shuffle.
-    stays = collapse_runs(with_port(fixes, ports), TRACK, same_place, ["port_id"]).select(
-        "mmsi",
-        F.col("first.fix_time").alias("arrival"),
-        F.col("last.fix_time").alias("departure"),
-        "first.port_id",
-        F.col("rows").alias("fixes"),
-    )
-    return stays.where(F.col("port_id").isNotNull() & (seconds_between("arrival", "departure") >= MIN_CALL_SECONDS))
 
+def passages(calls: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each vessel's moves from one call to the next at another port: when, between which, and after which.
 
-def passages(calls: DataFrame) -> DataFrame:
-    """Each vessel's moves from one call to the next at another port: when, between which, and after which."""
-    in_order = Ordering(("mmsi",), "arrival", "day")
+    The ``carry`` columns are those of the call at which a move ends.
+    """
     return (
-        with_neighbours(calls.withColumn("day", utc_day("arrival")), in_order, ["port_id"])
+        with_neighbours(calls.withColumn("day", utc_day("arrival")), _BY_ARRIVAL, ["port_id", *carry])
         .where(F.col("port_id") != F.col("next.port_id"))
         .select(
             "mmsi",
@@ -53,23 +47,35 @@ def passages(calls: DataFrame) -> DataFrame:
             F.col("port_id").alias("origin_id"),
             F.col("next.port_id").alias("destination_id"),
             F.col("previous.port_id").alias("came_from_id"),
+            *(f"next.{name}" for name in carry),
         )
     )
 
 
-def port_voyages(fixes: DataFrame, calls: DataFrame) -> DataFrame:
-    """The passages with their ``hours``, the distance sailed and whether the track is ``complete``."""
-    moves = passages(calls).drop("came_from_id")
-    # Calls last half an hour, so a vessel's day holds at most 49 passages.
-    legs = join_within(with_legs(fixes), moves, ["mmsi"], "fix_time", ("departure", "arrival"), DAY)
-    return (
-        legs.where(F.col("fix_time") > F.col("departure"))
-        .groupBy(*moves.columns)
-        .agg(
-            (seconds_between("departure", "arrival") / HOUR).alias("hours"),
-            F.sum(F.when(F.col("plausible"), F.col("distance_km")).otherwise(0.0)).alias("distance_km"),
-            F.bool_and("plausible").alias("complete"),
-        )
+def port_voyages(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+    """The passages with their ``hours``, the distance sailed and whether the track is ``complete``.
+
+    The legs are summed while the stays are found, so the fixes are read and shuffled once.
+    """
+    sums = {"distance_km": F.sum, "breaks": F.sum}
+    legs = with_plausible_legs(fixes).withColumn("breaks", (~F.col("plausible")).cast("int"))
+    # Of a call, only the leg that leads into it is part of the way there.
+    on_the_way = {name: F.when(F.col("is_call"), F.col("first")[name]).otherwise(F.col(name)) for name in sums}
+    approaches = collapse_runs(
+        _stays(legs, ports, sums).withColumns({**on_the_way, "day": utc_day("arrival")}),
+        _BY_ARRIVAL,
+        lambda before, _: ~before["is_call"],
+        ["departure", "port_id", "is_call"],
+        sums,
+    )
+    return passages(approaches.select("mmsi", "last.*", *sums).where("is_call"), list(sums)).select(
+        "mmsi",
+        "departure",
+        "arrival",
+        *ROUTE,
+        (seconds_between("departure", "arrival") / HOUR).alias("hours"),
+        "distance_km",
+        (F.col("breaks") == 0).alias("complete"),
     )
 
 
@@ -157,3 +163,18 @@ def draft_changes(clean: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.min_by("draft", "report_time").alias("draft_in"), F.max_by("draft", "report_time").alias("draft_out"))
         .withColumn("operation", operation.otherwise("none"))
     )
+
+
+def _stays(fixes: DataFrame, ports: DataFrame, measures: Mapping[str, Aggregate] | None = None) -> DataFrame:
+    """The runs of fixes in one place, each with its ``measures`` in all and for its ``first`` fix alone."""
+
+    def same_place(before: Column, after: Column) -> Column:
+        return before["port_id"].eqNullSafe(after["port_id"]) & follows_within(MAX_CALL_SILENCE, before, after)
+
+    # Counting the open sea as one place folds a whole passage into a single run before the second shuffle.
+    runs = collapse_runs(with_port(fixes, ports), TRACK, same_place, ["port_id", *(measures or ())], measures)
+    stays = runs.withColumnRenamed("rows", "fixes").select(
+        "*", F.col("first.fix_time").alias("arrival"), F.col("last.fix_time").alias("departure"), "first.port_id"
+    )
+    long_enough = seconds_between("arrival", "departure") >= MIN_CALL_SECONDS
+    return stays.withColumn("is_call", F.col("port_id").isNotNull() & long_enough)

@@ -37,9 +37,14 @@ def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
         .groupBy("cell")
         .agg(F.collect_list(F.struct("port_id", *POSITION, "radius_km")).alias("candidates"))
     )
-    holding = F.filter(_ranged("candidates", point()), lambda found: found["km"] <= found["port"]["radius_km"])
+    holding = F.filter(F.transform("candidates", _ranged), _holds)
+    only = _ranged(F.col("candidates")[0])
+    # Most cells have one candidate at most, and are spared the lambdas, which Spark has to interpret.
+    port_id = F.when(F.size("candidates") > 1, F.array_min(holding)["port"]["port_id"]).when(
+        F.col("candidates").isNotNull() & _holds(only), only["port"]["port_id"]
+    )
     located = lookup_join(positions.withColumn("cell", grid.cell(point())), index, ["cell"], "left")
-    return located.select(*positions.columns, F.array_min(holding)["port"]["port_id"].alias("port_id"))
+    return located.select(*positions.columns, port_id.alias("port_id"))
 
 
 def at_sea(positions: DataFrame, ports: DataFrame) -> DataFrame:
@@ -52,7 +57,8 @@ def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     celled = positions.withColumns(flat_cell(point(), _FINE_CELLS_PER_DEGREE))
     index = materialize(_nearest_candidates(celled.select(*MAP_CELL), located_ports(ports)))
     located = lookup_join(celled, index, MAP_CELL, "left")
-    nearest = located.select(*positions.columns, F.array_min(_ranged("candidates", point())).alias("nearest"))
+    best = F.when(F.size("candidates") > 1, F.array_min(F.transform("candidates", _ranged)))
+    nearest = located.withColumn("nearest", best.otherwise(_ranged(F.col("candidates")[0])))
     return nearest.select(*positions.columns, "nearest.port.port_id", F.col("nearest.km").alias("distance_km"))
 
 
@@ -87,11 +93,13 @@ def _narrowed(cells: DataFrame, cell: str, level: int) -> DataFrame:
     return bounded.withColumn("candidates", survivors)
 
 
-def _ranged(candidates: str, position: Point) -> Column:
-    """Each candidate with its distance. These structs order by distance, then by port id."""
-    return F.transform(
-        candidates, lambda port: F.struct(distance_km(position, point_of(port)).alias("km"), port.alias("port"))
-    )
+def _ranged(port: Column) -> Column:
+    """A candidate with its distance from the row's position. These structs order by distance, then by port id."""
+    return F.struct(distance_km(point(), point_of(port)).alias("km"), port.alias("port"))
+
+
+def _holds(ranged: Column) -> Column:
+    return ranged["km"] <= ranged["port"]["radius_km"]
 
 
 def _cell_degrees(level: int) -> float:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.ais import in_range
 from wakeline.functions.times import HOUR, utc_day
 from wakeline.operators.cleaning import timed_reports
-from wakeline.operators.tracks import STILL_KNOTS, UNDER_WAY_KNOTS, with_legs
+from wakeline.operators.tracks import STILL_KNOTS, UNDER_WAY_KNOTS, with_plausible_legs
 from wakeline.operators.zones import in_zones
 from wakeline.schemas import FIX_KEY, POSITION
 
@@ -45,8 +45,7 @@ def fishing_in_zones(fixes: DataFrame, fishing: DataFrame, zones: DataFrame) ->
 
     ``fishing`` holds the keys of the fixes that count as fishing, whether declared or recognised by a model.
     """
-    seconds = F.when(F.col("plausible"), F.col("seconds")).otherwise(0).alias("seconds")
-    efforts = with_legs(fixes).select(*FIX_KEY, "fix_day", *POSITION, seconds)
+    efforts = with_plausible_legs(fixes).select(*FIX_KEY, "fix_day", *POSITION, "seconds")
     return (
         in_zones(efforts, zones)
         .join(fishing, list(FIX_KEY), "left_semi")

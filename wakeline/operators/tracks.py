@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import distance_km, interpolate, point, point_of
-from wakeline.functions.times import HOUR, MINUTE, seconds_between, slot_starts
-from wakeline.operators.core.ordered import label_runs, with_neighbours
+from wakeline.functions.logic import is_true
+from wakeline.functions.times import HOUR, MINUTE, seconds_between, shift_time, slot_starts, utc_day
+from wakeline.operators.core.ordered import label_runs, with_close_previous, with_neighbours
 from wakeline.operators.fixes import TRACK, VESSEL_DAY
 from wakeline.schemas import FIX_KEY, MOTION, POSITION
 
@@ -38,18 +39,27 @@ def under_way(fixes: DataFrame, knots: float = UNDER_WAY_KNOTS) -> DataFrame:
     return fixes.where((F.col("sog") >= knots) & F.col("cog").isNotNull())
 
 
+def with_recent_fix(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Add the ``previous`` fix, which may be missing if it is more than ``MAX_LEG_SECONDS`` older."""
+    return with_close_previous(fixes, TRACK, utc_day(shift_time("fix_time", MAX_LEG_SECONDS)), carry)
+
+
 def with_legs(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Add to each fix its ``previous`` and ``next`` fix and the leg that leads to it.
+    """Add to each fix its ``previous`` and ``next`` fix and the leg that leads to it, however long that took.
 
     The leg's ``seconds``, ``distance_km``, ``speed_kmh`` and ``plausible`` are null for a first fix.
     """
-    return (
-        with_neighbours(fixes, TRACK, (*POSITION, *carry))
-        .withColumn("seconds", seconds_between("previous.fix_time", "fix_time"))
-        .withColumn("distance_km", distance_km(point("previous."), point()))
-        .withColumn("speed_kmh", F.col("distance_km") * HOUR / F.col("seconds"))
-        .withColumn("plausible", (F.col("seconds") <= MAX_LEG_SECONDS) & (F.col("speed_kmh") <= MAX_SPEED_KMH))
-    )
+    return _measured(with_neighbours(fixes, TRACK, (*POSITION, *carry)))
+
+
+def with_plausible_legs(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """A cheaper ``with_legs`` for sums over sailed legs. It adds no ``next`` fix.
+
+    Unless the leg is ``plausible``, its ``seconds`` and ``distance_km`` are 0 and the rest means nothing.
+    """
+    plausible = is_true(F.col("plausible"))
+    amounts = {name: F.when(plausible, F.col(name)).otherwise(0) for name in ("seconds", "distance_km")}
+    return _measured(with_recent_fix(fixes, (*POSITION, *carry))).withColumns({**amounts, "plausible": plausible})
 
 
 def track_legs(fixes: DataFrame) -> DataFrame:
@@ -73,9 +83,9 @@ def track_legs(fixes: DataFrame) -> DataFrame:
 
 def daily_summary(fixes: DataFrame) -> DataFrame:
     """Each vessel's day. A plausible leg counts for the day on which it ends."""
-    moving = F.col("plausible") & (F.col("speed_kmh") >= MOVING_KMH)
+    moving = F.col("speed_kmh") >= MOVING_KMH
     return (
-        with_legs(fixes)
+        with_plausible_legs(fixes)
         .groupBy(*VESSEL_DAY)
         .agg(
             F.count("*").alias("fixes"),
@@ -83,7 +93,7 @@ def daily_summary(fixes: DataFrame) -> DataFrame:
             F.max("fix_time").alias("last_time"),
             F.avg("sog").alias("mean_sog"),
             F.max("sog").alias("max_sog"),
-            F.sum(F.when(F.col("plausible"), F.col("distance_km")).otherwise(0.0)).alias("distance_km"),
+            F.sum("distance_km").alias("distance_km"),
             F.sum(F.when(moving, F.col("seconds")).otherwise(0)).alias("moving_seconds"),
         )
     )
@@ -140,7 +150,7 @@ def resample(fixes: DataFrame, every_seconds: int = GRID_SECONDS) -> DataFrame:
     """Each vessel's position at every ``grid_time`` that falls on a fix or inside a plausible leg."""
     second, previous_second = F.unix_seconds("fix_time"), F.unix_seconds("previous.fix_time")
     earliest = F.when(F.col("plausible"), previous_second + 1).otherwise(second)
-    marked = with_legs(fixes).withColumn("mark", F.explode(slot_starts(earliest, second, every_seconds)))
+    marked = with_plausible_legs(fixes).withColumn("mark", F.explode(slot_starts(earliest, second, every_seconds)))
     inside = F.col("mark") < second
     between = interpolate(point("previous."), point(), (F.col("mark") - previous_second) / F.col("seconds"))
     return marked.select(
@@ -172,3 +182,12 @@ def fleet_snapshots(fixes: DataFrame, max_age: int = SNAPSHOT_MAX_AGE) -> DataFr
             (F.col("hour") - second).alias("age_seconds"),
         )
     )
+
+
+def _measured(linked: DataFrame) -> DataFrame:
+    return (
+        linked.withColumn("seconds", seconds_between("previous.fix_time", "fix_time"))
+        .withColumn("distance_km", distance_km(point("previous."), point()))
+        .withColumn("speed_kmh", F.col("distance_km") * HOUR / F.col("seconds"))
+        .withColumn("plausible", (F.col("seconds") <= MAX_LEG_SECONDS) & (F.col("speed_kmh") <= MAX_SPEED_KMH))
+    )

@@ -11,7 +11,7 @@ from wakeline.functions.times import HOUR
 from wakeline.operators.cleaning import ALL
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.operators.tracks import STILL_KNOTS, under_way, with_legs
+from wakeline.operators.tracks import STILL_KNOTS, under_way, with_plausible_legs
 
 # Powers of two, so that a coarser cell follows exactly from the finest.
 RESOLUTIONS = (1, 8, 64)
@@ -26,17 +26,16 @@ QUANTILE_ACCURACY = 2000
 def density_grid(fixes: DataFrame) -> DataFrame:
     """Fixes, vessels and vessel hours per cell at each resolution. A plausible leg gives half to each end."""
     finest = max(RESOLUTIONS)
-    seconds = F.when(F.col("plausible"), F.col("seconds")).otherwise(0).alias("leg_seconds")
     ends = F.array(
         F.struct(*map_cell(point(), finest), F.lit(1).alias("fixes")),
         F.struct(*map_cell(point("previous."), finest), F.lit(0).alias("fixes")),
     )
     presence = (
-        with_legs(fixes)
-        .select("mmsi", seconds, F.inline(ends))
-        .where(F.col("cell_x").isNotNull())
+        with_plausible_legs(fixes)
+        .select("mmsi", "seconds", F.inline(ends))
+        .where("fixes > 0 OR seconds > 0")
         .groupBy("mmsi", *MAP_CELL)
-        .agg(F.sum("fixes").alias("fixes"), F.sum("leg_seconds").alias("leg_seconds"))
+        .agg(F.sum("fixes").alias("fixes"), F.sum("seconds").alias("seconds"))
     )
     coarser = (F.floor(F.col(axis) * F.col("resolution") / finest).cast("int").alias(axis) for axis in MAP_CELL)
     return (
@@ -45,7 +44,7 @@ def density_grid(fixes: DataFrame) -> DataFrame:
         .agg(
             F.sum("fixes").alias("fixes"),
             F.count_distinct("mmsi").alias("vessels"),
-            (F.sum("leg_seconds") / (2 * HOUR)).alias("vessel_hours"),
+            (F.sum("seconds") / (2 * HOUR)).alias("vessel_hours"),
         )
     )
 

@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import point
-from wakeline.functions.logic import all_of
+from wakeline.functions.geo import point, point_of
+from wakeline.functions.logic import all_of, is_true
 from wakeline.functions.numbers import clamp, is_finite
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.ordered import Ordering, collapse_runs, with_neighbours
 from wakeline.operators.core.spatial import MAP_CELL, cover_box, flat_cell
 from wakeline.operators.fixes import TRACK
-from wakeline.operators.tracks import MAX_LEG_SECONDS, follows_within
+from wakeline.operators.tracks import MAX_LEG_SECONDS, follows_within, with_recent_fix
 from wakeline.schemas import FIX_KEY, POSITION
 
+_PLACED_FIX = (*FIX_KEY, "fix_day", *POSITION)
 _CELLS_PER_DEGREE = 2
-_EDGES_PER_STRIP = 4
+# Strips are as narrow as they can be without the average edge running through more than this many.
+_STRIPS_PER_EDGE = 3
+_USUAL_EDGES = 4
 
 
 def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
     in an outline with thousands.
     """
     polygons = _polygons(zones)
-    boxes = cover_box(polygons.drop("ring"), point("min_"), point("max_"), _CELLS_PER_DEGREE)
+    boxes = cover_box(polygons.drop("edges"), point("min_"), point("max_"), _CELLS_PER_DEGREE)
     in_box = all_of(F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in POSITION)
     candidates = (
         lookup_join(positions.withColumns(flat_cell(point(), _CELLS_PER_DEGREE)), boxes, MAP_CELL)
@@ -34,7 +37,7 @@ def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return (
         lookup_join(candidates, _edges_by_strip(polygons), ["zone_id", "strip"])
-        .where(F.size(F.filter("edges", _crosses_ray)) % 2 == 1)
+        .where(_ray_crossings() % 2 == 1)
         .drop("strip", "edges")
     )
 
@@ -43,10 +46,11 @@ def zone_visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     """Each unbroken stay of a vessel in a zone. A fix outside it or a silence ends the stay."""
 
     def unbroken(before: Column, after: Column) -> Column:
-        return (before["next_time"] == after["fix_time"]) & follows_within(MAX_LEG_SECONDS, before, after)
+        return (before["fix_time"] == after["previous_time"]) & follows_within(MAX_LEG_SECONDS, before, after)
 
     in_order = Ordering(("zone_id", "mmsi"), "fix_time", "fix_day")
-    return collapse_runs(in_zones(_with_next_time(fixes), zones), in_order, unbroken, ["next_time"]).select(
+    linked = with_recent_fix(fixes).select(*_PLACED_FIX, F.col("previous.fix_time").alias("previous_time"))
+    return collapse_runs(in_zones(linked, zones), in_order, unbroken, ["previous_time"]).select(
         "zone_id",
         "mmsi",
         F.col("first.fix_time").alias("first_time"),
@@ -62,8 +66,9 @@ def zone_transitions(fixes: DataFrame, zones: DataFrame) -> DataFrame:
         F.struct(F.col("fix_time"), F.lit(1).alias("change")),
         F.struct(F.col("next_time").alias("fix_time"), F.lit(-1).alias("change")),
     )
+    linked = with_neighbours(fixes, TRACK).select(*_PLACED_FIX, F.col("next.fix_time").alias("next_time"))
     return (
-        in_zones(_with_next_time(fixes), zones)
+        in_zones(linked, zones)
         .select("mmsi", "zone_id", F.inline(changes))
         .groupBy(*FIX_KEY, "zone_id")
         .agg(F.when(F.sum("change") > 0, "enter").when(F.sum("change") < 0, "exit").alias("transition"))
@@ -87,23 +92,25 @@ def speed_compliance(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_next_time(fixes: DataFrame) -> DataFrame:
-    linked = with_neighbours(fixes, TRACK)
-    return linked.select(*FIX_KEY, "fix_day", *POSITION, F.col("next.fix_time").alias("next_time"))
-
-
 def _polygons(zones: DataFrame) -> DataFrame:
-    """The zones that enclose an area, with their bounding box and number of strips."""
+    """The zones that enclose an area, with their ``edges``, bounding box and number of ``strips``."""
     whole = F.forall("ring", lambda vertex: all_of(is_finite(vertex[axis]) for axis in POSITION))
+    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
     bounded = zones.where((F.size("ring") >= 3) & whole).select(
         "zone_id",
         "speed_limit",
-        "ring",
-        F.ceil(F.size("ring") / _EDGES_PER_STRIP).alias("strips"),
+        F.zip_with("ring", following, _edge).alias("edges"),
         *(F.array_min(f"ring.{axis}").alias(f"min_{axis}") for axis in POSITION),
         *(F.array_max(f"ring.{axis}").alias(f"max_{axis}") for axis in POSITION),
     )
-    return bounded.where("min_latitude < max_latitude")
+    climbed = F.aggregate("edges", F.lit(0.0), lambda total, edge: total + F.abs(edge["end_y"] - edge["y"]))
+    strips = _STRIPS_PER_EDGE * F.size("edges") * F.try_divide(F.col("max_latitude") - F.col("min_latitude"), climbed)
+    return bounded.where("min_latitude < max_latitude").withColumn("strips", F.ceil(strips))
+
+
+def _edge(start: Column, end: Column) -> Column:
+    (x, y), (end_x, end_y) = point_of(start), point_of(end)
+    return F.struct(x.alias("x"), y.alias("y"), end_y.alias("end_y"), F.try_divide(end_x - x, end_y - y).alias("slope"))
 
 
 def _strip(latitude: Column) -> Column:
@@ -112,19 +119,23 @@ def _strip(latitude: Column) -> Column:
 
 
 def _edges_by_strip(polygons: DataFrame) -> DataFrame:
-    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
-    edges = polygons.withColumn("edge", F.explode(F.arrays_zip(F.col("ring").alias("a"), following.alias("b"))))
-    start, end = F.col("edge.a.latitude"), F.col("edge.b.latitude")
+    start, end = F.col("edge.y"), F.col("edge.end_y")
     return (
-        edges.where(start != end)
+        polygons.withColumn("edge", F.explode("edges"))
+        .where(start != end)
         .select("zone_id", "edge", F.explode(F.sequence(_strip(start), _strip(end))).alias("strip"))
         .groupBy("zone_id", "strip")
         .agg(F.collect_list("edge").alias("edges"))
     )
 
 
-def _crosses_ray(edge: Column) -> Column:
-    """Whether an edge crosses the ray that runs east from the row's position."""
-    (x, y), a, b = point(), edge["a"], edge["b"]
-    slope = (b["longitude"] - a["longitude"]) / (b["latitude"] - a["latitude"])
-    return ((a["latitude"] > y) != (b["latitude"] > y)) & (x < a["longitude"] + (y - a["latitude"]) * slope)
+def _ray_crossings() -> Column:
+    """How many of the ``edges`` cross the ray that runs east from the row's position."""
+    x, y = point()
+
+    def crosses(edge: Column) -> Column:
+        return ((edge["y"] > y) != (edge["end_y"] > y)) & (x < edge["x"] + (y - edge["y"]) * edge["slope"])
+
+    # Spark interprets a lambda, at several times the cost of the same test written out.
+    written_out = sum(is_true(crosses(F.get("edges", place))).cast("int") for place in range(_USUAL_EDGES))
+    return F.when(F.size("edges") <= _USUAL_EDGES, written_out).otherwise(F.size(F.filter("edges", crosses)))

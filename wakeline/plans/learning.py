@@ -98,7 +98,7 @@ def arrival_time_model(spark: SparkSession, folder: str, study: Study = FROM_SCR
     """For each fix of a later voyage, the actual and the predicted hours to the destination."""
     inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
-    cases = materialize(arrival_time.voyage_cases(fixes, port_voyages(fixes, port_calls(fixes, ports)), ports))
+    cases = materialize(arrival_time.voyage_cases(fixes, port_voyages(fixes, ports), ports))
     model = study.fit(arrival_time.train, study.earlier(cases, "arrival"))
     predicted = arrival_time.predict(study.later(cases, "departure"), model)
     return predicted.select(*FIX_KEY, "destination_id", "actual_hours", "predicted_hours")

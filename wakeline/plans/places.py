@@ -26,8 +26,7 @@ def port_calls(spark: SparkSession, folder: str) -> DataFrame:
 def port_voyages(spark: SparkSession, folder: str) -> DataFrame:
     """The voyages from port to port, with duration and distance sailed."""
     inputs = Inputs(spark, folder)
-    fixes = inputs.stored_fixes()
-    return calls.port_voyages(fixes, calls.port_calls(fixes, inputs.table("ports")))
+    return calls.port_voyages(inputs.fixes(), inputs.table("ports"))
 
 
 def port_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
