@@ -11,7 +11,9 @@ from wakeline.operators.core import joins, spatial
 from wakeline.session import build_session
 
 SETTINGS = {
-    "spark.driver.memory": "6g",
+    "spark.driver.memory": "4g",
+    # On tables this small, the JVM's optimising compiler costs more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     "spark.sql.shuffle.partitions": "8",
     # No result may depend on the session's time zone, so the tests run in an awkward one.
     "spark.sql.session.timeZone": "America/St_Johns",

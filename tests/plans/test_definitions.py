@@ -1,47 +1,70 @@
 """Every query that has a statement in SQL returns what that statement does."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, to_arrow
 from wakeline.jobs.fix_tables import build_fix_table
 from wakeline.plans.catalog import named_queries
 from wakeline.plans.definitions import defined_names, definition
 from wakeline.plans.inputs import Inputs
 
 QUERIES = named_queries()
+REPORTS_EVEN_ON_NOTHING = ("archive_audit", "column_profile", "history_cleaning_report")
+WITH_LOOKUPS = (
+    "collision_risk",
+    "delivery_csv_load",
+    "nearest_port",
+    "port_earliest_reach",
+    "stream_vessel_enrichment",
+    "subscription_box_filter",
+    "zone_speed_compliance",
+)
 
 
 @pytest.fixture(scope="module")
-def empty(sample, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for path in Path(sample).glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+def folders(sample, odd, tmp_path_factory):
+    empty = tmp_path_factory.mktemp("empty")
+    for path in Path(odd).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), empty / path.name)
+    return {"sample": sample, "odd": odd, "empty": str(empty)}
+
+
+@pytest.fixture(scope="class")
+def results(spark, folders, request):
+    """The results that the selected tests need. Each query leaves most cores idle, so several run at a time."""
+
+    def compute(tables, name):
+        return to_arrow(QUERIES[name](spark.newSession(), folders[tables]))
+
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(5) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
 
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
+    @pytest.mark.parametrize("tables", ["sample", "odd"])
+    def test_matches_its_sql(self, results, folders, tables, name):
+        assert_matches_sql(results[tables, name].result(), folders[tables], definition(name))
 
-@pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("tables", ["empty"])
+    def test_copes_with_no_rows(self, results, folders, tables, name):
+        if name in REPORTS_EVEN_ON_NOTHING:
+            assert_matches_sql(results[tables, name].result(), folders[tables], definition(name))
+        else:
+            assert results[tables, name].result().num_rows == 0
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "collision_risk",
-        "delivery_csv_load",
-        "nearest_port",
-        "port_earliest_reach",
-        "stream_vessel_enrichment",
-        "subscription_box_filter",
-        "zone_speed_compliance",
-    ],
-)
-def test_result_is_the_same_without_broadcasts(spark, odd, name):
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_result_is_the_same_when_no_lookup_counts_as_small(spark, odd, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, definition(name))
 
 
@@ -50,13 +73,3 @@ def test_analyses_start_from_a_built_fix_table_if_there_is_one(spark, odd, tmp_p
     shutil.copy(f"{odd}/ports.parquet", tmp_path)
     for name in ("track_segments", "port_voyages"):
         assert_matches_sql(QUERIES[name](spark, str(tmp_path)), odd, definition(name))
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - {"archive_audit", "history_cleaning_report", "column_profile"}))
-def test_empty_tables_give_an_empty_result(spark, empty, name):
-    assert QUERIES[name](spark, empty).collect() == []
-
-
-@pytest.mark.parametrize("name", ["archive_audit", "history_cleaning_report", "column_profile"])
-def test_reports_account_for_empty_tables(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, empty), empty, definition(name))

@@ -18,24 +18,22 @@ def data_folder(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-def run_sql(folder: str, statement: str, **results: DataFrame) -> pa.Table:
-    """Run a statement over a folder's tables and over Spark ``results``, each under its name."""
+def run_sql(folder: str, statement: str) -> pa.Table:
+    """Run a statement over a folder's tables, each under its name."""
     with duckdb.connect() as database:
         for path in Path(folder).glob("*.parquet"):
             database.read_parquet(f"{path}/**/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
-        for name, rows in results.items():
-            database.register(name, to_arrow(rows))
         return database.sql(statement).to_arrow_table()
 
 
-def to_arrow(rows: DataFrame) -> pa.Table:
-    """A Spark result with its times as plain UTC clock readings."""
-    table = rows.toArrow()
+def to_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    """A result with its times as plain UTC clock readings."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(plain))
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """The result holds the statement's rows, of which there are some. Columns that it leaves open are filled."""
     actual, expected = to_arrow(result), run_sql(folder, statement)
     left_open = [name for name in OPEN_COLUMNS if name in actual.column_names and name not in expected.column_names]
@@ -46,7 +44,7 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns, types and rows. Doubles may differ in their last digits."""
-    actual, expected = (_in_order(to_arrow(t) if isinstance(t, DataFrame) else t) for t in (actual, expected))
+    actual, expected = _in_order(to_arrow(actual)), _in_order(to_arrow(expected))
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for name in actual.column_names:

@@ -43,8 +43,7 @@ def at(seconds: float) -> datetime.datetime:
 
 def rows_of(result: DataFrame | pa.Table) -> list[Row]:
     """All rows of a result, sorted, with nulls first."""
-    table = to_arrow(result) if isinstance(result, DataFrame) else result
-    rows = [Row(**values) for values in table.to_pylist()]
+    rows = [Row(**values) for values in to_arrow(result).to_pylist()]
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 

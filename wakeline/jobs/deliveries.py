@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import side_by_side
 from wakeline.jobs.fix_tables import fix_table
 from wakeline.jobs.history import DAY, check_policy, history_table, stored_days, with_day
 from wakeline.operators.archive import POLICY_ACTIONS
@@ -16,7 +17,12 @@ from wakeline.sources.tables import write_table
 def load_deliveries(lines: DataFrame, target: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Write the usable lines to ``target`` and all others to ``quarantine``; returns both as stored."""
     parsed = parse_deliveries(lines)
-    return write_table(loaded_lines(parsed), target), write_table(quarantined_lines(parsed), quarantine)
+    loaded, quarantined = side_by_side(
+        lines.sparkSession,
+        lambda: write_table(loaded_lines(parsed), target),
+        lambda: write_table(quarantined_lines(parsed), quarantine),
+    )
+    return loaded, quarantined
 
 
 def reload_days(loaded: DataFrame, target: str, if_exists: str = "skip") -> DataFrame:

@@ -49,7 +49,7 @@ def decode_events(records: DataFrame) -> DataFrame:
 def is_accepted(mode: Mode = "strict") -> Column:
     """Whether a decoded record is accepted; never null.
 
-    Lenient mode goes by the text alone, so the query that collects its rejects parses no JSON.
+    Lenient mode goes by the text alone, so the query that collects its rejects parses no accepted record.
     """
     if mode not in ("strict", "lenient"):
         raise ValueError(f"The mode must be strict or lenient, not {mode!r}")

@@ -73,7 +73,7 @@ def unify(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     winner = F.when(new.isNull() | ((new["source"] == "live") & (old["source"] != "live")), old).otherwise(new)
     source = F.when(old["source"] != new["source"], "both").otherwise(winner["source"])
-    return _side_by_side((*MEASURES, "source"), old=stored, new=incoming).select(
+    return _paired((*MEASURES, "source"), old=stored, new=incoming).select(
         *FIX_KEY, *(winner[name].alias(name) for name in MEASURES), source.alias("source"), "fix_day"
     )
 
@@ -81,7 +81,7 @@ def unify(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def reconcile(history: DataFrame, live: DataFrame) -> DataFrame:
     """How the two sides cover and agree with each other, per vessel and day, on the days that both have."""
     vessel_days = materialize(
-        _side_by_side(POSITION, history=history, live=live)
+        _paired(POSITION, history=history, live=live)
         .withColumn("shift_km", distance_km(point("history."), point("live.")))
         .groupBy("fix_day", "mmsi")
         .agg(
@@ -97,7 +97,7 @@ def reconcile(history: DataFrame, live: DataFrame) -> DataFrame:
     return lookup_join(vessel_days, shared_days, ["fix_day"], "left_semi")
 
 
-def _side_by_side(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
+def _paired(columns: Sequence[str], **sides: DataFrame) -> DataFrame:
     """Each vessel and second of two sets of fixes, with a struct of ``columns`` for each side that has it."""
     left, right = (fixes.select(*FIX_KEY, F.struct(*columns).alias(name)) for name, fixes in sides.items())
     # With the keys in the order of one_per_second, fixes that come straight from it need no further shuffle.

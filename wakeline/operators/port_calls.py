@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import side_by_side
 from wakeline.functions.geo import distance_km, point
 from wakeline.functions.numbers import is_finite, parse_double
 from wakeline.functions.times import DAY, HOUR, MINUTE, seconds_between, slot, utc_day
@@ -124,11 +125,15 @@ def daily_congestion(calls: DataFrame) -> DataFrame:
 
 def waiting_times(calls: DataFrame, stops: DataFrame, ports: DataFrame) -> DataFrame:
     """How long the vessels that arrived at each port on each day had lain still off that port beforehand."""
-    arrivals = materialize(passages(calls).select("mmsi", "departure", "arrival", "destination_id"))
+    arrivals, offshore = side_by_side(
+        calls.sparkSession,
+        lambda: materialize(passages(calls).select("mmsi", "departure", "arrival", "destination_id")),
+        lambda: materialize(at_sea(stops, ports)),
+    )
     roads = ports.select(F.col("port_id").alias("destination_id"), *point().named("port_"), "radius_km")
-    on_the_way = join_within(at_sea(stops, ports), arrivals, ["mmsi"], "start_time", ("departure", "arrival"), DAY)
+    on_the_way = join_within(offshore, arrivals, ["mmsi"], "start_time", ("departure", "arrival"), DAY)
     waits = (
-        lookup_join(materialize(on_the_way), roads, ["destination_id"])
+        lookup_join(on_the_way, roads, ["destination_id"])
         .where(distance_km(point(), point("port_")) <= F.col("radius_km") + WAITING_AREA_KM)
         .groupBy("mmsi", "arrival")
         .agg((F.sum(seconds_between("start_time", F.least("end_time", "arrival"))) / HOUR).alias("hours"))

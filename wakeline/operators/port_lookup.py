@@ -57,8 +57,7 @@ def with_nearest_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     celled = positions.withColumns(flat_cell(point(), _FINE_CELLS_PER_DEGREE))
     index = materialize(_nearest_candidates(celled.select(*MAP_CELL), located_ports(ports)))
     located = lookup_join(celled, index, MAP_CELL, "left")
-    best = F.when(F.size("candidates") > 1, F.array_min(F.transform("candidates", _ranged)))
-    nearest = located.withColumn("nearest", best.otherwise(_ranged(F.col("candidates")[0])))
+    nearest = located.withColumn("nearest", F.array_min(F.transform("candidates", _ranged)))
     return nearest.select(*positions.columns, "nearest.port.port_id", F.col("nearest.km").alias("distance_km"))
 
 

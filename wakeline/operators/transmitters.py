@@ -5,6 +5,8 @@ track together across any silence. Where a signature is absent, or is itself in
 are chained by their movement instead.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +17,16 @@ from wakeline.operators.anomalies import shared_identities
 from wakeline.operators.core.graphs import connected_components
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import nearby_candidates
-from wakeline.operators.fixes import one_per_second, track_fixes, valid_positions
+from wakeline.operators.fixes import one_per_second, valid_positions
 from wakeline.operators.tracks import MAX_LEG_SECONDS, MAX_SPEED_KMH, with_legs
 from wakeline.schemas import FIX_KEY, MOTION, POSITION
 from wakeline.sources.scratch import materialize
 
 # A signature stands for several craft if more than this share of its legs is impossibly fast.
 MAX_JUMP_SHARE = 0.1
-# Two reports can follow each other if dead reckoning to a common time brings them this close.
-GATE_KM = 3.0
+# Two reports can follow each other if dead reckoning to a common time brings them this close. The wider gate
+# is only for the loose ends that the narrow one leaves, as at a sharp turn or on leaving port.
+GATES_KM = (3.0, 10.0)
 # What a minute between two reports costs, so that a chain takes the next report rather than a later one.
 KM_PER_MINUTE_WAITED = 0.3
 
@@ -35,8 +38,8 @@ def split_shared_ids(clean: DataFrame) -> DataFrame:
 
     This starts from reports rather than fixes, because two transmitters may well send in the same second.
     """
-    suspects = materialize(shared_identities(track_fixes(clean)).select("mmsi").distinct())
-    reports = materialize(_signed(lookup_join(valid_positions(clean), suspects, ["mmsi"], "left_semi")))
+    positions = valid_positions(clean)
+    reports = materialize(_signed(lookup_join(positions, materialize(_shared_ids(positions)), ["mmsi"], "left_semi")))
     judged = lookup_join(reports, materialize(_mixed_senders(reports)), ["sender"], "left")
     by_movement = F.col("mixed").isNotNull()
     tracks = judged.where(~by_movement).withColumns({"transmitter_id": F.col("sender"), "basis": F.lit("signature")})
@@ -52,25 +55,45 @@ def chain_reports(reports: DataFrame) -> DataFrame:
     Two reports are linked when each is the other's best continuation. A chain ends at a silence.
     """
     reports = materialize(reports.withColumn("report", F.xxhash64("sender", "fix_time", *POSITION)))
+    tails, heads, passes = reports, reports, []
+    for gate_km in GATES_KM:
+        links = materialize(_mutual_choices(tails, heads, gate_km))
+        tails = tails.join(links, F.col("report") == F.col("source"), "left_anti")
+        heads = heads.join(links, F.col("report") == F.col("target"), "left_anti")
+        passes.append(links)
+    chains = connected_components(reduce(lambda a, b: a.union(b), passes)).toDF("report", "chain")
+    chained = reports.join(chains, "report", "left")
+    return chained.withColumn("transmitter_id", F.coalesce("chain", "report")).drop("chain", "report")
+
+
+def _mutual_choices(tails: DataFrame, heads: DataFrame, gate_km: float) -> DataFrame:
+    """The links from a ``source`` among the tails to a ``target`` among the heads that are the best for both."""
     own_mark = slot("fix_time", _MARK_SECONDS)
     marks_ahead = F.explode(F.sequence(own_mark, own_mark + MAX_LEG_SECONDS // _MARK_SECONDS))
-    earlier, later = (_reckoned(reports.withColumn("mark", mark)) for mark in (marks_ahead, own_mark))
+    earlier, later = _reckoned(tails.withColumn("mark", marks_ahead)), _reckoned(heads.withColumn("mark", own_mark))
     wait, miss = seconds_between("a.fix_time", "b.fix_time"), distance_km(point("a."), point("b."))
     options = (
-        nearby_candidates(earlier, later, ["sender", "mark"], GATE_KM)
-        .where(wait.between(1, MAX_LEG_SECONDS) & (miss <= GATE_KM))
+        nearby_candidates(earlier, later, ["sender", "mark"], gate_km)
+        .where(wait.between(1, MAX_LEG_SECONDS) & (miss <= gate_km))
         .select(
             (miss + wait / MINUTE * KM_PER_MINUTE_WAITED).alias("cost"),
             F.col("a.report").alias("source"),
             F.col("b.report").alias("target"),
         )
     )
-    # Every option is offered to both of its ends, and becomes a link if it is the first choice of both.
     offers = options.select(F.struct("*").alias("option"), F.posexplode(F.array("source", "target")).alias("end", "to"))
     choices = offers.groupBy("end", "to").agg(F.min("option").alias("option"))
-    links = choices.groupBy("option.source", "option.target").count().where(F.col("count") == 2).drop("count")
-    chained = reports.join(connected_components(links).toDF("report", "head"), "report", "left")
-    return chained.withColumn("transmitter_id", F.coalesce("head", "report")).drop("head", "report")
+    return choices.groupBy("option.source", "option.target").count().where(F.col("count") == 2).drop("count")
+
+
+def _any_per_second(positions: DataFrame) -> DataFrame:
+    """Fixes picked by lot. Always taking the least position would hide all but one of craft that send in step."""
+    lot = F.xxhash64("fix_time", *POSITION)
+    return one_per_second(positions, F.struct(*(F.min_by(axis, lot).alias(axis) for axis in POSITION)), POSITION)
+
+
+def _shared_ids(positions: DataFrame) -> DataFrame:
+    return shared_identities(_any_per_second(positions)).select("mmsi").distinct()
 
 
 def _signed(positions: DataFrame) -> DataFrame:
@@ -93,7 +116,7 @@ def _signed(positions: DataFrame) -> DataFrame:
 
 def _mixed_senders(reports: DataFrame) -> DataFrame:
     """The senders whose reports cannot be those of one craft."""
-    fixes = one_per_second(reports.withColumn("mmsi", F.col("sender")), F.min(F.struct(*POSITION)), POSITION)
+    fixes = _any_per_second(reports.withColumn("mmsi", F.col("sender")))
     jump_share = F.avg((F.col("speed_kmh") > MAX_SPEED_KMH).cast("int"))
     senders = with_legs(fixes).groupBy(F.col("mmsi").alias("sender"))
     return senders.agg((jump_share > MAX_JUMP_SHARE).alias("mixed")).where("mixed")

@@ -1,11 +1,12 @@
 """The raw archive and new deliveries: audits, quality reports and loads."""
 
 import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import side_by_side
 from wakeline.jobs.deliveries import load_deliveries, reload_days, upsert_fixes
 from wakeline.jobs.fix_tables import build_fix_table, fix_table
 from wakeline.jobs.history import history_table, with_day
@@ -81,10 +82,8 @@ def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     tables = {policy: history_table(spark, scratch_path(spark, policy)) for policy in POLICY_ACTIONS}
     original, *copies = tables.values()
-    original.overwrite(with_day(inputs.clean()))
-    for copy in copies:
-        copy_folder(spark, original.path, copy.path)
-    loaded = materialize(_loaded(inputs))
+    _, loaded = side_by_side(spark, lambda: original.overwrite(with_day(inputs.clean())), lambda: _loaded(inputs))
+    side_by_side(spark, *(partial(copy_folder, spark, original.path, copy.path) for copy in copies))
 
     def outcome(policy: str) -> DataFrame:
         actions = reload_days(loaded, tables[policy].path, policy)
@@ -95,17 +94,18 @@ def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(policy).alias("policy"), "file_path", action, "records", "vessels"
         )
 
-    return reduce(lambda a, b: a.unionByName(b), map(outcome, POLICY_ACTIONS))
+    outcomes = side_by_side(spark, *(partial(outcome, policy) for policy in POLICY_ACTIONS))
+    return reduce(lambda a, b: a.unionByName(b), outcomes)
 
 
 def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fix table after ``upsert_fixes`` has merged the deliveries, with what happened to each fix."""
     inputs, path = Inputs(spark, folder), scratch_path(spark, "fixes")
-    build_fix_table(inputs.clean(), path)
-    changes = upsert_fixes(_loaded(inputs), path)
+    _, loaded = side_by_side(spark, lambda: build_fix_table(inputs.clean(), path), lambda: _loaded(inputs))
+    changes = upsert_fixes(loaded, path)
     merged = fix_table(spark, path).read().join(changes, list(FIX_KEY), "left")
     return merged.select(*FIX_KEY, *MEASURES, F.coalesce("change_kind", F.lit("unchanged")).alias("change_kind"))
 
 
 def _loaded(inputs: Inputs) -> DataFrame:
-    return loaded_lines(parse_deliveries(inputs.table("delivery_lines")))
+    return materialize(loaded_lines(parse_deliveries(inputs.table("delivery_lines"))))

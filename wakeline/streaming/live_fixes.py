@@ -6,12 +6,14 @@ is the stored table: a micro-batch reads only the days that it touches, and ever
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.concurrency import side_by_side
 from wakeline.operators.events import valid_events
 from wakeline.operators.fixes import ARRIVAL, live_fixes, live_positions
 from wakeline.schemas import FIX_KEY, MOTION, MOTION_SCHEMA, ORIGIN_SCHEMA
@@ -76,13 +78,7 @@ def start_live_fixes(
             _merge_fixes(table, fixes)
         else:
             table.append(fixes)
-        for view in views:
-            built = f"{view.table.path}/_built"
-            if files.exists(table.spark, built):
-                view.refresh(Arrival(batch, fixes, table))
-            else:
-                view.build(table.read(), batch)
-                files.write_note(table.spark, built)
+        side_by_side(batch.sparkSession, *(partial(_update, view, Arrival(batch, fixes, table)) for view in views))
 
     return for_each_batch(records, absorb, f"{root}/checkpoints/live_fixes", trigger)
 
@@ -116,6 +112,15 @@ def merge_latest(table: PartitionedTable, positions: DataFrame) -> None:
         table.append(updates)
 
 
+def _update(view: LiveView, arrival: Arrival) -> None:
+    built = f"{view.table.path}/_built"
+    if files.exists(view.table.spark, built):
+        view.refresh(arrival)
+    else:
+        view.build(arrival.table.read(), arrival.records)
+        files.write_note(view.table.spark, built)
+
+
 def _merge_fixes(table: PartitionedTable, fixes: DataFrame) -> None:
     """Append the new fixes. A day is rewritten only in the rare case that an earlier record arrives later."""
     table.recover()

@@ -7,6 +7,7 @@ from the stored fixes, and swaps them in. Late events therefore correct, merge o
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import side_by_side
 from wakeline.functions.times import floor_time, shift_time, utc_day
 from wakeline.operators import live
 from wakeline.operators.core.joins import lookup_join
@@ -74,8 +75,11 @@ class GeofenceTransitions:
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all transitions."""
-        self._days.note(fixes)
-        self.table.overwrite(_dated(zone_transitions(fixes, self._zones), "fix_time"))
+        side_by_side(
+            self.table.spark,
+            lambda: self._days.note(fixes),
+            lambda: self.table.overwrite(_dated(zone_transitions(fixes, self._zones), "fix_time")),
+        )
 
     def refresh(self, arrival: Arrival) -> None:
         """Recompute the vessel days with a new fix, and each one's next day, whose first fix looks back on it."""
@@ -86,7 +90,7 @@ class GeofenceTransitions:
 
 
 class SilenceAlerts:
-    """Moving vessels that fell silent. ``read`` has both the closed alerts and those that are still open."""
+    """Moving vessels that fell silent. The table has both the closed alerts and those that are still open."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "mmsi bigint, silent_from timestamp, resumed_at timestamp, longitude double, latitude double"
@@ -112,9 +116,13 @@ class SilenceAlerts:
 
     def _advance(self, fixes: DataFrame, records: DataFrame) -> None:
         """Note the fixes, and move the clock to the latest ``logged_at`` of any record, valid or not."""
-        self._days.note(fixes)
-        merge_latest(self._latest, fixes)
-        self._clock.append(_dated(records.agg(F.max("logged_at").alias("logged_at")).dropna(), "logged_at"))
+        now = records.agg(F.max("logged_at").alias("logged_at")).dropna()
+        side_by_side(
+            self.table.spark,
+            lambda: self._days.note(fixes),
+            lambda: merge_latest(self._latest, fixes),
+            lambda: self._clock.append(_dated(now, "logged_at")),
+        )
 
     @staticmethod
     def _closed(fixes: DataFrame) -> DataFrame:

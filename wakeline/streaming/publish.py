@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wakeline.concurrency import side_by_side
 from wakeline.operators.boxes import Box
 from wakeline.operators.events import encode_events, fixes_as_events
 from wakeline.operators.feed import PUBLISHED, parse_messages, position_events, triage
@@ -38,9 +39,11 @@ def start_feed_publisher(
         query_id = json.loads(files.read_bytes(spark, f"{checkpoint}/metadata"))["id"]
         parsed = parse_messages(messages).persist()
         try:
-            destination.publish(encode_events(position_events(parsed, boxes)), f"{query_id}-{batch}")
-            skipped = triage(parsed, ["error"]).where(F.col("outcome") != PUBLISHED)
-            write_table(skipped, f"{skipped_messages(spark, root).path}/batch={batch}")
+            side_by_side(
+                spark,
+                lambda: destination.publish(encode_events(position_events(parsed, boxes)), f"{query_id}-{batch}"),
+                lambda: _report_skipped(parsed, f"{skipped_messages(spark, root).path}/batch={batch}"),
+            )
         finally:
             parsed.unpersist()
 
@@ -50,3 +53,7 @@ def start_feed_publisher(
 def backfill(fixes: DataFrame, destination: Topic, name: str) -> None:
     """Publish each fix as an event. A folder topic takes a backfill of the same ``name`` only once."""
     destination.publish(encode_events(fixes_as_events(fixes)), name)
+
+
+def _report_skipped(parsed: DataFrame, path: str) -> None:
+    write_table(triage(parsed, ["error"]).where(F.col("outcome") != PUBLISHED), path)
