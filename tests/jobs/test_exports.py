@@ -5,10 +5,8 @@ import datetime
 import itertools
 import json
 
-from tests.support.compare import run_sql
-from tests.support.rows import Fix, fix_frame, rows_of
+from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
 from wakeline.jobs.exports import export_extracts, export_track_lines
-from wakeline.plans.definitions import definition
 from wakeline.plans.inputs import SCHEMAS
 from wakeline.plans.tracks import track_line_export
 from wakeline.sources.tables import small_frame
@@ -35,9 +33,8 @@ def test_a_feature_breaks_at_the_antimeridian_but_not_at_midnight(spark, tmp_pat
 
 
 def test_the_lines_hold_exactly_the_fixes_of_their_segments(spark, folder):
-    fixes = run_sql(folder, f"SELECT mmsi, segment_no, fix_time, longitude, latitude FROM ({definition('segment_fixes')})")
     expected = []
-    for key, group in itertools.groupby(rows_of(fixes), lambda fix: fix[:2]):
+    for key, group in itertools.groupby(defined_rows(folder, "segment_fixes"), lambda fix: (fix.mmsi, fix.segment_no)):
         segment, lines = list(group), []
         for fix in segment:
             if not lines or abs(fix.longitude - lines[-1][-1][0]) > 180:

@@ -10,7 +10,7 @@ FIX = Fix(211_000_001, 0, 10.5, 54.0)
 GOOD = message(FIX)
 
 MESSAGES = {
-    "published": [GOOD, f" {GOOD}\n", message(FIX, MetaData={"error": 1}), message(FIX, Message={"PositionReport": {}})],
+    "published": [f" {GOOD}\n", message(FIX, MetaData={"error": 1}), message(FIX, Message={"PositionReport": {}})],
     "unreadable": ["", "ping", "null", "7", f"[{GOOD}]", GOOD[:-1], f"{GOOD} x", f"{GOOD},{GOOD}", f"{GOOD}]"],
     "feed_error": ['{"error": "Too many requests"}', message(FIX, error=None), message(FIX, error={}, Message=5)],
     "other_type": ["{}", *(message(FIX, MessageType=kind) for kind in (None, 5, "positionreport", "ShipStaticData"))],

@@ -31,6 +31,14 @@ def test_craft_that_send_in_the_same_seconds_are_told_apart(spark, signs, basis)
     assert {(track[0], track[3]) for track in tracks} == {(SHARED_ID, basis)}
 
 
+def test_a_report_without_identity_joins_the_track_that_it_lies_on(spark):
+    reports = eastbound((0, 0), call_sign="A") + eastbound((20, 40), vessel_name="B")
+    for row in reports[::7]:
+        row.update(call_sign=None, vessel_name=None)
+    found = Counter((row.signature, round(row.latitude)) for row in split(spark, reports))
+    assert found == {("A", 0): 30, ("B", 40): 30}
+
+
 def test_real_tracks_are_recovered_by_movement_after_their_ids_are_hidden(spark, sample):
     fixes = defined_rows(sample, "track_fixes", f"mmsi <> {SHARED_ID}")
     hidden = (Fix(SHARED_ID, int((fix.fix_time - NEW_YEAR).total_seconds()), *fix[2:]) for fix in fixes)
@@ -43,7 +51,8 @@ def test_real_tracks_are_recovered_by_movement_after_their_ids_are_hidden(spark,
 
 def test_every_position_under_a_shared_id_is_assigned_once(spark, folder):
     shared = {day.mmsi for day in defined_rows(folder, "shared_identity_detection")}
-    valid = defined_rows(folder, "clean_reports", "report_time NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90")
+    usable = "report_time IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90"
+    valid = defined_rows(folder, "clean_reports", usable)
     expected = {(row.mmsi, row.report_time, row.longitude, row.latitude) for row in valid if row.mmsi in shared}
     found = shared_identity_split(spark, folder).select("mmsi", "fix_time", "longitude", "latitude")
     assert rows_of(found) == sorted(expected)

@@ -128,11 +128,11 @@ def test_behaviour_clusters(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [learning.fishing_activity_model, learning.position_forecast, learning.arrival_time_model, learning.next_port_model],
+    "name", ["fishing_activity_model", "position_forecast", "arrival_time_model", "next_port_model"]
 )
-def test_with_nothing_to_learn_from_every_case_still_gets_an_answer(spark, odd, query):
-    answers = [row[-1] for row in rows_of(query(spark, odd, learning.Study(split=learning.SPLIT.replace(year=1900))))]
+def test_with_nothing_to_learn_from_every_case_still_gets_an_answer(spark, odd, name):
+    before_any_report = learning.Study(split=learning.SPLIT.replace(year=1900))
+    answers = [row[-1] for row in rows_of(getattr(learning, name)(spark, odd, before_any_report))]
     assert answers and None not in answers
 
 

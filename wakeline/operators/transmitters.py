@@ -1,8 +1,8 @@
 """Untangling the reports under a shared vessel id into the tracks of the real transmitters.
 
 Craft that share an id mostly still broadcast different call signs or names, and such a *signature* holds a
-track together across any silence. Where a signature is absent, or is itself in several places at once, reports
-are chained by their movement instead.
+track together across any silence. A report that lacks one joins the signed track that it lies on. The rest, and
+signatures that are themselves in several places at once, are chained by their movement alone.
 """
 
 from functools import reduce
@@ -24,9 +24,10 @@ from wakeline.sources.scratch import materialize
 
 # A signature stands for several craft if more than this share of its legs is impossibly fast.
 MAX_JUMP_SHARE = 0.1
-# Two reports can follow each other if dead reckoning to a common time brings them this close. The wider gate
-# is only for the loose ends that the narrow one leaves, as at a sharp turn or on leaving port.
-GATES_KM = (3.0, 10.0)
+# Two reports can be of one craft if dead reckoning to a common time brings them this close.
+GATE_KM = 3.0
+# The gate for the loose ends that the first one leaves, as at a sharp turn or on leaving port.
+WIDE_GATE_KM = 10.0
 # What a minute between two reports costs, so that a chain takes the next report rather than a later one.
 KM_PER_MINUTE_WAITED = 0.3
 
@@ -39,65 +40,24 @@ def split_shared_ids(clean: DataFrame) -> DataFrame:
     This starts from reports rather than fixes, because two transmitters may well send in the same second.
     """
     positions = valid_positions(clean)
-    reports = materialize(_signed(lookup_join(positions, materialize(_shared_ids(positions)), ["mmsi"], "left_semi")))
+    suspects = materialize(shared_identities(_any_per_second(positions)).select("mmsi").distinct())
+    reports = materialize(_adopted(materialize(_signed(lookup_join(positions, suspects, ["mmsi"], "left_semi")))))
     judged = lookup_join(reports, materialize(_mixed_senders(reports)), ["sender"], "left")
-    by_movement = F.col("mixed").isNotNull()
+    by_movement = F.col("mixed").isNotNull() | F.col("signature").isNull()
     tracks = judged.where(~by_movement).withColumns({"transmitter_id": F.col("sender"), "basis": F.lit("signature")})
     if not judged.where(by_movement).isEmpty():
-        chained = chain_reports(judged.where(by_movement)).withColumn("basis", F.lit("movement"))
-        tracks = tracks.unionByName(chained)
+        tracks = tracks.unionByName(_chained(judged.where(by_movement)).withColumn("basis", F.lit("movement")))
     return tracks.select("mmsi", "transmitter_id", "fix_time", *MOTION, "signature", "basis")
 
 
-def chain_reports(reports: DataFrame) -> DataFrame:
-    """Add a ``transmitter_id`` to the distinct reports of each ``sender``, going by movement alone.
-
-    Two reports are linked when each is the other's best continuation. A chain ends at a silence.
-    """
-    reports = materialize(reports.withColumn("report", F.xxhash64("sender", "fix_time", *POSITION)))
-    tails, heads, passes = reports, reports, []
-    for gate_km in GATES_KM:
-        links = materialize(_mutual_choices(tails, heads, gate_km))
-        tails = tails.join(links, F.col("report") == F.col("source"), "left_anti")
-        heads = heads.join(links, F.col("report") == F.col("target"), "left_anti")
-        passes.append(links)
-    chains = connected_components(reduce(lambda a, b: a.union(b), passes)).toDF("report", "chain")
-    chained = reports.join(chains, "report", "left")
-    return chained.withColumn("transmitter_id", F.coalesce("chain", "report")).drop("chain", "report")
-
-
-def _mutual_choices(tails: DataFrame, heads: DataFrame, gate_km: float) -> DataFrame:
-    """The links from a ``source`` among the tails to a ``target`` among the heads that are the best for both."""
-    own_mark = slot("fix_time", _MARK_SECONDS)
-    marks_ahead = F.explode(F.sequence(own_mark, own_mark + MAX_LEG_SECONDS // _MARK_SECONDS))
-    earlier, later = _reckoned(tails.withColumn("mark", marks_ahead)), _reckoned(heads.withColumn("mark", own_mark))
-    wait, miss = seconds_between("a.fix_time", "b.fix_time"), distance_km(point("a."), point("b."))
-    options = (
-        nearby_candidates(earlier, later, ["sender", "mark"], gate_km)
-        .where(wait.between(1, MAX_LEG_SECONDS) & (miss <= gate_km))
-        .select(
-            (miss + wait / MINUTE * KM_PER_MINUTE_WAITED).alias("cost"),
-            F.col("a.report").alias("source"),
-            F.col("b.report").alias("target"),
-        )
-    )
-    offers = options.select(F.struct("*").alias("option"), F.posexplode(F.array("source", "target")).alias("end", "to"))
-    choices = offers.groupBy("end", "to").agg(F.min("option").alias("option"))
-    return choices.groupBy("option.source", "option.target").count().where(F.col("count") == 2).drop("count")
-
-
 def _any_per_second(positions: DataFrame) -> DataFrame:
     """Fixes picked by lot. Always taking the least position would hide all but one of craft that send in step."""
     lot = F.xxhash64("fix_time", *POSITION)
     return one_per_second(positions, F.struct(*(F.min_by(axis, lot).alias(axis) for axis in POSITION)), POSITION)
 
 
-def _shared_ids(positions: DataFrame) -> DataFrame:
-    return shared_identities(_any_per_second(positions)).select("mmsi").distinct()
-
-
 def _signed(positions: DataFrame) -> DataFrame:
-    """The distinct positions with their ``signature``, and a ``sender`` number for each id and signature.
+    """The distinct positions, each with a ``report`` number and its ``signature``.
 
     A report without a call sign borrows the one that its name was heard with, if that is only one.
     """
@@ -109,17 +69,64 @@ def _signed(positions: DataFrame) -> DataFrame:
     )
     only_sign = F.when(F.min("call_sign") == F.max("call_sign"), F.min("call_sign")).alias("borrowed")
     same_name = ("mmsi", "vessel_name")
-    named = lookup_join(distinct, distinct.groupBy(*same_name).agg(only_sign), same_name, "left")
-    signature = F.coalesce("call_sign", "borrowed", "vessel_name")
-    return named.select(*FIX_KEY, *MOTION, signature.alias("signature"), F.xxhash64("mmsi", signature).alias("sender"))
+    return lookup_join(distinct, distinct.groupBy(*same_name).agg(only_sign), same_name, "left").select(
+        *FIX_KEY,
+        *MOTION,
+        F.xxhash64(*FIX_KEY, *POSITION).alias("report"),
+        F.coalesce("call_sign", "borrowed", "vessel_name").alias("signature"),
+    )
+
+
+def _adopted(reports: DataFrame) -> DataFrame:
+    """Sign the unsigned reports like the report that they fit best, and number each id and signature as a sender."""
+    unsigned = F.col("signature").isNull()
+    fits = _fits(reports.where(unsigned), reports.where(~unsigned), "mmsi", GATE_KM, earliest=-MAX_LEG_SECONDS)
+    adoptions = fits.groupBy("a.report").agg(F.min(F.struct("cost", "b.signature")).alias("best"))
+    signature = F.coalesce("signature", "best.signature")
+    signed = reports.join(adoptions, "report", "left").withColumn("signature", signature)
+    return signed.select(*reports.columns, F.xxhash64("mmsi", "signature").alias("sender"))
 
 
 def _mixed_senders(reports: DataFrame) -> DataFrame:
     """The senders whose reports cannot be those of one craft."""
-    fixes = _any_per_second(reports.withColumn("mmsi", F.col("sender")))
     jump_share = F.avg((F.col("speed_kmh") > MAX_SPEED_KMH).cast("int"))
-    senders = with_legs(fixes).groupBy(F.col("mmsi").alias("sender"))
-    return senders.agg((jump_share > MAX_JUMP_SHARE).alias("mixed")).where("mixed")
+    legs = with_legs(_any_per_second(reports.withColumn("mmsi", F.col("sender"))))
+    return legs.groupBy(F.col("mmsi").alias("sender")).agg((jump_share > MAX_JUMP_SHARE).alias("mixed")).where("mixed")
+
+
+def _chained(reports: DataFrame) -> DataFrame:
+    """Add a ``transmitter_id`` to the reports of each ``sender``, going by movement. A chain ends at a silence."""
+    reports = materialize(reports)
+    tails, heads, passes = reports, reports, []
+    for gate_km in (GATE_KM, WIDE_GATE_KM):
+        links = materialize(_mutual_choices(_fits(tails, heads, "sender", gate_km, earliest=1)))
+        tails = tails.join(links, F.col("report") == F.col("source"), "left_anti")
+        heads = heads.join(links, F.col("report") == F.col("target"), "left_anti")
+        passes.append(links)
+    chains = connected_components(reduce(lambda a, b: a.union(b), passes)).toDF("report", "chain")
+    chained = reports.join(chains, "report", "left")
+    return chained.withColumn("transmitter_id", F.coalesce("chain", "report")).drop("chain")
+
+
+def _fits(seekers: DataFrame, targets: DataFrame, key: str, gate_km: float, earliest: int) -> DataFrame:
+    """Each seeker ``a`` with the targets ``b``, from ``earliest`` seconds on, that its craft may have sent."""
+    own_mark = slot("fix_time", _MARK_SECONDS)
+    marks = F.explode(F.sequence(own_mark + earliest // _MARK_SECONDS, own_mark + MAX_LEG_SECONDS // _MARK_SECONDS))
+    seekers, targets = _reckoned(seekers.withColumn("mark", marks)), _reckoned(targets.withColumn("mark", own_mark))
+    wait, miss = seconds_between("a.fix_time", "b.fix_time"), distance_km(point("a."), point("b."))
+    return (
+        nearby_candidates(seekers, targets, [key, "mark"], gate_km)
+        .where(wait.between(earliest, MAX_LEG_SECONDS) & (miss <= gate_km))
+        .select("a", "b", (miss + F.abs(wait) / MINUTE * KM_PER_MINUTE_WAITED).alias("cost"))
+    )
+
+
+def _mutual_choices(fits: DataFrame) -> DataFrame:
+    """The links from a ``source`` report to a ``target`` report that are the cheapest for both."""
+    option = F.struct("cost", F.col("a.report").alias("source"), F.col("b.report").alias("target"))
+    offers = fits.select(option.alias("option"), F.posexplode(F.array("a.report", "b.report")).alias("end", "to"))
+    choices = offers.groupBy("end", "to").agg(F.min("option").alias("option"))
+    return choices.groupBy("option.source", "option.target").count().where(F.col("count") == 2).drop("count")
 
 
 def _reckoned(marked: DataFrame) -> DataFrame:
@@ -127,4 +134,4 @@ def _reckoned(marked: DataFrame) -> DataFrame:
     seconds = F.col("mark") * _MARK_SECONDS - F.unix_seconds("fix_time")
     km = F.coalesce(F.when(F.col("cog").isNotNull(), F.col("sog") * KMH_PER_KNOT * seconds / HOUR), F.lit(0.0))
     position = travel(point(), F.coalesce("cog", F.lit(0.0)), F.col("km"))
-    return marked.withColumn("km", km).select("sender", "mark", "report", "fix_time", *position.named())
+    return marked.withColumn("km", km).withColumns(position._asdict()).drop("km", "sog", "cog")
