@@ -53,6 +53,14 @@ def folder(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keeps Spark from gathering the tests' few rows in one task after a shuffle."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
     """Sends the tests' few rows down the paths that are meant for large tables and hot keys."""

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.geometry import km_between, offset
 from tests.support.rows import rows_of
-from wakeline.operators.core import joins
-from wakeline.operators.core.graphs import connected_components, page_rank
-from wakeline.operators.core.ordered import Ordering, collapse_runs, label_runs, with_earlier_max, with_neighbours
+from wakeline.operators.core import graphs, joins, ordered
 from wakeline.operators.core.percentiles import exact_percentiles
 from wakeline.operators.core.spatial import nearby_candidates
 from wakeline.sources.tables import small_frame
 
-IN_BLOCKS = Ordering(("key",), "step", "block")
+IN_BLOCKS = ordered.Ordering(("key",), "step", "block")
 
 
 @pytest.fixture
@@ -49,26 +47,35 @@ def with_run_no(steps):
 def test_neighbours_reach_across_blocks(steps):
     this = F.struct("step", "value")
     expected = steps.withColumns({"previous": F.lag(this).over(whole_key()), "next": F.lead(this).over(whole_key())})
-    assert_same_rows(with_neighbours(steps, IN_BLOCKS, ["value"]), expected)
+    assert_same_rows(ordered.with_neighbours(steps, IN_BLOCKS, ["value"]), expected)
+
+
+def test_a_close_previous_row_reaches_into_the_next_block(steps):
+    def within_three_steps(rows):
+        return rows.withColumn("previous", F.when(F.col("step") - F.col("previous.step") <= 3, F.col("previous")))
+
+    found = ordered.with_close_previous(steps, IN_BLOCKS, F.floor((F.col("step") + 3) / 10).cast("int"), ["value"])
+    expected = steps.withColumn("previous", F.lag(F.struct("step", "value")).over(whole_key()))
+    assert_same_rows(within_three_steps(found), within_three_steps(expected))
 
 
 def test_labelled_runs_reach_across_blocks(steps):
     this, run = F.struct("step", "value"), Window.partitionBy("key", "run_no").orderBy("step")
     expected = with_run_no(steps).withColumns({"first": F.first(this).over(run), "previous": F.lag(this).over(run)})
-    assert_same_rows(label_runs(steps, IN_BLOCKS, same_value, ["value"]).select(expected.columns), expected)
+    assert_same_rows(ordered.label_runs(steps, IN_BLOCKS, same_value, ["value"]).select(expected.columns), expected)
 
 
 def test_collapsed_runs_reach_across_blocks(steps):
     this = F.struct("step", "value")
     ends = F.min(this).alias("first"), F.max(this).alias("last"), F.count("*").alias("rows")
     expected = with_run_no(steps).groupBy("key", "run_no").agg(*ends, F.sum("value").alias("value")).drop("run_no")
-    assert_same_rows(collapse_runs(steps, IN_BLOCKS, same_value, ["value"], {"value": F.sum}), expected)
+    assert_same_rows(ordered.collapse_runs(steps, IN_BLOCKS, same_value, ["value"], {"value": F.sum}), expected)
 
 
 def test_earlier_max_leaves_out_ties(steps):
     tied = steps.withColumns({"value": F.hash("step"), "step": F.floor(F.col("step") / 2)})
     expected = tied.withColumn("peak", F.max("value").over(whole_key().rangeBetween(Window.unboundedPreceding, -1)))
-    assert_same_rows(with_earlier_max(tied, IN_BLOCKS, "value", "peak").select(expected.columns), expected)
+    assert_same_rows(ordered.with_earlier_max(tied, IN_BLOCKS, "value", "peak").select(expected.columns), expected)
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -118,15 +125,12 @@ def test_every_close_pair_is_a_candidate_once_anywhere_on_the_globe(spark, reque
     assert len(set(found)) == len(found) < 5 * len(close)
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_components_of_chains_and_stars_that_are_spread_over_tasks(spark):
     chain = random.Random(5).sample(range(-100, 100), 200)
     edges = [*itertools.pairwise(chain), *((900, leaf) for leaf in range(500, 600)), (1000, 1001), (1001, 1000)]
     expected = dict.fromkeys(chain, -100) | dict.fromkeys([*range(500, 600), 900], 500) | {1000: 1000, 1001: 1000}
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = connected_components(small_frame(spark, [*edges, (2000, 2000)], "source bigint, target bigint"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = graphs.connected_components(small_frame(spark, [*edges, (2000, 2000)], "source bigint, target bigint"))
     assert rows_of(found) == sorted(expected.items())
 
 
@@ -134,9 +138,10 @@ def test_components_of_chains_and_stars_that_are_spread_over_tasks(spark):
 def test_page_rank_solves_the_balance_equations(spark, request, large, damping, tolerance):
     if large:
         request.getfixturevalue("nothing_is_small")
+        request.getfixturevalue("monkeypatch").setattr(graphs, "EDGES_PER_TASK", 3)
     weights = np.array([[0, 3, 1, 0], [2, 0, 0, 5], [0, 0, 0, 0], [1, 0, 0, 0]])
     edges = [(a, b, int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
     moves = np.array([row / row.sum() if row.any() else np.full(4, 1 / 4) for row in weights])
     expected = np.linalg.solve(np.eye(4) - damping * moves.T, np.full(4, (1 - damping) / 4))
-    ranks = page_rank(small_frame(spark, edges, "source bigint, target bigint, weight bigint"), damping, tolerance)
+    ranks = graphs.page_rank(small_frame(spark, edges, "source bigint, target bigint, weight int"), damping, tolerance)
     assert [score for _, score in rows_of(ranks)] == pytest.approx(expected, abs=tolerance)

@@ -73,7 +73,7 @@ def test_a_wrongly_typed_field_spoils_only_itself_but_cut_text_spoils_all(spark)
 
 def test_rejects_keep_their_whole_text(spark):
     rejected = events.rejected_events(decode(spark, None, b"", b" a\xffb "))
-    assert rows_of(rejected.select("raw_value")) == [(None,), ("",), (" a�b ",)]
+    assert rows_of(rejected.select("raw_value")) == [(None,), ("",), (" a\ufffdb ",)]
 
 
 def test_producer_faults_are_repaired(spark):

@@ -80,12 +80,9 @@ def test_tracks_scan_and_shuffle_the_fixes_once(fixes, plan_of, operator):
     assert plan_of(operator(fixes)).count("FileScan") == 1
 
 
+@pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("operator", [tracks.with_legs, tracks.with_segments])
 def test_one_vessel_with_all_fixes_is_spread_over_the_tasks(spark, fixes, operator):
     one_vessel = fixes.withColumn("mmsi", F.lit(999_999_999)).dropDuplicates(["fix_time"])
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sizes = [size for _, size in operator(one_vessel).groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [size for _, size in operator(one_vessel).groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 2

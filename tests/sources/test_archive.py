@@ -12,7 +12,7 @@ HEADER = "mmsi,longitude,latitude,sog,cog,heading"
 
 
 def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
-    write_csv(tmp_path / "a.csv.zst", f"﻿{HEADER},note", "1,2,3,4,5,6,extra")
+    write_csv(tmp_path / "a.csv.zst", f"\ufeff{HEADER},note", "1,2,3,4,5,6,extra")
     write_csv(tmp_path / "odd [1]+/b%.csv", "Heading,COG,SOG,latitude,longitude,MMSI", "6,5,4,3,2,7")
     rows = archive.read_positions_csv(spark, str(tmp_path), ["a.csv.zst", "odd [1]+/b%.csv"])
     assert rows_of(rows.select("mmsi", "longitude", "heading", "note", "draft", "file_path")) == [

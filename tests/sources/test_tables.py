@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support.rows import data_files, rows_of
-from wakeline.sources import files, scratch
+from wakeline.sources import files, scratch, tables
 from wakeline.sources.tables import PartitionedTable, small_frame
 from wakeline.sources.transfer import copy_folder
 
@@ -37,6 +37,15 @@ def test_an_upsert_leaves_other_partitions_and_no_litter(spark, table):
     assert not data_files(Path(table.path) / "_staged")
 
 
+def test_small_appended_files_do_not_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_FILES", 3)
+    rows, counts = [(number, "new", "a") for number in range(4, 8)], []
+    for row in rows:
+        table.append(small_frame(spark, [row], SCHEMA))
+        counts.append(len(data_files(Path(table.path) / "part=a")))
+    assert counts == [2, 3, 1, 2] and rows_of(table.read()) == ROWS + rows
+
+
 def test_a_partition_can_be_emptied(table):
     table.replace(table.read().where("id = 1"), table.partitions())
     assert rows_of(table.read()) == ROWS[:1]

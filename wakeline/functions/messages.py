@@ -82,9 +82,11 @@ def type_event(loose: Column, unquote: bool = False) -> Column:
         value.isNull() & loose[name].isNotNull() & ~F.is_variant_null(loose[name])
         for name, value in numbers.items()
     )
+    # No value has the wrong type for a variant, so a fault is one of syntax. The parser may have read on past it.
+    is_json = loose["_fault"].isNull()
     return F.struct(
-        *(numbers.get(name, loose[name]).alias(name) for name in EVENT_FIELDS),
-        (loose["_fault"].isNotNull() | mistyped).alias("malformed"),
+        *(F.when(is_json, numbers.get(name, loose[name])).alias(name) for name in EVENT_FIELDS),
+        (~is_json | mistyped).alias("malformed"),
     )
 
 
@@ -98,7 +100,7 @@ def parse_feed(text: Column) -> Column:
 
     ``error`` is a variant, so a key that holds null can be told from an absent one.
     """
-    # On its own, from_json forgives cut objects and trailing text. Inside an array it forgives neither.
+    # from_json forgives trailing text and reads on past a broken value. Counting an array's items does neither.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
     items = F.from_json(wrapped, f"array<{_FEED_MESSAGE}>", {"allowSingleQuotes": "false"})
-    return F.get(F.transform(F.array(items), lambda found: F.when(F.size(found) == 2, F.get(found, 0))), 0)
+    return F.when(F.json_array_length(wrapped) == 2, F.get(items, 0))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 
-def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace a partition's edges by links from each node to the least node that these edges let it reach."""
     edges = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
     nodes, (source, target) = _numbered(edges)
@@ -19,30 +19,23 @@ def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "parent": nodes[least]}).query("node != parent")
 
 
-def random_walk(moves: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
-    """PageRank by power iteration over moves from ``source`` to ``target`` with the chance ``share``."""
+def walk(batches: Iterator[pd.DataFrame], damping: float, tolerance: float) -> Iterator[pd.DataFrame]:
+    """Follow the ``walkers`` at the sources of a partition's moves for as long as they stay inside it.
+
+    Yields each node's new ``visits``, and the ``walkers`` left at nodes that have some of their ``ways`` elsewhere.
+    """
+    if not (parts := list(batches)):
+        return
+    moves = pd.concat(parts)
     nodes, (source, target) = _numbered(moves[["source", "target"]].to_numpy())
-    share, score = moves["share"].to_numpy(), np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        walked = damping * np.bincount(target, score[source] * share, len(nodes))
-        score = walked + (1 - walked.sum()) / len(nodes)
-    return pd.DataFrame({"node": nodes, "score": score})
-
-
-def scan_connections(timetable: pd.DataFrame, share: int, shares: int) -> pd.DataFrame:
-    """The earliest arrivals from every ``shares``-th port, by one scan in order of departure (Dibbelt et al.)."""
-    timetable = timetable.sort_values("departure")
-    ports, ends = _numbered(timetable[["origin_id", "destination_id"]].to_numpy())
-    origins = np.arange(share, len(ports), shares)
-    always, never = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-    earliest = np.full((len(ports), len(origins)), never)
-    earliest[origins, np.arange(len(origins))] = always
-    for start, end, departure, arrival in zip(*ends, timetable["departure"], timetable["arrival"], strict=True):
-        np.minimum(earliest[end], arrival, out=earliest[end], where=earliest[start] <= departure)
-    port, origin = np.nonzero((always < earliest) & (earliest < never))
-    return pd.DataFrame(
-        {"origin_id": ports[origins[origin]], "destination_id": ports[port], "second": earliest[port, origin]}
-    )
+    inside = np.zeros(len(nodes), bool)
+    inside[source] = np.bincount(source)[source] == moves["ways"]
+    share, leaving, visits = moves["share"].to_numpy(), moves["walkers"].to_numpy(), np.zeros(len(nodes))
+    while leaving @ share > tolerance * (1 - damping) * visits.sum():
+        arrived = damping * np.bincount(target, leaving * share, len(nodes))
+        visits += arrived
+        leaving = (arrived * inside)[source]
+    yield pd.DataFrame({"node": nodes, "walkers": visits * ~inside, "visits": visits})
 
 
 def _numbered(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,20 +1,28 @@
-"""What is suspect in the fixes: stray positions, shared ids, silent vessels and lost reception."""
+"""What is suspect in the fixes: stray positions, shared ids, faulty sensors, silent vessels and lost reception."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import map_cell, point
+from wakeline.functions.geo import KMH_PER_KNOT, angle_between, bearing, map_cell, point
 from wakeline.functions.times import HOUR, slot
 from wakeline.operators.core.spatial import MAP_CELL
 from wakeline.operators.fixes import VESSEL_DAY
-from wakeline.operators.tracks import MAX_SPEED_KMH, speed_kmh, with_legs
+from wakeline.operators.tracks import MAX_SPEED_KMH, speed_kmh, with_legs, with_plausible_legs
 from wakeline.schemas import FIX_KEY, POSITION
 from wakeline.sources.scratch import materialize
 
 JUMP_KM = 50.0
 MIN_JUMPS = 10
+
+SENSOR_LEG_KM = 0.2
+STRAIGHT_DEGREES = 20.0
+MIN_SENSOR_LEGS = 20
+MAX_SPEED_ERROR = 0.2
+MAX_OFFSET_DEGREES = 15.0
+
 GAP_SECONDS = 2 * HOUR
 GAP_KNOTS = 1.0
+
 BASELINE_DAYS = 5
 MIN_BASELINE = 20
 DROP_SHARE = 0.25
@@ -53,6 +61,35 @@ def shared_identities(fixes: DataFrame, min_jumps: int = MIN_JUMPS) -> DataFrame
     )
 
 
+def sensor_checks(fixes: DataFrame) -> DataFrame:
+    """Each vessel's reported speed, course and heading held against the way that its positions show it made.
+
+    Only legs that are long enough to have a direction and were sailed straight on count.
+    """
+    legs = (
+        with_plausible_legs(fixes, ["sog", "cog"])
+        .where((F.col("distance_km") >= SENSOR_LEG_KM) & (F.col("sog") + F.col("previous.sog")).isNotNull())
+        .where(angle_between(F.col("previous.cog"), F.col("cog")) <= STRAIGHT_DEGREES)
+        .withColumn("made_good", bearing(point("previous."), point()))
+    )
+    reported_km = (F.col("sog") + F.col("previous.sog")) / 2 * KMH_PER_KNOT * F.col("seconds") / HOUR
+
+    def offset(direction: str) -> Column:
+        """The mean angle, taken as unit vectors so that -179 and 179 do not cancel."""
+        angle = F.radians(F.col(direction) - F.col("made_good"))
+        return F.degrees(F.atan2(F.sum(F.sin(angle)), F.sum(F.cos(angle))))
+
+    checks = legs.groupBy("mmsi").agg(
+        F.count("*").alias("legs"),
+        (F.sum(reported_km) / F.sum("distance_km")).alias("speed_ratio"),
+        offset("cog").alias("course_offset"),
+        offset("heading").alias("heading_offset"),
+    )
+    askew = F.greatest(F.abs("course_offset"), F.abs("heading_offset")) > MAX_OFFSET_DEGREES
+    faulty = askew | (F.abs(F.col("speed_ratio") - 1) > MAX_SPEED_ERROR)
+    return checks.withColumn("suspect", (F.col("legs") >= MIN_SENSOR_LEGS) & faulty)
+
+
 def silences_under_way(fixes: DataFrame, longer_than: int = GAP_SECONDS) -> DataFrame:
     """The long legs that begin with the vessel moving."""
     return (

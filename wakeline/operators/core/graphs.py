@@ -1,24 +1,26 @@
 """Graph algorithms on edge lists with whole-number nodes in the columns ``source`` and ``target``."""
 
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.kernels import networks
-from wakeline.operators.core.joins import fits_broadcast, lookup_join
+from wakeline.operators.core.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
+EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node that it reaches, for each node with an edge to another.
 
-    Every task first contracts the edges that it holds. What remains is settled by the large-star and small-star
+    Every task first merges the edges that it holds. What remains is settled by the large-star and small-star
     steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), in which a chain shrinks
     geometrically and no node's neighbours are ever gathered.
     """
     evenly_spread = edges.select("source", "target").hint("rebalance", "source")
-    links = materialize(evenly_spread.mapInPandas(networks.contract, "node bigint, parent bigint"))
+    links = materialize(evenly_spread.mapInPandas(networks.merge_locally, "node bigint, parent bigint"))
     while not _only_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
@@ -50,37 +52,31 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """``node`` and its weighted PageRank ``score``. A walker at a node without a way on jumps anywhere.
+    """``node`` and its PageRank ``score`` by ``weight``. A walker at a node without a way on jumps anywhere.
 
-    Convergence takes a hundred and more steps of little work. A graph that is measured to be small is
-    therefore iterated inside one task, and a larger one by a join for each step.
+    One walker starts at each node and is followed until it jumps; the scores are in proportion to the visits.
+    That takes a hundred and more steps, so a task takes all the steps that stay within its own edges, and only
+    the walkers that leave them are shuffled (Tian et al., "From Think Like a Vertex to Think Like a Graph", 2013).
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    share = (F.col("weight") / F.col("leaving")).alias("share")
-    moves = lookup_join(edges, leaving, ["source"]).select("source", "target", share)
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    if fits_broadcast(edges):
-        return _iterate_in_task(moves, damping, steps)
-    return _iterate_by_joins(materialize(moves), damping, steps, tolerance)
-
-
-def _iterate_in_task(moves: DataFrame, damping: float, steps: int) -> DataFrame:
-    return moves.groupBy().applyInPandas(
-        lambda graph: networks.random_walk(graph, damping, steps), "node bigint, score double"
-    )
-
-
-def _iterate_by_joins(moves: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
-    """Follow one walker from each node until nearly all have jumped. Scores are in proportion to the visits."""
-    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    state = materialize(nodes.withColumns({"walkers": F.lit(1.0), "visits": F.lit(1.0)}))
-    for _ in range(steps):
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("ways"))
+    shared_out = lookup_join(edges, leaving, ["source"]).withColumn("share", F.col("weight") / F.col("total"))
+    moves = materialize(shared_out.select("source", "target", "share", "ways"))
+    tasks = 1 + moves.count() // EDGES_PER_TASK
+    ends = moves.select(F.posexplode(F.array("target", "source")).alias("has_way", "node"))
+    state = ends.groupBy("node").agg(F.max("has_way").alias("has_way")).withColumn("visits", F.lit(1.0))
+    setting_out = moves.withColumn("walkers", F.lit(1.0))
+    walk = partial(networks.walk, damping=damping, tolerance=tolerance)
+    while True:
+        blocks = setting_out.repartitionByRange(tasks, "source", "target")
+        state = materialize(_tally(state, blocks.mapInPandas(walk, "node bigint, walkers double, visits double")))
         walkers, visits = state.agg(F.sum("walkers"), F.sum("visits")).first()
-        if walkers <= tolerance * (1 - damping) * visits:
-            break
-        walking = state.where(F.col("walkers") > 0).select(F.col("node").alias("source"), "walkers")
-        onward = damping * F.col("walkers") * F.col("share")
-        arriving = lookup_join(moves, walking, ["source"]).select("target", onward, onward)
-        everyone = state.withColumn("walkers", F.lit(0.0)).union(arriving)
-        state = materialize(everyone.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("walkers", "visits"))))
-    return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+        if not walkers or walkers <= tolerance * (1 - damping) * visits:
+            return state.select("node", (F.col("visits") / visits).alias("score"))
+        setting_out = lookup_join(moves, state.select(F.col("node").alias("source"), "walkers"), ["source"])
+
+
+def _tally(state: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each node's visits so far, and the walkers there that have yet to go on."""
+    nodes = state.drop("walkers").unionByName(arrivals, allowMissingColumns=True).groupBy("node")
+    has_way = F.max("has_way").alias("has_way")
+    return nodes.agg(has_way, F.sum("visits").alias("visits"), (F.sum("walkers") * has_way).alias("walkers"))

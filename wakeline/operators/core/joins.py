@@ -10,7 +10,9 @@ from wakeline.functions.times import slot
 from wakeline.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+# The rows of a key that one task takes if each meets few partners, and if each may meet thousands.
 LOOKUP_SHARD_ROWS = 1_000_000
+PAIR_SHARD_ROWS = 2_000
 STREAM_SHARDS = 16
 
 

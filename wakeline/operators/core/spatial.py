@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KM_PER_DEGREE, Point, point
 from wakeline.functions.numbers import clamp
-from wakeline.operators.core.joins import sharded_join
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, sharded_join
 
 MAP_CELL = ("cell_x", "cell_y")
-PAIR_SHARD_ROWS = 2_000
 
 # Keeps rounding from losing a position that lies exactly on the edge of a search circle.
 _SLACK_DEGREES = 1e-9

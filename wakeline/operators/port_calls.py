@@ -21,6 +21,8 @@ from wakeline.sources.scratch import materialize
 MAX_CALL_SILENCE = 6 * HOUR
 MIN_CALL_SECONDS = 30 * MINUTE
 DRAFT_CHANGE_METRES = 0.25
+MIN_ROUTE_VOYAGES = 3
+UNUSUAL_RATIO = 1.5
 # A stop this far outside the circle of a vessel's next port counts as waiting for it.
 WAITING_AREA_KM = 50.0
 ROUTE = ("origin_id", "destination_id")
@@ -88,6 +90,23 @@ def flow_matrix(voyages: DataFrame) -> DataFrame:
     return shares.join(exact_percentiles(timed, ROUTE, "hours", {"median_hours": 0.5}), list(ROUTE), "left")
 
 
+def against_route(voyages: DataFrame) -> DataFrame:
+    """The complete voyages on well-travelled routes, each with the route's median time and distance and a ``kind``.
+
+    A ``detour`` is much longer than usual, and a ``delay`` just took much longer. ``voyages`` is read several times.
+    """
+    complete = voyages.where("complete").drop("complete")
+    measures = ("hours", "distance_km")
+    values = complete.unpivot(list(ROUTE), list(measures), "measure", "value").withColumn("count", F.lit(1))
+    medians = exact_percentiles(values, (*ROUTE, "measure"), "value", {"median": 0.5})
+    usual = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"usual_{name}") for name in measures)
+    travelled = complete.groupBy(*ROUTE).count().where(F.col("count") >= MIN_ROUTE_VOYAGES)
+    routes = materialize(medians.groupBy(*ROUTE).agg(*usual).join(travelled, list(ROUTE), "left_semi"))
+    delay, detour = (F.col(name) > UNUSUAL_RATIO * F.col(f"usual_{name}") for name in measures)
+    kind = F.when(detour, "detour").when(delay, "delay").otherwise("usual")
+    return lookup_join(complete, routes, ROUTE).withColumn("kind", kind)
+
+
 def daily_congestion(calls: DataFrame) -> DataFrame:
     """Each port's load on every day on which a call is present."""
     port_day = ("port_id", "port_day")

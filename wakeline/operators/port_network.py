@@ -4,15 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_day
-from wakeline.kernels import networks
 from wakeline.operators.core.graphs import page_rank
-from wakeline.operators.core.joins import fits_broadcast, lookup_join
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, sharded_join
 from wakeline.operators.port_calls import ROUTE
 from wakeline.sources.scratch import materialize
 
-_ORIGINS_PER_TASK = 200
-_TIMES_PER_TASK = 10_000_000
-
 
 def rank_ports(passages: DataFrame) -> DataFrame:
     """Each port's PageRank, weighted by voyages, with its numbers of arriving and departing voyages."""
@@ -28,50 +24,35 @@ def rank_ports(passages: DataFrame) -> DataFrame:
 def earliest_reach(passages: DataFrame) -> DataFrame:
     """The earliest arrival at each port from each other port by chains of passages that follow in time.
 
-    ``direct`` says that a single passage achieves it. If the useful sailings are measured to be few enough to
-    give every task a copy, the tasks share out the origins. Otherwise chains are extended by joins.
+    ``direct`` says that a single passage achieves it. Each pass extends only the chains that the pass before
+    improved, and there are as many passes as the longest best chain has passages.
     """
     sailings = materialize(_useful_sailings(passages))
+    onward = sailings.withColumnRenamed("origin_id", "via")
     single = sailings.groupBy(*ROUTE).agg(F.min("arrival").alias("earliest_arrival"))
-    reached = _reach_by_scans(sailings) if fits_broadcast(sailings) else _reach_by_joins(sailings, single)
-    return reached.join(single.withColumn("direct", F.lit(True)), single.columns, "left").fillna({"direct": False})
-
-
-def _reach_by_scans(sailings: DataFrame) -> DataFrame:
-    ports = sailings.select(F.explode(F.array(*ROUTE))).distinct().count()
-    shares = 1 + max(ports // _ORIGINS_PER_TASK, ports**2 // _TIMES_PER_TASK)
-    timetables = sailings.select(
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
-        *ROUTE,
-        *(F.unix_seconds(time).alias(time) for time in ("departure", "arrival")),
-    )
-    reached = timetables.groupBy("share").applyInPandas(
-        lambda key, timetable: networks.scan_connections(timetable, key[0], shares),
-        "origin_id bigint, destination_id bigint, second bigint",
-    )
-    return reached.select(*ROUTE, F.timestamp_seconds("second").alias("earliest_arrival"))
-
-
-def _reach_by_joins(sailings: DataFrame, reached: DataFrame) -> DataFrame:
-    """Each pass extends the pairs of ports whose time improved in the pass before, until none does."""
-    onward, improved = sailings.withColumnRenamed("origin_id", "via"), reached
+    reached = improved = single.withColumn("direct", F.lit(True))
     while not improved.isEmpty():
         extended = (
-            lookup_join(onward, improved.withColumnRenamed("destination_id", "via"), ["via"])
+            sharded_join(onward, improved.withColumnRenamed("destination_id", "via"), ["via"], "inner", PAIR_SHARD_ROWS)
             .where("departure >= earliest_arrival AND origin_id != destination_id")
             .select(*ROUTE, "arrival")
         )
-        known = F.min("earliest_arrival")
-        best = F.least(known, F.min("arrival"))
-        merged = materialize(
-            reached.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*ROUTE)
-            .agg(best.alias("earliest_arrival"), (~best.eqNullSafe(known)).alias("improved"))
-        )
+        merged = materialize(_earliest(reached, extended))
         reached, improved = merged.drop("improved"), merged.where("improved")
     return reached
 
 
+def _earliest(reached: DataFrame, extended: DataFrame) -> DataFrame:
+    """The best of the known times and the new chains' arrivals, and whether that ``improved`` on the known."""
+    known = F.min("earliest_arrival")
+    best = F.least(known, F.min("arrival"))
+    improved = ~best.eqNullSafe(known)
+    routes = reached.unionByName(extended, allowMissingColumns=True).groupBy(*ROUTE)
+    return routes.agg(
+        best.alias("earliest_arrival"), (F.bool_or("direct") & ~improved).alias("direct"), improved.alias("improved")
+    )
+
+
 def _useful_sailings(passages: DataFrame) -> DataFrame:
     """The passages that no other on the same route and day overtakes by leaving later and arriving no later."""
     fastest = passages.groupBy(*ROUTE, "departure").agg(F.min("arrival").alias("arrival"))

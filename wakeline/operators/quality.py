@@ -120,13 +120,26 @@ def duplicate_reports(clean: DataFrame) -> DataFrame:
     )
 
 
+def days_in_files(clean: DataFrame) -> DataFrame:
+    """The days on which each file's reports fall, and by how many ``days_late`` the file brings them."""
+    return (
+        timed_reports(clean)
+        .groupBy("file_path", utc_day("report_time").alias("report_day"))
+        .agg(
+            F.datediff(_file_day(), "report_day").alias("days_late"),
+            F.count("*").alias("reports"),
+            F.count_distinct("mmsi").alias("vessels"),
+        )
+    )
+
+
 def repair_rollovers(clean: DataFrame) -> DataFrame:
     """The reports that are dated whole GPS eras before their file's day, with the ``repaired_time``.
 
     GPS counts weeks in ten bits. A receiver that misses the rollover is right about everything but the date,
     so its positions are worth winning back.
     """
-    days_early = F.datediff(archive_day(F.col("file_path"))["date"].try_cast("date"), utc_day("report_time"))
+    days_early = F.datediff(_file_day(), utc_day("report_time"))
     rollovers = F.floor(days_early / GPS_ERA_DAYS)
     # Nearly all rows carry the year of their file, and need no closer look.
     suspects = clean.where(~F.col("file_path").contains(F.substring("base_date_time", 1, len("yyyy-"))))
@@ -142,3 +155,7 @@ def repair_rollovers(clean: DataFrame) -> DataFrame:
             "file_path",
         )
     )
+
+
+def _file_day() -> Column:
+    return archive_day(F.col("file_path"))["date"].try_cast("date")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell, point
-from wakeline.operators.core.joins import lookup_join, sharded_join
-from wakeline.operators.core.spatial import PAIR_SHARD_ROWS
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, lookup_join, sharded_join
 from wakeline.operators.tracks import UNDER_WAY_KNOTS
 from wakeline.sources.scratch import materialize
 

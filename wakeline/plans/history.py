@@ -55,6 +55,11 @@ def duplicate_report_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_reports(Inputs(spark, folder).clean())
 
 
+def late_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which days each file has reports for, and so how long to wait before a day's results are final."""
+    return quality.days_in_files(Inputs(spark, folder).clean())
+
+
 def clock_rollover_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Reports that a GPS week rollover dated nearly twenty years early, with the time they really belong to."""
     return quality.repair_rollovers(Inputs(spark, folder).clean())

@@ -34,6 +34,11 @@ def port_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return calls.flow_matrix(materialize(port_voyages(spark, folder)))
 
 
+def voyage_deviations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each voyage against the usual time and distance of its route, to tell detours from delays."""
+    return calls.against_route(materialize(port_voyages(spark, folder)))
+
+
 def port_daily_congestion(spark: SparkSession, folder: str) -> DataFrame:
     """Each port's daily arrivals, departures, occupied hours and peak number of vessels."""
     return calls.daily_congestion(materialize(port_calls(spark, folder)))

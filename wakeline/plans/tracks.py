@@ -98,6 +98,11 @@ def shared_identity_split(spark: SparkSession, folder: str) -> DataFrame:
     return transmitters.split_shared_ids(Inputs(spark, folder).clean())
 
 
+def sensor_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each vessel's reported speed, course and heading agree with its positions, to find faulty gear."""
+    return anomalies.sensor_checks(Inputs(spark, folder).fixes())
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Vessels that went dark under way, and whether others nearby were still heard."""
     return anomalies.reporting_gaps(Inputs(spark, folder).stored_fixes())

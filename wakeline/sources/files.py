@@ -57,6 +57,13 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and of bytes in them."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     system, location = _locate(spark, path)

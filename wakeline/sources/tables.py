@@ -17,6 +17,10 @@ from wakeline.sources import files
 
 Partition = tuple[str, ...]
 
+# A partition is compacted once it has this many more files than its size accounts for.
+MAX_SMALL_FILES = 64
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -95,8 +99,12 @@ class PartitionedTable:
         write_table(self._gathered(rows), self.path, self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows without touching a stored file."""
+        """Add the rows. Stored files are rewritten only where many micro-batches have each left a small one."""
+        self.recover()
+        crowded = [partition for partition in self.partitions() if self._is_crowded(partition)]
         self._gathered(rows).write.parquet(self.path, "append", list(self.partition_by))
+        if crowded:
+            self.replace(self.read(crowded), crowded)
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition], *, gather: bool = True) -> None:
         """Make the rows, which may be derived from this table, the content of the given partitions.
@@ -162,6 +170,10 @@ class PartitionedTable:
         for emptied in plan["emptied"]:
             staged.read([]).drop(*self.partition_by).write.parquet(self._folder(emptied), "overwrite")
 
+    def _is_crowded(self, partition: Partition) -> bool:
+        count, size = files.usage(self.spark, self._folder(partition))
+        return count >= MAX_SMALL_FILES + size // SMALL_FILE_BYTES
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
         return rows.hint("rebalance", *self.partition_by)
