@@ -1,13 +1,18 @@
 """The Spark session and the folders of input tables that all tests share."""
 
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.compare import data_folder
 from tests.support.odd_tables import write_odd_tables
 from wakeline.operators.core import joins, spatial
+from wakeline.plans.catalog import named_queries
 from wakeline.session import build_session
 
 SETTINGS = {
@@ -47,12 +52,40 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(odd: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def folder(request: pytest.FixtureRequest) -> str:
-    """Each of the two folders in turn."""
+    """The sample and the odd tables in turn."""
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def results(spark: SparkSession, request: pytest.FixtureRequest) -> dict[tuple[str, str], Future]:
+    """Every ``result`` that the selected tests need. One query leaves most cores idle, so several run at a time."""
+
+    def compute(folder: str, query: str) -> pa.Table:
+        return named_queries()[query](spark.newSession(), folder).toArrow()
+
+    asked = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    cases = dict.fromkeys((request.getfixturevalue(params["folder"]), params["query"]) for params in asked)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(compute, *case) for case in cases}
+
+
+@pytest.fixture
+def result(results: dict[tuple[str, str], Future], folder: str, query: str) -> pa.Table:
+    """What the ready-made query that the test's parameter ``query`` names returns for the ``folder``."""
+    return results[folder, query].result()
+
+
 @pytest.fixture
 def many_tasks(spark: SparkSession) -> Iterator[None]:
     """Keeps Spark from gathering the tests' few rows in one task after a shuffle."""

@@ -5,10 +5,11 @@ import datetime
 import itertools
 import json
 
+import pytest
+
 from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
 from wakeline.jobs.exports import export_extracts, export_track_lines
 from wakeline.plans.inputs import SCHEMAS
-from wakeline.plans.tracks import track_line_export
 from wakeline.sources.tables import small_frame
 
 
@@ -32,7 +33,8 @@ def test_a_feature_breaks_at_the_antimeridian_but_not_at_midnight(spark, tmp_pat
     assert feature["geometry"]["coordinates"] == [[[179.99, 1e-7], [179.99, 1e-7]], [[-179.99, 0], [-179.98, 0]]]
 
 
-def test_the_lines_hold_exactly_the_fixes_of_their_segments(spark, folder):
+@pytest.mark.parametrize("query", ["track_line_export"])
+def test_the_lines_hold_exactly_the_fixes_of_their_segments(result, folder):
     expected = []
     for key, group in itertools.groupby(defined_rows(folder, "segment_fixes"), lambda fix: (fix.mmsi, fix.segment_no)):
         segment, lines = list(group), []
@@ -43,4 +45,4 @@ def test_the_lines_hold_exactly_the_fixes_of_their_segments(spark, folder):
         geometry = {"type": "MultiLineString", "coordinates": [line * 2 if len(line) == 1 else line for line in lines]}
         if len(segment) > 1:
             expected.append((*key, segment[0].fix_time, segment[-1].fix_time, len(segment), len(lines), geometry))
-    assert [(*row[:-1], json.loads(row.geometry)) for row in rows_of(track_line_export(spark, folder))] == expected
+    assert [(*row[:-1], json.loads(row.geometry)) for row in rows_of(result)] == expected

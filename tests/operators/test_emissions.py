@@ -5,7 +5,6 @@ import pytest
 from tests.support.geometry import offset
 from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
 from wakeline.operators.emissions import emission_inventory
-from wakeline.plans import fleet
 from wakeline.sources.tables import small_frame
 
 
@@ -21,8 +20,9 @@ def test_half_an_hour_at_rest_at_half_speed_and_at_design_speed(spark):
     assert [row.co2_kg for row in found] == pytest.approx([kg * 3.206 for kg in fuel])
 
 
-def test_every_plausible_leg_is_accounted_for(spark, folder):
-    cells, legs = rows_of(fleet.emission_inventory(spark, folder)), defined_rows(folder, "track_legs", "plausible")
+@pytest.mark.parametrize("query", ["emission_inventory"])
+def test_every_plausible_leg_is_accounted_for(result, folder):
+    cells, legs = rows_of(result), defined_rows(folder, "track_legs", "plausible")
     hours = sum(cell.stationary_hours + cell.manoeuvring_hours + cell.cruising_hours for cell in cells)
     assert hours == pytest.approx(sum(leg.seconds for leg in legs) / 3600)
     assert sum(cell.distance_km for cell in cells) == pytest.approx(sum(leg.distance_km for leg in legs))

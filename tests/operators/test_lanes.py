@@ -9,7 +9,6 @@ from tests.support.geometry import km_between, offset
 from tests.support.rows import NEW_YEAR, Fix, defined_rows, fix_frame, rows_of
 from wakeline.operators.anomalies import silences_under_way
 from wakeline.operators.lanes import impute_routes, lane_network
-from wakeline.plans import places
 from wakeline.plans.inputs import SCHEMAS
 from wakeline.sources.tables import small_frame
 
@@ -63,17 +62,19 @@ def test_a_vessels_own_lanes_do_not_count_and_jumps_are_marked(spark):
     assert {(point.mmsi, point.method) for point in found} == {(1, "direct"), (2, "impossible")}
 
 
-def test_lanes_are_short_and_share_their_waypoints(spark, folder):
-    lanes = rows_of(places.shipping_lane_network(spark, folder))
+@pytest.mark.parametrize("query", ["shipping_lane_network"])
+def test_lanes_are_short_and_share_their_waypoints(result, folder):
+    lanes = rows_of(result)
     waypoints = {end for lane in lanes for end in (lane[:4], lane[4:8])}
     assert len(waypoints) == len({waypoint[0] for waypoint in waypoints})
     assert len(lanes) == len({(lane.from_waypoint, lane.to_waypoint) for lane in lanes}) > 0
     assert all(0 < lane.length_km < 10 and lane.transits >= lane.vessels > 0 for lane in lanes)
 
 
-def test_every_gap_gets_a_timed_path_from_its_first_fix_to_its_last(spark, folder):
+@pytest.mark.parametrize("query", ["gap_route_imputation"])
+def test_every_gap_gets_a_timed_path_from_its_first_fix_to_its_last(result, folder):
     found = defaultdict(list)
-    for point in rows_of(places.gap_route_imputation(spark, folder)):
+    for point in rows_of(result):
         found[point[:3]].append(point)
     assert list(found) == [gap[:3] for gap in defined_rows(folder, "reporting_gaps")]
     positions = {fix[:2]: fix[2:4] for fix in defined_rows(folder, "track_fixes")}

@@ -8,7 +8,6 @@ from tests.support.geometry import offset
 from tests.support.rows import NEW_YEAR, Fix, defined_rows, raw_frame, report, rows_of
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.transmitters import split_shared_ids
-from wakeline.plans.tracks import shared_identity_split
 
 SHARED_ID = 999_999_999
 
@@ -49,10 +48,11 @@ def test_real_tracks_are_recovered_by_movement_after_their_ids_are_hidden(spark,
     assert len(senders) <= 2 * len(defined_rows(sample, "track_segments", f"mmsi <> {SHARED_ID}"))
 
 
-def test_every_position_under_a_shared_id_is_assigned_once(spark, folder):
+@pytest.mark.parametrize("query", ["shared_identity_split"])
+def test_every_position_under_a_shared_id_is_assigned_once(result, folder):
     shared = {day.mmsi for day in defined_rows(folder, "shared_identity_detection")}
     usable = "report_time IS NOT NULL AND abs(longitude) <= 180 AND abs(latitude) <= 90"
     valid = defined_rows(folder, "clean_reports", usable)
     expected = {(row.mmsi, row.report_time, row.longitude, row.latitude) for row in valid if row.mmsi in shared}
-    found = shared_identity_split(spark, folder).select("mmsi", "fix_time", "longitude", "latitude")
+    found = result.select(["mmsi", "fix_time", "longitude", "latitude"])
     assert rows_of(found) == sorted(expected)

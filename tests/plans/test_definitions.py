@@ -1,13 +1,10 @@
 """Every query that has a statement in SQL returns what that statement does."""
 
 import shutil
-from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_matches_sql, to_arrow
+from tests.support.compare import assert_matches_sql
 from wakeline.jobs.fix_tables import build_fix_table
 from wakeline.plans.catalog import named_queries
 from wakeline.plans.definitions import defined_names, definition
@@ -26,40 +23,18 @@ WITH_LOOKUPS = (
 )
 
 
-@pytest.fixture(scope="module")
-def folders(sample, odd, tmp_path_factory):
-    empty = tmp_path_factory.mktemp("empty")
-    for path in Path(odd).glob("*.parquet"):
-        pq.write_table(pq.read_schema(path).empty_table(), empty / path.name)
-    return {"sample": sample, "odd": odd, "empty": str(empty)}
+@pytest.mark.parametrize("query", [name for name in defined_names() if name in QUERIES])
+def test_query_matches_its_sql(result, folder, query):
+    assert_matches_sql(result, folder, definition(query))
 
 
-@pytest.fixture(scope="class")
-def results(spark, folders, request):
-    """The results that the selected tests need. Each query leaves most cores idle, so several run at a time."""
-
-    def compute(tables, name):
-        return to_arrow(QUERIES[name](spark.newSession(), folders[tables]))
-
-    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
-    with ThreadPoolExecutor(5) as pool:
-        yield {(case["tables"], case["name"]): pool.submit(compute, **case) for case in cases}
-        pool.shutdown(cancel_futures=True)
-
-
-class TestEveryQuery:
-    @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-    @pytest.mark.parametrize("tables", ["sample", "odd"])
-    def test_matches_its_sql(self, results, folders, tables, name):
-        assert_matches_sql(results[tables, name].result(), folders[tables], definition(name))
-
-    @pytest.mark.parametrize("name", QUERIES)
-    @pytest.mark.parametrize("tables", ["empty"])
-    def test_copes_with_no_rows(self, results, folders, tables, name):
-        if name in REPORTS_EVEN_ON_NOTHING:
-            assert_matches_sql(results[tables, name].result(), folders[tables], definition(name))
-        else:
-            assert results[tables, name].result().num_rows == 0
+@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("folder", ["empty"], indirect=True)
+def test_query_copes_with_no_rows(result, folder, query):
+    if query in REPORTS_EVEN_ON_NOTHING:
+        assert_matches_sql(result, folder, definition(query))
+    else:
+        assert result.num_rows == 0
 
 
 @pytest.mark.usefixtures("nothing_is_small")

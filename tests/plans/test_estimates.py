@@ -10,19 +10,19 @@ import pytest
 from tests.support.geometry import km_between, part_way
 from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
 from wakeline.operators import shapes, similarity, traffic
-from wakeline.plans import fleet, live, places, tracks
 
 
 def cell_of(fix, per_degree=1, degrees=1):
     return int(fix.longitude * per_degree // degrees), int(fix.latitude * per_degree // degrees)
 
 
-def test_distinct_vessels(spark, folder):
+@pytest.mark.parametrize("query", ["approx_distinct_vessels"])
+def test_distinct_vessels(result, folder):
     vessels = defaultdict(set)
     for fix in defined_rows(folder, "track_fixes"):
         for period in (str(fix.fix_time.date()), "ALL"):
             vessels[*cell_of(fix), period].add(fix.mmsi)
-    found = {row[:3]: row.vessels for row in rows_of(fleet.approx_distinct_vessels(spark, folder))}
+    found = {row[:3]: row.vessels for row in rows_of(result)}
     assert found == pytest.approx({key: len(ids) for key, ids in vessels.items()}, rel=0.05, abs=2)
 
 
@@ -33,12 +33,13 @@ def test_sketches_of_many_vessels_stay_small_and_combine(spark):
     assert traffic.estimate_vessels(sketches).first().vessels == pytest.approx(60_000, rel=0.05)
 
 
-def test_speed_quantiles(spark, folder):
+@pytest.mark.parametrize("query", ["approx_speed_quantiles"])
+def test_speed_quantiles(result, folder):
     classes = {vessel.mmsi: vessel.vessel_class for vessel in defined_rows(folder, "vessel_registry")}
     speeds = defaultdict(list)
     for fix in defined_rows(folder, "track_fixes", "sog >= 0.5"):
         speeds[classes[fix.mmsi], *cell_of(fix, degrees=5)].append(fix.sog)
-    found = rows_of(fleet.approx_speed_quantiles(spark, folder))
+    found = rows_of(result)
     assert {row[:3]: row.fixes for row in found} == {key: len(values) for key, values in speeds.items()}
     for row in found:
         values = np.array(speeds[row[:3]])
@@ -47,11 +48,12 @@ def test_speed_quantiles(spark, folder):
             assert np.mean(values < estimate) - 0.005 <= share <= np.mean(values <= estimate) + 0.005
 
 
-def test_heavy_senders(spark, folder):
+@pytest.mark.parametrize("query", ["approx_heavy_senders"])
+def test_heavy_senders(result, folder):
     events = defined_rows(folder, "decoded_records", "reason IS NULL")
     totals = Counter(event.logged_at.date() for event in events)
     counts = Counter((event.logged_at.date(), event.mmsi) for event in events)
-    found = rows_of(live.approx_heavy_senders(spark, folder))
+    found = rows_of(result)
     assert {key for key, count in counts.items() if count >= 0.003 * totals[key[0]]} <= {row[:2] for row in found}
     for day, mmsi, records, day_records in found:
         assert day_records == totals[day] and counts[day, mmsi] >= 0.002 * day_records
@@ -69,8 +71,9 @@ def assert_similar_pairs(result, sailing_fixes):
     assert len(found) == len(set(found)) >= 0.95 * len(similar) > 0
 
 
-def test_similar_routes(spark, folder):
-    assert_similar_pairs(fleet.similar_routes(spark, folder), defined_rows(folder, "track_fixes", "sog >= 2"))
+@pytest.mark.parametrize("query", ["similar_routes"])
+def test_similar_routes(result, folder):
+    assert_similar_pairs(result, defined_rows(folder, "track_fixes", "sog >= 2"))
 
 
 def test_similar_routes_among_many_vessels_on_one_lane(spark):
@@ -80,8 +83,9 @@ def test_similar_routes_among_many_vessels_on_one_lane(spark):
     assert_similar_pairs(similarity.similar_routes(fix_frame(spark, fixes)), fixes)
 
 
-def test_port_ranks_are_in_balance(spark, folder):
-    flows, ports = defined_rows(folder, "port_flow_matrix"), rows_of(places.port_rank(spark, folder))
+@pytest.mark.parametrize("query", ["port_rank"])
+def test_port_ranks_are_in_balance(result, folder):
+    flows, ports = defined_rows(folder, "port_flow_matrix"), rows_of(result)
     scores = {port.port_id: port.score for port in ports}
     assert set(scores) == {end for flow in flows for end in flow[:2]} and sum(scores.values()) == pytest.approx(1)
     jumping = 0.15 + 0.85 * sum(port.score for port in ports if not port.voyages_out)
@@ -112,8 +116,9 @@ def assert_recoverable(segment, kept_keys):
     assert all(miss <= 0.1 for a, b in itertools.pairwise(kept) for miss in misses_km(segment[a : b + 1]))
 
 
-def test_thinned_tracks_are_small_and_recoverable(spark, folder):
-    fixes, kept = defined_rows(folder, "segment_fixes"), rows_of(tracks.track_simplify(spark, folder))
+@pytest.mark.parametrize("query", ["track_simplify"])
+def test_thinned_tracks_are_small_and_recoverable(result, folder):
+    fixes, kept = defined_rows(folder, "segment_fixes"), rows_of(result)
     assert set(kept) <= {(*fix[:2], fix.segment_no, *fix[2:4]) for fix in fixes}
     kept_keys = {fix[:2] for fix in kept}
     segments = [list(group) for _, group in itertools.groupby(fixes, lambda fix: (fix.mmsi, fix.segment_no))]

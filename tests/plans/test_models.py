@@ -68,8 +68,9 @@ def test_vessel_classes(spark, sample, tmp_path):
     ]
 
 
-def test_fishing(spark, folder):
-    fixes = rows_of(learning.fishing_activity_model(spark, folder))
+@pytest.mark.parametrize("query", ["fishing_activity_model"])
+def test_fishing(result, folder):
+    fixes = rows_of(result)
     assert [fix[:3] for fix in fixes] == cases_of(folder, FISHING_CASES)
     assert all(0 <= fix.probability <= 1 for fix in fixes)
     recalls = [fmean((f.probability > 0.5) == label for f in fixes if f.declared == label) for label in (True, False)]
@@ -81,12 +82,13 @@ def test_later_declarations_do_not_reach_the_fishing_model(spark, odd, tmp_path)
     assert_same_rows(*(learning.fishing_activity_model(spark, tables).drop("declared") for tables in (odd, lies)))
 
 
-def test_position_forecast(spark, folder):
+@pytest.mark.parametrize("query", ["position_forecast"])
+def test_position_forecast(result, folder):
     def reckoning_error(case):
         km, course = case.sog * 1.852 * (case.target_time - case.fix_time).seconds / 3600, math.radians(case.cog)
         return km_between(offset(case[3:5], km * math.sin(course), km * math.cos(course)), case.target)
 
-    forecasts, cases = rows_of(learning.position_forecast(spark, folder)), cases_of(folder, FORECAST_CASES)
+    forecasts, cases = rows_of(result), cases_of(folder, FORECAST_CASES)
     assert [forecast[:3] for forecast in forecasts] == [case[:3] for case in cases]
     errors = [km_between(forecast[3:5], case.target) for forecast, case in zip(forecasts, cases, strict=True)]
     assert [forecast.error_km for forecast in forecasts] == pytest.approx(errors)
@@ -94,8 +96,9 @@ def test_position_forecast(spark, folder):
     assert math.hypot(*errors) < math.hypot(*map(reckoning_error, cases))
 
 
-def test_arrival_times(spark, folder):
-    estimates, cases = rows_of(learning.arrival_time_model(spark, folder)), cases_of(folder, ARRIVAL_CASES)
+@pytest.mark.parametrize("query", ["arrival_time_model"])
+def test_arrival_times(result, folder):
+    estimates, cases = rows_of(result), cases_of(folder, ARRIVAL_CASES)
     assert [row[:4] for row in estimates] == [case[:4] for case in cases if case.departure >= SPLIT]
     assert all(0 <= row.predicted_hours < math.inf for row in estimates)
     usual = median(case.actual_hours for case in cases if case.arrival < SPLIT)
@@ -103,8 +106,9 @@ def test_arrival_times(spark, folder):
     assert error <= 0.85 * fmean(abs(usual - row.actual_hours) for row in estimates)
 
 
-def test_next_ports(spark, folder):
-    predictions, voyages = rows_of(learning.next_port_model(spark, folder)), defined_rows(folder, "port_voyages")
+@pytest.mark.parametrize("query", ["next_port_model"])
+def test_next_ports(result, folder):
+    predictions, voyages = rows_of(result), defined_rows(folder, "port_voyages")
     assert [row[:4] for row in predictions] == [(*v[:2], *v[3:5]) for v in voyages if v.departure >= SPLIT]
     assert all(row.predicted_id not in (None, row.origin_id) for row in predictions)
     destinations = defaultdict(list)
