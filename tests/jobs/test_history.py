@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.rows import data_files, day_file, rows_of, write_csv
+from tests.support.rows import data_files, day_file, rows_of, write_lines
 from wakeline.jobs.history import history_table, load_days, process_history
 from wakeline.sources.archive import HeaderError
 
@@ -22,7 +22,7 @@ class Site:
         self.offer(NEW_YEAR, '2,2,3,,,," b, ""c"" \\"', "x,2,3,4,5,6,d", "3,,3,4,5,6,e")
 
     def offer(self, day, *lines, header=HEADER):
-        write_csv(self.source / day_file(day), header, *lines)
+        write_lines(self.source / day_file(day), header, *lines)
 
     def process(self, below=""):
         return rows_of(process_history(self.spark, str(self.source / below), self.table.path))
@@ -52,6 +52,18 @@ def test_processing_one_file_replaces_the_whole_table(site):
     assert site.stored() == [(1, 2023, EVE)]
 
 
+def test_other_columns_can_be_given_inferred_types(spark, site):
+    site.offer(EVE, "1,2,3,4,5,6,7.5", header=HEADER.replace("vessel_name", "draft"))
+    process_history(spark, str(site.source / day_file(EVE)), site.table.path, infer=True)
+    assert rows_of(spark.read.parquet(site.table.path).select("mmsi", "longitude", "draft")) == [(1, 2.0, 7.5)]
+
+
+@pytest.mark.parametrize("lines", [(), (HEADER,)], ids=["no bytes", "just a header"])
+def test_a_file_without_rows_gives_zero_counts(site, lines):
+    write_lines(site.source / day_file(EVE), *lines)
+    assert site.process(day_file(EVE)) == [(0, 0, 0)]
+
+
 def test_bad_input_fails_before_the_table_is_touched(site):
     site.process()
     site.offer("2024-01-02", "4,2,3,4,5", header="mmsi,longitude,latitude,sog,cog")
@@ -84,7 +96,7 @@ def test_the_policy_decides_about_a_stored_day(site):
 
 
 def test_missing_and_empty_files_stop_no_other_day(site):
-    write_csv(site.source / day_file("2024-01-02"))
+    write_lines(site.source / day_file("2024-01-02"))
     site.offer("2024-01-03")
     days = ("2024-01-02", "2024-01-03", "2024-01-04", "junk", EVE)
     assert site.load(*days) == [("empty", 0), ("loaded", 0), ("missing", 0), ("missing", 0), ("loaded", 1)]

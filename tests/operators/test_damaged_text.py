@@ -7,11 +7,11 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.support.rows import Fix, at, evaluate, message, payload, record_frame, rows_of, write_csv
+from tests.support.rows import Fix, at, evaluate, message, payload, record_frame, rows_of, write_lines
 from wakeline.operators import feed
 from wakeline.operators.deliveries import split_line
 from wakeline.operators.events import decode_events
-from wakeline.schemas import FEED_SCHEMA, MOTION
+from wakeline.schemas import FEED_SCHEMA, MOTION, NUMERIC_COLUMNS
 from wakeline.sources.archive import read_positions_csv
 from wakeline.sources.tables import small_frame
 
@@ -102,6 +102,6 @@ def test_delivered_lines(spark):
 
 def test_archive_files(spark, tmp_path):
     rows = [[f"{number:04d}", *fields] for number, fields in enumerate(odd_fields('a ,"\\é\t\r\n#\x01\u2028\ufeff'))]
-    write_csv(tmp_path / "a.csv.zst", "mmsi,longitude,latitude,sog,cog,heading", *(f"{as_csv(row)},," for row in rows))
+    write_lines(tmp_path / "a.csv.zst", as_csv(NUMERIC_COLUMNS), *(f"{as_csv(row)},," for row in rows))
     found = read_positions_csv(spark, str(tmp_path), ["a.csv.zst"], multiline=True)
     assert [list(row[:4]) for row in rows_of(found)] == [[field or None for field in row] for row in rows]

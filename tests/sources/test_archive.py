@@ -4,7 +4,7 @@ import datetime
 
 import pytest
 
-from tests.support.rows import day_file, rows_of, write_csv
+from tests.support.rows import day_file, rows_of, write_lines
 from wakeline.operators.archive import audit_archive
 from wakeline.sources import archive
 
@@ -12,8 +12,8 @@ HEADER = "mmsi,longitude,latitude,sog,cog,heading"
 
 
 def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
-    write_csv(tmp_path / "a.csv.zst", f"\ufeff{HEADER},note", "1,2,3,4,5,6,extra")
-    write_csv(tmp_path / "odd [1]+/b%.csv", "Heading,COG,SOG,latitude,longitude,MMSI", "6,5,4,3,2,7")
+    write_lines(tmp_path / "a.csv.zst", f"\ufeff{HEADER},note", "1,2,3,4,5,6,extra")
+    write_lines(tmp_path / "odd [1]+/b%.csv", "Heading,COG,SOG,latitude,longitude,MMSI", "6,5,4,3,2,7")
     rows = archive.read_positions_csv(spark, str(tmp_path), ["a.csv.zst", "odd [1]+/b%.csv"])
     assert rows_of(rows.select("mmsi", "longitude", "heading", "note", "draft", "file_path")) == [
         ("1", "2", "6", "extra", None, "a.csv.zst"),
@@ -22,14 +22,14 @@ def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
 
 
 def test_types_are_inferred_on_request(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", f"{HEADER},draft", "1,2.5,3,4,5,6,7.5")
+    write_lines(tmp_path / "a.csv", f"{HEADER},draft", "1,2.5,3,4,5,6,7.5")
     types = dict(archive.read_positions_csv(spark, str(tmp_path), ["a.csv"], infer=True).dtypes)
     assert (types["mmsi"], types["draft"]) == ("int", "double")
 
 
 @pytest.mark.parametrize(("header", "fault"), [("mmsi,longitude,latitude,sog", "cog"), (f"{HEADER},sog", "twice")])
 def test_a_bad_header_is_refused(spark, tmp_path, header, fault):
-    write_csv(tmp_path / "a.csv.zst", header)
+    write_lines(tmp_path / "a.csv.zst", header)
     with pytest.raises(archive.HeaderError, match=fault):
         archive.read_positions_csv(spark, str(tmp_path), ["a.csv.zst"])
 
@@ -42,7 +42,7 @@ def test_a_file_that_only_claims_to_be_compressed_is_refused(spark, tmp_path):
 
 def test_a_large_compressed_file_is_dealt_out_to_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "COMPRESSED_BYTES_PER_TASK", 1000)
-    write_csv(tmp_path / "a.csv.zst", HEADER, *(f"{n},{n * n},3,4,5,6" for n in range(2000)))
+    write_lines(tmp_path / "a.csv.zst", HEADER, *(f"{n},{n * n},3,4,5,6" for n in range(2000)))
     rows = archive.read_positions_csv(spark, str(tmp_path), ["a.csv.zst"])
     sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 2000 and len(sizes) > 1
@@ -50,7 +50,7 @@ def test_a_large_compressed_file_is_dealt_out_to_several_tasks(spark, tmp_path,
 
 def test_days_are_picked_by_year_and_date(spark, tmp_path):
     for mmsi, day in enumerate(("2023-01-01", "2023-12-31", "2024-01-01")):
-        write_csv(tmp_path / day_file(day), HEADER, f"{mmsi},2,3,4,5,6")
+        write_lines(tmp_path / day_file(day), HEADER, f"{mmsi},2,3,4,5,6")
 
     def ids(**choice):
         return [row.mmsi for row in rows_of(archive.read_archive(spark, str(tmp_path), **choice))]
@@ -60,15 +60,15 @@ def test_days_are_picked_by_year_and_date(spark, tmp_path):
 
 def test_twins_and_strays_are_no_daily_files(spark, tmp_path):
     for name in ("a.csv", "a.csv.zst", "b.csv", "c.csv.zst.tmp", ".d.csv", "_work/e.csv"):
-        write_csv(tmp_path / name, HEADER)
+        write_lines(tmp_path / name, HEADER)
     assert archive.daily_files(spark, str(tmp_path)) == (str(tmp_path), ["a.csv.zst", "b.csv"])
     assert archive.daily_files(spark, f"{tmp_path}/a.csv") == (str(tmp_path), ["a.csv"])
 
 
 def test_the_audit_tells_empty_from_missing(spark, tmp_path):
-    write_csv(tmp_path / day_file("2024-01-01"), HEADER)
-    write_csv(tmp_path / day_file("2024-01-02"))
-    write_csv(tmp_path / "raw/2024/ais-2024-01-03.csv", HEADER)
+    write_lines(tmp_path / day_file("2024-01-01"), HEADER)
+    write_lines(tmp_path / day_file("2024-01-02"))
+    write_lines(tmp_path / "raw/2024/ais-2024-01-03.csv", HEADER)
     listing = archive.list_archive(spark, str(tmp_path))
     audit = rows_of(audit_archive(listing, datetime.date(2024, 1, 1), datetime.date(2024, 1, 3)))
     assert [row[1:3] for row in audit] == [(True, "ok"), (True, "empty"), (False, "bad_format"), (True, "missing")]

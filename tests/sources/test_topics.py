@@ -15,7 +15,7 @@ def values(spark, start, end):
 
 def test_a_folder_numbers_its_records_without_holes_and_takes_each_delivery_once(spark, tmp_path):
     topic = FolderTopic(f"{tmp_path}/topic")
-    for token, bounds in [("a-1", (0, 10)), ("nothing", (0, 0)), ("a-2", (10, 17)), ("a-1", (0, 10))]:
+    for token, bounds in [("a/1:", (0, 10)), ("nothing", (0, 0)), ("a-2", (10, 17)), ("a/1:", (0, 10))]:
         topic.publish(values(spark, *bounds), token)
     records = rows_of(topic.read(spark))
     assert sorted(int(row.value) for row in records) == list(range(17))

@@ -116,7 +116,7 @@ def add_file(folder: Path, rows: pa.Table) -> None:
     (folder / f".{name}").rename(folder / name)
 
 
-def write_csv(path: Path, *lines: str) -> None:
+def write_lines(path: Path, *lines: str) -> None:
     """Write text lines, compressed if the name asks for it."""
     text = "".join(f"{line}\n" for line in lines).encode()
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from tests.support.rows import day_file, write_csv
+from tests.support.rows import NEW_YEAR, Fix, day_file, message, payload, rows_of, write_lines
 from wakeline.cli import main
 
 HEADER = "mmsi,base_date_time,longitude,latitude,sog,cog,heading,vessel_name"
@@ -24,7 +24,7 @@ def run(spark, tmp_path, capsys):
 
 def test_from_a_download_to_extracts_and_back_through_the_log(spark, odd, tmp_path, run):
     lines = (f"211000001,{DAY} 00:0{minute}:00,0.50{minute},0.5,9,90,90,Gull" for minute in range(3))
-    write_csv(tmp_path / "in" / day_file(DAY), HEADER, *lines, ",,,,,,,")
+    write_lines(tmp_path / "in" / day_file(DAY), HEADER, *lines, ",,,,,,,")
     load, period = "load-days --source @in --archive @archive --history @history", f"--first-day {DAY} --last-day"
     assert "loaded" in run(load)
     assert "refused" in run(f"{load} --date {DAY} --if-exists refuse", status=1)
@@ -59,6 +59,19 @@ def test_from_the_feed_into_the_lake(spark, odd, tmp_path, run):
     assert not spark.read.parquet(f"{tmp_path}/lake/feed_matches").where("matches > 0").isEmpty()
 
 
+def test_from_text_lines_into_the_lake_in_small_batches(spark, tmp_path, run):
+    write_lines(tmp_path / "capture" / "a.json", message(Fix(1, 0, 2, 3)), "{}")
+    write_lines(tmp_path / "event.json", payload(Fix(2, 0, 2, 3)).decode())
+    assert "does not exist" in run("publish-feed --feed @nowhere --log @log --root @lake --catch-up", status=1)
+    run("publish-feed --feed @capture --lines --log @log --root @lake --catch-up")
+    run("publish-events --events @event.json --log @log --name typed")
+    run("ingest --log @log --root @lake --starting earliest --catch-up --batch-size 1")
+    received, typed = rows_of(spark.read.parquet(f"{tmp_path}/lake/accepted"))
+    assert (received.mmsi, typed.mmsi, typed.base_date_time) == (1, 2, NEW_YEAR)
+    assert 0 <= (received.processed_at - received.base_date_time).total_seconds() < 600
+    assert received.processed_at < typed.processed_at
+
+
 def test_from_delivered_lines_to_history_and_fixes(odd, run):
     assert "bad_shape" in run(f"load-deliveries --lines {odd}/delivery_lines.parquet --loaded @good --quarantine @bad")
     assert "added" in run("reload-days --loaded @good --history @history")

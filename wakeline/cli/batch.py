@@ -16,14 +16,19 @@ _ARCHIVE = required("--archive", "the folder that holds raw/<year>/")
 _HISTORY = required("--history", "the history table")
 _FIXES = required("--fixes", "the table of fixes")
 _LOADED = required("--loaded", "the table of loaded lines")
-_MULTILINE = option("--multiline", "allow line breaks inside quoted fields", action="store_true")
 _POLICY = option("--if-exists", "what to do with a stored day", choices=archive.POLICY_ACTIONS, default="skip")
 
 
-@commands.add(required("--source", "a daily CSV file or a folder of them"), _HISTORY, _MULTILINE)
+@commands.add(
+    required("--source", "a daily CSV file or a folder of them"),
+    _HISTORY,
+    option("--infer", "guess the types of the other columns, in a further pass", action="store_true"),
+    option("--multiline", "allow line breaks inside quoted fields", action="store_true"),
+)
 def process_history(spark: SparkSession, options: Options) -> None:
     """Clean all daily CSV files into the history table, replacing it."""
-    show(history.process_history(spark, options.source, options.history, multiline=options.multiline))
+    reading = {"infer": options.infer, "multiline": options.multiline}
+    show(history.process_history(spark, options.source, options.history, **reading))
 
 
 @commands.add(

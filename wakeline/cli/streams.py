@@ -19,7 +19,7 @@ from wakeline.streaming.runner import UNTIL_CAUGHT_UP, Trigger, drain, supervise
 commands = Commands()
 
 _ROOT = required("--root", "the job's folder of tables and checkpoints")
-_FEED = required("--feed", "Parquet with received_at and message")
+_NAME = required("--name", "a name that keeps a rerun from publishing to a folder twice")
 _STARTING = option("--starting", "counts for the first run only", choices=("earliest", "latest"), default="latest")
 _VIEWS = {
     "traffic": live_views.WindowTraffic,
@@ -36,13 +36,19 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
 
 
+def _feed_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feed", required=True, help="captured messages, as Parquet with received_at and message")
+    parser.add_argument("--lines", action="store_true", help="the capture is text with one message a line")
+
+
 def _trigger_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--catch-up", action="store_true", help="stop once all present input is processed")
     parser.add_argument("--every", type=int, default=60, metavar="SECONDS", help="the micro-batch interval")
+    parser.add_argument("--batch-size", type=int, metavar="N", help="the most files, or Kafka records, in a batch")
 
 
 @commands.add(
-    _FEED,
+    _feed_options,
     _topic_options,
     _ROOT,
     _trigger_options,
@@ -50,15 +56,17 @@ def _trigger_options(parser: argparse.ArgumentParser) -> None:
 )
 def publish_feed(spark: SparkSession, options: Options) -> None:
     """Publish the position reports in captured feed messages as events."""
-    feed, boxes = read_feed_stream(spark, options.feed), options.box and [Box(*bounds) for bounds in options.box]
+    feed, boxes = _feed(spark, options), options.box and [Box(*bounds) for bounds in options.box]
     _wait(options, publish.start_feed_publisher(feed, _topic(options), options.root, boxes, _trigger(options)))
 
 
-@commands.add(
-    required("--fixes", "the table of fixes"),
-    _topic_options,
-    required("--name", "a name that keeps a rerun from publishing to a folder twice"),
-)
+@commands.add(required("--events", "text files with one JSON event a line"), _topic_options, _NAME)
+def publish_events(spark: SparkSession, options: Options) -> None:
+    """Publish lines of text as they are."""
+    _topic(options).publish(spark.read.text(options.events), options.name)
+
+
+@commands.add(required("--fixes", "the table of fixes"), _topic_options, _NAME)
 def backfill(spark: SparkSession, options: Options) -> None:
     """Publish stored fixes as events."""
     publish.backfill(read_table(spark, options.fixes), _topic(options), options.name)
@@ -113,11 +121,10 @@ def live(spark: SparkSession, options: Options) -> None:
     )
 
 
-@commands.add(_FEED, _topic_options, _STARTING, _ROOT, _trigger_options)
+@commands.add(_feed_options, _topic_options, _STARTING, _ROOT, _trigger_options)
 def match_feed(spark: SparkSession, options: Options) -> None:
     """Keep count of the log records that match each report on the feed."""
-    feed = read_feed_stream(spark, options.feed)
-    _wait(options, start_feed_match(feed, _records(spark, options), options.root, _trigger(options)))
+    _wait(options, start_feed_match(_feed(spark, options), _records(spark, options), options.root, _trigger(options)))
 
 
 @commands.add(_ROOT, option("--sql", "a statement to run instead"))
@@ -136,7 +143,14 @@ def compact(spark: SparkSession, options: Options) -> None:
 
 
 def _topic(options: Options) -> Topic:
-    return KafkaTopic(options.kafka, options.topic) if options.kafka else FolderTopic(options.log, options.topic)
+    batch_size = getattr(options, "batch_size", None)
+    if options.kafka:
+        return KafkaTopic(options.kafka, options.topic, records_per_batch=batch_size)
+    return FolderTopic(options.log, options.topic, files_per_batch=batch_size)
+
+
+def _feed(spark: SparkSession, options: Options) -> DataFrame:
+    return read_feed_stream(spark, options.feed, options.batch_size, lines=options.lines)
 
 
 def _records(spark: SparkSession, options: Options) -> DataFrame:

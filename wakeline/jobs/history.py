@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.archive_names import archive_day
 from wakeline.operators.archive import POLICY_ACTIONS, decide_loads, resolve_requests
-from wakeline.operators.cleaning import cast_positions, clean_positions, cleaning_counts, drop_incomplete
+from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.core.joins import lookup_join
 from wakeline.schemas import ARCHIVE_COLUMNS, MEASURES, REQUEST_SCHEMA
 from wakeline.sources.archive import daily_files, list_archive, read_positions_csv, with_bad_header
@@ -23,6 +23,7 @@ DAY = ("year", "date")
 
 _TYPES = {"mmsi": "bigint", **dict.fromkeys(MEASURES, "double"), "year": "int"}
 _SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in (*ARCHIVE_COLUMNS, "file_path", *DAY))
+_REPORT_SCHEMA = "input_records bigint, clean_records bigint, removed_records bigint"
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -48,24 +49,32 @@ def check_policy(if_exists: str) -> None:
 
 
 def process_history(
-    spark: SparkSession, source: str, target: str, paths: Sequence[str] | None = None, *, multiline: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    paths: Sequence[str] | None = None,
+    *,
+    infer: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Replace the table at ``target`` with the clean rows of the CSV file or folder ``source``.
 
     Of a folder all daily files are read, or just the given relative ``paths``, whatever they are called.
+    With ``infer`` the other columns get guessed types; such a table cannot be added to day by day.
 
-    Returns one row with the input, clean and removed counts. They are taken during the write, so the files
-    are read once. A bad header, or a source without any daily file, fails the job before the table is touched.
+    Returns one row with the input, clean and removed counts. They come from the scan and from the written
+    files' footers, so the CSV is read once. A bad header, or a source without any daily file, fails the job
+    before the table is touched.
     """
     if paths is None:
         source, paths = daily_files(spark, source)
-    counts = Observation()
-    typed = cast_positions(read_positions_csv(spark, source, paths, multiline=multiline))
-    clean = drop_incomplete(typed.observe(counts, *cleaning_counts()))
-    write_table(_with_day_of_file(clean, paths), target, DAY)
-    report = counts.get
-    log.info("Processed %s into %s: %s", source, target, report)
-    return small_frame(spark, [report.values()], ", ".join(f"{name} bigint" for name in report))
+    scanned = Observation()
+    raw = read_positions_csv(spark, source, paths, infer=infer, multiline=multiline)
+    clean = clean_positions(raw.observe(scanned, F.count("*").alias("records")))
+    kept = write_table(_with_day_of_file(clean, paths), target, DAY).count()
+    read = scanned.get["records"]
+    log.info("Stored %d of the %d records of %s in %s", kept, read, source, target)
+    return small_frame(spark, [(read, kept, read - kept)], _REPORT_SCHEMA)
 
 
 def load_days(

@@ -45,17 +45,13 @@ def timed_reports(clean: DataFrame) -> DataFrame:
     return timed.where(F.col("report_time").isNotNull())
 
 
-def cleaning_counts() -> list[Column]:
-    """Aggregates over typed rows: ``input_records``, ``clean_records`` and ``removed_records``."""
-    return [
+def cleaning_report(raw: DataFrame) -> DataFrame:
+    """How many rows cleaning reads, keeps and removes, for each file and for ``ALL``."""
+    typed = cast_positions(raw)
+    per_file = typed.groupBy("file_path").agg(
         F.count("*").alias("input_records"),
         F.count_if(is_complete()).alias("clean_records"),
         F.count_if(~is_complete()).alias("removed_records"),
-    ]
-
-
-def cleaning_report(raw: DataFrame) -> DataFrame:
-    """How many rows cleaning reads, keeps and removes, for each file and for ``ALL``."""
-    per_file = cast_positions(raw).groupBy("file_path").agg(*cleaning_counts())
+    )
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in per_file.columns[1:])
     return per_file.unionByName(per_file.agg(F.lit(ALL).alias("file_path"), *sums))

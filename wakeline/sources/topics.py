@@ -5,6 +5,7 @@ Either is read as *records* with the columns ``value``, ``topic``, ``partition``
 
 import json
 import posixpath
+import re
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Literal, Protocol
@@ -37,18 +38,30 @@ def _check_starting(starting: str) -> None:
         raise ValueError(f"The starting position must be earliest or latest, not {starting!r}")
 
 
-def _file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+def _file_stream(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int | None, kind: str = "parquet"
+) -> DataFrame:
+    reader = spark.readStream.format(kind).schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but follows a pattern that matches only that file.
     parent, name = posixpath.split(files.literal(path.rstrip("/")))
-    return reader.parquet(posixpath.join(parent, "{" + name.replace(",", "\\,") + "}"))
+    return reader.load(posixpath.join(parent, "{" + name.replace(",", "\\,") + "}"))
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Captured feed messages, ``received_at`` and ``message``, as a stream from a Parquet file or folder."""
-    return _file_stream(spark, path, FEED_SCHEMA, files_per_batch)
+def read_feed_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, *, lines: bool = False
+) -> DataFrame:
+    """Captured feed messages, ``received_at`` and ``message``, as a stream from a Parquet file or folder.
+
+    With ``lines`` the files are text with one message a line, which counts as received when it is read.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+    if not lines:
+        return _file_stream(spark, path, FEED_SCHEMA, files_per_batch)
+    texts = _file_stream(spark, path, "message string", files_per_batch, "text")
+    return texts.select(F.current_timestamp().alias("received_at"), "message")
 
 
 @dataclass(frozen=True)
@@ -116,7 +129,7 @@ class FolderTopic:
 
         A delivery appears at once, as a folder ``segment-<records so far>-<token>``.
         """
-        spark = values.sparkSession
+        spark, token = values.sparkSession, re.sub(r"[^\w.-]", lambda odd: f"~{ord(odd[0]):x}~", token)
         names = files.child_names(spark, self.path)
         segments = [name.split("-", 2) for name in names if name.startswith("segment-")]
         if any(delivered == token for _, _, delivered in segments):
