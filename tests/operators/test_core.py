@@ -72,10 +72,10 @@ def test_collapsed_runs_reach_across_blocks(steps):
     assert_same_rows(ordered.collapse_runs(steps, IN_BLOCKS, same_value, ["value"], {"value": F.sum}), expected)
 
 
-def test_earlier_max_leaves_out_ties(steps):
-    tied = steps.withColumns({"value": F.hash("step"), "step": F.floor(F.col("step") / 2)})
-    expected = tied.withColumn("peak", F.max("value").over(whole_key().rangeBetween(Window.unboundedPreceding, -1)))
-    assert_same_rows(ordered.with_earlier_max(tied, IN_BLOCKS, "value", "peak").select(expected.columns), expected)
+def test_the_earlier_max_reaches_across_blocks(steps):
+    rows = steps.withColumn("value", F.hash("step"))
+    expected = rows.withColumn("peak", F.max("value").over(whole_key().rowsBetween(Window.unboundedPreceding, -1)))
+    assert_same_rows(ordered.with_earlier_max(rows, IN_BLOCKS, "value", "peak").select(expected.columns), expected)
 
 
 @pytest.mark.usefixtures("nothing_is_small")

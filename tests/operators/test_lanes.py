@@ -1,15 +1,15 @@
 """The lane network, and paths through silences measured against tracks that were held back."""
 
 import itertools
-from collections import defaultdict
+from statistics import median
 
 import pytest
 
-from tests.support.geometry import km_between, offset
-from tests.support.rows import NEW_YEAR, Fix, defined_rows, fix_frame, rows_of
+from tests.support.geometry import km_between, offset, part_way, position
+from tests.support.rows import NEW_YEAR, Fix, as_fix, defined_rows, fix_frame, rows_of
 from wakeline.operators.anomalies import silences_under_way
 from wakeline.operators.lanes import impute_routes, lane_network
-from wakeline.plans.inputs import SCHEMAS
+from wakeline.plans.inputs import SCHEMAS, Inputs
 from wakeline.sources.tables import small_frame
 
 CAPE = (179.9, 40.0)
@@ -35,6 +35,11 @@ def paths(spark, fixes):
     return rows_of(impute_routes(silences_under_way(fix_frame(spark, fixes)), network(spark, fixes)))
 
 
+def by_gap(points):
+    """The paths by their vessel, start time and end time."""
+    return {gap: list(path) for gap, path in itertools.groupby(rows_of(points), lambda point: point[:3])}
+
+
 def test_the_lanes_lead_from_port_to_port(spark):
     lanes = rows_of(network(spark, [*sail(1), *sail(2), Fix(3, 0, 0, 0), Fix(3, 60, 50, 50)]))
     onward = {lane.from_waypoint: lane for lane in lanes}
@@ -53,7 +58,25 @@ def test_a_hidden_passage_is_found_again_along_the_lanes_of_others(spark):
     assert {point.method for point in path} == {"lanes"}
     for point in path:
         truth = round_the_cape((point.estimated_time - NEW_YEAR).seconds)
-        assert km_between((point.longitude, point.latitude), truth) < 3
+        assert km_between(position(point), truth) < 3
+
+
+def test_lanes_beat_the_straight_line_on_voyages_that_were_held_back(spark, sample):
+    voyages = {voyage.mmsi: voyage for voyage in defined_rows(sample, "port_voyages", "complete AND hours > 2")}
+    fixes = defined_rows(sample, "track_fixes")
+    hidden = {fix for fix in fixes if (v := voyages.get(fix.mmsi)) and v.departure < fix.fix_time < v.arrival}
+    heard = fix_frame(spark, (as_fix(fix) for fix in fixes if fix not in hidden))
+    routes = impute_routes(silences_under_way(heard), lane_network(heard, Inputs(spark, sample).table("ports")))
+    found = by_gap(routes.where("method = 'lanes'"))
+
+    def miss_km(fix, path):
+        a, b = next(step for step in itertools.pairwise(path) if step[1].estimated_time > fix.fix_time)
+        share = (fix.fix_time - a.estimated_time) / (b.estimated_time - a.estimated_time)
+        return km_between(part_way(position(a), position(b), share), position(fix))
+
+    cases = [(fix, path) for fix in hidden if (path := found.get(voyages[fix.mmsi][:3]))]
+    along_lanes = median(miss_km(fix, path) for fix, path in cases)
+    assert len(cases) > 100 and along_lanes < 0.7 * median(miss_km(fix, [path[0], path[-1]]) for fix, path in cases)
 
 
 def test_a_vessels_own_lanes_do_not_count_and_jumps_are_marked(spark):
@@ -73,11 +96,9 @@ def test_lanes_are_short_and_share_their_waypoints(result, folder):
 
 @pytest.mark.parametrize("query", ["gap_route_imputation"])
 def test_every_gap_gets_a_timed_path_from_its_first_fix_to_its_last(result, folder):
-    found = defaultdict(list)
-    for point in rows_of(result):
-        found[point[:3]].append(point)
+    found = by_gap(result)
     assert list(found) == [gap[:3] for gap in defined_rows(folder, "reporting_gaps")]
-    positions = {fix[:2]: fix[2:4] for fix in defined_rows(folder, "track_fixes")}
+    positions = {fix[:2]: position(fix) for fix in defined_rows(folder, "track_fixes")}
     for (mmsi, start, end), path in found.items():
         assert [path[0][4:7], path[-1][4:7]] == [(time, *positions[mmsi, time]) for time in (start, end)]
         assert all(a.estimated_time <= b.estimated_time for a, b in itertools.pairwise(path))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support.geometry import offset
-from tests.support.rows import NEW_YEAR, Fix, defined_rows, raw_frame, report, rows_of
+from tests.support.rows import Fix, as_fix, defined_rows, raw_frame, report, rows_of
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.transmitters import split_shared_ids
 
@@ -40,7 +40,7 @@ def test_a_report_without_identity_joins_the_track_that_it_lies_on(spark):
 
 def test_real_tracks_are_recovered_by_movement_after_their_ids_are_hidden(spark, sample):
     fixes = defined_rows(sample, "track_fixes", f"mmsi <> {SHARED_ID}")
-    hidden = (Fix(SHARED_ID, int((fix.fix_time - NEW_YEAR).total_seconds()), *fix[2:]) for fix in fixes)
+    hidden = (as_fix(fix)._replace(mmsi=SHARED_ID) for fix in fixes)
     truth, senders = {fix[1:4]: fix.mmsi for fix in fixes}, defaultdict(Counter)
     for row in split(spark, map(report, hidden)):
         senders[row.transmitter_id][truth[row[2:5]]] += 1

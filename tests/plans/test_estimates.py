@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support.geometry import km_between, part_way
+from tests.support.geometry import km_between, part_way, position
 from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
 from wakeline.operators import shapes, similarity, traffic
 
@@ -101,7 +101,8 @@ def misses_km(span):
     """How far each inner fix of a span lies from where its two ends put it."""
     first, *inner, last = span
     shares = ((fix.fix_time - first.fix_time) / (last.fix_time - first.fix_time) for fix in inner)
-    return [km_between(part_way(first[2:4], last[2:4], share), fix[2:4]) for share, fix in zip(shares, inner)]
+    expected = (part_way(position(first), position(last), share) for share in shares)
+    return list(map(km_between, expected, map(position, inner)))
 
 
 def splits_needed(span):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.geometry import km_between, offset
+from tests.support.geometry import km_between, offset, position
 from tests.support.rows import defined_rows, rows_of
 from wakeline.plans import learning
 from wakeline.plans.definitions import with_definitions
@@ -86,7 +86,7 @@ def test_later_declarations_do_not_reach_the_fishing_model(spark, odd, tmp_path)
 def test_position_forecast(result, folder):
     def reckoning_error(case):
         km, course = case.sog * 1.852 * (case.target_time - case.fix_time).seconds / 3600, math.radians(case.cog)
-        return km_between(offset(case[3:5], km * math.sin(course), km * math.cos(course)), case.target)
+        return km_between(offset(position(case), km * math.sin(course), km * math.cos(course)), case.target)
 
     forecasts, cases = rows_of(result), cases_of(folder, FORECAST_CASES)
     assert [forecast[:3] for forecast in forecasts] == [case[:3] for case in cases]

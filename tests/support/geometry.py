@@ -2,12 +2,19 @@
 
 import math
 
+from pyspark.sql import Row
+
 RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(RADIUS_KM)
 
 Position = tuple[float, float]
 
 
+def position(row: Row) -> Position:
+    """A result row's ``longitude`` and ``latitude``."""
+    return row.longitude, row.latitude
+
+
 def km_between(a: Position, b: Position) -> float:
     """The great-circle distance, from the chord."""
     return 2 * RADIUS_KM * math.asin(min(math.dist(_vector(a), _vector(b)) / 2, 1))
@@ -26,6 +33,6 @@ def part_way(a: Position, b: Position, share: float) -> Position:
     return a[0] + ((b[0] - a[0] + 180) % 360 - 180) * share, a[1] + (b[1] - a[1]) * share
 
 
-def _vector(position: Position) -> tuple[float, float, float]:
-    longitude, latitude = map(math.radians, position)
+def _vector(place: Position) -> tuple[float, float, float]:
+    longitude, latitude = map(math.radians, place)
     return math.cos(latitude) * math.cos(longitude), math.cos(latitude) * math.sin(longitude), math.sin(latitude)

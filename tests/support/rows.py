@@ -41,6 +41,12 @@ def at(seconds: float) -> datetime.datetime:
     return NEW_YEAR + datetime.timedelta(seconds=seconds)
 
 
+def as_fix(row: Row) -> Fix:
+    """A row of the fix table as a ``Fix``."""
+    mmsi, time, *measures = row
+    return Fix(mmsi, int((time - NEW_YEAR).total_seconds()), *measures)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[Row]:
     """All rows of a result, sorted, with nulls first."""
     rows = [Row(**values) for values in to_arrow(result).to_pylist()]

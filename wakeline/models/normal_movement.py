@@ -7,7 +7,7 @@ from wakeline.functions.ais import course_sector
 from wakeline.functions.geo import map_cell, point
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.operators.tracks import under_way
+from wakeline.operators.tracks import is_under_way
 from wakeline.sources.tables import read_table, write_table
 
 CELLS_PER_DEGREE = 8
@@ -39,4 +39,4 @@ def score(fixes: DataFrame, folder: str) -> DataFrame:
 def _patterned(fixes: DataFrame) -> DataFrame:
     band = F.least(F.floor(F.col("sog") / BAND_KNOTS), F.lit(SPEED_BANDS - 1)).cast("int")
     pattern = course_sector(F.col("cog")) * SPEED_BANDS + band
-    return under_way(fixes).select("*", *map_cell(point(), CELLS_PER_DEGREE), pattern.alias("pattern"))
+    return fixes.where(is_under_way()).select("*", *map_cell(point(), CELLS_PER_DEGREE), pattern.alias("pattern"))

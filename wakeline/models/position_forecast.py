@@ -5,16 +5,16 @@ that dead reckoning covers. One table holds them by the kind of movement, and a
 first leaves, by place and direction, which is where lanes bend and vessels slow down for port.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.ais import course_sector
 from wakeline.functions.geo import KMH_PER_KNOT, angle_between, bearing, distance_km, map_cell, point, travel
-from wakeline.functions.times import HOUR, MINUTE, seconds_between, shift_time
-from wakeline.operators.core.joins import join_within, lookup_join
-from wakeline.operators.tracks import under_way, with_segments
+from wakeline.functions.times import HOUR, MINUTE, seconds_between, shift_time, utc_day
+from wakeline.operators.core.joins import lookup_join
+from wakeline.operators.fixes import TRACK, VESSEL_DAY
+from wakeline.operators.tracks import MAX_LEG_SECONDS, is_plausible, is_under_way
 from wakeline.schemas import FIX_KEY, MOTION
-from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import read_table, write_table
 
 HORIZON_SECONDS = 30 * MINUTE
@@ -27,21 +27,29 @@ _PRIOR_CASES = 8
 
 def forecast_cases(fixes: DataFrame) -> DataFrame:
     """Each fix under way with its target: the first fix of its segment that is at least half an hour later."""
-    pieces = materialize(
-        with_segments(fixes, ["sog", "cog"]).select(
-            *FIX_KEY,
-            "segment_no",
-            *MOTION,
-            angle_between(F.col("cog"), F.col("previous.cog")).alias("turn"),
-            shift_time("previous.fix_time", 1).alias("after_previous"),
-        )
+    # A case needs the fix before it and at most an hour of those after it, so a day borrows that much from the
+    # days beside it, and everything is found within the day's window.
+    ahead = HORIZON_SECONDS + MAX_LEG_SECONDS
+    days = F.array_distinct(F.array(*(utc_day(shift_time("fix_time", shift)) for shift in (-ahead, MAX_LEG_SECONDS))))
+    this, in_day = F.struct("fix_time", *MOTION), TRACK.in_block()
+    pieces = (
+        fixes.select(*FIX_KEY, *MOTION, F.explode(days).alias("fix_day"))
+        .withColumn("previous", F.lag(this).over(in_day))
+        .withColumn("piece", F.count_if(~is_plausible(F.col("previous"), this)).over(in_day))
     )
-    starts = under_way(pieces).drop("after_previous").withColumn("due", shift_time("fix_time", HORIZON_SECONDS))
-    targets = pieces.select(
-        "mmsi", "segment_no", "after_previous", F.col("fix_time").alias("target_time"), *point().named("target_")
+    # Each fix stands in line as a target at its own time, and as a case when it is due. Going backwards, the
+    # last target seen is the first one at or after that.
+    second, is_case = F.unix_seconds("fix_time"), is_under_way() & (utc_day("fix_time") == F.col("fix_day"))
+    roles = F.when(is_case, F.array(second, second + HORIZON_SECONDS)).otherwise(F.array(second))
+    backwards = Window.partitionBy(*VESSEL_DAY, "piece").orderBy(F.desc("second"), "is_case")
+    offered = F.when(F.col("is_case") == 0, F.struct(F.col("fix_time").alias("target_time"), *point().named("target_")))
+    return (
+        pieces.withColumn("turn", angle_between(F.col("cog"), F.col("previous.cog")))
+        .select("*", F.posexplode(roles).alias("is_case", "second"))
+        .withColumn("target", F.last(offered, True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("is_case = 1 AND target IS NOT NULL")
+        .select(*FIX_KEY, *MOTION, "turn", "target.*")
     )
-    cases = join_within(starts, targets, ["mmsi", "segment_no"], "due", ("after_previous", "target_time"), 10 * MINUTE)
-    return cases.drop("segment_no", "due", "after_previous")
 
 
 def train(cases: DataFrame, folder: str) -> None:

@@ -156,7 +156,7 @@ def label_runs(rows: DataFrame, ordering: Ordering, continues: Continues, carry:
             "_before",
             "_joined",
             (F.sum(begun).over(_so_far(across)) - F.col("_runs")).alias("_earlier_runs"),
-            open_run_first.over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_open_first"),
+            open_run_first.over(_before(across)).alias("_open_first"),
         )
     )
     carried_over = F.col("_joined") & (F.col("_run") == 1)
@@ -169,15 +169,11 @@ def label_runs(rows: DataFrame, ordering: Ordering, continues: Continues, carry:
 
 
 def with_earlier_max(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
-    """Add the greatest ``column`` among the key's strictly earlier rows.
-
-    Here ``ordering.by`` must be a whole number, and it may have ties.
-    """
+    """Add the greatest ``column`` among the key's earlier rows. ``rows`` is read twice."""
     keys, by, block = ordering.keys, ordering.by, ordering.block
     blocks = rows.groupBy(*keys, block).agg(F.min(by).alias(by), F.max(column).alias("_peak"))
-    earlier_blocks = ordering.across_blocks().rowsBetween(Window.unboundedPreceding, -1)
-    handovers = blocks.select(*keys, block, F.max("_peak").over(earlier_blocks).alias("_peak"))
-    in_block = F.max(column).over(ordering.in_block().rangeBetween(Window.unboundedPreceding, -1))
+    handovers = blocks.select(*keys, block, F.max("_peak").over(_before(ordering.across_blocks())).alias("_peak"))
+    in_block = F.max(column).over(_before(ordering.in_block()))
     joined = rows.join(handovers.hint("merge"), [*keys, block])
     return joined.withColumn(name, F.greatest(in_block, "_peak")).drop("_peak")
 
@@ -186,6 +182,10 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _row_at(pick: Callable[..., Column], fields: Sequence[str], order: Column | None = None) -> Column:
     """The first or last row of a group. Field by field it fits a hash aggregate; a struct would need a sort."""
     return F.struct(*(pick(name, fields[0] if order is None else order).alias(name) for name in fields))

@@ -10,7 +10,7 @@ from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.ordered import Ordering, label_runs
 from wakeline.operators.core.spatial import nearby_candidates
 from wakeline.operators.port_lookup import at_sea
-from wakeline.operators.tracks import GRID_SECONDS, latest_before_marks, resample, under_way
+from wakeline.operators.tracks import GRID_SECONDS, is_under_way, latest_before_marks, resample
 from wakeline.schemas import FIX_KEY, POSITION
 from wakeline.sources.scratch import materialize
 
@@ -71,8 +71,9 @@ def encounter_groups(encounters: DataFrame) -> DataFrame:
 def collision_risk(fixes: DataFrame) -> DataFrame:
     """Pairs of moving vessels that will pass very close before the next ten-minute check if both hold on."""
     km_per_second = F.col("sog") * KMH_PER_KNOT / HOUR
+    moving = latest_before_marks(fixes, GRID_SECONDS).where(is_under_way(MOVING_KNOTS))
     states = materialize(
-        under_way(latest_before_marks(fixes, GRID_SECONDS), MOVING_KNOTS).select(
+        moving.select(
             "mark",
             "mmsi",
             *POSITION,

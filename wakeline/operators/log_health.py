@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import HOUR, MINUTE, elapsed, floor_time, slot
+from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.ordered import Ordering, with_earlier_max, with_neighbours
 from wakeline.operators.core.percentiles import exact_percentiles
 from wakeline.schemas import ORIGIN
@@ -49,20 +50,14 @@ def lateness(events: DataFrame) -> DataFrame:
     """
     hourly = ("topic", "partition", "hour_start")
     counted = materialize(events.groupBy("topic", "partition", "mmsi", "logged_at", "base_date_time").count())
-    timed = counted.withColumns(
-        {
-            "hour_start": floor_time("logged_at", HOUR),
-            "delay": elapsed("base_date_time", "logged_at"),
-            "instant": F.unix_micros("logged_at"),
-            "minute": slot("logged_at", MINUTE),
-        }
-    )
+    delay = elapsed("base_date_time", "logged_at")
+    timed = counted.withColumns({"hour_start": floor_time("logged_at", HOUR), "delay": delay})
 
     def records_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     tallies = (
-        with_earlier_max(timed, Ordering(("mmsi",), "instant", "minute"), "base_date_time", "newest_so_far")
+        lookup_join(timed, materialize(_overtaken(counted)), ["mmsi", "logged_at"], "left")
         .groupBy(*hourly)
         .agg(
             F.sum("count").alias("records"),
@@ -73,3 +68,14 @@ def lateness(events: DataFrame) -> DataFrame:
     )
     delays = exact_percentiles(timed, hourly, "delay", {"median_delay": 0.5, "p95_delay": 0.95, "max_delay": 1.0})
     return tallies.join(delays, list(hourly))
+
+
+def _overtaken(events: DataFrame) -> DataFrame:
+    """The instants at which a vessel logged something older than its ``newest_so_far``.
+
+    A backfill logs any number of events at one instant, so each instant is summed up before the window.
+    """
+    times = F.min("base_date_time").alias("oldest"), F.max("base_date_time").alias("newest")
+    instants = events.groupBy("mmsi", "logged_at").agg(*times).withColumn("minute", slot("logged_at", MINUTE))
+    ranked = with_earlier_max(instants, Ordering(("mmsi",), "logged_at", "minute"), "newest", "newest_so_far")
+    return ranked.where("newest_so_far > oldest").select("mmsi", "logged_at", "newest_so_far")

@@ -34,9 +34,14 @@ def follows_within(seconds: int, before: Column, after: Column) -> Column:
     return seconds_between(before["fix_time"], after["fix_time"]) <= seconds
 
 
-def under_way(fixes: DataFrame, knots: float = UNDER_WAY_KNOTS) -> DataFrame:
-    """The fixes with at least this speed and a known course."""
-    return fixes.where((F.col("sog") >= knots) & F.col("cog").isNotNull())
+def is_plausible(before: Column, after: Column) -> Column:
+    """Whether a vessel can be taken to have sailed straight from one fix, given as a struct, to another."""
+    return follows_within(MAX_LEG_SECONDS, before, after) & (speed_kmh(before, after) <= MAX_SPEED_KMH)
+
+
+def is_under_way(knots: float = UNDER_WAY_KNOTS) -> Column:
+    """Whether a fix has at least this speed and a known course."""
+    return (F.col("sog") >= knots) & F.col("cog").isNotNull()
 
 
 def with_recent_fix(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -104,11 +109,7 @@ def with_segments(fixes: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
     A segment is a continuous track: it ends at a silence or an impossible jump.
     """
-
-    def plausible(before: Column, after: Column) -> Column:
-        return follows_within(MAX_LEG_SECONDS, before, after) & (speed_kmh(before, after) <= MAX_SPEED_KMH)
-
-    return label_runs(fixes, TRACK, plausible, (*POSITION, *carry)).withColumnRenamed("run_no", "segment_no")
+    return label_runs(fixes, TRACK, is_plausible, (*POSITION, *carry)).withColumnRenamed("run_no", "segment_no")
 
 
 def track_segments(fixes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wakeline.functions.times import HOUR
 from wakeline.operators.cleaning import ALL
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.operators.tracks import STILL_KNOTS, under_way, with_plausible_legs
+from wakeline.operators.tracks import STILL_KNOTS, is_under_way, with_plausible_legs
 
 # Powers of two, so that a coarser cell follows exactly from the finest.
 RESOLUTIONS = (1, 8, 64)
@@ -53,7 +53,7 @@ def flow_field(fixes: DataFrame) -> DataFrame:
     """A course rose for each cell, with the main sector and how steadily the traffic keeps one course."""
     course = F.radians("cog")
     roses = (
-        under_way(fixes)
+        fixes.where(is_under_way())
         .withColumn("sector", course_sector(F.col("cog")))
         .groupBy(*map_cell(point(), FLOW_CELLS_PER_DEGREE))
         .agg(
