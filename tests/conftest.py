@@ -22,7 +22,6 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # No result may depend on the session's time zone, so the tests run in an awkward one.
     "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     "spark.buffer.pageSize": "1m",
 }

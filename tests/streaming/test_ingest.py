@@ -1,5 +1,7 @@
 """The publisher and the ingest job across stops, restarts and failures. Damaged input is made up for the tests."""
 
+import signal
+import threading
 from pathlib import Path
 
 import pytest
@@ -67,6 +69,14 @@ def test_when_one_output_ends_the_other_is_stopped(job):
     assert not accepting.isActive
 
 
+def test_an_interrupt_stops_both_outputs(job):
+    queries = start_ingest(job.topic, job.lake)
+    with pytest.raises(KeyboardInterrupt):
+        threading.Timer(1, signal.pthread_kill, (threading.get_ident(), signal.SIGINT)).start()
+        supervise(*queries)
+    assert not any(query.isActive for query in queries)
+
+
 def test_a_failure_is_raised_and_stops_both_outputs(job):
     job.log(GOOD)
     failing_clock = F.timestamp_seconds(F.lit(1) / F.col("offset"))

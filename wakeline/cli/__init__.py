@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from wakeline.cli import analysis, batch, streams
@@ -19,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wakeline").setLevel(logging.INFO)
     try:
         return int(bool(options.run(SparkSession.getActiveSession() or build_session(options.master), options)))
-    except (FileNotFoundError, HeaderError) as error:
+    except (AnalysisException, FileNotFoundError, HeaderError) as error:
         print(f"wakeline: {error}", file=sys.stderr)
         return 1
     except KeyboardInterrupt:

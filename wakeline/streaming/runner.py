@@ -1,6 +1,7 @@
 """Starting streaming queries and keeping the queries of one job alive together."""
 
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,6 @@ Trigger = Mapping[str, object] | None
 
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_POLL_SECONDS = 0.2
-
 
 def append_stream(rows: DataFrame, path: str, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
     """Append a stream to a Parquet table exactly once, through the file sink's commit log."""
@@ -39,12 +38,12 @@ def for_each_batch(
 
 def drain(*queries: StreamingQuery) -> None:
     """Wait until all queries have caught up. If one fails, or on interrupt, all are stopped."""
-    _wait(queries, all)
+    _wait(queries, FIRST_EXCEPTION)
 
 
 def supervise(*queries: StreamingQuery) -> None:
     """Wait until any query ends or the job is interrupted, then stop all. A query's failure is raised."""
-    _wait(queries, any)
+    _wait(queries, FIRST_COMPLETED)
 
 
 @contextmanager
@@ -64,11 +63,13 @@ def _start(writer: DataStreamWriter, checkpoint: str, trigger: Trigger) -> Strea
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def _wait(queries: tuple[StreamingQuery, ...], enough: Callable[[list[bool]], bool]) -> None:
-    try:
-        # awaitTermination raises if the query has failed.
-        while not enough([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+def _wait(queries: tuple[StreamingQuery, ...], until: str) -> None:
+    # Other threads do the waiting, because an interrupt that hits a call into the JVM breaks its connection.
+    with ThreadPoolExecutor(len(queries)) as pool:
+        try:
+            ended, _ = wait([pool.submit(query.awaitTermination) for query in queries], return_when=until)
+        finally:
+            for query in queries:
+                query.stop()
+    for ending in ended:
+        ending.result()
