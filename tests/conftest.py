@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tests.support.compare import data_folder
 from tests.support.odd_tables import write_odd_tables
+from wakeline.operators import port_network
 from wakeline.operators.core import joins, spatial
 from wakeline.plans.catalog import named_queries
 from wakeline.session import build_session
@@ -99,3 +100,4 @@ def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "LOOKUP_SHARD_ROWS", 50)
     monkeypatch.setattr(spatial, "PAIR_SHARD_ROWS", 2)
+    monkeypatch.setattr(port_network, "PAIR_SHARD_ROWS", 2)

@@ -23,6 +23,14 @@ def table(spark, tmp_path):
     return table
 
 
+@pytest.mark.parametrize("stranger", ["raw", "day=2024-01-01", "_spark_metadata"])
+def test_a_folder_with_other_content_is_not_overwritten(spark, tmp_path, stranger):
+    (tmp_path / stranger).mkdir()
+    with pytest.raises(FileExistsError, match=stranger):
+        tables.write_table(small_frame(spark, ROWS, SCHEMA), str(tmp_path), ["part"])
+    assert (tmp_path / stranger).exists()
+
+
 def test_absent_tables_and_partitions_are_empty(spark, table, tmp_path):
     assert PartitionedTable(spark, f"{tmp_path}/absent", SCHEMA, ("part",)).read().isEmpty()
     assert rows_of(table.read([("b/=*",), ("absent",)])) == ROWS[2:]

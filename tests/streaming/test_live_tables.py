@@ -97,6 +97,14 @@ def test_a_late_event_joins_sessions_and_withdraws_an_alert_but_leaves_other_day
     assert other_day and other_day.items() < data_files(tmp_path).items()
 
 
+def test_a_view_that_was_left_out_of_a_run_catches_up(spark, tmp_path):
+    traffic = live_views.WindowTraffic(spark, str(tmp_path))
+    for day, views in enumerate(([traffic], [], [traffic])):
+        add_file(tmp_path / "log", log_rows([payload(Fix(1, day * DAY, 0, 0))], day))
+        drain(live_fixes.start_live_fixes(records_of(spark, tmp_path), str(tmp_path), views, UNTIL_CAUGHT_UP))
+    assert traffic.table.read().count() == 3 * 4
+
+
 def test_heavy_senders_are_found_among_more_ids_than_the_sketch_holds(spark, tmp_path):
     ids = [*range(1000, 31_000), *[1] * 9000, *[2] * 120, *[3] * 75]
     random.Random(3).shuffle(ids)

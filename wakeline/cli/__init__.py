@@ -20,7 +20,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("wakeline").setLevel(logging.INFO)
     try:
         return int(bool(options.run(SparkSession.getActiveSession() or build_session(options.master), options)))
-    except (AnalysisException, FileNotFoundError, HeaderError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, HeaderError) as error:
         print(f"wakeline: {error}", file=sys.stderr)
         return 1
     except KeyboardInterrupt:

@@ -9,6 +9,7 @@ from wakeline.functions.times import format_time, parse_time, utc_day
 from wakeline.operators.boxes import route_to_subscribers
 from wakeline.operators.shapes import track_lines
 from wakeline.schemas import FIX_KEY, MEASURES, MOTION_SCHEMA
+from wakeline.sources.tables import replacing
 
 _LINE_TIMES = ("start_time", "end_time")
 _LINE_PROPERTIES = "mmsi bigint, segment_no bigint, start_time string, end_time string, fixes bigint, line_count bigint"
@@ -22,8 +23,7 @@ def export_extracts(
     rows = routed.select(
         F.url_encode("subscriber").alias("subscriber"), "mmsi", format_time("fix_time").alias("fix_time"), *MEASURES
     )
-    writer = rows.hint("rebalance", "subscriber").write.partitionBy("subscriber")
-    writer.option("partitionOverwriteMode", "static").csv(target, "overwrite", header=True)
+    replacing(rows.hint("rebalance", "subscriber"), target, ["subscriber"]).save(format="csv", header=True)
 
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +41,7 @@ def export_track_lines(fixes: DataFrame, target: str) -> None:
     )
     feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', F.to_json(properties), "geometry")
     rows = lines.select(feature.alias("value"), utc_day("start_time").alias("start_day"))
-    writer = rows.hint("rebalance", "start_day").write.partitionBy("start_day")
-    writer.option("partitionOverwriteMode", "static").mode("overwrite").text(target)
+    replacing(rows.hint("rebalance", "start_day"), target, ["start_day"]).save(format="text")
 
 
 def read_track_lines(spark: SparkSession, folder: str) -> DataFrame:

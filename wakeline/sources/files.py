@@ -108,15 +108,20 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small text file that appears whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the content of a small text file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small text file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
     rename(spark, draft, path)
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,9 +42,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer whose ``save`` replaces the earlier output at ``path``.
+
+    Spark would clear any folder. So one that holds anything but a batch output of the same layout is refused.
+    """
+    own = (".", "_", "part-", *(f"{column}=" for column in partition_by[:1]))
+    for name in files.child_names(rows.sparkSession, path):
+        if not name.startswith(own) or name == "_spark_metadata":
+            raise FileExistsError(f"{path} holds {name}, which is not this job's to replace")
+    writer = rows.write.mode("overwrite").partitionBy(list(partition_by))
+    return writer.options(path=path, partitionOverwriteMode="static")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole table at ``path`` with the rows, and return them as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    replacing(rows, path, partition_by).save(format="parquet")
     return read_table(rows.sparkSession, path, rows.schema)
 
 

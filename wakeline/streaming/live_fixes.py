@@ -67,18 +67,19 @@ def start_live_fixes(
 ) -> StreamingQuery:
     """Keep the table of live fixes, and any ``views`` of it, up to date with a stream of log records.
 
-    A view may be added at any restart, and is then built from the stored fixes. It must not be left out later.
+    Views may change at any restart. One that is new, or was left out for a while, is built from the stored fixes.
     """
     table = live_fix_table(records.sparkSession, root)
 
-    def absorb(batch: DataFrame, _: int) -> None:
+    def absorb(batch: DataFrame, number: int) -> None:
         fixes = live_fixes(valid_events(batch))
         if table.exists():
             fixes = materialize(fixes)
             _merge_fixes(table, fixes)
         else:
             table.append(fixes)
-        side_by_side(batch.sparkSession, *(partial(_update, view, Arrival(batch, fixes, table)) for view in views))
+        arrival = Arrival(batch, fixes, table)
+        side_by_side(batch.sparkSession, *(partial(_update, view, arrival, number) for view in views))
 
     return for_each_batch(records, absorb, f"{root}/checkpoints/live_fixes", trigger)
 
@@ -112,13 +113,15 @@ def merge_latest(table: PartitionedTable, positions: DataFrame) -> None:
         table.append(updates)
 
 
-def _update(view: LiveView, arrival: Arrival) -> None:
-    built = f"{view.table.path}/_built"
-    if files.exists(view.table.spark, built):
+def _update(view: LiveView, arrival: Arrival, number: int) -> None:
+    """Refresh a view that has seen every micro-batch before this one, and build any other."""
+    spark, mark = view.table.spark, f"{view.table.path}/_last_batch"
+    last_seen = files.read_bytes(spark, mark).decode() if files.exists(spark, mark) else None
+    if last_seen in (str(number - 1), str(number)):
         view.refresh(arrival)
     else:
         view.build(arrival.table.read(), arrival.records)
-        files.write_note(view.table.spark, built)
+    files.write_text(spark, mark, str(number))
 
 
 def _merge_fixes(table: PartitionedTable, fixes: DataFrame) -> None:
