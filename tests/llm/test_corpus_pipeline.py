@@ -22,7 +22,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     ]
     found = run(spark, write_folder(tmp_path, [*clean, *planted], [(1, question)]))
     assert bag(found.select("doc_id", "text")) == bag([*clean, (205, f"{prose(205, 150)} [SECRET]")])
-    assert found.where("n_tokens = 0 OR n_tokens != size(ids)").count() == 0
+    assert found.where("n_tokens = 0 OR n_tokens != size(token_ids)").count() == 0
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)

@@ -6,6 +6,7 @@ are then concatenated as a tree, and a growing window around each join is re-enc
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +16,33 @@ from wakeline.llm.kernels.bpe import BytePairs
 from wakeline.llm.kernels.ragged import lists
 
 
-def encode_texts(docs: DataFrame, vocabulary: BytePairs, leaf_bytes: int = 32_768) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: BytePairs, leaf_bytes: int = 32_768, decoded: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the ``token_ids`` that the tokenizers library gives, whatever ``leaf_bytes`` is.
 
     A text of one leaf is encoded where it is read. A special string in a text is one token, and none is added.
-    Null and empty texts have no tokens.
+    Null and empty texts have no tokens. ``decoded`` adds the ``text`` that ``decode_tokens`` would make of the ids,
+    without sending them to a second Python worker.
     """
     if leaf_bytes < 1:
         raise ValueError("leaf_bytes must be positive")
+    fields = "token_ids array<int>, text string" if decoded else "token_ids array<int>"
+
+    def results(token_ids: pa.Array) -> list[pa.Array]:
+        return [token_ids, *bpe_tree.decode(token_ids, vocabulary)] if decoded else [token_ids]
+
+    def concatenate(leaves: pa.Table) -> pa.Table:
+        columns = zip(("token_ids", "text"), results(bpe_tree.concatenate_leaves(leaves, vocabulary)))
+        return pa.table({"doc": leaves["doc"][:1], "rows": leaves["rows"][:1], **dict(columns)})
+
     rows, is_leaf = keyed_texts(docs), F.octet_length("text") <= leaf_bytes
-    short = map_blocks(
-        rows.where(is_leaf), "text", lambda block: [lists(*vocabulary.encode(block))], "token_ids array<int>"
+    short = map_blocks(rows.where(is_leaf), "text", lambda block: results(lists(*vocabulary.encode(block))), fields)
+    long = (
+        _encoded_leaves(rows.where(~is_leaf), vocabulary, leaf_bytes)
+        .groupBy("doc")
+        .applyInArrow(concatenate, f"{DOC}, rows bigint, {fields}")
+        .withColumn("rows", F.expr("explode(sequence(1, rows))"))
     )
-    long = _encode_as_trees(rows.where(~is_leaf), vocabulary, leaf_bytes)
-    return short.unionByName(long).select(F.col("doc.id").alias("doc_id"), "token_ids")
+    return short.unionByName(long.drop("rows")).select(F.col("doc.id").alias("doc_id"), "*").drop("doc")
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
@@ -41,16 +55,12 @@ def decode_tokens(encoded: DataFrame, vocabulary: BytePairs) -> DataFrame:
     return map_blocks(rows, "token_ids", partial(bpe_tree.decode, vocabulary=vocabulary), "text string")
 
 
-def _encode_as_trees(rows: DataFrame, vocabulary: BytePairs, leaf_bytes: int) -> DataFrame:
+def _encoded_leaves(rows: DataFrame, vocabulary: BytePairs, leaf_bytes: int) -> DataFrame:
     halve = partial(bpe_tree.halve, vocabulary=vocabulary, leaf_bytes=leaf_bytes)
     leaves = rows.mapInArrow(halve, f"{DOC}, start bigint, data binary, bitmap binary")
     # This shuffle deals a text's leaves out to different tasks, and folds those of repeated rows on the way.
     dealt = leaves.groupBy(*leaves.columns).agg(F.count("*").alias("rows"))
-    encoded = dealt.mapInArrow(
+    return dealt.mapInArrow(
         partial(bpe_tree.encode_leaves, vocabulary=vocabulary),
         f"{DOC}, start bigint, rows bigint, ids array<int>, opens array<boolean>",
     )
-    joined = encoded.groupBy("doc").applyInArrow(
-        lambda text: bpe_tree.concatenate_leaves(text, vocabulary), f"{DOC}, rows bigint, token_ids array<int>"
-    )
-    return joined.withColumn("row", F.expr("explode(sequence(1, rows))")).select("doc", "token_ids")

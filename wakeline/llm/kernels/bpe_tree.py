@@ -57,11 +57,11 @@ def encode_leaves(batches: Iterator[pa.RecordBatch], vocabulary: BytePairs) -> I
         yield batch_of(*block.drop_columns(["data", "bitmap"]).columns, lists(ids, leaves), lists(opens, leaves))
 
 
-def concatenate_leaves(leaves: pa.Table, vocabulary: BytePairs) -> pa.Table:
-    """One text's ``doc``, its number of ``rows`` and its ``token_ids``, from its encoded leaves."""
+def concatenate_leaves(leaves: pa.Table, vocabulary: BytePairs) -> pa.Array:
+    """One text's ids from its encoded leaves, as a column of one row."""
     leaves = leaves.sort_by("start")
     ids = _concatenate(list(map(Tokens, leaves["ids"].to_numpy(), leaves["opens"].to_numpy())), vocabulary).ids
-    return leaves.select(["doc", "rows"])[:1].append_column("token_ids", lists(ids, np.array([0, len(ids)])))
+    return lists(ids, np.array([0, len(ids)]))
 
 
 def decode(token_ids: pa.Array, vocabulary: BytePairs) -> list[pa.Array]:

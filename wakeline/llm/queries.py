@@ -5,7 +5,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.bpe_codec import decode_tokens, encode_texts
+from wakeline.llm.bpe_codec import encode_texts
 from wakeline.llm.decontamination import contamination
 from wakeline.llm.documents import WHITESPACE
 from wakeline.llm.html_text import extract_text
@@ -94,11 +94,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(read_input(spark, folder), vocabulary).withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": _list_digest(F.col("token_ids"))}
+    return encode_texts(read_input(spark, folder), load_vocabulary(), decoded=True).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        _list_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    return decode_tokens(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
