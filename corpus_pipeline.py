@@ -7,7 +7,7 @@ the last return the columns that they were given, whatever those are named. An e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.bpe_codec import decode_tokens, encode_texts
+from wakeline.llm.bpe_codec import encode_texts
 from wakeline.llm.decontamination import remove_contaminated
 from wakeline.llm.quality import remove_low_quality
 from wakeline.llm.queries import read_input
@@ -40,11 +40,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, the ``ids``, and the ``text`` that they decode to. A null text is empty."""
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs, vocabulary)
-    kept = {"n_tokens": F.size("token_ids").cast("bigint"), "ids": F.col("token_ids")}
-    return decode_tokens(encoded.withColumns(kept), vocabulary)
+    """Per row: ``doc_id``, ``token_ids``, the ``text`` that they decode to, and ``n_tokens``. A null text is empty."""
+    encoded = encode_texts(docs, load_vocabulary(), decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
