@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from wakeline.llm.kernels.kneser_ney import UNITS_PER_NAT, Bigrams, Smoothing
 from wakeline.llm.kernels.ragged import blocks, changes, lists, owners, sums
 
-RUN_KEYS = 1 << 21
+RUN_KEYS = 1 << 20
 RUN_TEXTS = 50_000
 
 Counts = tuple[np.ndarray, np.ndarray]

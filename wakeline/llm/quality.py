@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wakeline.llm.documents import WHITESPACE, document_key, let, map_blocks, readable
 from wakeline.llm.kernels.word_statistics import word_statistics
-from wakeline.llm.language_model import LanguageModel, score_texts, train_language_model
+from wakeline.llm.language_model import SCORES, LanguageModel, score_texts, train_language_model
 from wakeline.operators.core.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def assess_quality(
     is only predictable because the corpus has copies of it, and not by its choice of words, is left to deduplication.
     ``model`` defaults to one of all the documents. Documents without a ``lang`` count as one language.
     """
-    judged = _judged(docs, rules, model)
+    judged = _judged(docs, rules, model).withColumn("row", F.expr("explode(sequence(1, rows))"))
     band = ("perplexity", "min_perplexity", "max_perplexity")
     return judged.select(F.col("doc.id").alias("doc_id"), *COUNTS, "base_failed", "kept", *band)
 
@@ -55,14 +55,19 @@ def remove_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged. Repeated rows share their verdict."""
-    rejected = materialize(_judged(docs, rules, model).where(~F.col("kept")).select("doc", "lang").distinct())
+    rejected = materialize(_judged(docs, rules, model).where(~F.col("kept")).select("doc", "lang"))
     rows = docs.select(F.struct("*").alias("row"), document_key(), readable("lang").alias("lang"))
     return lookup_join(rows, rejected, ["doc", "lang"], "left_anti").select("row.*")
 
 
 def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:
-    model = model or train_language_model(docs, leave_one_out=True)
-    scored = materialize(score_texts(_counted(docs, rules), model))
+    """The verdict on each distinct ``doc`` and ``lang``, with the number of its ``rows``."""
+    rows = docs.select(document_key(), readable("lang").alias("lang"), readable().alias("text"))
+    # Counting and scoring each scan the texts. Chained, they would hold them in two Python workers of one task.
+    scores = score_texts(rows, model or train_language_model(docs, leave_one_out=True))
+    both = _counted(rows, rules).unionByName(scores, allowMissingColumns=True).groupBy("doc", "lang")
+    values = (F.max(name).alias(name) for name in (*COUNTS, "base_failed", *SCORES))
+    scored = materialize(both.agg(F.count("n_words").alias("rows"), *values))
     bands = scored.where(~F.col("base_failed")).groupBy("lang").agg(
         _band("perplexity", rules).alias("band"), _band("word_perplexity", rules).alias("word_band")
     )
@@ -77,19 +82,19 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     )
 
 
-def _counted(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """``doc``, ``lang``, ``text``, the counts and ``base_failed``."""
+def _counted(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    """The rows with the counts and ``base_failed`` in place of ``text``."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
-    rows = docs.select(document_key(), readable("lang").alias("lang"), readable().alias("text")).withColumns(
+    rows = rows.withColumns(
         {
             "n_symbols": F.regexp_count("text", F.lit(SYMBOL)).cast("bigint"),
             "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).cast("bigint"),
         }
     )
     statistics = partial(word_statistics, window_words=rules.repeat_window)
-    fields = "text string, n_words bigint, word_chars bigint, n_repeat_words bigint"
+    fields = "n_words bigint, word_chars bigint, n_repeat_words bigint"
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    return map_blocks(rows, "text", lambda block: [block, *statistics(block)], fields).withColumn(
+    return map_blocks(rows, "text", statistics, fields).withColumn(
         "base_failed", (F.col("n_words") < rules.min_words) | repetitive
     )
 
