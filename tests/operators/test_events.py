@@ -106,3 +106,9 @@ def test_encoding_and_decoding_loses_nothing(spark, rows):
 def test_the_latest_events_of_one_batch_are_those_with_the_greatest_offsets(spark):
     accepted = events.accepted_events(decode(spark, *[GOOD] * 12), now=F.timestamp_seconds(F.lit(0)))
     assert [row.offset for row in events.latest_events(accepted).collect()] == list(range(11, 1, -1))
+
+
+@pytest.mark.parametrize("value", [b'{"a":1,"a":2}', b'[{"a":1,"a":2},{"mmsi":3}]'])
+def test_a_field_with_a_repeated_key_inside_spoils_no_other(spark, value):
+    decoded = decode(spark, payload(FIX, sog="?").replace(b'"?"', value))
+    assert rows_of(decoded.select(*EVENT_FIELDS, "reason")) == [(*FIELDS[:4], None, 90.0, "malformed_json")]

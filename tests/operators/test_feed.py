@@ -16,6 +16,8 @@ MESSAGES = {
     "other_type": ["{}", *(message(FIX, MessageType=kind) for kind in (None, 5, "positionreport", "ShipStaticData"))],
     "no_body": [message(FIX, Message=body) for body in (None, "", [], {}, {"PositionReport": [{}]})],
 }
+MESSAGES["unreadable"] += [f"{GOOD},null] junk", f"{GOOD},null]", f'{GOOD},["']
+MESSAGES["feed_error"] += [f'{{"error":{{"a":1,"a":2}},{GOOD[1:]}', f'{{"\\u0065rror":[{{"a":1,"a":2}},3],{GOOD[1:]}']
 
 
 def feed_of(spark, texts, seconds=None):

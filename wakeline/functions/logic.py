@@ -1,7 +1,7 @@
 """Combinations of conditions."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -21,3 +21,8 @@ def any_of(conditions: Iterable[Column]) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with unknown read as false, so that its negation selects all other rows."""
     return condition.eqNullSafe(True)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, which Catalyst ensures neither in branches nor in lambdas."""
+    return F.transform(F.array(value), body)[0]

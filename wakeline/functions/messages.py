@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.logic import any_of, is_true
+from wakeline.functions.logic import any_of, is_true, let
 from wakeline.schemas import EVENT_FIELDS, MOTION, WIRE_EVENT_SCHEMA
 
 POSITION_REPORT = "PositionReport"
@@ -13,10 +13,9 @@ FEED_NAMES = {"mmsi": "UserID", "longitude": "Longitude", "latitude": "Latitude"
 
 _MARK_FAULTS = {"columnNameOfCorruptRecord": "_fault"}
 _LOOSE_EVENT = ", ".join(["mmsi variant", "base_date_time string", *(f"{name} variant" for name in MOTION)])
+_EVENT_TEXTS = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 _FEED_BODY = ", ".join(f"{name}: variant" for name in FEED_NAMES.values())
-_FEED_MESSAGE = (
-    f"struct<error: variant, MessageType: string, Message: struct<{POSITION_REPORT}: struct<{_FEED_BODY}>>>"
-)
+_FEED_MESSAGE = f"struct<MessageType: string, Message: struct<{POSITION_REPORT}: struct<{_FEED_BODY}>>>"
 
 
 def payload_text(value: Column) -> Column:
@@ -54,8 +53,23 @@ def needs_second_look(event: Column) -> Column:
 
 
 def parse_loose_event(text: Column) -> Column:
-    """Like ``parse_event``, with the numeric fields as variants that remember their JSON type."""
-    return F.from_json(text, f"{_LOOSE_EVENT}, _fault string", _MARK_FAULTS)
+    """Like ``parse_event``, with the numbers as variants that remember their JSON type, and only syntax faults."""
+
+    def without_variants(texts: Column, typed: Column) -> Column:
+        def field(name: str) -> Column:
+            number = F.when(F.abs(typed[name].cast("double")) != float("inf"), typed[name].cast("variant"))
+            return F.coalesce(number, texts[name].cast("variant"))
+
+        numbers = {name: field(name) for name in ("mmsi", *MOTION)}
+        return F.struct(*(numbers.get(name, texts[name]).alias(name) for name in (*EVENT_FIELDS, "_fault")))
+
+    def settled(loose: Column) -> Column:
+        # A variant also refuses an object that repeats a key. Text takes any value, so that parse has the last word.
+        texts = F.from_json(text, f"{_EVENT_TEXTS}, _fault string", _MARK_FAULTS)
+        reread = let(texts, lambda texts: let(parse_event(text), lambda typed: without_variants(texts, typed)))
+        return F.when(loose["_fault"].isNotNull() & (F.regexp_count(text, F.lit(r"\{")) > 1), reread).otherwise(loose)
+
+    return let(F.from_json(text, f"{_LOOSE_EVENT}, _fault string", _MARK_FAULTS), settled)
 
 
 def type_event(loose: Column, unquote: bool = False) -> Column:
@@ -82,7 +96,7 @@ def type_event(loose: Column, unquote: bool = False) -> Column:
         value.isNull() & loose[name].isNotNull() & ~F.is_variant_null(loose[name])
         for name, value in numbers.items()
     )
-    # No value has the wrong type for a variant, so a fault is one of syntax. The parser may have read on past it.
+    # The parser may have read on past a fault of syntax.
     is_json = loose["_fault"].isNull()
     return F.struct(
         *(F.when(is_json, numbers.get(name, loose[name])).alias(name) for name in EVENT_FIELDS),
@@ -96,11 +110,18 @@ def event_json() -> Column:
 
 
 def parse_feed(text: Column) -> Column:
-    """A feed message as a struct; null unless the text is exactly one JSON object.
-
-    ``error`` is a variant, so a key that holds null can be told from an absent one.
-    """
+    """A feed message as a struct; null unless the text is exactly one JSON object."""
     # from_json forgives trailing text and reads on past a broken value. Counting an array's items does neither.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    # A text that closes the array itself gives the same count whatever is put after it.
+    closes_array = text.contains("]") & is_true(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 2)
     items = F.from_json(wrapped, f"array<{_FEED_MESSAGE}>", {"allowSingleQuotes": "false"})
-    return F.when(F.json_array_length(wrapped) == 2, F.get(items, 0))
+    return F.when((F.json_array_length(wrapped) == 2) & ~closes_array, F.get(items, 0))
+
+
+def feed_error(text: Column) -> Column:
+    """The JSON text under an object's top-level key ``error``, whatever that holds; null without the key."""
+    might_have_key = text.contains('"error"') | text.contains("\\u00")
+    as_json = F.to_json(F.try_variant_get(F.try_parse_json(text), "$.error", "variant"))
+    content = F.coalesce(as_json, F.get_json_object(text, "$.error"), F.lit("null"))
+    return F.when(might_have_key & F.array_contains(F.json_object_keys(text), "error"), content)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.logic import is_true
-from wakeline.functions.messages import FEED_NAMES, POSITION_REPORT, json_integer, json_number, parse_feed
+from wakeline.functions.messages import FEED_NAMES, POSITION_REPORT, feed_error, json_integer, json_number, parse_feed
 from wakeline.functions.times import HOUR, elapsed, floor_time, format_time, slot, utc_day
 from wakeline.operators.boxes import Box, within_boxes
 from wakeline.operators.core.columns import with_columns_once
@@ -29,7 +29,7 @@ def parse_messages(feed: DataFrame) -> DataFrame:
     body = message["Message"][POSITION_REPORT]
     columns = {
         "readable": message.isNotNull(),
-        "error": F.to_json(message["error"]),
+        "error": F.when(message.isNotNull(), feed_error(F.col("message"))),
         "message_type": message["MessageType"],
         "has_body": body.isNotNull(),
         "mmsi": json_integer(body[FEED_NAMES["mmsi"]]),
