@@ -21,9 +21,12 @@ def test_half_an_hour_at_rest_at_half_speed_and_at_design_speed(spark):
 
 
 @pytest.mark.parametrize("query", ["emission_inventory"])
-def test_every_plausible_leg_is_accounted_for(result, folder):
+def test_every_leg_is_accounted_for(result, folder):
     cells, legs = rows_of(result), defined_rows(folder, "track_legs", "plausible")
     hours = sum(cell.stationary_hours + cell.manoeuvring_hours + cell.cruising_hours for cell in cells)
     assert hours == pytest.approx(sum(leg.seconds for leg in legs) / 3600)
     assert sum(cell.distance_km for cell in cells) == pytest.approx(sum(leg.distance_km for leg in legs))
-    assert len({cell[:4] for cell in cells}) == len(cells) and all(cell.fuel_kg > 0 for cell in cells)
+    assert len({cell[:4] for cell in cells}) == len(cells)
+    assert all((cell.fuel_kg > 0) == (sum(cell[5:8]) > 0) for cell in cells)
+    left_out = sum(leg.seconds for leg in defined_rows(folder, "track_legs", "NOT plausible")) / 3600
+    assert sum(cell.unobserved_hours for cell in cells) == pytest.approx(left_out)

@@ -15,7 +15,7 @@ from wakeline.functions.numbers import clamp
 from wakeline.functions.times import HOUR
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.operators.tracks import with_plausible_legs
+from wakeline.operators.tracks import with_legs
 
 
 class ShipProfile(NamedTuple):
@@ -52,15 +52,18 @@ CELLS_PER_DEGREE = 8
 def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
     """Hours by mode, distance, energy, fuel and exhaust per vessel, day and cell, over the plausible legs.
 
-    A leg counts for the day on which it ends and the cell of its midpoint.
+    A leg counts for the day on which it ends and the cell of its midpoint. Nothing is estimated for a silence or a
+    jump. Its time shows as ``unobserved_hours`` where the vessel is heard again.
     """
     reported = F.coalesce((F.col("sog") + F.col("previous.sog")) / 2, F.col("speed_kmh") / KMH_PER_KNOT)
-    legs = with_plausible_legs(fixes, ["sog"]).where("plausible").select(
+    observed = F.col("plausible").cast("int")
+    legs = with_legs(fixes, ["sog"]).where("previous IS NOT NULL").select(
         "mmsi",
         "fix_day",
-        *map_cell(interpolate(point("previous."), point(), F.lit(0.5)), CELLS_PER_DEGREE),
-        "distance_km",
-        (F.col("seconds") / HOUR).alias("hours"),
+        *map_cell(interpolate(point("previous."), point(), 1 - observed / 2), CELLS_PER_DEGREE),
+        (observed * F.col("distance_km")).alias("distance_km"),
+        (observed * F.col("seconds") / HOUR).alias("hours"),
+        ((1 - observed) * F.col("seconds") / HOUR).alias("unobserved_hours"),
         reported.alias("knots"),
     )
     knots, hours, mode = F.col("knots"), F.col("hours"), F.col("mode")
@@ -79,6 +82,7 @@ def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
             (main_kwh + auxiliary_kwh).alias("energy_kwh"),
             fuel.alias("fuel_kg"),
             *((fuel * factor).alias(name) for name, factor in EXHAUST_PER_FUEL.items()),
+            F.sum("unobserved_hours").alias("unobserved_hours"),
         )
     )
 

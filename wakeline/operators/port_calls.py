@@ -16,6 +16,7 @@ from wakeline.operators.core.percentiles import exact_percentiles
 from wakeline.operators.fixes import TRACK
 from wakeline.operators.port_lookup import at_sea, with_port
 from wakeline.operators.tracks import follows_within, with_plausible_legs
+from wakeline.schemas import POSITION
 from wakeline.sources.scratch import materialize
 
 MAX_CALL_SILENCE = 6 * HOUR
@@ -91,20 +92,21 @@ def flow_matrix(voyages: DataFrame) -> DataFrame:
 
 
 def against_route(voyages: DataFrame) -> DataFrame:
-    """The complete voyages on well-travelled routes, each with the route's median time and distance and a ``kind``.
+    """Every complete voyage with its route's median time and distance, their number, and a ``kind``.
 
-    A ``detour`` is much longer than usual, and a ``delay`` just took much longer. ``voyages`` is read several times.
+    A ``detour`` is much longer than usual, and a ``delay`` just took much longer. On a ``thin_route`` there are too
+    few voyages to say what is usual. ``voyages`` is read several times.
     """
     complete = voyages.where("complete").drop("complete")
     measures = ("hours", "distance_km")
     values = complete.unpivot(list(ROUTE), list(measures), "measure", "value").withColumn("count", F.lit(1))
     medians = exact_percentiles(values, (*ROUTE, "measure"), "value", {"median": 0.5})
     usual = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(f"usual_{name}") for name in measures)
-    travelled = complete.groupBy(*ROUTE).count().where(F.col("count") >= MIN_ROUTE_VOYAGES)
-    routes = materialize(medians.groupBy(*ROUTE).agg(*usual).join(travelled, list(ROUTE), "left_semi"))
+    travelled = complete.groupBy(*ROUTE).agg(F.count("*").alias("route_voyages"))
+    routes = materialize(medians.groupBy(*ROUTE).agg(*usual).join(travelled, list(ROUTE)))
     delay, detour = (F.col(name) > UNUSUAL_RATIO * F.col(f"usual_{name}") for name in measures)
-    kind = F.when(detour, "detour").when(delay, "delay").otherwise("usual")
-    return lookup_join(complete, routes, ROUTE).withColumn("kind", kind)
+    kind = F.when(F.col("route_voyages") < MIN_ROUTE_VOYAGES, "thin_route").when(detour, "detour").when(delay, "delay")
+    return lookup_join(complete, routes, ROUTE).withColumn("kind", kind.otherwise("usual"))
 
 
 def daily_congestion(calls: DataFrame) -> DataFrame:
@@ -143,16 +145,23 @@ def daily_congestion(calls: DataFrame) -> DataFrame:
 
 
 def waiting_times(calls: DataFrame, stops: DataFrame, ports: DataFrame) -> DataFrame:
-    """How long the vessels that arrived at each port on each day had lain still off that port beforehand."""
+    """How long the vessels that arrived at each port on each day had lain still off that port beforehand.
+
+    Every call is an arrival. Its stops count from the vessel's previous departure, or from the start of its track.
+    """
+    linked = with_neighbours(calls.withColumn("day", utc_day("arrival")), _BY_ARRIVAL, ["departure"])
     arrivals, offshore = side_by_side(
         calls.sparkSession,
-        lambda: materialize(passages(calls).select("mmsi", "departure", "arrival", "destination_id")),
-        lambda: materialize(at_sea(stops, ports)),
+        lambda: materialize(linked.select("mmsi", "previous.departure", "arrival", "port_id")),
+        lambda: materialize(at_sea(stops, ports).select("mmsi", "start_time", "end_time", *POSITION)),
     )
-    roads = ports.select(F.col("port_id").alias("destination_id"), *point().named("port_"), "radius_km")
-    on_the_way = join_within(offshore, arrivals, ["mmsi"], "start_time", ("departure", "arrival"), DAY)
+    first_stops = offshore.groupBy("mmsi").agg(F.min("start_time").alias("first_stop"))
+    since = F.coalesce("departure", F.least("first_stop", "arrival"))
+    approaches = arrivals.join(first_stops, "mmsi").withColumn("since", since)
+    roads = ports.select("port_id", *point().named("port_"), "radius_km")
+    on_the_way = join_within(offshore, approaches, ["mmsi"], "start_time", ("since", "arrival"), DAY)
     waits = (
-        lookup_join(on_the_way, roads, ["destination_id"])
+        lookup_join(on_the_way, roads, ["port_id"])
         .where(distance_km(point(), point("port_")) <= F.col("radius_km") + WAITING_AREA_KM)
         .groupBy("mmsi", "arrival")
         .agg((F.sum(seconds_between("start_time", F.least("end_time", "arrival"))) / HOUR).alias("hours"))
@@ -160,7 +169,7 @@ def waiting_times(calls: DataFrame, stops: DataFrame, ports: DataFrame) -> DataF
     hours = F.coalesce("hours", F.lit(0.0))
     return (
         arrivals.join(waits, ["mmsi", "arrival"], "left")
-        .groupBy(F.col("destination_id").alias("port_id"), utc_day("arrival").alias("port_day"))
+        .groupBy("port_id", utc_day("arrival").alias("port_day"))
         .agg(
             F.count("*").alias("arrivals"),
             F.count_if(hours > 0).alias("waiting_arrivals"),
