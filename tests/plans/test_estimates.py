@@ -76,7 +76,9 @@ def test_similar_routes(result, folder):
     assert_similar_pairs(result, defined_rows(folder, "track_fixes", "sog >= 2"))
 
 
-def test_similar_routes_among_many_vessels_on_one_lane(spark):
+@pytest.mark.parametrize("shard_rows", [20, 2_000])
+def test_similar_routes_among_many_vessels_on_one_lane(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(similarity, "PAIR_SHARD_ROWS", shard_rows)
     chance = random.Random(6)
     stretches = [(chance.randrange(-30, 0), chance.randrange(8, 25)) for _ in range(150)] + [(-5, 12)] * 40
     fixes = [Fix(mmsi, n, (x + n) / 16, -0.01) for mmsi, (x, length) in enumerate(stretches) for n in range(length)]
@@ -128,9 +130,12 @@ def test_thinned_tracks_are_small_and_recoverable(result, folder):
     assert len(kept) - sum(min(len(segment), 2) for segment in segments) <= 1.05 * sum(map(splits_needed, segments))
 
 
-def test_a_long_track_is_thinned_in_stretches(spark):
-    zigzag = (Fix(1, 10 * n, (n / 5000 + 359) % 360 - 180, abs(n % 4000 - 2000) / 5000) for n in range(30_000))
-    fixes = fix_frame(spark, zigzag)
-    kept = rows_of(shapes.simplify_tracks(fixes, stretch_seconds=130_000))
-    assert_recoverable(rows_of(fixes), {fix[:2] for fix in kept})
-    assert len(kept) < 30
+def test_a_track_too_long_for_one_task_keeps_the_same_fixes(spark):
+    latitudes = (abs(n % 4000 - 2000) * (1 + n / 9e4) / 5000 for n in range(12_000))
+    zigzag = [Fix(1, 10 * n, (n / 5000 + 359) % 360 - 180, latitude) for n, latitude in enumerate(latitudes)]
+    moored_for_40_days = [Fix(2, 600 * n, 4 + n % 7 / 1e5, 52) for n in range(5_760)]
+    fixes = fix_frame(spark, zigzag + moored_for_40_days)
+    kept = rows_of(shapes.simplify_tracks(fixes, fixes_per_task=4_500))
+    assert kept == rows_of(shapes.simplify_tracks(fixes))
+    assert_recoverable(rows_of(fixes.where("mmsi = 1")), {fix[:2] for fix in kept})
+    assert sum(fix.mmsi == 2 for fix in kept) == 2 and len(kept) < 30

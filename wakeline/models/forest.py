@@ -14,7 +14,9 @@ from wakeline.sources import files
 
 _MISSING = -1e9
 _SEED = 7
+# A forest depends on how its rows lie, so their number alone decides that, and not the size of the cluster.
 _ROWS_PER_TASK = (5_000, 2_000_000)
+_USUAL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -32,11 +34,11 @@ class Forest:
 
         Without examples nothing is stored. The same examples give the same forest in any row order.
         """
-        size, cores = examples.count(), examples.sparkSession.sparkContext.defaultParallelism
+        size = examples.count()
         if not size:
             return
         most_tasks, fewest_tasks = (math.ceil(size / rows) for rows in _ROWS_PER_TASK)
-        laid_out = examples.repartition(max(fewest_tasks, min(most_tasks, cores)), *examples.columns)
+        laid_out = examples.repartition(max(fewest_tasks, min(most_tasks, _USUAL_TASKS)), *examples.columns)
         rows = self._assembled(laid_out.sortWithinPartitions(*examples.columns))
         if self.classes:
             rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": self.classes}})

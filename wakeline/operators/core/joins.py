@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wakeline.functions.times import slot
 from wakeline.sources.scratch import materialize
@@ -41,10 +41,9 @@ def sharded_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: s
     Only the partners of hot keys are copied, once for each shard. ``rows`` is read more than once.
     """
     counts = rows.groupBy(*on).agg(F.ceil(F.count("*") / shard_rows).cast("int").alias("_shards"))
-    hot = counts.where(F.col("_shards") > 1)
+    hot = materialize(counts.where(F.col("_shards") > 1))
     if hot.isEmpty():
         return rows.join(partners.hint("merge"), list(on), how)
-    hot = materialize(hot)
     hot = F.broadcast(hot) if fits_broadcast(hot) else hot.hint("merge")
     rows, partners = (side.join(hot, list(on), "left").fillna({"_shards": 1}) for side in (rows, partners))
     return _join_shards(rows, partners, on, how)
@@ -75,7 +74,8 @@ def join_within(
 
 def _join_shards(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     # A hash, unlike a random number, puts a row in the same shard when a lost task is run again.
-    dealt = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), F.col("_shards"))).drop("_shards")
+    hashable = (F.to_json(name) if "map<" in kind else name for name, kind in rows.dtypes)
+    dealt = rows.withColumn("_shard", F.pmod(F.hash(*hashable), F.col("_shards"))).drop("_shards")
     copied = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))).drop("_shards")
     return dealt.join(copied.hint("merge"), [*on, "_shard"], how).drop("_shard")
 
@@ -86,6 +86,9 @@ def _byte_size(value: Column, kind: DataType) -> Column | int:
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(kind, StructType):
         return F.lit(sum(_byte_size(value[field.name], field.dataType) for field in kind) + 16)
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _byte_size(F.map_keys(value), keys) + _byte_size(F.map_values(value), values)
     if isinstance(kind, ArrayType):
         total = F.aggregate(value, F.lit(16).cast("bigint"), lambda n, item: n + _byte_size(item, kind.elementType))
         return F.coalesce(total, F.lit(8))

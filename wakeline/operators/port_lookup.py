@@ -30,8 +30,9 @@ def located_ports(ports: DataFrame) -> DataFrame:
 def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     """Add the ``port_id`` of the nearest port whose circle holds the position; null at sea."""
     circles = located_ports(ports).where((F.col("radius_km") >= 0) & ~F.isnan("radius_km"))
-    widest = circles.agg(F.max("radius_km")).first()[0] or 0.0
-    grid = SphereGrid(min(max(widest / 8, _MIN_CELL_KM), _MAX_CELL_KM))
+    # Cells suit the typical port, as long as the widest one is not cut into more than 128 across.
+    cell_km = circles.agg(F.greatest(F.median("radius_km") / 8, F.max("radius_km") / 64)).first()[0] or 0.0
+    grid = SphereGrid(max(min(_MAX_CELL_KM, cell_km), _MIN_CELL_KM))
     index = (
         grid.cover(circles, point(), F.col("radius_km"))
         .groupBy("cell")

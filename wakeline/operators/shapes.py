@@ -6,43 +6,77 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import EARTH_RADIUS_KM
+from wakeline.functions.geo import EARTH_RADIUS_KM, distance_km, interpolate, point
 from wakeline.functions.times import DAY, seconds_between
 from wakeline.kernels import thinning
+from wakeline.operators.core.joins import join_within, lookup_join
 from wakeline.operators.tracks import with_segments
 from wakeline.schemas import FIX_KEY, POSITION
+from wakeline.sources.scratch import materialize
 
 TOLERANCE_KM = 0.1
-STRETCH_SECONDS = 16 * DAY
+FIXES_PER_TASK = 1_000_000
+
+_SEGMENT = ["mmsi", "segment_no"]
 
 
 def simplify_tracks(
-    fixes: DataFrame, tolerance_km: float = TOLERANCE_KM, stretch_seconds: int = STRETCH_SECONDS
+    fixes: DataFrame, tolerance_km: float = TOLERANCE_KM, fixes_per_task: int = FIXES_PER_TASK
 ) -> DataFrame:
     """The fixes to keep so that all others can be interpolated by their time within ``tolerance_km``.
 
-    A segment is thinned in stretches of ``stretch_seconds``. That bounds a task's memory however long a
-    vessel stays in reception, and costs two kept fixes for each cut.
+    Each segment is split at its worst fix until that holds. One that is too long for a task is split by
+    aggregation until its spans fit, so the same fixes are kept whatever ``fixes_per_task`` is.
     """
-    tolerance = tolerance_km / EARTH_RADIUS_KM
-    stretch = ["mmsi", "segment_no", "stretch"]
+    points = materialize(with_segments(fixes).select(*FIX_KEY, "segment_no", *POSITION))
+    oversized = materialize(points.groupBy(*_SEGMENT).count().where(F.col("count") > fixes_per_task))
+    kept = _thinned(lookup_join(points, oversized, _SEGMENT, "left_anti"), F.col("segment_no"), tolerance_km)
+    if oversized.isEmpty():
+        return kept
+    long = materialize(lookup_join(points, oversized, _SEGMENT, "left_semi"))
+    spans = _split_until_small(long, tolerance_km, fixes_per_task)
+    at_an_end = F.col("fix_time").isin(F.col("first.fix_time"), F.col("last.fix_time"))
+    undecided = _in_spans(long, spans).where(F.col("coarse") | at_an_end)
+    return kept.unionByName(_thinned(undecided, F.unix_seconds("first.fix_time"), tolerance_km).distinct())
+
+
+def _thinned(points: DataFrame, span: Column, tolerance_km: float) -> DataFrame:
+    """Thin each ``span`` of each vessel inside a task."""
+    keys, tolerance = ["mmsi", "span"], tolerance_km / EARTH_RADIUS_KM
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, starts in thinning.whole_groups(batches, stretch):
+        for rows, starts in thinning.whole_groups(batches, keys):
             second, longitude, latitude = (rows[name].to_numpy() for name in ("second", *POSITION))
             yield rows[thinning.keep_mask(second, longitude, latitude, starts, tolerance)]
 
-    points = with_segments(fixes).select(
-        "mmsi",
-        "segment_no",
-        F.floor(seconds_between("first.fix_time", "fix_time") / stretch_seconds).alias("stretch"),
-        F.unix_seconds("fix_time").alias("second"),
-        *POSITION,
-    )
-    kept = points.repartition(*stretch).sortWithinPartitions(*stretch, "second").mapInPandas(thin, points.schema)
+    plain = points.select(*_SEGMENT, span.alias("span"), F.unix_seconds("fix_time").alias("second"), *POSITION)
+    kept = plain.repartition(*keys).sortWithinPartitions(*keys, "second").mapInPandas(thin, plain.schema)
     return kept.withColumn("fix_time", F.timestamp_seconds("second")).select(*FIX_KEY, "segment_no", *POSITION)
 
 
+def _split_until_small(points: DataFrame, tolerance_km: float, fixes_per_task: int) -> DataFrame:
+    """Spans from a ``first`` to a ``last`` fix, of which those that are still too ``coarse`` fit a task."""
+    fix = F.struct("fix_time", *POSITION)
+    share = seconds_between("first.fix_time", "fix_time") / seconds_between("first.fix_time", "last.fix_time")
+    miss = distance_km(point(), interpolate(point("first."), point("last."), share))
+    halves = F.expr("array(struct(first, worst AS last), struct(worst AS first, last))")
+    parts = F.inline(F.when(F.col("open"), halves).otherwise(F.array(F.struct("first", "last"))))
+    spans = points.groupBy(*_SEGMENT).agg(F.min(fix).alias("first"), F.max(fix).alias("last"))
+    spans = spans.selectExpr("mmsi", "first", "last", "true AS coarse", "true AS open")
+    while not spans.where("open").isEmpty():
+        measured = _in_spans(points, spans.where("open")).groupBy("mmsi", "first", "last").agg(
+            F.max_by(fix, F.struct(miss, -F.unix_seconds("fix_time"))).alias("worst"),
+            (F.max(miss) > tolerance_km).alias("coarse"),
+            ((F.max(miss) > tolerance_km) & (F.count("*") > fixes_per_task)).alias("open"),
+        )
+        spans = materialize(spans.where("NOT open").unionByName(measured.select("mmsi", parts, "coarse", "open")))
+    return spans
+
+
+def _in_spans(points: DataFrame, spans: DataFrame) -> DataFrame:
+    return join_within(points, spans, ["mmsi"], "fix_time", ("first.fix_time", "last.fix_time"), DAY)
+
+
 def track_lines(fixes: DataFrame) -> DataFrame:
     """Each segment of two or more fixes as a GeoJSON MultiLineString that breaks at the antimeridian.
 

@@ -1,6 +1,6 @@
 """Vessels that sail nearly the same waters, by the Jaccard similarity of the cells they pass."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell, point
@@ -15,13 +15,15 @@ MIN_SIMILARITY = 0.6
 # A pair of similarity s meets in some band with chance 1 - (1 - s^4)^40: 99.6 % at 0.6, and 6 % at 0.2.
 _BANDS = 40
 _HASHES_PER_BAND = 4
+# The last bits of the 160 minima differ in 32 +- 5 places at a similarity of 0.6, and in 56 +- 6 at 0.3.
+_MAX_DIFFERING_BITS = 45
 
 
 def similar_routes(fixes: DataFrame) -> DataFrame:
     """Pairs of vessels with similar footprints, with their exact ``shared_cells`` and ``similarity``.
 
     Vessels with equal footprints are always paired, and one *leader* stands for them in the search. MinHash
-    bands propose pairs of leaders, which are then checked exactly on bitmaps of their cells.
+    bands propose pairs of leaders. Those whose signatures also agree are checked exactly on bitmaps of their cells.
     """
     x, y = map_cell(point(), CELLS_PER_DEGREE)
     tile = F.shiftleft(F.shiftright(x, 3), 16) + F.shiftright(y, 3)
@@ -33,12 +35,12 @@ def similar_routes(fixes: DataFrame) -> DataFrame:
     leaders = members.where("mmsi = leader").select("mmsi", "cells")
     leader_tiles = tiles.join(leaders, "mmsi")
     equal = leaders.select("mmsi", "mmsi", "cells", F.lit(1.0)).toDF("a", "b", "shared_cells", "similarity")
-    alike = materialize(_verified(_proposed(leader_tiles), tiles).unionByName(equal))
+    alike = materialize(_verified(materialize(_proposed(leader_tiles)), tiles).unionByName(equal))
 
-    first = members.select(F.col("leader").alias("a"), F.col("mmsi").alias("member_a")).join(alike, "a")
-    second = members.select(F.col("leader").alias("b"), F.col("mmsi").alias("member_b"))
+    first, second = (members.selectExpr(f"leader AS {side}", f"mmsi AS member_{side}") for side in "ab")
+    half_expanded = sharded_join(first, alike, ["a"], "inner", PAIR_SHARD_ROWS)
     return (
-        sharded_join(second, first, ["b"], "inner", PAIR_SHARD_ROWS)
+        sharded_join(second, half_expanded, ["b"], "inner", PAIR_SHARD_ROWS)
         .where("a != b OR member_a < member_b")
         .select(
             F.least("member_a", "member_b").alias("mmsi_a"),
@@ -62,26 +64,32 @@ def _with_leaders(tiles: DataFrame) -> DataFrame:
 
 
 def _proposed(tiles: DataFrame) -> DataFrame:
-    """The pairs ``a`` < ``b`` that agree in a MinHash band and whose sizes allow the similarity."""
+    """The pairs ``a`` < ``b`` that agree in a MinHash band and whose sizes and signatures allow the similarity."""
     cells = tiles.withColumn("place", F.explode(F.lit(list(range(64))))).where(F.getbit("bits", "place") == 1)
-    minima = (F.min(F.xxhash64(F.lit(seed), "band", "tile", "place")) for seed in range(_HASHES_PER_BAND))
+    rows = range(_HASHES_PER_BAND)
+    minima = (F.min(F.xxhash64(F.lit(row), "band", "tile", "place")).alias(f"minimum_{row}") for row in rows)
+    all_bands = Window.partitionBy("mmsi")
+    last_bits = (F.bit_or(F.expr(f"shiftleft(minimum_{row} & 1, band)")).over(all_bands) for row in rows)
     buckets = materialize(
         cells.withColumn("band", F.explode(F.lit(list(range(_BANDS)))))
         .groupBy("mmsi", "cells", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .agg(*minima)
+        .select("mmsi", "cells", F.array(*last_bits), F.xxhash64(*(f"minimum_{row}" for row in rows)))
+        .toDF("mmsi", "cells", "signature", "bucket")
     )
-    a, b = (buckets.toDF(side, f"cells_{side}", "bucket") for side in "ab")
+    a, b = (buckets.toDF(side, f"cells_{side}", f"signature_{side}", "bucket") for side in "ab")
     comparable = F.least("cells_a", "cells_b") / F.greatest("cells_a", "cells_b") >= MIN_SIMILARITY
+    differing = sum(F.expr(f"bit_count(signature_a[{row}] ^ signature_b[{row}])") for row in rows)
     met = sharded_join(a, b, ["bucket"], "inner", PAIR_SHARD_ROWS)
-    return met.where((F.col("a") < F.col("b")) & comparable).drop("bucket").distinct()
+    likely = met.where((F.col("a") < F.col("b")) & comparable & (differing <= _MAX_DIFFERING_BITS))
+    return likely.select("a", "b", "cells_a", "cells_b").distinct()
 
 
 def _verified(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
     shared = F.sum(F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b"))))
     in_either = F.col("cells_a") + F.col("cells_b") - shared
     return (
-        pairs.join(tiles.toDF("a", "tile", "bits_a"), "a")
+        sharded_join(pairs, tiles.toDF("a", "tile", "bits_a"), ["a"], "inner", PAIR_SHARD_ROWS)
         .join(tiles.toDF("b", "tile", "bits_b"), ["b", "tile"])
         .groupBy("a", "b", "cells_a", "cells_b")
         .agg(shared.alias("shared_cells"), (shared / in_either).alias("similarity"))
