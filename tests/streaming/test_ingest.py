@@ -111,9 +111,15 @@ def test_compaction_copies_just_the_committed_rows(job, tmp_path):
     days = [("2023-12-31", 3, 3, 1, 1), ("2024-01-01", 120, 120, 1, 1), ("unknown", 3, 3, 0, 1)]
     assert rows_of(describe_days(compacted)) == days
     split = rows_of(describe_days(compact_events(job.lake.read("accepted"), target, rows_per_file=20)))
-    assert [day.records for day in split] == [3, 120, 3] and 1 < split[1].data_files <= 6
+    assert [(day.records, day.data_files) for day in split] == [(3, 1), (120, 6), (3, 1)]
     assert data_files(Path(job.lake.root)) == before
 
+    finished_days = data_files(Path(target))
+    job.log(payload(FIX._replace(second=86_400)))
+    job.run("lenient")
+    assert compact_events(job.lake.read("accepted"), target, rows_per_file=20).count() == 127
+    assert finished_days.items() < data_files(Path(target)).items()
+
 
 def test_the_publisher_resumes_without_doubles_and_reports_what_it_skips(spark, tmp_path):
     topic, root = FolderTopic(f"{tmp_path}/log"), f"{tmp_path}/job"

@@ -11,6 +11,7 @@ from tests.support.rows import Fix, add_file, at, data_files, log_rows, payload,
 from tests.support.streams import forget_last_commit
 from wakeline.plans.definitions import definition
 from wakeline.plans.inputs import Inputs
+from wakeline.sources.tables import PartitionedTable
 from wakeline.sources.topics import FolderTopic, read_feed_stream
 from wakeline.streaming import live_fixes, live_views, monitors
 from wakeline.streaming.feed_match import feed_match_table, start_feed_match
@@ -115,3 +116,27 @@ def test_heavy_senders_are_found_among_more_ids_than_the_sketch_holds(spark, tmp
     found, counts = rows_of(monitors.heavy_sender_table(spark, str(tmp_path)).read()), Counter(ids)
     assert [(row.mmsi, row.day_records) for row in found] == [(1, len(ids)), (2, len(ids))]
     assert all(abs(row.records - counts[row.mmsi]) <= 0.001 * len(ids) for row in found)
+
+
+def test_a_batch_touches_as_many_files_after_sixty_days_as_after_two(spark, odd, tmp_path, monkeypatch):
+    read, opened = PartitionedTable.read, set()
+
+    def noting_files(table, partitions=None):
+        rows = read(table, partitions)
+        opened.update(rows.inputFiles())
+        return rows
+
+    def files_touched(days):
+        folder, root = tmp_path / str(days), f"{tmp_path}/{days}"
+        views = [make(spark, root) for make in VIEWS.values()]
+        views.append(live_views.GeofenceTransitions(spark, root, Inputs(spark, odd).table("sea_zones")))
+        history = [Fix(mmsi, 600 * n - day * DAY, 0, 0) for mmsi in (1, 2) for day in range(days) for n in range(3)]
+        for first_offset, fixes in ((0, history), (1000, [Fix(1 + n % 2, 1300 + n, 0, n / 100) for n in range(20)])):
+            opened.clear()
+            before = data_files(folder)
+            add_file(folder / "log", log_rows(map(payload, fixes), first_offset))
+            drain(live_fixes.start_live_fixes(records_of(spark, root), root, views, UNTIL_CAUGHT_UP))
+        return len(opened), len(data_files(folder).keys() - before.keys())
+
+    monkeypatch.setattr(PartitionedTable, "read", noting_files)
+    assert files_touched(60) == files_touched(2)

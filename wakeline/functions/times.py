@@ -26,7 +26,7 @@ def clock(now: Column | None = None) -> Column:
     return F.current_timestamp() if now is None else now
 
 
-def slot(time: Column | str, seconds: int) -> Column:
+def slot(time: Column | str, seconds: Column | int) -> Column:
     """The number of the period of ``seconds`` that holds the time, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / seconds)
 

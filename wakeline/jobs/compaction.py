@@ -1,12 +1,14 @@
 """Compaction of the many small files that a streaming job leaves."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_day
 from wakeline.operators.core.joins import lookup_join
-from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import write_table
+from wakeline.schemas import ORIGIN
+from wakeline.sources.tables import PartitionedTable, small_frame
 
 # An event takes about 25 bytes in Parquet, so files come to 200 to 400 MB.
 ROWS_PER_FILE = 8_000_000
@@ -16,17 +18,29 @@ def compact_events(accepted: DataFrame, target: str, rows_per_file: int = ROWS_P
     """Copy the events into a table partitioned by ``event_day``, and return them as stored.
 
     A day gets as many equal files as it fills with ``rows_per_file``, and at least one. So a large day is
-    written by many tasks, and no day is left with a small remainder.
+    written by many tasks, and no day is left with a small remainder. Days that the table already holds like that
+    are not written again.
     """
+    spark = accepted.sparkSession
     dated = accepted.withColumn("event_day", F.coalesce(utc_day("base_date_time").cast("string"), F.lit("unknown")))
-    whole_files = F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1))
-    layout = materialize(dated.groupBy("event_day").agg(whole_files.alias("files")))
-    dealt = lookup_join(dated, layout, ["event_day"]).repartition(
-        layout.agg(F.sum("files")).first()[0] or 1,
-        "event_day",
-        F.pmod(F.xxhash64("topic", "partition", "offset"), F.col("files")),
-    )
-    return write_table(dealt.select(*dated.columns), target, ["event_day"])
+    table = PartitionedTable(spark, target, dated.schema.toDDL(), ("event_day",))
+    table.create()
+    wanted = _summaries(dated, F.greatest(F.floor(F.count("*") / rows_per_file), F.lit(1)))
+    stored = _summaries(table.read(), F.count_distinct("_metadata.file_name"))
+    outdated = [(day,) for day in wanted | stored if wanted.get(day) != stored.get(day)]
+    files = {day: wanted[day].files for (day,) in outdated if day in wanted}
+    *firsts, total = accumulate(files.values(), initial=0)
+    layout = small_frame(spark, zip(files, files.values(), firsts), "event_day string, files int, first_file int")
+    file_no = F.col("first_file") + F.pmod(F.hash(*ORIGIN), F.col("files"))
+    dealt = lookup_join(dated, layout, ["event_day"]).repartitionById(total or 1, file_no)
+    table.replace(dealt.select(*dated.columns), outdated, gather=False)
+    return table.read()
+
+
+def _summaries(dated: DataFrame, files: Column) -> dict[str, Row]:
+    """Each day's numbers of ``files`` and of events, and a checksum of their origins."""
+    days = dated.groupBy("event_day").agg(files.alias("files"), F.count("*"), F.bit_xor(F.xxhash64(*ORIGIN)))
+    return {day.event_day: day for day in days.collect()}
 
 
 def describe_days(compacted: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """What the live views compute, stated over a complete set of fixes."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import map_cell, point
 from wakeline.functions.times import HOUR, MINUTE, seconds_between, slot_starts
-from wakeline.operators.core.ordered import Ordering, collapse_runs, with_neighbours
+from wakeline.operators.core.ordered import collapse_runs, with_neighbours
 from wakeline.operators.core.spatial import MAP_CELL
 from wakeline.operators.fixes import TRACK
 from wakeline.operators.tracks import follows_within
@@ -34,32 +36,23 @@ def window_traffic(windowed: DataFrame) -> DataFrame:
     )
 
 
-def daily_sessions(fixes: DataFrame) -> DataFrame:
-    """Each vessel's spells of continuous reception, cut at midnight so that a day's depend on that day alone."""
-
-    def unbroken(before: Column, after: Column) -> Column:
-        return (before["fix_day"] == after["fix_day"]) & follows_within(SESSION_GAP, before, after)
-
-    return collapse_runs(fixes, TRACK, unbroken, ["fix_day"], {"sog": F.max}).select(
+def sessions(fixes: DataFrame) -> DataFrame:
+    """Each vessel's spells of continuous reception."""
+    return collapse_runs(fixes, TRACK, partial(follows_within, SESSION_GAP), measures={"sog": F.max}).select(
         "mmsi",
         F.col("first.fix_time").alias("start_time"),
         F.col("last.fix_time").alias("end_time"),
         F.col("rows").alias("fixes"),
         F.col("sog").alias("max_sog"),
-        "first.fix_day",
     )
 
 
-def join_sessions(daily: DataFrame) -> DataFrame:
-    """Whole sessions from the spells of ``daily_sessions``."""
-    sessions = collapse_runs(
-        daily,
-        Ordering(("mmsi",), "start_time", "fix_day"),
-        lambda before, after: seconds_between(before["end_time"], after["start_time"]) <= SESSION_GAP,
-        ["end_time"],
-        {"fixes": F.sum, "max_sog": F.max},
-    )
-    return sessions.select("mmsi", "first.start_time", "last.end_time", "fixes", "max_sog")
+def number_sessions(spells: DataFrame) -> DataFrame:
+    """Give the spells that overlap or follow closely the same ``session``. Only for a few spells of each vessel."""
+    in_order = Window.partitionBy("mmsi").orderBy("start_time")
+    heard_until = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spells.withColumn("session", seconds_between(heard_until, "start_time") > SESSION_GAP)
+    return marked.withColumn("session", F.count_if("session").over(in_order))
 
 
 def closed_silences(fixes: DataFrame) -> DataFrame:

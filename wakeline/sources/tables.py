@@ -4,6 +4,7 @@ import json
 import posixpath
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -47,10 +48,7 @@ def replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
     Spark would clear any folder. So one that holds anything but a batch output of the same layout is refused.
     """
-    own = (".", "_", "part-", *(f"{column}=" for column in partition_by[:1]))
-    for name in files.child_names(rows.sparkSession, path):
-        if not name.startswith(own) or name == "_spark_metadata":
-            raise FileExistsError(f"{path} holds {name}, which is not this job's to replace")
+    _refuse_strangers(rows.sparkSession, path, partition_by)
     writer = rows.write.mode("overwrite").partitionBy(list(partition_by))
     return writer.options(path=path, partitionOverwriteMode="static")
 
@@ -79,6 +77,12 @@ class PartitionedTable:
         """Whether anything was ever written."""
         return files.exists(self.spark, self.path)
 
+    def create(self) -> None:
+        """Make the folder a sound table, empty if it is new. A folder that holds something else is refused."""
+        _refuse_strangers(self.spark, self.path, self.partition_by)
+        files.make_folder(self.spark, self.path)
+        self.recover()
+
     def partitions(self) -> list[Partition]:
         """The stored partitions, from the folder names alone."""
         found: list[Partition] = [()]
@@ -101,7 +105,7 @@ class PartitionedTable:
         if partitions is None:
             folders = [self.path] if self.exists() else []
         else:
-            folders = [self._folder(found) for found in sorted(set(partitions) & set(self.partitions()))]
+            folders = [self._folder(found) for found in sorted(self._stored(partitions))]
         if not folders:
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -114,7 +118,8 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         """Add the rows. Stored files are rewritten only where many micro-batches have each left a small one."""
         self.recover()
-        crowded = [partition for partition in self.partitions() if self._is_crowded(partition)]
+        touched = self._stored(self.partitions_of(rows)) if self.exists() else ()
+        crowded = [partition for partition in touched if self._is_crowded(partition)]
         self._gathered(rows).write.parquet(self.path, "append", list(self.partition_by))
         if crowded:
             self.replace(self.read(crowded), crowded)
@@ -125,17 +130,18 @@ class PartitionedTable:
         Call ``recover`` before reading the table to derive them. Turn ``gather`` off to save the shuffle
         where the rows of a partition already lie together.
         """
-        if not partitions:
-            return
-        change = files.OwnFolder(self.spark, f"{self.path}/_changes", "change")
-        folder = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
-        (self._gathered(rows) if gather else rows).write.parquet(folder.path, "append", list(self.partition_by))
-        plan = {"folder": posixpath.basename(folder.path), "schema": rows.schema.toDDL()}
-        plan["emptied"] = sorted(set(partitions) - set(self._staged(plan).partitions()))
-        files.write_note(self.spark, f"{change.path}/plan", json.dumps(plan))
-        self._apply(plan)
-        change.remove()
-        folder.remove()
+        if partitions:
+            self._change(self._gathered(rows) if gather else rows, partitions, sections=[])
+
+    def rebuild(self, rows: DataFrame, section: str | None = None) -> None:
+        """Make the rows the whole table, or all of one ``section``, a value of the first partition column.
+
+        Unlike ``overwrite``, this touches nothing until all rows are computed. Unlike ``replace``, it leaves no
+        empty partitions. The rows of a partition should lie together.
+        """
+        self.create()
+        stored = {partition[0] for partition in self.partitions()}
+        self._change(rows, [], sorted(stored if section is None else stored & {section}))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``combine(stored, rows)`` in the partitions that the rows belong in; others stay as they are.
@@ -172,12 +178,36 @@ class PartitionedTable:
     def _staged(self, plan: dict) -> "PartitionedTable":
         return PartitionedTable(self.spark, f"{self.path}/_staged/{plan['folder']}", plan["schema"], self.partition_by)
 
+    def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of the partitions that exist, found without listing the others."""
+        return {partition for partition in partitions if files.exists(self.spark, self._folder(partition))}
+
+    def _change(self, rows: DataFrame, partitions: Collection[Partition], sections: list[str]) -> None:
+        folder = files.OwnFolder(self.spark, f"{self.path}/_staged", "rows")
+        with ExitStack() as unless_staged:
+            unless_staged.callback(folder.remove)
+            rows.write.parquet(folder.path, "append", list(self.partition_by))
+            unless_staged.pop_all()
+        plan = {"folder": posixpath.basename(folder.path), "schema": rows.schema.toDDL(), "sections": sections}
+        plan["emptied"] = sorted(set(partitions) - set(self._staged(plan).partitions()))
+        change = files.OwnFolder(self.spark, f"{self.path}/_changes", "change")
+        files.write_note(self.spark, f"{change.path}/plan", json.dumps(plan))
+        self._apply(plan)
+        change.remove()
+        folder.remove()
+
     def _apply(self, plan: dict) -> None:
         """Move the partitions that are new into place, and overwrite the others. Each step can be repeated."""
-        staged = self._staged(plan)
-        for new in set(staged.partitions()) - set(self.partitions()):
+        staged, sections = self._staged(plan), plan.get("sections", [])
+        partitions, (outer, *inner) = staged.partitions(), self.partition_by
+        for section in sections:
+            rows = staged.read([partition for partition in partitions if partition[0] == section]).drop(outer)
+            replacing(rows, self._folder((section,)), inner).save(format="parquet")
+        singles = {partition for partition in partitions if partition[0] not in sections}
+        remaining = self._stored(singles)
+        for new in singles - remaining:
             files.rename(self.spark, staged._folder(new), self._folder(new))
-        if remaining := staged.partitions():
+        if remaining:
             writer = staged.read(remaining).write.option("partitionOverwriteMode", "dynamic")
             writer.parquet(self.path, "overwrite", list(self.partition_by))
         for emptied in plan["emptied"]:
@@ -195,3 +225,24 @@ class PartitionedTable:
         values = (_ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", value) for value in partition)
         levels = (f"{name}={value}" for name, value in zip(self.partition_by, values, strict=False))
         return "/".join([self.path, *levels])
+
+
+@dataclass(frozen=True)
+class FoldedTable(PartitionedTable):
+    """State that is only appended to, and that ``fold`` condenses whenever it is read or compacted.
+
+    Folding must not depend on the order of the rows, or on how often each is there.
+    """
+
+    fold: Callable[[DataFrame], DataFrame]
+
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The folded rows of the table or of some partitions."""
+        return self.fold(super().read(partitions))
+
+
+def _refuse_strangers(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    own = (".", "_", "part-", *(f"{column}=" for column in partition_by[:1]))
+    for name in files.child_names(spark, path):
+        if not name.startswith(own) or name == "_spark_metadata":
+            raise FileExistsError(f"{path} holds {name}, which is not this job's to replace")

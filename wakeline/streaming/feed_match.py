@@ -1,19 +1,20 @@
 """A check that the live feed's reports also reach the event log.
 
 Spark's outer join of two streams needs a watermark and would lose late records. Instead, both sides are
-stored by day, and each micro-batch recounts the reports that it brings or that its records can match.
+stored by hour, and each micro-batch recounts the reports that it brings or that its records can match.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wakeline.functions.times import MINUTE, parse_time, shift_time, utc_day
+from wakeline.functions.times import MINUTE, parse_time, shift_time
 from wakeline.operators.core.joins import join_within
 from wakeline.operators.events import valid_events
 from wakeline.operators.feed import normalize_feed
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import PartitionedTable
+from wakeline.streaming.hours import hourly_table, read_hours, with_hour
 from wakeline.streaming.runner import Trigger, for_each_batch
 
 TOLERANCE_SECONDS = 5
@@ -24,21 +25,21 @@ _TALLY = "mmsi bigint, event_time timestamp, matches bigint, first_logged_at tim
 
 def feed_match_table(spark: SparkSession, root: str) -> PartitionedTable:
     """Each vessel and second reported by the feed, with the number of log records that match it."""
-    return PartitionedTable(spark, f"{root}/feed_matches", f"{_TALLY}, day date", ("day",))
+    return hourly_table(spark, f"{root}/feed_matches", _TALLY)
 
 
 def start_feed_match(feed: DataFrame, records: DataFrame, root: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep the matches up to date with a stream of feed messages and one of log records, whichever leads."""
     spark = feed.sparkSession
     results = feed_match_table(spark, root)
-    logged = PartitionedTable(spark, f"{root}/state/feed_matches", f"{_TALLY}, batch bigint, day date", ("day",))
+    logged = hourly_table(spark, f"{root}/state/feed_matches", f"{_TALLY}, batch bigint")
     from_feed = normalize_feed(feed).select("mmsi", parse_time(F.col("base_date_time")).alias("event_time"))
     from_log = valid_events(records).select("mmsi", F.col("base_date_time").alias("event_time"), "logged_at")
     both = from_log.unionByName(from_feed.where(F.col("mmsi").isNotNull()), allowMissingColumns=True)
 
     def absorb(rows: DataFrame, batch: int) -> None:
         seconds = materialize(
-            rows.groupBy(*_KEY, utc_day("event_time").alias("day")).agg(
+            with_hour(rows, "event_time").groupBy(*_KEY, *results.partition_by).agg(
                 F.count("logged_at").alias("matches"),
                 F.min("logged_at").alias("first_logged_at"),
                 F.bool_or(F.col("logged_at").isNull()).alias("reported"),
@@ -66,7 +67,7 @@ def _count_matches(reports: DataFrame, tallies: DataFrame) -> DataFrame:
         .unionByName(unmatched, allowMissingColumns=True)
         .groupBy(*_KEY)
         .agg(F.sum("matches").alias("matches"), F.min("first_logged_at").alias("first_logged_at"))
-        .withColumn("day", utc_day("event_time"))
+        .transform(with_hour, "event_time")
     )
 
 
@@ -83,5 +84,4 @@ def _near(reports: DataFrame, tallies: DataFrame) -> DataFrame:
 
 
 def _stored_near(table: PartitionedTable, rows: DataFrame) -> DataFrame:
-    days = F.array(*(utc_day(shift_time("event_time", side * TOLERANCE_SECONDS)) for side in (-1, 1)))
-    return table.read(table.partitions_of(rows.select(F.explode(days).alias("day"))))
+    return read_hours(table, rows, *(shift_time("event_time", side * TOLERANCE_SECONDS) for side in (-1, 1)))

@@ -1,7 +1,7 @@
 """Tables of live fixes that stay exact however late or often an event arrives.
 
 A watermark would have to drop late events, and a state store without one would grow for ever. So the state
-is the stored table: a micro-batch reads only the days that it touches, and every step can be repeated.
+is the stored table: a micro-batch reads only the hours that it touches, and every step can be repeated.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from wakeline.schemas import FIX_KEY, MOTION, MOTION_SCHEMA, ORIGIN_SCHEMA
 from wakeline.sources import files
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import PartitionedTable
+from wakeline.streaming.hours import hourly_table, read_hours, with_hour
 from wakeline.streaming.runner import Trigger, for_each_batch
 
 _LIVE_FIX = f"mmsi bigint, fix_time timestamp, {MOTION_SCHEMA}, logged_at timestamp, {ORIGIN_SCHEMA}"
@@ -28,15 +29,18 @@ _VESSEL_BUCKETS = 8
 
 @dataclass(frozen=True)
 class Arrival:
-    """One micro-batch, after it went into the table of live fixes."""
+    """One micro-batch, after it went into the table of live fixes.
+
+    ``fixes`` are those that its records now stand for. One ``is_new`` unless it corrects a fix or was delivered before.
+    """
 
     records: DataFrame
     fixes: DataFrame
     table: PartitionedTable
 
-    def stored_fixes(self, days: DataFrame) -> DataFrame:
-        """All live fixes so far on the days in the column ``fix_day``."""
-        return self.table.read(self.table.partitions_of(days))
+    def stored_fixes(self, periods: DataFrame, first: Column | str, last: Column | str) -> DataFrame:
+        """All live fixes so far in the hours that some periods touch."""
+        return read_hours(self.table, periods, first, last)
 
 
 class LiveView(Protocol):
@@ -53,7 +57,7 @@ class LiveView(Protocol):
 
 def live_fix_table(spark: SparkSession, root: str) -> PartitionedTable:
     """One fix per vessel and second, with the time and origin of the record that it came from."""
-    return PartitionedTable(spark, f"{root}/live_fixes", f"{_LIVE_FIX}, fix_day date", ("fix_day",))
+    return hourly_table(spark, f"{root}/live_fixes", _LIVE_FIX, "fix_day")
 
 
 def latest_position_table(spark: SparkSession, root: str) -> PartitionedTable:
@@ -72,12 +76,12 @@ def start_live_fixes(
     table = live_fix_table(records.sparkSession, root)
 
     def absorb(batch: DataFrame, number: int) -> None:
-        fixes = live_fixes(valid_events(batch))
+        fixes = with_hour(live_fixes(valid_events(batch)), "fix_time", "fix_day")
         if table.exists():
-            fixes = materialize(fixes)
-            _merge_fixes(table, fixes)
+            fixes = _merge_fixes(table, materialize(fixes))
         else:
             table.append(fixes)
+            fixes = fixes.withColumn("is_new", F.lit(True))
         arrival = Arrival(batch, fixes, table)
         side_by_side(batch.sparkSession, *(partial(_update, view, arrival, number) for view in views))
 
@@ -124,12 +128,12 @@ def _update(view: LiveView, arrival: Arrival, number: int) -> None:
     files.write_text(spark, mark, str(number))
 
 
-def _merge_fixes(table: PartitionedTable, fixes: DataFrame) -> None:
-    """Append the new fixes. A day is rewritten only in the rare case that an earlier record arrives later."""
+def _merge_fixes(table: PartitionedTable, fixes: DataFrame) -> DataFrame:
+    """Store and return the fixes that win. An hour is rewritten only if an earlier record arrives later."""
     table.recover()
     stored = table.read(table.partitions_of(fixes)).select(*FIX_KEY, F.struct(*ARRIVAL).alias("holder"))
-    is_new = F.col("holder").isNull()
-    is_earlier = F.struct(*ARRIVAL) < F.col("holder")
-    winners = materialize(fixes.join(stored, list(FIX_KEY), "left").where(is_new | is_earlier))
-    table.append(winners.where(is_new).drop("holder"))
-    table.upsert(winners.where(~is_new).drop("holder"), FIX_KEY)
+    compared = fixes.join(stored, list(FIX_KEY), "left").withColumn("is_new", F.isnull("holder"))
+    winners = materialize(compared.where(F.col("is_new") | (F.struct(*ARRIVAL) <= F.col("holder"))))
+    table.append(winners.where("is_new").select(fixes.columns))
+    table.upsert(winners.where(F.struct(*ARRIVAL) < F.col("holder")).select(fixes.columns), FIX_KEY)
+    return winners.drop("holder")

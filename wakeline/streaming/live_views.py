@@ -1,42 +1,45 @@
 """Stored views of the live fixes, for ``start_live_fixes``.
 
-A view works out which of its rows a micro-batch can affect, recomputes just those with the batch operator
-from the stored fixes, and swaps them in. Late events therefore correct, merge or withdraw earlier rows.
+A view works out which of its rows a micro-batch can affect, recomputes just those, and swaps them in. Late events
+therefore correct, merge or withdraw earlier rows, and what a batch costs does not depend on the length of the history.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import side_by_side
-from wakeline.functions.times import floor_time, shift_time, utc_day
+from wakeline.functions.times import HOUR, floor_time, seconds_between, shift_time, slot
 from wakeline.operators import live
-from wakeline.operators.core.joins import lookup_join
+from wakeline.operators.core.joins import join_within, lookup_join
 from wakeline.operators.encounters import CONTACT_SECONDS, CONTACT_WINDOW, close_contacts
-from wakeline.operators.fixes import VESSEL_DAY
 from wakeline.operators.zones import zone_transitions
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import PartitionedTable
+from wakeline.sources.tables import FoldedTable, PartitionedTable
+from wakeline.streaming.hours import VESSEL_HOUR, VesselHours, hour_start, hourly_table, with_hour
 from wakeline.streaming.live_fixes import Arrival, latest_position_table, merge_latest
 
+_PERIOD = ("start_time", "end_time")
+
 
 class WindowTraffic:
     """Traffic per map cell over a sliding hour."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "window_start timestamp, cell_x int, cell_y int, fixes bigint, vessels bigint, mean_sog double"
-        self.table = _daily_table(spark, f"{root}/window_traffic", schema)
+        self.table = hourly_table(spark, f"{root}/window_traffic", schema)
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all windows."""
-        self.table.overwrite(_dated(live.window_traffic(live.in_windows(fixes)), "window_start"))
+        self.table.overwrite(with_hour(live.window_traffic(live.in_windows(fixes)), "window_start"))
 
     def refresh(self, arrival: Arrival) -> None:
         """Recompute the windows that hold a new fix."""
         # A corrected fix may have left another cell, so a window is recomputed in all its cells.
-        windows = materialize(_dated(live.in_windows(arrival.fixes).select("window_start").distinct(), "window_start"))
-        fixes = arrival.stored_fixes(_days_reached(windows, live.WINDOW_SECONDS - 1))
+        touched = live.in_windows(arrival.fixes).select("window_start").distinct()
+        windows = materialize(with_hour(touched, "window_start"))
+        fixes = arrival.stored_fixes(windows, "window_start", shift_time("window_start", live.WINDOW_SECONDS - 1))
         wanted = lookup_join(live.in_windows(fixes), windows, ["window_start"], "left_semi")
-        self.table.replace_keys(windows, _dated(live.window_traffic(wanted), "window_start"))
+        self.table.replace_keys(windows, with_hour(live.window_traffic(wanted), "window_start"))
 
 
 class ProximityAlerts:
@@ -44,21 +47,20 @@ class ProximityAlerts:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "window_start timestamp, mmsi_a bigint, mmsi_b bigint, contacts bigint, min_distance_km double"
-        self.table = _daily_table(spark, f"{root}/proximity_alerts", schema)
+        self.table = hourly_table(spark, f"{root}/proximity_alerts", schema)
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all windows."""
-        self.table.overwrite(_dated(close_contacts(fixes), "window_start"))
+        self.table.overwrite(with_hour(close_contacts(fixes), "window_start"))
 
     def refresh(self, arrival: Arrival) -> None:
         """Recompute the windows in which a new fix can be the earlier or the later one of a contact."""
         reach = F.array(*(floor_time(shift_time("fix_time", -wait), CONTACT_WINDOW) for wait in (0, CONTACT_SECONDS)))
         touched = arrival.fixes.select(F.explode(reach).alias("window_start")).distinct()
-        windows = materialize(_dated(touched, "window_start"))
-        needed = windows.select(
-            F.explode(F.array("window_start", shift_time("window_start", CONTACT_WINDOW))).alias("window_start")
-        )
-        stored = arrival.stored_fixes(_days_reached(windows, CONTACT_WINDOW))
+        windows = materialize(with_hour(touched, "window_start"))
+        following = shift_time("window_start", CONTACT_WINDOW)
+        needed = windows.select(F.explode(F.array("window_start", following)).alias("window_start"))
+        stored = arrival.stored_fixes(windows, "window_start", following)
         fixes = stored.withColumn("window_start", floor_time("fix_time", CONTACT_WINDOW))
         contacts = close_contacts(lookup_join(fixes, needed, ["window_start"], "left_semi"))
         self.table.replace_keys(windows, lookup_join(contacts, windows, ["window_start"]))
@@ -69,37 +71,37 @@ class GeofenceTransitions:
 
     def __init__(self, spark: SparkSession, root: str, zones: DataFrame) -> None:
         schema = "mmsi bigint, fix_time timestamp, zone_id bigint, transition string"
-        self.table = _daily_table(spark, f"{root}/geofence_transitions", schema)
-        self._days = _VesselDays(spark, f"{root}/state/geofence_transitions")
+        self.table = hourly_table(spark, f"{root}/geofence_transitions", schema)
+        self._hours = VesselHours(spark, f"{root}/state/geofence_transitions")
         self._zones = zones
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all transitions."""
-        side_by_side(
-            self.table.spark,
-            lambda: self._days.note(fixes),
-            lambda: self.table.overwrite(_dated(zone_transitions(fixes, self._zones), "fix_time")),
-        )
+        side_by_side(self.table.spark, lambda: self._hours.note(fixes), lambda: self.table.overwrite(self._of(fixes)))
 
     def refresh(self, arrival: Arrival) -> None:
-        """Recompute the vessel days with a new fix, and each one's next day, whose first fix looks back on it."""
-        self._days.note(arrival.fixes)
-        affected, fixes = self._days.around(arrival, step=1)
-        transitions = _dated(zone_transitions(fixes, self._zones), "fix_time")
-        self.table.replace_keys(affected, transitions.join(affected, affected.columns, "left_semi"))
+        """Recompute the vessel hours with a new fix, and each one's next hour, whose first fix looks back on it."""
+        self._hours.note(arrival.fixes)
+        affected, fixes = _with_fixes(self._hours.around(arrival.fixes, step=1), arrival)
+        self.table.replace_keys(affected, self._of(fixes).join(affected, VESSEL_HOUR, "left_semi"))
+
+    def _of(self, fixes: DataFrame) -> DataFrame:
+        return with_hour(zone_transitions(fixes, self._zones), "fix_time")
 
 
 class SilenceAlerts:
     """Moving vessels that fell silent. The table has both the closed alerts and those that are still open."""
 
+    # A closed alert lies under the hour in which its silence began, and all open ones in this partition.
+    _OPEN = ("open", "0")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = "mmsi bigint, silent_from timestamp, resumed_at timestamp, longitude double, latitude double"
-        state = f"{root}/state/silence_alerts"
-        # A closed alert lies under the day on which its silence began, and all open ones under "open".
-        self.table = PartitionedTable(spark, f"{root}/silence_alerts", f"{schema}, day string", ("day",))
-        self._days = _VesselDays(spark, state)
+        position, state = "longitude double, latitude double", f"{root}/state/silence_alerts"
+        alert = f"mmsi bigint, silent_from timestamp, resumed_at timestamp, {position}, day string, hour bigint"
+        self.table = PartitionedTable(spark, f"{root}/silence_alerts", alert, ("day", "hour"))
+        self._hours = VesselHours(spark, state)
         self._latest = latest_position_table(spark, state)
-        self._clock = _daily_table(spark, f"{state}/clock", "logged_at timestamp")
+        self._clock = FoldedTable(spark, f"{state}/clock", "now timestamp, clock int", ("clock",), _latest_time)
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all alerts."""
@@ -109,101 +111,105 @@ class SilenceAlerts:
     def refresh(self, arrival: Arrival) -> None:
         """Recompute the closed alerts next to a new fix, and all open ones."""
         self._advance(arrival.fixes, arrival.records)
-        affected, fixes = self._days.around(arrival, step=-1)
+        affected, fixes = _with_fixes(self._hours.around(arrival.fixes, step=-1), arrival)
         affected = affected.withColumn("day", F.col("day").cast("string"))
-        self.table.replace_keys(affected, self._closed(fixes).join(affected, affected.columns, "left_semi"))
-        self.table.replace(self._open(), [("open",)])
+        self.table.replace_keys(affected, self._closed(fixes).join(affected, VESSEL_HOUR, "left_semi"))
+        self.table.replace(self._open(), [self._OPEN])
 
     def _advance(self, fixes: DataFrame, records: DataFrame) -> None:
         """Note the fixes, and move the clock to the latest ``logged_at`` of any record, valid or not."""
-        now = records.agg(F.max("logged_at").alias("logged_at")).dropna()
         side_by_side(
             self.table.spark,
-            lambda: self._days.note(fixes),
+            lambda: self._hours.note(fixes),
             lambda: merge_latest(self._latest, fixes),
-            lambda: self._clock.append(_dated(now, "logged_at")),
+            lambda: self._clock.append(_latest_time(records.selectExpr("logged_at AS now", "0 AS clock"))),
         )
 
     @staticmethod
     def _closed(fixes: DataFrame) -> DataFrame:
-        return live.closed_silences(fixes).withColumn("day", utc_day("silent_from").cast("string"))
+        return with_hour(live.closed_silences(fixes), "silent_from").withColumn("day", F.col("day").cast("string"))
 
     def _open(self) -> DataFrame:
-        now = self._clock.read(self._clock.partitions()[-1:]).agg(F.max("logged_at")).scalar()
-        return live.open_silences(self._latest.read(), now).withColumn("day", F.lit("open"))
+        alerts = live.open_silences(self._latest.read(), self._clock.read().select("now").scalar())
+        return alerts.withColumns({"day": F.lit(self._OPEN[0]), "hour": F.lit(self._OPEN[1]).cast("bigint")})
 
 
 class TrackSessions:
-    """Each vessel's sessions of continuous reception."""
+    """Each vessel's sessions of continuous reception.
+
+    A session lies on a *shelf*: among those of its order of length, in the period of that length in which it ends.
+    So all sessions that come near a given time are on a few shelves, whether they have lasted minutes or years.
+    """
+
+    _LENGTHS = tuple(HOUR * 32**order for order in (0, 1, 2, 3, 6))
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = "mmsi bigint, start_time timestamp, end_time timestamp, fixes bigint, max_sog double"
-        self.table = _daily_table(spark, f"{root}/track_sessions", schema)
-        self._daily = PartitionedTable(spark, f"{root}/state/track_sessions", f"{schema}, fix_day date", ("fix_day",))
+        schema = "mmsi bigint, start_time timestamp, end_time timestamp, fixes bigint, max_sog double, shelf string"
+        self.table = PartitionedTable(spark, f"{root}/track_sessions", schema, ("shelf",))
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all sessions."""
-        self._daily.overwrite(live.daily_sessions(fixes))
-        self.table.overwrite(_dated(live.join_sessions(self._daily.read()), "end_time"))
+        self.table.overwrite(self._shelved(live.sessions(fixes)))
 
     def refresh(self, arrival: Arrival) -> None:
-        """Recompute the spells of the vessel days with a new fix, then join those vessels' spells anew.
+        """Add the new fixes to the sessions that they extend or join, without reading those sessions' earlier fixes.
 
-        A session that lasts for months thus costs a row a day rather than all its fixes. Sessions lie under
-        the day on which they end, so extending one rewrites only recent days.
+        Only a session with a fix that is not new, which may or may not be in its sums, is counted again.
         """
-        touched = materialize(arrival.fixes.select(*VESSEL_DAY).distinct())
-        fixes = arrival.stored_fixes(touched).join(touched, list(VESSEL_DAY), "left_semi")
-        self._daily.replace_keys(touched, live.daily_sessions(fixes))
-
         self.table.recover()
-        spells, before = (table.read().join(touched, "mmsi", "left_semi") for table in (self._daily, self.table))
-        after = materialize(_dated(live.join_sessions(spells), "end_time"))
-        added = materialize(after.exceptAll(before))
-        changed = materialize(before.exceptAll(after).unionByName(added).select("mmsi", "end_time", "day"))
-        self.table.replace_keys(changed, added)
-
-
-class _VesselDays:
-    """The days on which each vessel has fixes. They lead to a fix's neighbours however long the silence."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = PartitionedTable(spark, f"{folder}/vessel_days", "mmsi bigint, fix_day date", ("fix_day",))
-
-    def note(self, fixes: DataFrame) -> None:
-        """Add the vessel days that are new."""
-        days = fixes.select(*VESSEL_DAY).distinct()
-        if self._table.exists():
-            days = days.join(self._table.read(self._table.partitions_of(fixes)), list(VESSEL_DAY), "left_anti")
-        self._table.append(days)
+        spells = arrival.fixes.groupBy("mmsi", slot("fix_time", live.SESSION_GAP).alias("spell")).agg(
+            F.min("fix_time").alias("start_time"),
+            F.max("fix_time").alias("end_time"),
+            *_sums(),
+            F.every("is_new").alias("is_new"),
+        )
+        numbered = live.number_sessions(spells.unionByName(self._stored_near(spells), allowMissingColumns=True))
+        touched = F.max("spell").over(Window.partitionBy("mmsi", "session")).isNotNull()
+        parts = materialize(numbered.withColumn("touched", touched).where("touched"))
+        joined = parts.groupBy("mmsi", "session").agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("fixes").alias("fixes"),
+            F.max("max_sog").alias("max_sog"),
+            F.every("is_new").alias("is_new"),
+        )
+        doubtful = joined.where("NOT is_new").select("mmsi", *_PERIOD)
+        within = join_within(arrival.stored_fixes(doubtful, *_PERIOD), doubtful, ["mmsi"], "fix_time", _PERIOD, HOUR)
+        recounted = within.groupBy("mmsi", *_PERIOD).agg(*_sums())
+        sessions = self._shelved(joined.where("is_new").select(recounted.columns).union(recounted))
+        replaced = parts.where("spell IS NULL").select("mmsi", "start_time", "shelf")
+        self.table.replace_keys(replaced.union(self._shelved(joined).select(replaced.columns)), sessions)
+
+    def _shelved(self, sessions: DataFrame) -> DataFrame:
+        lasts = seconds_between(*_PERIOD)
+        shelves = (F.when(lasts < length, _shelf(length, slot("end_time", length))) for length in self._LENGTHS)
+        return sessions.withColumn("shelf", F.coalesce(*shelves))
+
+    def _stored_near(self, spells: DataFrame) -> DataFrame:
+        """The stored sessions of the spells' vessels on all shelves that can hold one within a gap of a spell."""
+        length = F.col("length")
+        earliest, latest = shift_time("start_time", -live.SESSION_GAP), shift_time("end_time", live.SESSION_GAP)
+        shelves = (
+            spells.withColumn("length", F.explode(F.lit(list(self._LENGTHS))))
+            .withColumn("period", F.explode(F.sequence(slot(earliest, length), slot(latest, length) + 1)))
+            .select(_shelf(length, F.col("period")).alias("shelf"))
+        )
+        return self.table.read(self.table.partitions_of(shelves)).join(spells, "mmsi", "left_semi")
 
-    def around(self, arrival: Arrival, step: int) -> tuple[DataFrame, DataFrame]:
-        """The affected ``mmsi`` and ``day`` pairs, and the stored fixes that it takes to recompute them.
 
-        A new fix affects its own day and the vessel's next (``step`` 1) or previous (-1) day with fixes.
-        Recomputing also takes the adjoining day on the other side.
-        """
-        touched = arrival.fixes.select(*VESSEL_DAY).distinct().withColumn("touched", F.lit(True))
-        in_order = Window.partitionBy("mmsi").orderBy("fix_day")
-        needed = materialize(
-            self._table.read()
-            .join(touched.select("mmsi"), "mmsi", "left_semi")
-            .join(touched, list(VESSEL_DAY), "left")
-            .withColumn("affected", F.col("touched") | F.lag("touched", step).over(in_order))
-            .withColumn("adjoining", F.lag("touched", -step).over(in_order))
-            .where("affected OR adjoining")
-        )
-        fixes = arrival.stored_fixes(needed).join(needed, list(VESSEL_DAY), "left_semi")
-        return needed.where("affected").select("mmsi", F.col("fix_day").alias("day")), fixes
+def _with_fixes(hours: DataFrame, arrival: Arrival) -> tuple[DataFrame, DataFrame]:
+    """The affected ones among some vessel hours, as keys of an hourly table, and the stored fixes of all of them."""
+    affected = with_hour(hours.where("affected").select(*VESSEL_HOUR), hour_start())
+    return affected, arrival.stored_fixes(hours, hour_start(), hour_start()).join(hours, VESSEL_HOUR, "left_semi")
 
 
-def _daily_table(spark: SparkSession, path: str, schema: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, f"{schema}, day date", ("day",))
+def _latest_time(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("clock").agg(F.max("now").alias("now"))
 
 
-def _dated(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("day", utc_day(time))
+def _shelf(length: Column | int, period: Column) -> Column:
+    return F.concat_ws("_", F.lit(length), period)
 
 
-def _days_reached(windows: DataFrame, seconds: int) -> DataFrame:
-    return windows.select(F.explode(F.array("day", utc_day(shift_time("window_start", seconds)))).alias("fix_day"))
+def _sums() -> tuple[Column, Column]:
+    return F.count("*").alias("fixes"), F.max("sog").alias("max_sog")
