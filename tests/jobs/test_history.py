@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.support.rows import data_files, day_file, rows_of, write_lines
-from wakeline.jobs.history import history_table, load_days, process_history
+from wakeline.jobs.history import history_table, load_days, process_history, read_history
 from wakeline.sources.archive import HeaderError
 
 HEADER = "mmsi,longitude,latitude,sog,cog,heading,vessel_name"
@@ -24,8 +25,15 @@ class Site:
     def offer(self, day, *lines, header=HEADER):
         write_lines(self.source / day_file(day), header, *lines)
 
-    def process(self, below=""):
-        return rows_of(process_history(self.spark, str(self.source / below), self.table.path))
+    def offer_damaged(self, day, damage):
+        """A file that is corrupted on purpose, well after its header."""
+        self.offer(day, *(f"{n},{n * 7919 % 10_007},3,4,5,6,name {n**3}" for n in range(40_000)))
+        whole = (self.source / day_file(day)).read_bytes()
+        cut = whole[: len(whole) * 3 // 4]
+        (self.source / day_file(day)).write_bytes(cut if damage == "cut" else cut.ljust(len(whole), b"\xff"))
+
+    def process(self, below="", **choices):
+        return rows_of(process_history(self.spark, str(self.source / below), self.table.path, **choices))
 
     def load(self, *days, **choices):
         report = load_days(self.spark, str(self.source), str(self.archive), self.table.path, days, **choices)
@@ -109,3 +117,37 @@ def test_an_unreadable_file_stops_no_other_day_and_replaces_nothing(site):
     assert site.load(NEW_YEAR, EVE, if_exists="replace") == [("bad_header", 0), ("loaded", 1)]
     assert site.stored() == [(1, 2023, EVE), (2, 2024, NEW_YEAR)]
     assert (site.archive / day_file(NEW_YEAR)).read_bytes() != (site.source / day_file(NEW_YEAR)).read_bytes()
+
+
+@pytest.mark.parametrize("damage", ["cut", "corrupt"])
+def test_a_damaged_download_harms_neither_the_archive_nor_the_table(site, damage):
+    site.load(NEW_YEAR)
+    landed = (site.archive / day_file(NEW_YEAR)).read_bytes()
+    site.offer_damaged(NEW_YEAR, damage)
+    assert site.load(NEW_YEAR, EVE, if_exists="replace") == [("damaged", 0), ("loaded", 1)]
+    assert [path.read_bytes() for path in (site.archive / "raw/2024").iterdir()] == [landed]
+    stored = data_files(Path(site.table.path))
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        site.process()
+    assert data_files(Path(site.table.path)) == stored and site.stored() == [(1, 2023, EVE), (2, 2024, NEW_YEAR)]
+
+
+def test_rebuilding_a_year_drops_its_other_days_and_leaves_other_years(site):
+    site.process()
+    other_year = data_files(Path(site.table.path) / "year=2023")
+    site.offer("2024-01-02", "5,2,3,4,5,6,h", "x,2,3,4,5,6,i")
+    assert site.process(day_file("2024-01-02"), year=2024) == [(2, 1, 1)]
+    assert site.table.partitions() == [("2023", EVE), ("2024", "2024-01-02")]
+    assert site.process(year=2024) == [(5, 2, 3)]
+    assert data_files(Path(site.table.path) / "year=2023") == other_year
+    with pytest.raises(FileNotFoundError, match="2022"):
+        site.process(year=2022)
+
+
+def test_a_load_keeps_quoted_line_breaks_and_unknown_columns(spark, site):
+    site.offer(NEW_YEAR, '2,2,3,,,,"A\nB",IMO1,1999,fine', header=f"{HEADER},imo,year,sea state")
+    site.load(EVE, NEW_YEAR)
+    stored = read_history(spark, site.table.path)
+    assert stored.columns[-2:] == ["sea state", "year"]
+    found = sorted((row.vessel_name, row.imo, *row[-4:]) for row in stored.collect())
+    assert found == [("A\nB", "IMO1", 2024, NEW_YEAR, "fine", "1999"), ("a", None, 2023, EVE, None, None)]

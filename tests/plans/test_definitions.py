@@ -3,18 +3,20 @@
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_matches_sql
 from wakeline.jobs.fix_tables import build_fix_table
 from wakeline.plans.catalog import named_queries
 from wakeline.plans.definitions import defined_names, definition
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Inputs, WithFixTable
 
 QUERIES = named_queries()
 REPORTS_EVEN_ON_NOTHING = ("archive_audit", "column_profile", "history_cleaning_report")
 WITH_LOOKUPS = (
     "collision_risk",
     "delivery_csv_load",
+    "history_extra_columns",
     "nearest_port",
     "port_earliest_reach",
     "stream_vessel_enrichment",
@@ -43,8 +45,11 @@ def test_result_is_the_same_when_no_lookup_counts_as_small(spark, odd, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, definition(name))
 
 
-def test_analyses_start_from_a_built_fix_table_if_there_is_one(spark, odd, tmp_path):
+def test_analyses_start_from_a_built_fix_table_only_when_asked_to(spark, odd, tmp_path):
     build_fix_table(Inputs(spark, odd).clean(), f"{tmp_path}/track_fixes.parquet")
     shutil.copy(f"{odd}/ports.parquet", tmp_path)
+    asked = WithFixTable(str(tmp_path), f"{tmp_path}/track_fixes.parquet")
     for name in ("track_segments", "port_voyages"):
-        assert_matches_sql(QUERIES[name](spark, str(tmp_path)), odd, definition(name))
+        assert_matches_sql(QUERIES[name](spark, asked), odd, definition(name))
+    with pytest.raises(AnalysisException, match="position_reports"):
+        QUERIES["track_segments"](spark, str(tmp_path))

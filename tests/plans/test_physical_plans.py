@@ -75,6 +75,11 @@ def test_days_and_boxes_reach_the_scan(fixes, plan_of):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(latitude,50", plan)
 
 
+def test_a_period_reaches_the_scan_of_the_raw_rows(inputs, plan_of):
+    plan = plan_of(inputs.fixes_between(datetime.date(2024, 1, 1), datetime.date(2024, 1, 3)))
+    assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(base_date_time,2024-01-01", plan)
+
+
 @pytest.mark.parametrize("operator", [tracks.track_legs, tracks.track_segments, tracks.vessel_stops, tracks.resample])
 def test_tracks_scan_and_shuffle_the_fixes_once(fixes, plan_of, operator):
     assert plan_of(operator(fixes)).count("FileScan") == 1

@@ -21,6 +21,13 @@ def test_columns_are_bound_by_name_in_each_file(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.zst"])
+def test_a_header_of_any_length_binds(spark, tmp_path, name):
+    padding = [letter * 9_000 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    write_lines(tmp_path / name, ",".join([HEADER, *padding, "vessel_name"]), "1,2,3,4,5,6" + "," * 27 + "Gull")
+    assert rows_of(archive.read_positions_csv(spark, str(tmp_path), [name]).select("vessel_name")) == [("Gull",)]
+
+
 def test_types_are_inferred_on_request(spark, tmp_path):
     write_lines(tmp_path / "a.csv", f"{HEADER},draft", "1,2.5,3,4,5,6,7.5")
     types = dict(archive.read_positions_csv(spark, str(tmp_path), ["a.csv"], infer=True).dtypes)
@@ -45,7 +52,7 @@ def test_a_large_compressed_file_is_dealt_out_to_several_tasks(spark, tmp_path,
     write_lines(tmp_path / "a.csv.zst", HEADER, *(f"{n},{n * n},3,4,5,6" for n in range(2000)))
     rows = archive.read_positions_csv(spark, str(tmp_path), ["a.csv.zst"])
     sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
-    assert sum(sizes) == 2000 and len(sizes) > 1
+    assert sum(sizes) == 2000 and len(sizes) == rows.rdd.getNumPartitions() > 1
 
 
 def test_days_are_picked_by_year_and_date(spark, tmp_path):

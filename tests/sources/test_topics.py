@@ -44,3 +44,12 @@ def test_kafka_is_sent_values_without_a_key(spark):
     assert values(spark, 0, 1).select(*rows.select.call_args.args).dtypes == [("value", "binary")]
     sent = rows.select.return_value.write.save.call_args.kwargs
     assert sent == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "positions"}
+
+
+def test_reading_a_mistyped_log_is_an_error_and_creates_nothing(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/mistyped")
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        topic.read(spark)
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        topic.read_stream(spark, "earliest", str(tmp_path))
+    assert not list(tmp_path.iterdir())

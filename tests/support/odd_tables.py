@@ -146,13 +146,14 @@ def _deliveries(chance: random.Random, fixes: list[Fix]) -> pa.Table:
         return text.getvalue().replace("\n", " ")
 
     full = list(ARCHIVE_COLUMNS)
-    headers = [full, full[::-1], [*full, "note"], full[:7], full[:6], [*full, "imo"], ["MMSI", *full[1:]], full]
+    extended = [*full, "note", "Note", "", "year", "MMSI", "a.b `c`", "é%41"]
+    headers = [full, ["note", *full[::-1]], extended, full[:7], full[:6], [*full, "imo"], ["MMSI", *full[1:]], full]
     lines = []
     for delivery, header in enumerate(headers):
         rows = _reports(chance, chance.sample(fixes, 60))
-        texts = [line(header), *(line([row.get(name) for name in header]) for row in rows)]
+        texts = [line(header), *(line([row.get(name, f"{name}{delivery}") for name in header]) for row in rows)]
         texts += ["", " ", texts[0], texts[1][:20], texts[1] + texts[2], '1,"unclosed']
-        path = day_file(f"2024-01-{4 + delivery % 3 * 2:02d}")
+        path = day_file(f"2024-01-{4 + delivery % 3 * 2:02d}").removesuffix(".zst" if delivery == 3 else "")
         lines += [(delivery, number, path, text) for number, text in enumerate(texts, 1)]
     schema = pa.schema({"delivery_id": "int64", "line_no": "int64", "file_path": "string", "line_text": "string"})
     return table_of(schema, (entry for entry in lines if entry[:2] != (len(headers) - 1, 1)))

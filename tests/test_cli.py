@@ -76,6 +76,10 @@ def test_from_delivered_lines_to_history_and_fixes(odd, run):
     assert "bad_shape" in run(f"load-deliveries --lines {odd}/delivery_lines.parquet --loaded @good --quarantine @bad")
     assert "added" in run("reload-days --loaded @good --history @history")
     assert "inserted" in run("upsert-fixes --loaded @good --fixes @fixes")
+    assert "clean_records" in run(f"rebuild-year --lines {odd}/delivery_lines.parquet --history @history --year 2024")
+    for command in ("build-port-tables", "refresh-port-tables --loaded @good"):
+        run(f"{command} --fixes @fixes --ports {odd}/ports.parquet --root @ports")
+    assert "speed_kmh" in run("query track_legs --data @nowhere --fixes @fixes")
 
 
 def test_queries_and_models(spark, odd, tmp_path, run):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.cli.options import Commands, Options, option, required
 from wakeline.plans import learning
 from wakeline.plans.catalog import named_queries, queries_of
+from wakeline.plans.inputs import Folder, WithFixTable
 from wakeline.sources.tables import write_table
 
 commands = Commands()
@@ -16,7 +17,10 @@ def _midnight(day: str) -> datetime.datetime:
     return datetime.datetime.combine(datetime.date.fromisoformat(day), datetime.time(), datetime.UTC)
 
 
-_DATA = required("--data", "the folder of input tables")
+_DATA = (
+    required("--data", "the folder of input tables"),
+    option("--fixes", "a table from build-fixes, to use instead of deriving the fixes anew"),
+)
 _OUTPUT = option("--output", "also store the whole result here as Parquet")
 _MODEL = (
     option("name", "one of: %(choices)s", choices=sorted(queries_of(learning)), metavar="name"),
@@ -25,24 +29,28 @@ _MODEL = (
 )
 
 
-@commands.add(option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"), _DATA, _OUTPUT)
+@commands.add(option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"), *_DATA, _OUTPUT)
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
+    _deliver(named_queries()[options.name](spark, _folder(options)), options)
 
 
-@commands.add(*_MODEL, _DATA, _OUTPUT)
+@commands.add(*_MODEL, *_DATA, _OUTPUT)
 def train(spark: SparkSession, options: Options) -> None:
     """Train and store a model, and score the cases that it did not learn from."""
     study = learning.Study(options.model, options.split)
-    _deliver(queries_of(learning)[options.name](spark, options.data, study), options)
+    _deliver(queries_of(learning)[options.name](spark, _folder(options), study), options)
 
 
-@commands.add(*_MODEL, _DATA, _OUTPUT)
+@commands.add(*_MODEL, *_DATA, _OUTPUT)
 def score(spark: SparkSession, options: Options) -> None:
     """Score with a stored model."""
     study = learning.Study(options.model, options.split, trains=False)
-    _deliver(queries_of(learning)[options.name](spark, options.data, study), options)
+    _deliver(queries_of(learning)[options.name](spark, _folder(options), study), options)
+
+
+def _folder(options: Options) -> Folder:
+    return WithFixTable(options.data, options.fixes) if options.fixes else options.data
 
 
 def _deliver(result: DataFrame, options: Options) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.cli.options import Commands, Options, option, period, required, show
-from wakeline.jobs import deliveries, exports, fix_tables, history
+from wakeline.jobs import deliveries, exports, fix_tables, history, port_tables
 from wakeline.operators import archive
 from wakeline.operators.vessels import vessel_registry
 from wakeline.sources.archive import list_archive
@@ -15,6 +15,8 @@ commands = Commands()
 _ARCHIVE = required("--archive", "the folder that holds raw/<year>/")
 _HISTORY = required("--history", "the history table")
 _FIXES = required("--fixes", "the table of fixes")
+_LINES = required("--lines", "the delivered lines")
+_PORT_TABLES = required("--ports", "the table of ports"), required("--root", "the folder of the call and voyage tables")
 _LOADED = required("--loaded", "the table of loaded lines")
 _POLICY = option("--if-exists", "what to do with a stored day", choices=archive.POLICY_ACTIONS, default="skip")
 
@@ -22,12 +24,13 @@ _POLICY = option("--if-exists", "what to do with a stored day", choices=archive.
 @commands.add(
     required("--source", "a daily CSV file or a folder of them"),
     _HISTORY,
+    option("--year", "replace only this year of the table", type=int),
     option("--infer", "guess the types of the other columns, in a further pass", action="store_true"),
-    option("--multiline", "allow line breaks inside quoted fields", action="store_true"),
+    option("--single-line", "no field holds a line break, so plain files can be split", action="store_true"),
 )
 def process_history(spark: SparkSession, options: Options) -> None:
-    """Clean all daily CSV files into the history table, replacing it."""
-    reading = {"infer": options.infer, "multiline": options.multiline}
+    """Clean all daily CSV files into the history table, replacing it or one year of it."""
+    reading = {"year": options.year, "infer": options.infer, "multiline": not options.single_line}
     show(history.process_history(spark, options.source, options.history, **reading))
 
 
@@ -57,7 +60,7 @@ def audit_archive(spark: SparkSession, options: Options) -> bool:
     return not faults.isEmpty()
 
 
-@commands.add(required("--lines", "the delivered lines"), _LOADED, required("--quarantine", "the table of other lines"))
+@commands.add(_LINES, _LOADED, required("--quarantine", "the table of other lines"))
 def load_deliveries(spark: SparkSession, options: Options) -> None:
     """Parse delivered CSV lines, and set the damaged ones aside."""
     _, quarantined = deliveries.load_deliveries(read_table(spark, options.lines), options.loaded, options.quarantine)
@@ -72,12 +75,18 @@ def reload_days(spark: SparkSession, options: Options) -> bool:
     return not report.where("action = 'refused'").isEmpty()
 
 
+@commands.add(_LINES, _HISTORY, required("--year", "the year to replace", type=int))
+def rebuild_year(spark: SparkSession, options: Options) -> None:
+    """Replace one year of the history table with delivered CSV lines."""
+    show(deliveries.rebuild_year(read_table(spark, options.lines), options.history, options.year))
+
+
 @commands.add(_HISTORY, _FIXES, option("--date", "repeatable; only add these days' files", action="append"))
 def build_fixes(spark: SparkSession, options: Options) -> None:
     """Build the table of fixes from the history table, or extend it by newly loaded days."""
     clean = read_table(spark, options.history)
     if options.date:
-        fix_tables.extend_fix_table(clean.where(F.col("date").isin(options.date)), options.fixes)
+        fix_tables.extend_fix_table(clean.where(F.substring_index("date", "~", 1).isin(options.date)), options.fixes)
     else:
         fix_tables.build_fix_table(clean, options.fixes)
 
@@ -88,6 +97,21 @@ def upsert_fixes(spark: SparkSession, options: Options) -> None:
     show(deliveries.upsert_fixes(read_table(spark, options.loaded), options.fixes).groupBy("change_kind").count())
 
 
+@commands.add(_FIXES, *_PORT_TABLES)
+def build_port_tables(spark: SparkSession, options: Options) -> None:
+    """Build the tables of port calls and voyages from all fixes."""
+    fixes, ports = read_table(spark, options.fixes), read_table(spark, options.ports)
+    port_tables.build_port_tables(fixes, ports, port_tables.PortTables(spark, options.root))
+
+
+@commands.add(_LOADED, _FIXES, *_PORT_TABLES)
+def refresh_port_tables(spark: SparkSession, options: Options) -> None:
+    """Merge loaded lines into the fixes, and bring the stored calls and voyages up to date."""
+    loaded, ports = read_table(spark, options.loaded), read_table(spark, options.ports)
+    changes = port_tables.refresh_port_tables(loaded, options.fixes, ports, port_tables.PortTables(spark, options.root))
+    show(changes.groupBy("change_kind").count())
+
+
 @commands.add(
     option("--fixes", "the table of fixes from history"),
     option("--live-fixes", "the table of live fixes"),

@@ -1,4 +1,7 @@
-"""The naming rule of the raw archive: ``raw/<year>/ais-<date>.csv.zst``."""
+"""The naming rule of the raw archive: ``raw/<year>/ais-<date>.csv.zst``, and the names under which it is stored."""
+
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,21 +11,46 @@ ARCHIVE_SUFFIX = ".csv.zst"
 DEFAULT_YEAR = 2024
 UNKNOWN_YEAR = 0
 
+# The columns that the history table adds to those of the CSV files.
+_ADDED_COLUMNS = ("file_path", "delivery_id", "line_no", "year", "date")
+
 
 def archive_path(date: Column, year: Column | None = None) -> Column:
     """The path of a day's file, in the folder of ``year`` or else of the date's own year."""
     return F.format_string(ARCHIVE_PATH, F.year(date) if year is None else year, date.cast("string"))
 
 
+def place_in_archive(relative_path: str) -> str:
+    """The archive path of a daily file that was found in a year's folder or on its own. Other paths stay."""
+    found = re.fullmatch(r"(?:(\d{4})/)?(ais-(\d{4})-[^/]*)", relative_path)
+    return f"raw/{found[1] or found[3]}/{found[2]}" if found else relative_path
+
+
 def archive_day(file_path: Column) -> dict[str, Column]:
-    """The ``year`` and ``date`` under which a file's rows are stored.
+    """The ``year`` and ``date`` under which a file's rows are stored. No two paths share them.
 
-    The year is that of the file's folder, so a file that strayed into another year never overwrites the
-    proper one. A file that ignores the naming rule is a day of its own, named after its path.
+    The year is that of the folder below ``raw``, so a file that strayed into another year never overwrites the
+    proper one. A file that departs from the naming rule, as an unpacked twin does, has its path in its ``date``.
     """
-    folder_year = F.regexp_extract(file_path, r"(?:\A|/)(\d{1,9})/[^/]*\z", 1).try_cast("int")
-    date = F.nullif(F.regexp_extract(file_path, r"(?:\A|/)ais-([\d-]+)\.csv(?:\.zst)?\z", 1), F.lit(""))
+    year = F.regexp_extract(file_path, r"\Araw/([1-9]\d{0,8})/", 1).try_cast("int")
+    date = F.regexp_extract(file_path, r"(?:\A|/)ais-([\d-]+)\.csv(?:\.zst)?\z", 1)
+    by_the_rule = (date != "") & year.isNotNull() & (file_path == archive_path(date, year))
     return {
-        "year": F.coalesce(folder_year, F.substring(date, 1, 4).try_cast("int"), F.lit(UNKNOWN_YEAR)),
-        "date": F.coalesce(date, F.concat(F.lit("file-"), F.url_encode(file_path))),
+        "year": F.coalesce(year, F.lit(UNKNOWN_YEAR)),
+        "date": F.when(by_the_rule, date).otherwise(F.concat(date, F.lit("~"), F.url_encode(file_path))),
     }
+
+
+def stored_name(csv_name: str) -> str:
+    """The name of a CSV column in the history table.
+
+    Spark ignores case and gives dots a meaning, so all but plain lower-case characters are percent-encoded. So is
+    the first letter of a name that the table uses itself.
+    """
+    odd = r"\A." if csv_name in _ADDED_COLUMNS else "[^a-z0-9_]"
+    return re.sub(odd, lambda found: "".join(f"%{byte:02x}" for byte in found[0].encode()), csv_name)
+
+
+def csv_name(stored: str) -> str:
+    """The inverse of ``stored_name``."""
+    return unquote(stored)

@@ -89,3 +89,10 @@ def map_cell(position: Point, per_degree: int = 1, degrees: int = 1) -> tuple[Co
         F.floor(position.longitude * per_degree / degrees).cast("int").alias("cell_x"),
         F.floor(position.latitude * per_degree / degrees).cast("int").alias("cell_y"),
     )
+
+
+def grid_cell(position: Point, per_degree: int) -> Column:
+    """One number for the map cell that holds a position, counted row by row and round the globe."""
+    columns = 360 * per_degree
+    column = F.pmod(F.floor((position.longitude + 180) * per_degree), F.lit(columns))
+    return F.floor((position.latitude + 90) * per_degree) * columns + column

@@ -1,15 +1,22 @@
-"""Loading delivered files: into tables of their own, as whole days of history, or as corrections to fixes."""
+"""Loading delivered files: into tables of their own, as days or years of history, or as corrections to fixes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import side_by_side
 from wakeline.jobs.fix_tables import fix_table
-from wakeline.jobs.history import DAY, check_policy, history_table, stored_days, with_day
+from wakeline.jobs.history import DAY, check_policy, count_report, history_table, stored_days, with_day
 from wakeline.operators.archive import POLICY_ACTIONS
 from wakeline.operators.core.joins import lookup_join
-from wakeline.operators.deliveries import delivered_fixes, loaded_lines, parse_deliveries, quarantined_lines
-from wakeline.schemas import ARCHIVE_COLUMNS, FIX_KEY, MEASURES
+from wakeline.operators.deliveries import (
+    LOADED,
+    delivered_fixes,
+    loaded_lines,
+    parse_deliveries,
+    quarantined_lines,
+    with_extra_columns,
+)
+from wakeline.schemas import FIX_KEY, MEASURES
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import write_table
 
@@ -29,7 +36,7 @@ def reload_days(loaded: DataFrame, target: str, if_exists: str = "skip") -> Data
     """Store the loaded lines as whole days of the history table; returns each ``file_path``'s ``action``.
 
     A new day is ``added``. A stored day is ``skipped``, ``refused`` or ``replaced``, as ``if_exists`` says.
-    The files of all other days stay untouched. ``loaded`` is read twice.
+    The files of all other days stay untouched. ``loaded`` is read several times.
     """
     check_policy(if_exists)
     table = history_table(loaded.sparkSession, target)
@@ -38,11 +45,23 @@ def reload_days(loaded: DataFrame, target: str, if_exists: str = "skip") -> Data
     delivered_days = with_day(loaded.select("file_path").distinct())
     actions = materialize(delivered_days.join(stored_days(table), list(DAY), "left").withColumn("action", action))
     to_write = actions.where(F.col("action").isin("added", "replaced")).select("file_path", *DAY)
-    rows = lookup_join(loaded, to_write, ["file_path"]).select(*ARCHIVE_COLUMNS, "file_path", *DAY)
-    table.replace(rows, table.partitions_of(to_write))
+    table.replace(with_extra_columns(lookup_join(loaded, to_write, ["file_path"])), table.partitions_of(to_write))
     return actions.select("file_path", "action")
 
 
+def rebuild_year(lines: DataFrame, target: str, year: int) -> DataFrame:
+    """Make the usable lines of one year's files all of that year in the history table; returns the ``count_report``.
+
+    Stored days of the year that got no such line disappear. Other years are ignored in the lines and untouched in
+    the table. If the lines cannot be read to their end, nothing changes.
+    """
+    spark = lines.sparkSession
+    parsed = materialize(parse_deliveries(lines).where(F.col("file_path").startswith(f"raw/{year}/")).drop("line_text"))
+    rows = with_day(with_extra_columns(loaded_lines(parsed)))
+    history_table(spark, target).rebuild(rows.hint("rebalance", *DAY), str(year))
+    return count_report(spark, *parsed.agg(F.count("*"), F.count_if(F.col("outcome") == LOADED)).first())
+
+
 def upsert_fixes(loaded: DataFrame, target: str) -> DataFrame:
     """Merge the loaded lines into the fix table; returns the keys of the fixes ``inserted`` or ``updated``.
 

@@ -2,28 +2,32 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeline.functions.archive_names import archive_day
+from wakeline.functions.archive_names import archive_day, csv_name, place_in_archive
 from wakeline.operators.archive import POLICY_ACTIONS, decide_loads, resolve_requests
 from wakeline.operators.cleaning import clean_positions
 from wakeline.operators.core.joins import lookup_join
 from wakeline.schemas import ARCHIVE_COLUMNS, MEASURES, REQUEST_SCHEMA
+from wakeline.sources import files
 from wakeline.sources.archive import daily_files, list_archive, read_positions_csv, with_bad_header
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import Partition, PartitionedTable, small_frame, write_table
+from wakeline.sources.tables import Partition, PartitionedTable, read_table, small_frame
 from wakeline.sources.transfer import copy_files
 
 log = logging.getLogger(__name__)
 
 DAY = ("year", "date")
+# Only rows that came in a delivery have its id and their line.
+KNOWN_COLUMNS = (*ARCHIVE_COLUMNS, "file_path", "delivery_id", "line_no", *DAY)
 
-_TYPES = {"mmsi": "bigint", **dict.fromkeys(MEASURES, "double"), "year": "int"}
-_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in (*ARCHIVE_COLUMNS, "file_path", *DAY))
-_REPORT_SCHEMA = "input_records bigint, clean_records bigint, removed_records bigint"
+_TYPES = {"mmsi": "bigint", "delivery_id": "bigint", "line_no": "bigint", "year": "int"}
+_TYPES |= dict.fromkeys(MEASURES, "double")
+_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'string')}" for name in KNOWN_COLUMNS)
 
 
 def history_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -31,6 +35,28 @@ def history_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, _SCHEMA, DAY)
 
 
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """The ``KNOWN_COLUMNS`` of the history table, and then every other column that any file had, sorted by name.
+
+    Those have their exact names, even if that makes them ambiguous to Spark, and are null for the other files.
+    """
+    table = history_table(spark, path)
+    if not table.partitions():
+        return table.read()
+    stored = {field.name.lower(): field for field in spark.read.parquet(files.literal(path), mergeSchema=True).schema}
+    known = [field if field.name in DAY else stored.get(field.name, field) for field in StructType.fromDDL(_SCHEMA)]
+    extras = sorted((csv_name(field.name), field) for name, field in stored.items() if name not in KNOWN_COLUMNS)
+    rows = read_table(spark, files.literal(path), StructType([*known, *(field for _, field in extras)]))
+    in_order = rows.select(*KNOWN_COLUMNS, *(f"`{field.name}`" for _, field in extras))
+    return in_order.toDF(*KNOWN_COLUMNS, *(name for name, _ in extras))
+
+
+def count_report(spark: SparkSession, read: int, kept: int) -> DataFrame:
+    """One row with the input, clean and removed counts."""
+    schema = "input_records bigint, clean_records bigint, removed_records bigint"
+    return small_frame(spark, [(read, kept, read - kept)], schema)
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the ``year`` and ``date`` that follow from ``file_path``."""
     return rows.withColumns(archive_day(F.col("file_path")))
@@ -54,27 +80,35 @@ def process_history(
     target: str,
     paths: Sequence[str] | None = None,
     *,
+    year: int | None = None,
     infer: bool = False,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Replace the table at ``target`` with the clean rows of the CSV file or folder ``source``.
+    """Replace the table at ``target``, or just one ``year`` of it, with the clean rows of the CSV ``source``.
 
-    Of a folder all daily files are read, or just the given relative ``paths``, whatever they are called.
-    With ``infer`` the other columns get guessed types; such a table cannot be added to day by day.
+    Of a folder all daily files are read, or just the given relative ``paths``, whatever they are called. With a
+    ``year``, the files of other years are left alone on both sides. With ``infer`` the other columns get guessed
+    types; such a table cannot be added to day by day.
 
-    Returns one row with the input, clean and removed counts. They come from the scan and from the written
-    files' footers, so the CSV is read once. A bad header, or a source without any daily file, fails the job
-    before the table is touched.
+    Returns the ``count_report``. The counts come from the scan and from the written files' footers, so the CSV is
+    read once. A bad header, a damaged file or a source without any daily file fails the job and changes nothing.
     """
     if paths is None:
-        source, paths = daily_files(spark, source)
-    scanned = Observation()
-    raw = read_positions_csv(spark, source, paths, infer=infer, multiline=multiline)
+        source, found = daily_files(spark, source)
+        names = {path: place_in_archive(path) for path in found}
+    else:
+        names = {path: path for path in paths}
+    if year is not None:
+        names = {path: name for path, name in names.items() if name.startswith(f"raw/{year}/")}
+        if not names:
+            raise FileNotFoundError(f"{source} holds no daily CSV file of {year}")
+    table, scanned = history_table(spark, target), Observation()
+    raw = read_positions_csv(spark, source, list(names), infer=infer, multiline=multiline)
     clean = clean_positions(raw.observe(scanned, F.count("*").alias("records")))
-    kept = write_table(_with_day_of_file(clean, paths), target, DAY).count()
-    read = scanned.get["records"]
+    table.rebuild(_with_day_of_file(clean, names), year and str(year))
+    read, kept = scanned.get["records"], table.read().where(F.lit(year is None) | (F.col("year") == year)).count()
     log.info("Stored %d of the %d records of %s in %s", kept, read, source, target)
-    return small_frame(spark, [(read, kept, read - kept)], _REPORT_SCHEMA)
+    return count_report(spark, read, kept)
 
 
 def load_days(
@@ -96,15 +130,13 @@ def load_days(
     return serve_requests(requests, list_archive(spark, source), source, archive, target)
 
 
-def serve_requests(
-    requests: DataFrame, listing: DataFrame, source: str, archive: str, target: str, *, multiline: bool = False
-) -> DataFrame:
+def serve_requests(requests: DataFrame, listing: DataFrame, source: str, archive: str, target: str) -> DataFrame:
     """Serve daily load requests and report each one's ``action`` and the day's ``stored_records`` after it.
 
-    A requested file is validated by ``listing`` and by its header, landed from ``source`` in the raw folder of
-    its year below ``archive``, cleaned, and stored as its day in the table at ``target``. A file that is
-    ``missing``, ``empty`` or has a ``bad_header`` changes nothing and stops no other request. All days share
-    one scan and one write, since loading a file several times ends as loading it once does.
+    A requested file is validated by ``listing``, by its header and by unpacking it, landed from ``source`` in the raw
+    folder of its year below ``archive``, cleaned, and stored as its day in the table at ``target``. A file that is
+    ``missing``, ``empty``, ``damaged`` or has a ``bad_header`` changes nothing and stops no other request. All days
+    share one scan and one write, since loading a file several times ends as loading it once does.
     """
     spark = requests.sparkSession
     table = history_table(spark, target)
@@ -115,23 +147,25 @@ def serve_requests(
     first_write = F.min(F.when(writes, F.col("request_id"))).alias("first_write")
     # One row for each requested file of the archive, however many requests there are.
     wanted = decided.where(valid).groupBy("file_path", *DAY).agg(first_write).collect()
-    bad = with_bad_header(spark, source, [day.file_path for day in wanted if day.first_write is not None])
-    to_write = [day for day in wanted if day.first_write is not None and day.file_path not in bad]
+    asked = {day.file_path for day in wanted if day.first_write is not None}
+    bad = with_bad_header(spark, source, sorted(asked))
+    damaged = copy_files(spark, source, archive, sorted(asked.difference(bad)))
+    paths = sorted(asked.difference(bad, damaged))
+    to_write = [day for day in wanted if day.file_path in paths]
 
     before = _record_counts(table, wanted)
-    paths = sorted(day.file_path for day in to_write)
-    copy_files(spark, source, archive, paths)
-    clean = clean_positions(read_positions_csv(spark, archive, paths, multiline=multiline))
-    table.replace(_with_day_of_file(clean, paths), [_partition(day) for day in to_write], gather=False)
+    clean = _with_day_of_file(clean_positions(read_positions_csv(spark, archive, paths)), dict(zip(paths, paths)))
+    table.replace(clean, [_partition(day) for day in to_write], gather=False)
     after = _record_counts(table, to_write)
 
     outcomes = ((day.file_path, day.first_write, before[_partition(day)], after[_partition(day)]) for day in wanted)
     counts = small_frame(spark, outcomes, "file_path string, first_write bigint, before bigint, after bigint")
     records = F.when(F.col("request_id") >= F.col("first_write"), F.col("after")).otherwise(F.col("before"))
+    fault = F.when(F.col("file_path").isin(bad), "bad_header").when(F.col("file_path").isin(damaged), "damaged")
     return decided.join(counts, "file_path", "left").select(
         "request_id",
         "file_path",
-        F.when(F.col("file_path").isin(bad), "bad_header").otherwise(F.col("action")).alias("action"),
+        F.coalesce(fault, "action").alias("action"),
         F.coalesce(records, F.lit(0)).alias("stored_records"),
     )
 
@@ -145,7 +179,8 @@ def _record_counts(table: PartitionedTable, days: Sequence[Row]) -> Counter[Part
     return Counter({_partition(day): day["count"] for day in counts.collect()})
 
 
-def _with_day_of_file(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """``with_day`` for the rows of known files, with each name taken apart once instead of once for every row."""
-    days = with_day(small_frame(rows.sparkSession, [(path,) for path in paths], "file_path string"))
-    return lookup_join(rows, days, ["file_path"], "left").select(rows["*"], *DAY)
+def _with_day_of_file(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Give known files their ``names`` and add their day, with each name taken apart once instead of for every row."""
+    days = with_day(small_frame(rows.sparkSession, names.items(), "`read from` string, file_path string"))
+    read = rows.withColumnRenamed("file_path", "read from")
+    return lookup_join(read, days, ["read from"], "left").drop("read from")

@@ -178,6 +178,15 @@ def with_earlier_max(rows: DataFrame, ordering: Ordering, column: str, name: str
     return joined.withColumn(name, F.greatest(in_block, "_peak")).drop("_peak")
 
 
+def with_running_sum(rows: DataFrame, ordering: Ordering, column: str, name: str) -> DataFrame:
+    """Add the sum of ``column`` over the key's rows up to and including this one. ``rows`` is read twice."""
+    keys, by, block = ordering.keys, ordering.by, ordering.block
+    blocks = rows.groupBy(*keys, block).agg(F.min(by).alias(by), F.sum(column).alias("_sum"))
+    earlier = F.coalesce(F.sum("_sum").over(_before(ordering.across_blocks())), F.lit(0))
+    joined = rows.join(blocks.select(*keys, block, earlier.alias("_sum")).hint("merge"), [*keys, block])
+    return joined.withColumn(name, F.col("_sum") + F.sum(column).over(_so_far(ordering.in_block()))).drop("_sum")
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

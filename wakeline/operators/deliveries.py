@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.archive_names import stored_name
 from wakeline.functions.logic import all_of
 from wakeline.operators.cleaning import cast_positions, is_complete
 from wakeline.operators.core.columns import with_columns_once
@@ -32,9 +33,12 @@ def split_line(line: Column) -> Column:
 def parse_deliveries(lines: DataFrame) -> DataFrame:
     """Every line below a header with its ``outcome``, its ``line_text`` and, if it is loaded, its typed fields.
 
+    ``extras`` maps the other names in a loaded line's header to their text, or to null for an empty field.
     Each line is parsed where it lies. Only the positions of the columns are looked up for its delivery.
     """
     names = F.col("names")
+    numbered = F.transform(names, lambda name, place: F.struct(name.alias("name"), place.alias("place")))
+    unknown = F.filter(numbered, lambda column: ~column["name"].isin("", *ARCHIVE_COLUMNS))
     layouts = (
         with_columns_once(lines.where(F.col("line_no") == 1), {"names": split_line(F.col("line_text"))})
         .where(all_of(F.array_contains(names, name) for name in NUMERIC_COLUMNS))
@@ -43,6 +47,7 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
             "delivery_id",
             F.size(names).alias("field_count"),
             F.array(*((F.array_position(names, name) - 1).cast("int") for name in ARCHIVE_COLUMNS)).alias("places"),
+            F.map_from_entries(unknown).alias("extra_places"),
         )
     )
     body = lookup_join(lines.where(F.col("line_no") != 1), layouts, ["delivery_id"], "left")
@@ -58,8 +63,9 @@ def parse_deliveries(lines: DataFrame) -> DataFrame:
         .when(~is_complete(), "incomplete")
         .otherwise(LOADED)
     )
-    judged = cast_positions(split.withColumns(texts)).withColumn("outcome", outcome)
-    fields = (F.when(F.col("outcome") == LOADED, F.col(name)).alias(name) for name in ARCHIVE_COLUMNS)
+    extras = F.transform_values("extra_places", lambda _, place: F.nullif(F.get("fields", place), F.lit("")))
+    judged = cast_positions(split.withColumns(texts)).withColumns({"outcome": outcome, "extras": extras})
+    fields = (F.when(F.col("outcome") == LOADED, F.col(name)).alias(name) for name in (*ARCHIVE_COLUMNS, "extras"))
     return judged.select(*LINE_ORIGIN, "outcome", *fields, "line_text")
 
 
@@ -68,6 +74,13 @@ def loaded_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("outcome") == LOADED).drop("outcome", "line_text")
 
 
+def with_extra_columns(loaded: DataFrame) -> DataFrame:
+    """The loaded lines with a column for each name in any line's ``extras``, as the history table stores it."""
+    names = sorted(name for (name,) in loaded.select(F.explode(F.map_keys("extras"))).distinct().collect())
+    extras = (F.col("extras")[F.lit(name)].alias(stored_name(name)) for name in names)
+    return loaded.select(*loaded.drop("extras").columns, *extras)
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """All other lines, with their origin, outcome and text."""
     return parsed.where(F.col("outcome") != LOADED).select(*LINE_ORIGIN, "outcome", "line_text")

@@ -6,78 +6,78 @@ from pyspark.sql import functions as F
 from wakeline.operators import emissions, encounters, similarity, traffic, vessels
 from wakeline.operators.cleaning import ALL
 from wakeline.operators.core.spatial import MAP_CELL
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.tables import write_table
 
 
-def vessel_registry(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_registry(spark: SparkSession, folder: Folder) -> DataFrame:
     """The stored vessel table: each vessel's latest known name, identifiers, type and length."""
     return write_table(vessels.vessel_registry(Inputs(spark, folder).clean()), scratch_path(spark, "vessels"))
 
 
-def vessel_name_history(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_name_history(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's names with their periods of validity."""
     return vessels.name_history(Inputs(spark, folder).clean())
 
 
-def identifier_checks(spark: SparkSession, folder: str) -> DataFrame:
+def identifier_checks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether radio ids and hull numbers are valid, and which hulls sail under several ids."""
     return vessels.identifier_checks(Inputs(spark, folder).clean())
 
 
-def vessel_encounters(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_encounters(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pairs of vessels that stayed close together at sea for hours, as in transfers or tows."""
     inputs = Inputs(spark, folder)
     return encounters.vessel_encounters(inputs.fixes(), inputs.table("ports"))
 
 
-def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
+def encounter_groups(spark: SparkSession, folder: Folder) -> DataFrame:
     """The networks of vessels that encounters link."""
     return encounters.encounter_groups(vessel_encounters(spark, folder))
 
 
-def collision_risk(spark: SparkSession, folder: str) -> DataFrame:
+def collision_risk(spark: SparkSession, folder: Folder) -> DataFrame:
     """Near misses, by the closest point of approach between moving vessels."""
     return encounters.collision_risk(Inputs(spark, folder).fixes())
 
 
-def similar_routes(spark: SparkSession, folder: str) -> DataFrame:
+def similar_routes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pairs of vessels that sail nearly the same waters."""
     return similarity.similar_routes(Inputs(spark, folder).fixes())
 
 
-def traffic_density_grid(spark: SparkSession, folder: str) -> DataFrame:
+def traffic_density_grid(spark: SparkSession, folder: Folder) -> DataFrame:
     """Density maps at three zoom levels: fixes, vessels and vessel hours per cell."""
     return traffic.density_grid(Inputs(spark, folder).fixes())
 
 
-def course_flow_field(spark: SparkSession, folder: str) -> DataFrame:
+def course_flow_field(spark: SparkSession, folder: Folder) -> DataFrame:
     """The prevailing directions and speeds of traffic in each cell."""
     return traffic.flow_field(Inputs(spark, folder).fixes())
 
 
-def fleet_mix_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_mix_rollup(spark: SparkSession, folder: Folder) -> DataFrame:
     """Traffic by day, vessel class and size, with all subtotals."""
     inputs = Inputs(spark, folder)
     return traffic.fleet_mix(inputs.fixes(), vessels.vessel_registry(inputs.clean()))
 
 
-def approx_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_speed_quantiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Estimates of typical and extreme sailing speeds per vessel class and sea area."""
     inputs = Inputs(spark, folder)
     classes = vessels.vessel_registry(inputs.clean()).select("mmsi", "vessel_class")
     return traffic.speed_quantiles(inputs.fixes(), materialize(classes))
 
 
-def approx_distinct_vessels(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_vessels(spark: SparkSession, folder: Folder) -> DataFrame:
     """Distinct vessels per cell, for each day and for ``ALL`` days, estimated from stored sketches alone."""
     sketches = write_table(traffic.vessel_sketches(Inputs(spark, folder).fixes()), scratch_path(spark, "sketches"))
     periods = sketches.withColumn("fix_day", F.explode(F.array(F.col("fix_day").cast("string"), F.lit(ALL))))
     return traffic.estimate_vessels(periods, [*MAP_CELL, "fix_day"])
 
 
-def emission_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def emission_inventory(spark: SparkSession, folder: Folder) -> DataFrame:
     """Estimated fuel use and exhaust per vessel, day and cell of an eighth of a degree."""
     inputs = Inputs(spark, folder)
     sizes = vessels.vessel_registry(inputs.clean()).select("mmsi", "vessel_class", "length")

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.concurrency import side_by_side
-from wakeline.jobs.deliveries import load_deliveries, reload_days, upsert_fixes
+from wakeline.jobs import port_tables
+from wakeline.jobs.deliveries import load_deliveries, rebuild_year, reload_days, upsert_fixes
 from wakeline.jobs.fix_tables import build_fix_table, fix_table
-from wakeline.jobs.history import history_table, with_day
+from wakeline.jobs.history import KNOWN_COLUMNS, history_table, read_history, with_day
 from wakeline.operators import quality, status
 from wakeline.operators.archive import POLICY_ACTIONS, audit_archive
 from wakeline.operators.cleaning import cleaning_report
 from wakeline.operators.deliveries import LINE_ORIGIN, LOADED, loaded_lines, parse_deliveries
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.schemas import ARCHIVE_COLUMNS, FIX_KEY, MEASURES
 from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.transfer import copy_folder
@@ -22,7 +23,7 @@ from wakeline.sources.transfer import copy_folder
 
 def archive_audit(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     first_day: datetime.date = datetime.date(2023, 1, 1),
     last_day: datetime.date = datetime.date(2024, 1, 7),
 ) -> DataFrame:
@@ -30,47 +31,47 @@ def archive_audit(
     return audit_archive(Inputs(spark, folder).table("archive_files"), first_day, last_day)
 
 
-def history_cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+def history_cleaning_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many rows cleaning reads, keeps and removes, per daily file and overall."""
     return cleaning_report(Inputs(spark, folder).table("position_reports"))
 
 
-def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, folder: Folder) -> DataFrame:
     """The type that each file's values give each column, and where the files disagree."""
     return quality.infer_column_types(Inputs(spark, folder).table("position_reports"))
 
 
-def position_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+def position_quality_rules(spark: SparkSession, folder: Folder) -> DataFrame:
     """The share of each daily file's rows that breaks each quality rule."""
     return quality.score_files(Inputs(spark, folder).table("position_reports"))
 
 
-def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def column_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Missing and distinct values, lengths and the commonest value of each raw column."""
     return quality.column_profile(Inputs(spark, folder).table("position_reports"))
 
 
-def duplicate_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_report_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Reports that arrived more than once, as harmless repeats or as conflicting positions."""
     return quality.duplicate_reports(Inputs(spark, folder).clean())
 
 
-def late_report_audit(spark: SparkSession, folder: str) -> DataFrame:
+def late_report_audit(spark: SparkSession, folder: Folder) -> DataFrame:
     """Which days each file has reports for, and so how long to wait before a day's results are final."""
     return quality.days_in_files(Inputs(spark, folder).clean())
 
 
-def clock_rollover_repair(spark: SparkSession, folder: str) -> DataFrame:
+def clock_rollover_repair(spark: SparkSession, folder: Folder) -> DataFrame:
     """Reports that a GPS week rollover dated nearly twenty years early, with the time they really belong to."""
     return quality.repair_rollovers(Inputs(spark, folder).clean())
 
 
-def status_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def status_conflicts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Vessel days whose declared status contradicts the speed, and so should not be trusted as a label."""
     return status.status_conflicts(Inputs(spark, folder).clean())
 
 
-def delivery_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_csv_load(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every delivered line with its outcome, as stored by ``load_deliveries`` in its two tables."""
     root = scratch_path(spark, "deliveries")
     lines = Inputs(spark, folder).table("delivery_lines")
@@ -79,7 +80,7 @@ def delivery_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return both.select(*LINE_ORIGIN, "outcome", *ARCHIVE_COLUMNS)
 
 
-def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
+def delivery_day_reload(spark: SparkSession, folder: Folder) -> DataFrame:
     """What ``reload_days`` makes of the history table under each policy, day by day.
 
     Each policy is tried on a copy of the table, so the three outcomes can be compared before one is chosen.
@@ -92,8 +93,7 @@ def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
 
     def outcome(policy: str) -> DataFrame:
         actions = reload_days(loaded, tables[policy].path, policy)
-        counts = F.count("*").alias("records"), F.count_distinct("mmsi").alias("vessels")
-        days = tables[policy].read().groupBy("file_path").agg(*counts)
+        days = _day_sizes(tables[policy].read())
         action = F.coalesce("action", F.lit("untouched")).alias("action")
         return days.join(actions, "file_path", "left").select(
             F.lit(policy).alias("policy"), "file_path", action, "records", "vessels"
@@ -103,7 +103,33 @@ def delivery_day_reload(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), outcomes)
 
 
-def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def history_year_rebuild(spark: SparkSession, folder: Folder, year: int = 2024) -> DataFrame:
+    """What ``rebuild_year`` makes of each day of the history table when the deliveries replace one year."""
+    inputs, table = Inputs(spark, folder), history_table(spark, scratch_path(spark, "history"))
+    table.overwrite(with_day(inputs.clean()))
+    before = materialize(table.read().groupBy("file_path").agg(F.count("*").alias("records_before")))
+    rebuild_year(inputs.table("delivery_lines"), table.path, year)
+    days = with_day(before.join(_day_sizes(table.read()), "file_path", "full").fillna(0))
+    action = F.when(F.col("year") != year, "untouched").when(F.col("records") > 0, "rebuilt").otherwise("removed")
+    return days.select("file_path", action.alias("action"), "records_before", "records", "vessels")
+
+
+def history_extra_columns(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The delivered rows as ``read_history`` shows them, with the columns that only some files had as two arrays."""
+    path = scratch_path(spark, "history")
+    reload_days(_loaded(Inputs(spark, folder)), path)
+    stored = read_history(spark, path)
+    names = stored.columns[len(KNOWN_COLUMNS) :]
+    places = [f"extra_{place}" for place in range(len(names))]
+    return stored.toDF(*KNOWN_COLUMNS, *places).select(
+        *LINE_ORIGIN,
+        *ARCHIVE_COLUMNS,
+        F.lit(names).cast("array<string>").alias("extra_names"),
+        F.array(*places).cast("array<string>").alias("extra_values"),
+    )
+
+
+def delivery_upsert(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fix table after ``upsert_fixes`` has merged the deliveries, with what happened to each fix."""
     inputs, path = Inputs(spark, folder), scratch_path(spark, "fixes")
     _, loaded = side_by_side(spark, lambda: build_fix_table(inputs.clean(), path), lambda: _loaded(inputs))
@@ -112,5 +138,21 @@ def delivery_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*FIX_KEY, *MEASURES, F.coalesce("change_kind", F.lit("unchanged")).alias("change_kind"))
 
 
+def nightly_analytics_refresh(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Every port call before or after ``refresh_port_tables`` has taken in the deliveries, and what happened to it."""
+    inputs, root = Inputs(spark, folder), scratch_path(spark, "nightly")
+    fixes, ports, tables = f"{root}/fixes", inputs.table("ports"), port_tables.PortTables(spark, root)
+    stored, loaded = side_by_side(spark, lambda: build_fix_table(inputs.clean(), fixes), lambda: _loaded(inputs))
+    port_tables.build_port_tables(stored, ports, tables)
+    changes = port_tables.refresh_port_tables(loaded, fixes, ports, tables)
+    key = list(port_tables.CALL_KEY)
+    calls = tables.with_voyage(tables.calls.read().drop("day")).join(changes.select(*key, "change_kind"), key, "left")
+    return calls.fillna({"change_kind": "unchanged"}).unionByName(changes.where("change_kind = 'deleted'"))
+
+
+def _day_sizes(history: DataFrame) -> DataFrame:
+    return history.groupBy("file_path").agg(F.count("*").alias("records"), F.count_distinct("mmsi").alias("vessels"))
+
+
 def _loaded(inputs: Inputs) -> DataFrame:
     return materialize(loaded_lines(parse_deliveries(inputs.table("delivery_lines"))))

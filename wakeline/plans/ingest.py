@@ -7,8 +7,9 @@ from wakeline.operators import feed, log_health
 from wakeline.operators.boxes import Box, route_to_subscribers
 from wakeline.operators.events import Mode, latest_events, published_events, register_view
 from wakeline.operators.vessels import vessel_registry
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.schemas import ORIGIN
+from wakeline.sources.files import make_folder
 from wakeline.sources.scratch import materialize, scratch_path
 from wakeline.sources.topics import FolderTopic, Topic
 from wakeline.streaming.ingest import EventLake, start_enrichment, start_ingest, start_recovery
@@ -19,41 +20,41 @@ from wakeline.streaming.runner import UNTIL_CAUGHT_UP, drain
 SUBSCRIBED_AREA = Box(min_latitude=-10, max_latitude=60, min_longitude=-30, max_longitude=60)
 
 
-def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, folder: Folder) -> DataFrame:
     """The events that ``start_ingest`` stores in lenient mode: every record with content."""
     return _ingested(spark, Inputs(spark, folder).event_log(), "lenient").read("accepted")
 
 
-def stream_ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_rejects(spark: SparkSession, folder: Folder) -> DataFrame:
     """The dead letters of lenient mode: the records without content."""
     return _ingested(spark, Inputs(spark, folder).event_log(), "lenient").read("rejected").drop("reason")
 
 
-def stream_ingest_validated(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_validated(spark: SparkSession, folder: Folder) -> DataFrame:
     """The events that ``start_ingest`` stores in strict mode: the well-formed and complete ones."""
     return _ingested(spark, Inputs(spark, folder).event_log(), "strict").read("accepted")
 
 
-def stream_ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_quarantine(spark: SparkSession, folder: Folder) -> DataFrame:
     """The records that strict mode sets aside, each with its text and the reason."""
     return _ingested(spark, Inputs(spark, folder).event_log(), "strict").read("rejected")
 
 
-def latest_events_view(spark: SparkSession, folder: str) -> DataFrame:
+def latest_events_view(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ten newest rows of the SQL view ``ais``, after a replay that takes logging as processing time."""
     lake = _ingested(spark, Inputs(spark, folder).event_log(), "lenient", now=F.col("logged_at"))
     register_view(lake.read("accepted"), "ais")
     return latest_events(spark.table("ais"))
 
 
-def reject_reprocessing(spark: SparkSession, folder: str) -> DataFrame:
+def reject_reprocessing(spark: SparkSession, folder: Folder) -> DataFrame:
     """The events that ``start_recovery`` wins back from the quarantine."""
     lake = _ingested(spark, Inputs(spark, folder).event_log(), "strict")
     drain(start_recovery(lake, UNTIL_CAUGHT_UP))
     return lake.read("recovered")
 
 
-def stream_vessel_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+def stream_vessel_enrichment(spark: SparkSession, folder: Folder) -> DataFrame:
     """The valid events as ``start_enrichment`` stores them, with the name and class known from history."""
     inputs, lake = Inputs(spark, folder), EventLake(spark, scratch_path(spark, "lake"))
     registry = materialize(vessel_registry(inputs.clean()))
@@ -61,23 +62,23 @@ def stream_vessel_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read("enriched")
 
 
-def log_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def log_offset_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ranges of offsets that reached neither of the ingest job's two tables."""
     lake = _ingested(spark, Inputs(spark, folder).event_log(), "lenient")
     return log_health.offset_gaps(lake.read("accepted").select(*ORIGIN).union(lake.read("rejected").select(*ORIGIN)))
 
 
-def ingest_lateness(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_lateness(spark: SparkSession, folder: Folder) -> DataFrame:
     """How late and how disordered valid events reach the log, per partition and hour."""
     return log_health.lateness(Inputs(spark, folder).valid_events())
 
 
-def feed_publish(spark: SparkSession, folder: str) -> DataFrame:
+def feed_publish(spark: SparkSession, folder: Folder) -> DataFrame:
     """The events that ``start_feed_publisher`` makes of the feed, as a consumer of the topic sees them."""
     return published_events(_published(Inputs(spark, folder), scratch_path(spark, "feed")).read(spark))
 
 
-def feed_error_report(spark: SparkSession, folder: str) -> DataFrame:
+def feed_error_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """What the publisher skipped in each hour, with the feed's own error texts, to tell why reports are missing."""
     root = scratch_path(spark, "feed")
     _published(Inputs(spark, folder), root)
@@ -85,31 +86,31 @@ def feed_error_report(spark: SparkSession, folder: str) -> DataFrame:
     return skipped.groupBy("hour_start", "outcome", "message_type", "error").agg(F.sum("messages").alias("messages"))
 
 
-def feed_to_lake(spark: SparkSession, folder: str, area: Box = SUBSCRIBED_AREA) -> DataFrame:
+def feed_to_lake(spark: SparkSession, folder: Folder, area: Box = SUBSCRIBED_AREA) -> DataFrame:
     """The whole live path: the feed's reports inside ``area``, published, ingested and read from the lake."""
     topic = _published(Inputs(spark, folder), scratch_path(spark, "feed"), [area])
     return _ingested(spark, topic, "lenient").read("accepted")
 
 
-def history_backfill_publish(spark: SparkSession, folder: str) -> DataFrame:
+def history_backfill_publish(spark: SparkSession, folder: Folder) -> DataFrame:
     """The events that ``backfill`` makes of history's fixes, as a consumer of the topic sees them."""
     topic = FolderTopic(scratch_path(spark, "topic"))
     backfill(Inputs(spark, folder).fixes(), topic, "history")
     return published_events(topic.read(spark))
 
 
-def subscription_box_filter(spark: SparkSession, folder: str) -> DataFrame:
+def subscription_box_filter(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each live event once for every subscriber who asked for an area that holds it."""
     inputs = Inputs(spark, folder)
     return route_to_subscribers(feed.normalize_feed(inputs.table("feed_messages")), inputs.table("subscription_boxes"))
 
 
-def feed_message_triage(spark: SparkSession, folder: str) -> DataFrame:
+def feed_message_triage(spark: SparkSession, folder: Folder) -> DataFrame:
     """What became of the feed's messages, counted per hour, outcome and type."""
     return feed.triage(feed.parse_messages(Inputs(spark, folder).table("feed_messages")))
 
 
-def feed_outages(spark: SparkSession, folder: str) -> DataFrame:
+def feed_outages(spark: SparkSession, folder: Folder) -> DataFrame:
     """The periods of over two minutes in which the feed brought no position report."""
     return feed.outages(feed.parse_messages(Inputs(spark, folder).table("feed_messages")))
 
@@ -122,5 +123,6 @@ def _ingested(spark: SparkSession, source: Topic, mode: Mode, now: Column | None
 
 def _published(inputs: Inputs, root: str, boxes: list[Box] | None = None) -> FolderTopic:
     topic = FolderTopic(f"{root}/topic")
+    make_folder(inputs.spark, topic.path)
     drain(start_feed_publisher(inputs.feed_stream(), topic, root, boxes, UNTIL_CAUGHT_UP))
     return topic

@@ -1,12 +1,10 @@
-"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``.
+"""A folder of input tables, each a Parquet file or folder called ``<table>.parquet``."""
 
-Most analyses start from the fixes. If the folder holds them as ``track_fixes.parquet``, as ``build_fix_table``
-writes them, they are read from there, which saves every query the parsing of the archive and one shuffle.
-"""
-
-from dataclasses import dataclass
+import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.jobs.fix_tables import fix_table
 from wakeline.operators.cleaning import clean_positions
@@ -14,7 +12,7 @@ from wakeline.operators.events import valid_events
 from wakeline.operators.fixes import track_fixes
 from wakeline.schemas import FEED_SCHEMA, RAW_SCHEMA, REQUEST_SCHEMA
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import PartitionedTable, read_table
+from wakeline.sources.tables import read_table
 from wakeline.sources.topics import FolderTopic, read_feed_stream
 
 SCHEMAS = {
@@ -34,12 +32,25 @@ SCHEMAS = {
 }
 
 
-@dataclass(frozen=True)
+class WithFixTable(NamedTuple):
+    """A folder of input tables, and a table from ``build_fix_table`` to take the fixes from.
+
+    That saves a query the parsing of the archive and one shuffle. It is for the caller to keep the table current.
+    """
+
+    folder: str
+    fixes: str
+
+
+Folder = str | WithFixTable
+
+
 class Inputs:
     """The tables in ``folder`` and the first steps that many queries take from them."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: Folder) -> None:
+        self.spark = spark
+        self.folder, self._fix_table = folder if isinstance(folder, WithFixTable) else (folder, None)
 
     def table(self, name: str) -> DataFrame:
         """The columns of an input table that the queries use."""
@@ -67,15 +78,20 @@ class Inputs:
 
     def fixes(self) -> DataFrame:
         """The fixes in the archive, for a plan that reads them once."""
-        built = self._fix_table()
-        return built.read() if built.exists() else track_fixes(self.clean())
+        if self._fix_table:
+            return read_table(self.spark, self._fix_table, fix_table(self.spark, self._fix_table).schema)
+        return track_fixes(self.clean())
+
+    def fixes_between(self, first_day: datetime.date, last_day: datetime.date) -> DataFrame:
+        """The fixes of some days. Readable times sort as text, so the range reaches the scan of the raw rows."""
+        if self._fix_table:
+            return self.fixes().where(F.col("fix_day").between(first_day, last_day))
+        in_period = F.col("base_date_time").between(f"{first_day} 00:00:00", f"{last_day} 23:59:59")
+        return track_fixes(clean_positions(self.table("position_reports").where(in_period)))
 
     def stored_fixes(self) -> DataFrame:
         """The fixes in the archive, in a table, for a plan that reads them several times."""
-        return self.fixes() if self._fix_table().exists() else materialize(self.fixes())
-
-    def _fix_table(self) -> PartitionedTable:
-        return fix_table(self.spark, self._path("track_fixes"))
+        return self.fixes() if self._fix_table else materialize(self.fixes())
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

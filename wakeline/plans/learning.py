@@ -17,7 +17,7 @@ from wakeline.operators.port_calls import ROUTE, passages, port_calls, port_voya
 from wakeline.operators.status import fishing_declarations
 from wakeline.operators.tracks import daily_summary
 from wakeline.operators.vessels import vessel_registry
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.schemas import FIX_KEY, MEASURES
 from wakeline.sources import files
 from wakeline.sources.scratch import materialize, scratch_path
@@ -59,7 +59,7 @@ class Study:
 FROM_SCRATCH = Study()
 
 
-def vessel_class_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def vessel_class_model(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """Each vessel's declared class and the one its movement suggests. Held-out vessels are not learned from."""
     inputs = Inputs(spark, folder)
     classes = vessel_registry(inputs.clean()).select("mmsi", "vessel_class")
@@ -70,7 +70,7 @@ def vessel_class_model(spark: SparkSession, folder: str, study: Study = FROM_SCR
     return vessel_class.predict(vessels, model).select("mmsi", "vessel_class", "held_out", "predicted_class")
 
 
-def fishing_activity_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def fishing_activity_model(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later fix of a fishing vessel, whether it declared fishing and the chance that it was."""
     clean = Inputs(spark, folder).clean()
     fleet = materialize(vessel_registry(clean).where(F.col("vessel_class") == "fishing").select("mmsi"))
@@ -81,7 +81,7 @@ def fishing_activity_model(spark: SparkSession, folder: str, study: Study = FROM
     return fishing.predict(study.later(features, "fix_time"), model).select(*FIX_KEY, "declared", "probability")
 
 
-def position_forecast(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def position_forecast(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later fix under way, the position expected about half an hour ahead and how far off that was."""
     cases = materialize(forecast.forecast_cases(Inputs(spark, folder).fixes()))
     model = study.fit(forecast.train, study.earlier(cases, "target_time"))
@@ -94,7 +94,7 @@ def position_forecast(spark: SparkSession, folder: str, study: Study = FROM_SCRA
     )
 
 
-def arrival_time_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def arrival_time_model(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each fix of a later voyage, the actual and the predicted hours to the destination."""
     inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
@@ -104,7 +104,7 @@ def arrival_time_model(spark: SparkSession, folder: str, study: Study = FROM_SCR
     return predicted.select(*FIX_KEY, "destination_id", "actual_hours", "predicted_hours")
 
 
-def next_port_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def next_port_model(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """For each later voyage, its true destination and the one predicted on departure."""
     inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
@@ -114,14 +114,14 @@ def next_port_model(spark: SparkSession, folder: str, study: Study = FROM_SCRATC
     return predicted.select("mmsi", "departure", *ROUTE, "predicted_id")
 
 
-def behaviour_clusters(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def behaviour_clusters(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """Each vessel day's pattern of operation, one of six."""
     days = behaviour.telling_days(daily_summary(Inputs(spark, folder).fixes()))
     days = materialize(days.select(*VESSEL_DAY, *behaviour.FEATURES))
     return behaviour.predict(days, study.fit(behaviour.train, days)).select(*VESSEL_DAY, "cluster_no")
 
 
-def movement_anomaly_scores(spark: SparkSession, folder: str, study: Study = FROM_SCRATCH) -> DataFrame:
+def movement_anomaly_scores(spark: SparkSession, folder: Folder, study: Study = FROM_SCRATCH) -> DataFrame:
     """How unusual each later movement is for its sea cell."""
     fixes = Inputs(spark, folder).stored_fixes()
     model = study.fit(normal_movement.train, study.earlier(fixes, "fix_time"))

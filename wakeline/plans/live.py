@@ -5,76 +5,76 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.schemas import FIX_KEY, MOTION
 from wakeline.sources.scratch import scratch_path
 from wakeline.streaming import feed_match, live_fixes, live_views, monitors
 from wakeline.streaming.runner import UNTIL_CAUGHT_UP, drain
 
 
-def stream_live_fixes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_fixes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One valid position per vessel and second, free of resent and conflicting events."""
     root = _run(spark, folder, live_fixes.start_live_fixes)
     return live_fixes.live_fix_table(spark, root).read().select(*FIX_KEY, *MOTION, "logged_at")
 
 
-def stream_latest_position(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_position(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's current position, which a late event never displaces."""
     root = _run(spark, folder, live_fixes.start_latest_positions)
     return live_fixes.latest_position_table(spark, root).read().select(*FIX_KEY, *MOTION, "first_time")
 
 
-def stream_window_traffic(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_traffic(spark: SparkSession, folder: Folder) -> DataFrame:
     """Fixes, vessels and mean speed per whole-degree cell, over an hour that slides by 15 minutes."""
     return _view(spark, folder, live_views.WindowTraffic)
 
 
-def stream_track_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_track_sessions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's sessions of reception without a break of over half an hour."""
     return _view(spark, folder, live_views.TrackSessions)
 
 
-def stream_geofence_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_geofence_transitions(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fixes at which vessels enter and leave sea zones."""
     zones = Inputs(spark, folder).table("sea_zones")
     return _view(spark, folder, partial(live_views.GeofenceTransitions, zones=zones))
 
 
-def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silence_alerts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Moving vessels that stopped reporting for over an hour, and when they returned if they did."""
     return _view(spark, folder, live_views.SilenceAlerts)
 
 
-def stream_proximity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_proximity_alerts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pairs of moving vessels that reported within a kilometre and two minutes of each other."""
     return _view(spark, folder, live_views.ProximityAlerts)
 
 
-def stream_reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+def stream_reject_rates(spark: SparkSession, folder: Folder) -> DataFrame:
     """The share of rejected records per hour and reason, with an alert for a faulty producer."""
     return monitors.reject_rate_table(spark, _run(spark, folder, monitors.start_reject_rates)).read().drop("day")
 
 
-def approx_heavy_senders(spark: SparkSession, folder: str) -> DataFrame:
+def approx_heavy_senders(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ids that send at least a quarter of a percent of a day's events, estimated in bounded memory."""
     senders = monitors.heavy_sender_table(spark, _run(spark, folder, monitors.start_heavy_senders))
     return senders.read().select("log_day", "mmsi", "records", "day_records")
 
 
-def stream_feed_log_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_log_match(spark: SparkSession, folder: Folder) -> DataFrame:
     """For each report on the feed, the log records of the same vessel within five seconds."""
     root = _run(spark, folder, partial(feed_match.start_feed_match, Inputs(spark, folder).feed_stream()))
-    return feed_match.feed_match_table(spark, root).read().drop("day")
+    return feed_match.feed_match_table(spark, root).read().drop("day", "hour")
 
 
-def _run(spark: SparkSession, folder: str, start: Callable, root: str | None = None) -> str:
+def _run(spark: SparkSession, folder: Folder, start: Callable, root: str | None = None) -> str:
     root = root or scratch_path(spark, "live")
     drain(start(Inputs(spark, folder).log_stream(root), root, trigger=UNTIL_CAUGHT_UP))
     return root
 
 
-def _view(spark: SparkSession, folder: str, make: Callable[[SparkSession, str], live_fixes.LiveView]) -> DataFrame:
+def _view(spark: SparkSession, folder: Folder, make: Callable[[SparkSession, str], live_fixes.LiveView]) -> DataFrame:
     root = scratch_path(spark, "live")
     view = make(spark, root)
     _run(spark, folder, partial(live_fixes.start_live_fixes, views=[view]), root)
-    return view.table.read().drop("day")
+    return view.table.read().drop(*view.table.partition_by)

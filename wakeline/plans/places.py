@@ -5,86 +5,87 @@ from pyspark.sql import functions as F
 
 from wakeline.operators import anchorages, anomalies, lanes, passage_lines, port_network, status, tracks, zones
 from wakeline.operators import port_calls as calls
+from wakeline.operators.gap_routes import impute_routes
 from wakeline.operators.port_lookup import with_nearest_port
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.schemas import FIX_KEY
 from wakeline.sources.scratch import materialize
 
 
-def nearest_port(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_port(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every fix with its nearest port and the distance to it."""
     inputs = Inputs(spark, folder)
     return with_nearest_port(inputs.stored_fixes(), inputs.table("ports")).select(*FIX_KEY, "port_id", "distance_km")
 
 
-def port_calls(spark: SparkSession, folder: str) -> DataFrame:
+def port_calls(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's stays in port, with arrival and departure."""
     inputs = Inputs(spark, folder)
     return calls.port_calls(inputs.fixes(), inputs.table("ports"))
 
 
-def port_voyages(spark: SparkSession, folder: str) -> DataFrame:
+def port_voyages(spark: SparkSession, folder: Folder) -> DataFrame:
     """The voyages from port to port, with duration and distance sailed."""
     inputs = Inputs(spark, folder)
     return calls.port_voyages(inputs.fixes(), inputs.table("ports"))
 
 
-def port_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
+def port_flow_matrix(spark: SparkSession, folder: Folder) -> DataFrame:
     """The origin-destination matrix of the ports, with typical passage times."""
     return calls.flow_matrix(materialize(port_voyages(spark, folder)))
 
 
-def voyage_deviations(spark: SparkSession, folder: str) -> DataFrame:
+def voyage_deviations(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each voyage against the usual time and distance of its route, to tell detours from delays."""
     return calls.against_route(materialize(port_voyages(spark, folder)))
 
 
-def port_daily_congestion(spark: SparkSession, folder: str) -> DataFrame:
+def port_daily_congestion(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each port's daily arrivals, departures, occupied hours and peak number of vessels."""
     return calls.daily_congestion(materialize(port_calls(spark, folder)))
 
 
-def port_waiting_times(spark: SparkSession, folder: str) -> DataFrame:
+def port_waiting_times(spark: SparkSession, folder: Folder) -> DataFrame:
     """The queue off each port, which occupancy does not show: how many of a day's arrivals waited, and how long."""
     inputs = Inputs(spark, folder)
     fixes, ports = inputs.stored_fixes(), inputs.table("ports")
     return calls.waiting_times(calls.port_calls(fixes, ports), tracks.vessel_stops(fixes), ports)
 
 
-def port_draft_changes(spark: SparkSession, folder: str) -> DataFrame:
+def port_draft_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Loading and discharging, inferred from the change of draft during each call."""
     return calls.draft_changes(Inputs(spark, folder).clean(), port_calls(spark, folder))
 
 
-def port_rank(spark: SparkSession, folder: str) -> DataFrame:
+def port_rank(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ports' importance in the network of voyages."""
     return port_network.rank_ports(calls.passages(port_calls(spark, folder)))
 
 
-def port_earliest_reach(spark: SparkSession, folder: str) -> DataFrame:
+def port_earliest_reach(spark: SparkSession, folder: Folder) -> DataFrame:
     """How soon cargo, pests or disease could pass from each port to others along actual voyages."""
     return port_network.earliest_reach(calls.passages(port_calls(spark, folder)))
 
 
-def anchorage_discovery(spark: SparkSession, folder: str) -> DataFrame:
+def anchorage_discovery(spark: SparkSession, folder: Folder) -> DataFrame:
     """The connected areas outside ports in which several vessels stopped."""
     inputs = Inputs(spark, folder)
     return anchorages.discover_anchorages(tracks.vessel_stops(inputs.fixes()), inputs.table("ports"))
 
 
-def zone_visits(spark: SparkSession, folder: str) -> DataFrame:
+def zone_visits(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's visits to sea zones, with the first and last time inside."""
     inputs = Inputs(spark, folder)
     return zones.zone_visits(inputs.fixes(), inputs.table("sea_zones"))
 
 
-def zone_speed_compliance(spark: SparkSession, folder: str) -> DataFrame:
+def zone_speed_compliance(spark: SparkSession, folder: Folder) -> DataFrame:
     """How each vessel kept to the speed limits of the zones that it passed through."""
     inputs = Inputs(spark, folder)
     return zones.speed_compliance(inputs.fixes(), inputs.table("sea_zones"))
 
 
-def protected_zone_fishing(spark: SparkSession, folder: str) -> DataFrame:
+def protected_zone_fishing(spark: SparkSession, folder: Folder) -> DataFrame:
     """Declared fishing inside protected zones, in hours per vessel and day, as leads for inspection."""
     inputs = Inputs(spark, folder)
     fishing = status.fishing_declarations(inputs.clean().where(F.col("status") == status.FISHING))
@@ -92,20 +93,19 @@ def protected_zone_fishing(spark: SparkSession, folder: str) -> DataFrame:
     return status.fishing_in_zones(inputs.fixes(), fishing, protected)
 
 
-def passage_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+def passage_line_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Daily transits in each direction across the counting lines."""
     inputs = Inputs(spark, folder)
     return passage_lines.line_crossings(inputs.fixes(), inputs.table("passage_lines"))
 
 
-def shipping_lane_network(spark: SparkSession, folder: str) -> DataFrame:
+def shipping_lane_network(spark: SparkSession, folder: Folder) -> DataFrame:
     """A routable network of waypoints and lanes, drawn from all tracks, as a list of directed edges."""
     inputs = Inputs(spark, folder)
-    return lanes.lane_network(inputs.fixes(), inputs.table("ports")).drop("only_mmsi")
+    return lanes.lane_network(inputs.fixes(), inputs.table("ports"))
 
 
-def gap_route_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """The likely path of each vessel that went dark under way, along the lanes that other vessels sailed."""
-    inputs = Inputs(spark, folder)
-    fixes = inputs.stored_fixes()
-    return lanes.impute_routes(anomalies.silences_under_way(fixes), lanes.lane_network(fixes, inputs.table("ports")))
+def gap_route_imputation(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The likely path of each vessel that went dark under way, from the way that another vessel sailed there."""
+    fixes = Inputs(spark, folder).stored_fixes()
+    return impute_routes(anomalies.silences_under_way(fixes), fixes)

@@ -1,12 +1,6 @@
-WITH split AS (
-    SELECT delivery_id, line_no, file_path, line_text,
-        CASE WHEN regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*|),)*') THEN list_transform(
-            regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",][^,]*|),', 1),
-            lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-        ) END AS fields
-    FROM delivery_lines
-), headers AS (
-    SELECT delivery_id, fields AS header FROM split
+-- uses: split_lines
+WITH headers AS (
+    SELECT delivery_id, fields AS header FROM split_lines
     WHERE line_no = 1 AND list_unique(fields) = len(fields)
         AND list_has_all(fields, ['mmsi', 'longitude', 'latitude', 'sog', 'cog', 'heading'])
 ), named AS (
@@ -15,7 +9,7 @@ WITH split AS (
          'call_sign', 'vessel_type', 'status', 'length', 'width', 'draft', 'cargo', 'transceiver'],
         lambda name: nullif(fields[list_position(header, name)], '')
     ) AS texts
-    FROM split LEFT JOIN headers USING (delivery_id)
+    FROM split_lines LEFT JOIN headers USING (delivery_id)
     WHERE line_no <> 1
 ), judged AS (
     SELECT *, try_cast(trunc(try_cast(texts[1] AS DECIMAL(38, 18))) AS BIGINT) AS id,

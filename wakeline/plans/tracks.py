@@ -8,63 +8,63 @@ from wakeline.jobs import exports
 from wakeline.jobs.fix_tables import build_fix_table, merge_positions
 from wakeline.operators import anomalies, shapes, tracks, transmitters
 from wakeline.operators.fixes import live_fixes, reconcile
-from wakeline.plans.inputs import Inputs
+from wakeline.plans.inputs import Folder, Inputs
 from wakeline.sources.scratch import scratch_path
 
 
-def track_fixes(spark: SparkSession, folder: str) -> DataFrame:
+def track_fixes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One valid, typed position per vessel and second, as stored by ``build_fix_table``."""
     return build_fix_table(Inputs(spark, folder).clean(), scratch_path(spark, "fixes")).drop("fix_day")
 
 
-def unified_positions(spark: SparkSession, folder: str) -> DataFrame:
+def unified_positions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Historical and live fixes without doubles, as stored by ``merge_positions``."""
     inputs, target = Inputs(spark, folder), scratch_path(spark, "unified")
     return merge_positions(spark, target, inputs.fixes(), live_fixes(inputs.valid_events())).drop("fix_day")
 
 
-def history_live_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def history_live_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """How well the archive and the live log cover and agree with each other, per vessel and day."""
     inputs = Inputs(spark, folder)
     return reconcile(inputs.fixes(), live_fixes(inputs.valid_events()))
 
 
-def track_legs(spark: SparkSession, folder: str) -> DataFrame:
+def track_legs(spark: SparkSession, folder: Folder) -> DataFrame:
     """Distance, duration and implied speed between each vessel's successive fixes."""
     return tracks.track_legs(Inputs(spark, folder).fixes())
 
 
-def vessel_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_daily_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's day: fixes, speeds, distance sailed and time moving."""
     return tracks.daily_summary(Inputs(spark, folder).fixes())
 
 
-def track_segments(spark: SparkSession, folder: str) -> DataFrame:
+def track_segments(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each vessel's continuous tracks, cut at silences and impossible jumps."""
     return tracks.track_segments(Inputs(spark, folder).fixes())
 
 
-def vessel_stops(spark: SparkSession, folder: str) -> DataFrame:
+def vessel_stops(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where and for how long vessels lay still, in port or at sea."""
     return tracks.vessel_stops(Inputs(spark, folder).fixes())
 
 
-def track_resample(spark: SparkSession, folder: str) -> DataFrame:
+def track_resample(spark: SparkSession, folder: Folder) -> DataFrame:
     """All tracks on a common ten-minute clock."""
     return tracks.resample(Inputs(spark, folder).fixes())
 
 
-def fleet_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def fleet_snapshots(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fleet at every full hour: each vessel's last known position and its age."""
     return tracks.fleet_snapshots(Inputs(spark, folder).fixes())
 
 
-def track_simplify(spark: SparkSession, folder: str) -> DataFrame:
+def track_simplify(spark: SparkSession, folder: Folder) -> DataFrame:
     """The fixes from which all others can be recovered within 100 metres."""
     return shapes.simplify_tracks(Inputs(spark, folder).fixes())
 
 
-def track_line_export(spark: SparkSession, folder: str) -> DataFrame:
+def track_line_export(spark: SparkSession, folder: Folder) -> DataFrame:
     """The continuous tracks as GeoJSON, read back from the files of ``export_track_lines``."""
     target = scratch_path(spark, "geojson")
     exports.export_track_lines(Inputs(spark, folder).fixes(), target)
@@ -73,41 +73,42 @@ def track_line_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def area_time_extract(
     spark: SparkSession,
-    folder: str,
+    folder: Folder,
     first_day: datetime.date = datetime.date(2024, 1, 1),
     last_day: datetime.date = datetime.date(2024, 1, 3),
 ) -> DataFrame:
     """The period's fixes in each subscriber's areas, read back from the files of ``export_extracts``."""
     inputs, target = Inputs(spark, folder), scratch_path(spark, "extracts")
-    exports.export_extracts(inputs.fixes(), inputs.table("subscription_boxes"), first_day, last_day, target)
+    fixes = inputs.fixes_between(first_day, last_day)
+    exports.export_extracts(fixes, inputs.table("subscription_boxes"), first_day, last_day, target)
     return exports.read_extracts(spark, target)
 
 
-def position_spikes(spark: SparkSession, folder: str) -> DataFrame:
+def position_spikes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Single fixes that leap off an otherwise possible track."""
     return anomalies.position_spikes(Inputs(spark, folder).fixes())
 
 
-def shared_identity_detection(spark: SparkSession, folder: str) -> DataFrame:
+def shared_identity_detection(spark: SparkSession, folder: Folder) -> DataFrame:
     """The ids and days on which several distant transmitters used one id."""
     return anomalies.shared_identities(Inputs(spark, folder).fixes())
 
 
-def shared_identity_split(spark: SparkSession, folder: str) -> DataFrame:
+def shared_identity_split(spark: SparkSession, folder: Folder) -> DataFrame:
     """The positions sent under shared ids, each assigned to one of the real transmitters."""
     return transmitters.split_shared_ids(Inputs(spark, folder).clean())
 
 
-def sensor_checks(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_checks(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether each vessel's reported speed, course and heading agree with its positions, to find faulty gear."""
     return anomalies.sensor_checks(Inputs(spark, folder).fixes())
 
 
-def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def reporting_gaps(spark: SparkSession, folder: Folder) -> DataFrame:
     """Vessels that went dark under way, and whether others nearby were still heard."""
     return anomalies.reporting_gaps(Inputs(spark, folder).stored_fixes())
 
 
-def coverage_drops(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_drops(spark: SparkSession, folder: Folder) -> DataFrame:
     """The areas and days in which reception collapsed."""
     return anomalies.coverage_drops(Inputs(spark, folder).fixes())

@@ -1,14 +1,15 @@
 """The raw archive: one CSV file with a header for each day, usually zstd-compressed."""
 
 import csv
+import io
 import logging
 import math
 import posixpath
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import compress
+from itertools import accumulate, compress, dropwhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wakeline.functions.archive_names import ARCHIVE_PATH, ARCHIVE_SUFFIX, DEFAULT_YEAR
+from wakeline.functions.archive_names import ARCHIVE_PATH, ARCHIVE_SUFFIX, DEFAULT_YEAR, stored_name
 from wakeline.schemas import ARCHIVE_COLUMNS, NUMERIC_COLUMNS, RAW_SCHEMA
 from wakeline.sources import files
 from wakeline.sources.tables import small_frame
@@ -26,10 +27,9 @@ log = logging.getLogger(__name__)
 # This much compressed CSV unpacks to about one of Spark's usual input partitions.
 COMPRESSED_BYTES_PER_TASK = 32 * 1024 * 1024
 
-# A zstd block holds at most 128 KiB, so this much of a file always yields its first line.
-_HEAD_BYTES = 160 * 1024
-_HEADER_BYTES = 16 * 1024
 _HEADER_READERS = 16
+# Spark's parser needs a limit on the fields of a line. Lines may have this many more than their header.
+_SURPLUS_FIELDS = 20_000
 
 
 class HeaderError(ValueError):
@@ -67,17 +67,16 @@ def daily_files(spark: SparkSession, source: str) -> tuple[str, list[str]]:
 
 def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """A file's column names in lower case, or none if it is empty. Raises ``HeaderError`` for a bad header."""
-    head = files.read_bytes(spark, path, _HEAD_BYTES)
-    if head and path.endswith(".zst"):
+    with files.open_file(spark, path) as stream:
+        unpacked = pa.CompressedInputStream(stream, "zstd") if path.endswith(".zst") else stream
+        lines = io.TextIOWrapper(unpacked, "utf-8-sig", "replace", newline="")
         try:
-            head = pa.CompressedInputStream(pa.BufferReader(head), "zstd").read(_HEADER_BYTES)
-        except OSError as error:
-            raise HeaderError(f"{path} cannot be unpacked: {error}") from error
-    lines = head.decode("utf-8-sig", "replace").strip().splitlines()
-    if not lines:
+            names = tuple(name.strip().lower() for name in next(csv.reader(dropwhile(str.isspace, lines)), ()))
+        except (OSError, csv.Error) as error:
+            raise HeaderError(f"{path} cannot be read: {error}") from error
+    if not names:
         log.warning("%s is empty", path)
         return ()
-    names = tuple(name.strip().lower() for name in next(csv.reader(lines)))
     if missing := [name for name in NUMERIC_COLUMNS if name not in names]:
         raise HeaderError(f"{path} has no column {', '.join(missing)}")
     if len(set(names)) < len(names):
@@ -86,14 +85,14 @@ def read_header(spark: SparkSession, path: str) -> tuple[str, ...]:
 
 
 def with_bad_header(spark: SparkSession, root: str, paths: Sequence[str]) -> list[str]:
-    """Those of the files below ``root`` that ``read_positions_csv`` would refuse. The reasons are logged."""
+    """Those of the files below ``root`` whose header unpacks but cannot be used. The reasons are logged."""
 
     def is_bad(path: str) -> bool:
         try:
             read_header(spark, f"{root}/{path}")
         except HeaderError as error:
             log.error("%s", error)
-            return True
+            return not isinstance(error.__cause__, OSError)
         return False
 
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
@@ -101,15 +100,15 @@ def with_bad_header(spark: SparkSession, root: str, paths: Sequence[str]) -> lis
 
 
 def read_positions_csv(
-    spark: SparkSession, root: str, paths: Sequence[str], *, infer: bool = False, multiline: bool = False
+    spark: SparkSession, root: str, paths: Sequence[str], *, infer: bool = False, multiline: bool = True
 ) -> DataFrame:
     """The rows of CSV files below ``root``, with all their columns and their relative ``file_path``.
 
     Spark binds CSV columns by position, so the files are grouped by header and each group is one scan.
-    Columns are text unless ``infer`` asks for a further pass that guesses their types. ``multiline`` allows
-    line breaks inside quotes, at the price that plain files can no longer be split among tasks.
+    Columns are text unless ``infer`` asks for a further pass that guesses their types. Quoted fields may hold
+    line breaks. Where none does, turning ``multiline`` off lets Spark split plain files among tasks.
 
-    A compressed file can only be read by one task. If it is more than a core's share of all the files, its
+    Any other file can only be read by one task. If it is more than a core's share of all the files, its
     rows are dealt out to several tasks for the work that follows. Other files are not shuffled.
     """
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
@@ -119,15 +118,16 @@ def read_positions_csv(
     groups = defaultdict(list)
     for path, header, size in zip(paths, headers, sizes, strict=True):
         if header:
-            layout = _Layout(header, path.count("/") + 1, path.endswith(".zst") and size > fair_share)
-            groups[layout].append(files.FileEntry(path, size))
+            oversized = (multiline or path.endswith(".zst")) and size > fair_share
+            groups[_Layout(header, path.count("/") + 1, oversized)].append(files.FileEntry(path, size))
 
     def scan(layout: _Layout) -> DataFrame:
-        schema = None if infer else StructType([StructField(name, StringType()) for name in layout.header])
+        schema = None if infer else StructType([StructField(stored_name(name), StringType()) for name in layout.header])
         reader = spark.read.options(header=True, escape='"', inferSchema=infer, multiLine=multiline)
+        reader = reader.option("maxColumns", len(layout.header) + _SURPLUS_FIELDS)
         rows = reader.csv([files.literal(f"{root}/{entry.file_path}") for entry in groups[layout]], schema)
         absent = {name: F.lit(None).cast("string") for name in ARCHIVE_COLUMNS if name not in layout.header}
-        rows = rows.withColumns({**absent, "file_path": _relative_path(layout.depth)})
+        rows = rows.withColumns({**absent, "file_path": _relative_path(layout.depth)}).drop("")
         return _dealt_out(rows, groups[layout]) if layout.oversized else rows
 
     if not groups:
@@ -150,6 +150,12 @@ def _relative_path(depth: int) -> Column:
 
 
 def _dealt_out(rows: DataFrame, entries: Sequence[files.FileEntry]) -> DataFrame:
+    """Give each file a range of tasks of its own."""
+
+    def of_file(numbers: Iterable[int]) -> Column:
+        paths = F.lit([entry.file_path for entry in entries])
+        return F.map_from_arrays(paths, F.lit(list(numbers)))[F.col("file_path")]
+
     tasks = [math.ceil(entry.size_bytes / COMPRESSED_BYTES_PER_TASK) for entry in entries]
-    shard = F.pmod(F.xxhash64(*ARCHIVE_COLUMNS), F.lit(max(tasks)))
-    return rows.repartition(sum(tasks), "file_path", shard)
+    task = of_file(accumulate(tasks[:-1], initial=0)) + F.pmod(F.hash(*ARCHIVE_COLUMNS), of_file(tasks))
+    return rows.repartitionById(sum(tasks), task)

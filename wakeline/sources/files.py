@@ -1,5 +1,6 @@
 """Metadata operations on whichever file system Spark is configured for."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
@@ -98,14 +99,39 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
-    """A small file, or the first ``limit`` bytes of a large one."""
+class Reader(io.RawIOBase):
+    """A file as a binary stream, for those who need an unknown amount of its beginning."""
+
+    def __init__(self, stream: JavaObject) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        """Always true."""
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        """Fill the buffer as far as the file goes."""
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        """Release the file."""
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
+def open_file(spark: SparkSession, path: str) -> Reader:
+    """Open a file for reading."""
     system, location = _existing(spark, path)
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-    finally:
-        stream.close()
+    return Reader(system.open(location))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    with open_file(spark, path) as stream:
+        return stream.readall()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -102,8 +102,8 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All records published so far."""
-        self._open(spark)
+        """All records published so far. Only publishing creates a log, so a mistyped path is an error."""
+        self._check_exists(spark)
         reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
         return self._records(reader.parquet(files.literal(self.path)))
 
@@ -114,7 +114,7 @@ class FolderTopic:
         later runs agree on it.
         """
         _check_starting(starting)
-        self._open(spark)
+        self._check_exists(spark)
         lane = F.concat_ws("/", "topic", "partition")
         note = f"{checkpoints}/start.json"
         if not files.exists(spark, note):
@@ -130,6 +130,7 @@ class FolderTopic:
         A delivery appears at once, as a folder ``segment-<records so far>-<token>``.
         """
         spark, token = values.sparkSession, re.sub(r"[^\w.-]", lambda odd: f"~{ord(odd[0]):x}~", token)
+        files.make_folder(spark, self.path)
         names = files.child_names(spark, self.path)
         segments = [name.split("-", 2) for name in names if name.startswith("segment-")]
         if any(delivered == token for _, _, delivered in segments):
@@ -150,9 +151,9 @@ class FolderTopic:
             files.rename(spark, draft.path, f"{self.path}/segment-{end:020d}-{token}")
         spool.remove()
 
-    def _open(self, spark: SparkSession) -> None:
+    def _check_exists(self, spark: SparkSession) -> None:
         if not files.exists(spark, self.path):
-            files.make_folder(spark, self.path)
+            raise FileNotFoundError(f"{self.path} does not exist")
 
     @staticmethod
     def _records(log: DataFrame) -> DataFrame:

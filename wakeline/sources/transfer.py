@@ -12,6 +12,7 @@ from wakeline.sources import files
 from wakeline.sources.tables import small_frame
 
 _TASKS_PER_CORE = 4
+_CHUNK_BYTES = 1024 * 1024
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:
@@ -19,30 +20,48 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return files.qualified(spark, path).replace("s3a:", "s3:", 1)
 
 
-def copy_files(spark: SparkSession, source: str, target: str, paths: Sequence[str]) -> None:
-    """Copy files byte for byte to the same relative paths below ``target``.
+def copy_files(spark: SparkSession, source: str, target: str, paths: Sequence[str]) -> list[str]:
+    """Copy files byte for byte to the same relative paths below ``target``, and return those that are damaged.
 
-    A copy gets its name only when it is whole, so a retried task or a stopped job leaves no cut file.
+    A copy gets its name only when it is whole and, if it is compressed with zstd, unpacks to its end. So neither
+    a retried task, a stopped job nor a cut download ever replaces a good file.
     """
     origin, destination = arrow_uri(spark, source), arrow_uri(spark, target)
-    if not paths or origin == destination:
-        return
+
+    def is_sound(system: pyarrow.fs.FileSystem, path: str) -> bool:
+        if not path.endswith(".zst"):
+            return True
+        try:
+            with system.open_input_stream(path, compression="zstd") as stream:
+                while stream.read_buffer(_CHUNK_BYTES).size:
+                    pass
+        except OSError:
+            return False
+        return True
+
+    def land(path: str) -> bool:
+        (from_system, from_root), (to_system, to_root) = map(pyarrow.fs.FileSystem.from_uri, (origin, destination))
+        if origin == destination:
+            return is_sound(to_system, f"{to_root}/{path}")
+        folder, name = posixpath.split(f"{to_root}/{path}")
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}{posixpath.splitext(name)[1]}"
+        to_system.create_dir(folder)
+        pyarrow.fs.copy_files(f"{from_root}/{path}", draft, from_system, to_system)
+        if sound := is_sound(to_system, draft):
+            to_system.move(draft, f"{folder}/{name}")
+        else:
+            to_system.delete_file(draft)
+        return sound
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from_system, from_root = pyarrow.fs.FileSystem.from_uri(origin)
-        to_system, to_root = pyarrow.fs.FileSystem.from_uri(destination)
         for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                folder = posixpath.dirname(f"{to_root}/{path}")
-                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                to_system.create_dir(folder)
-                pyarrow.fs.copy_files(f"{from_root}/{path}", draft, from_system, to_system)
-                to_system.move(draft, f"{to_root}/{path}")
-            yield batch
+            yield batch.filter([not land(path) for path in batch["file_path"].to_pylist()])
 
+    if not paths:
+        return []
     wanted = small_frame(spark, [(path,) for path in paths], "file_path string")
     tasks = min(len(paths), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    wanted.repartition(tasks).mapInArrow(copy, wanted.schema).write.format("noop").mode("append").save()
+    return [path for (path,) in wanted.repartition(tasks).mapInArrow(copy, wanted.schema).collect()]
 
 
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
