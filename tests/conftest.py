@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from tests.support.compare import data_folder
 from tests.support.odd_tables import write_odd_tables
-from wakeline.operators import port_network
-from wakeline.operators.core import joins, spatial
+from wakeline.operators import gap_routes, similarity
+from wakeline.operators.core import graphs, joins, spatial
 from wakeline.plans.catalog import named_queries
 from wakeline.session import build_session
 
@@ -99,5 +99,5 @@ def nothing_is_small(monkeypatch: pytest.MonkeyPatch) -> None:
     """Sends the tests' few rows down the paths that are meant for large tables and hot keys."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "LOOKUP_SHARD_ROWS", 50)
-    monkeypatch.setattr(spatial, "PAIR_SHARD_ROWS", 2)
-    monkeypatch.setattr(port_network, "PAIR_SHARD_ROWS", 2)
+    for module in (gap_routes, graphs, similarity, spatial):
+        monkeypatch.setattr(module, "PAIR_SHARD_ROWS", 2)

@@ -134,11 +134,11 @@ def test_components_of_chains_and_stars_that_are_spread_over_tasks(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize(("large", "damping", "tolerance"), [(False, 0.85, 1e-12), (True, 0.3, 1e-4)])
-def test_page_rank_solves_the_balance_equations(spark, request, large, damping, tolerance):
-    if large:
-        request.getfixturevalue("nothing_is_small")
-        request.getfixturevalue("monkeypatch").setattr(graphs, "EDGES_PER_TASK", 3)
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("doubled_moves", "tolerance"), [(1_000, 1e-12), (30, 1e-3)])
+def test_page_rank_solves_the_balance_equations(spark, monkeypatch, doubled_moves, tolerance):
+    monkeypatch.setattr(graphs, "MAX_DOUBLED_MOVES", doubled_moves)
+    damping = 0.85
     weights = np.array([[0, 3, 1, 0], [2, 0, 0, 5], [0, 0, 0, 0], [1, 0, 0, 0]])
     edges = [(a, b, int(weight)) for (a, b), weight in np.ndenumerate(weights) if weight]
     moves = np.array([row / row.sum() if row.any() else np.full(4, 1 / 4) for row in weights])

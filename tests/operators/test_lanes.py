@@ -1,15 +1,17 @@
 """The lane network, and paths through silences measured against tracks that were held back."""
 
 import itertools
-from statistics import median
+from statistics import mean, median
 
 import pytest
 
 from tests.support.geometry import km_between, offset, part_way, position
 from tests.support.rows import NEW_YEAR, Fix, as_fix, defined_rows, fix_frame, rows_of
+from wakeline.operators import gap_routes
 from wakeline.operators.anomalies import silences_under_way
-from wakeline.operators.lanes import impute_routes, lane_network
-from wakeline.plans.inputs import SCHEMAS, Inputs
+from wakeline.operators.gap_routes import impute_routes
+from wakeline.operators.lanes import lane_network
+from wakeline.plans.inputs import SCHEMAS
 from wakeline.sources.tables import small_frame
 
 CAPE = (179.9, 40.0)
@@ -32,7 +34,7 @@ def network(spark, fixes):
 
 
 def paths(spark, fixes):
-    return rows_of(impute_routes(silences_under_way(fix_frame(spark, fixes)), network(spark, fixes)))
+    return rows_of(impute_routes(silences_under_way(fix_frame(spark, fixes)), fix_frame(spark, fixes)))
 
 
 def by_gap(points):
@@ -53,6 +55,27 @@ def test_the_lanes_lead_from_port_to_port(spark):
     assert {(lane.vessels, lane.lane_class) for lane in lanes} == {(2, "regular")}
 
 
+def test_unbranched_links_are_one_lane_and_a_first_step_is_not_lost(spark):
+    there = [Fix(1, 600 * n, 0.031 + n / 20, 0.01) for n in range(20)]
+    back = [Fix(2, -fix.second, fix.longitude, 0.01) for fix in there]
+    (lane,) = rows_of(network(spark, there))
+    assert lane.from_longitude == pytest.approx(0.031) and len(lane.via) == 30
+    outward, homeward = rows_of(network(spark, there + back))
+    assert outward.via == homeward.via[::-1]
+
+
+def test_a_dog_leg_of_twenty_degrees_is_followed(spark):
+    whole = [Fix(1, 1800 * n, n / 10, 10 - abs(n - 100) / 10) for n in range(201)]
+    path = paths(spark, [*whole, *(fix._replace(mmsi=2) for fix in (whole[0], whole[-1]))])
+    assert min(km_between(position(point), (10, 10)) for point in path) < 1
+
+
+def test_the_one_precedent_in_busy_waters_is_found(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(gap_routes, "FIRST_PASSES", 1)
+    local = [fix._replace(sog=0) for mmsi in range(10, 40) for fix in sail(mmsi, unheard=range(4000, 20_000))]
+    assert {point.method for point in paths(spark, sail(1) + sail(2, unheard=range(3001, 21_000)) + local)} == {"lanes"}
+
+
 def test_a_hidden_passage_is_found_again_along_the_lanes_of_others(spark):
     path = paths(spark, sail(1) + sail(2, unheard=range(3001, 21_000)))
     assert {point.method for point in path} == {"lanes"}
@@ -66,8 +89,7 @@ def test_lanes_beat_the_straight_line_on_voyages_that_were_held_back(spark, samp
     fixes = defined_rows(sample, "track_fixes")
     hidden = {fix for fix in fixes if (v := voyages.get(fix.mmsi)) and v.departure < fix.fix_time < v.arrival}
     heard = fix_frame(spark, (as_fix(fix) for fix in fixes if fix not in hidden))
-    routes = impute_routes(silences_under_way(heard), lane_network(heard, Inputs(spark, sample).table("ports")))
-    found = by_gap(routes.where("method = 'lanes'"))
+    found = by_gap(impute_routes(silences_under_way(heard), heard))
 
     def miss_km(fix, path):
         a, b = next(step for step in itertools.pairwise(path) if step[1].estimated_time > fix.fix_time)
@@ -75,8 +97,11 @@ def test_lanes_beat_the_straight_line_on_voyages_that_were_held_back(spark, samp
         return km_between(part_way(position(a), position(b), share), position(fix))
 
     cases = [(fix, path) for fix in hidden if (path := found.get(voyages[fix.mmsi][:3]))]
-    along_lanes = median(miss_km(fix, path) for fix, path in cases)
-    assert len(cases) > 100 and along_lanes < 0.7 * median(miss_km(fix, [path[0], path[-1]]) for fix, path in cases)
+    routed = [(fix, path) for fix, path in cases if path[0].method == "lanes"]
+    assert len(routed) > 100
+    for average, among, gain in ((median, routed, 0.7), (mean, cases, 0.9)):
+        straight = average(miss_km(fix, [path[0], path[-1]]) for fix, path in among)
+        assert average(miss_km(fix, path) for fix, path in among) < gain * straight
 
 
 def test_a_vessels_own_lanes_do_not_count_and_jumps_are_marked(spark):
@@ -86,12 +111,15 @@ def test_a_vessels_own_lanes_do_not_count_and_jumps_are_marked(spark):
 
 
 @pytest.mark.parametrize("query", ["shipping_lane_network"])
-def test_lanes_are_short_and_share_their_waypoints(result, folder):
+def test_lanes_have_short_links_and_share_their_waypoints(result, folder):
     lanes = rows_of(result)
     waypoints = {end for lane in lanes for end in (lane[:4], lane[4:8])}
     assert len(waypoints) == len({waypoint[0] for waypoint in waypoints})
-    assert len(lanes) == len({(lane.from_waypoint, lane.to_waypoint) for lane in lanes}) > 0
-    assert all(0 < lane.length_km < 10 and lane.transits >= lane.vessels > 0 for lane in lanes)
+    assert len(lanes) == len({(lane.from_waypoint, lane.to_waypoint, str(lane.via)) for lane in lanes}) > 0
+    for lane in lanes:
+        course = [lane[1:3], *(tuple(between.values()) for between in lane.via), lane[5:7]]
+        links = [km_between(*link) for link in itertools.pairwise(course)]
+        assert max(links) < 10 and 0 < lane.length_km == pytest.approx(sum(links)) and lane.transits >= lane.vessels > 0
 
 
 @pytest.mark.parametrize("query", ["gap_route_imputation"])

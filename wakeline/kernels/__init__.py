@@ -6,7 +6,7 @@ the package installed.
 
 from pyspark import cloudpickle
 
-from wakeline.kernels import networks, routing, thinning
+from wakeline.kernels import networks, thinning
 
-for _module in (networks, routing, thinning):
+for _module in (networks, thinning):
     cloudpickle.register_pickle_by_value(_module)

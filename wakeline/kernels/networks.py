@@ -19,23 +19,23 @@ def merge_locally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"node": nodes, "parent": nodes[least]}).query("node != parent")
 
 
-def walk(batches: Iterator[pd.DataFrame], damping: float, tolerance: float) -> Iterator[pd.DataFrame]:
-    """Follow the ``walkers`` at the sources of a partition's moves for as long as they stay inside it.
+def chain_edges(edges: pd.DataFrame) -> pd.DataFrame:
+    """Number the ``chain`` of each edge from ``source`` to ``target``, and give its ``place`` in that.
 
-    Yields each node's new ``visits``, and the ``walkers`` left at nodes that have some of their ``ways`` elsewhere.
+    An edge that ``goes_on`` is followed by the one edge that leaves its target without turning back.
     """
-    if not (parts := list(batches)):
-        return
-    moves = pd.concat(parts)
-    nodes, (source, target) = _numbered(moves[["source", "target"]].to_numpy())
-    inside = np.zeros(len(nodes), bool)
-    inside[source] = np.bincount(source)[source] == moves["ways"]
-    share, leaving, visits = moves["share"].to_numpy(), moves["walkers"].to_numpy(), np.zeros(len(nodes))
-    while leaving @ share > tolerance * (1 - damping) * visits.sum():
-        arrived = damping * np.bincount(target, leaving * share, len(nodes))
-        visits += arrived
-        leaving = (arrived * inside)[source]
-    yield pd.DataFrame({"node": nodes, "walkers": visits * ~inside, "visits": visits})
+    edges = edges.sort_values(["source", "target"], ignore_index=True)
+    ends = edges[["source", "target"]].reset_index()
+    turns = ends[edges["goes_on"]].merge(ends, left_on="target", right_on="source").query("source_x != target_y")
+    following = dict(zip(turns["index_x"], turns["index_y"], strict=True))
+    placed = {}
+    # What is left after all the chains with a beginning are rings, which may begin anywhere.
+    for first in [*ends.index.difference(following.values()), *following]:
+        edge, place = first, 0
+        while edge is not None and edge not in placed:
+            placed[edge] = first, place
+            edge, place = following.get(edge), place + 1
+    return edges.join(pd.DataFrame.from_dict(placed, "index", columns=["chain", "place"]))
 
 
 def _numbered(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

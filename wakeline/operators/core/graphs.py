@@ -1,15 +1,16 @@
 """Graph algorithms on edge lists with whole-number nodes in the columns ``source`` and ``target``."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.concurrency import side_by_side
 from wakeline.kernels import networks
-from wakeline.operators.core.joins import lookup_join
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, lookup_join, sharded_join
 from wakeline.sources.scratch import materialize
 
-EDGES_PER_TASK = 1_000_000
+# Moves are doubled in length for as long as that joins at most this many pairs of them.
+MAX_DOUBLED_MOVES = 50_000_000
+STEPS_PER_WRITE = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,29 +55,45 @@ def _only_stars(links: DataFrame) -> bool:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``node`` and its PageRank ``score`` by ``weight``. A walker at a node without a way on jumps anywhere.
 
-    One walker starts at each node and is followed until it jumps; the scores are in proportion to the visits.
-    That takes a hundred and more steps, so a task takes all the steps that stay within its own edges, and only
-    the walkers that leave them are shuffled (Tian et al., "From Think Like a Vertex to Think Like a Graph", 2013).
+    One walker starts at each node and is followed until it jumps; the scores are in proportion to the visits. That
+    takes a hundred and more steps. So the table of moves is first joined with itself, which halves the number of
+    steps each time, while it stays sparse enough. Any steps that remain are joins of the visits with those moves.
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("ways"))
-    shared_out = lookup_join(edges, leaving, ["source"]).withColumn("share", F.col("weight") / F.col("total"))
-    moves = materialize(shared_out.select("source", "target", "share", "ways"))
-    tasks = 1 + moves.count() // EDGES_PER_TASK
-    ends = moves.select(F.posexplode(F.array("target", "source")).alias("has_way", "node"))
-    state = ends.groupBy("node").agg(F.max("has_way").alias("has_way")).withColumn("visits", F.lit(1.0))
-    setting_out = moves.withColumn("walkers", F.lit(1.0))
-    walk = partial(networks.walk, damping=damping, tolerance=tolerance)
-    while True:
-        blocks = setting_out.repartitionByRange(tasks, "source", "target")
-        state = materialize(_tally(state, blocks.mapInPandas(walk, "node bigint, walkers double, visits double")))
-        walkers, visits = state.agg(F.sum("walkers"), F.sum("visits")).first()
-        if not walkers or walkers <= tolerance * (1 - damping) * visits:
-            return state.select("node", (F.col("visits") / visits).alias("score"))
-        setting_out = lookup_join(moves, state.select(F.col("node").alias("source"), "walkers"), ["source"])
-
-
-def _tally(state: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Each node's visits so far, and the walkers there that have yet to go on."""
-    nodes = state.drop("walkers").unionByName(arrivals, allowMissingColumns=True).groupBy("node")
-    has_way = F.max("has_way").alias("has_way")
-    return nodes.agg(has_way, F.sum("visits").alias("visits"), (F.sum("walkers") * has_way).alias("walkers"))
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    moves = materialize(lookup_join(edges, leaving, ["source"]).select("source", "target", share))
+    starts = moves.select(F.explode(F.array("source", "target")).alias("node"), F.lit(1.0).alias("visits")).distinct()
+    # At most this share of the walkers is still going after one of the moves.
+    going, negligible = damping, tolerance * (1 - damping)
+    while going > negligible and _pairs_of_moves(moves) <= MAX_DOUBLED_MOVES:
+        starts, moves = _doubled(starts, moves)
+        going *= going
+    visits, steps = starts, 1
+    while going**steps > negligible:
+        visits, steps = _after_move(starts, visits, moves), steps + 1
+        if steps % STEPS_PER_WRITE == 0:
+            visits = materialize(visits)
+    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+
+
+def _pairs_of_moves(moves: DataFrame) -> int:
+    ends = moves.select(F.posexplode(F.array("source", "target")).alias("arrives", "node"))
+    through = ends.groupBy("node").agg((F.sum("arrives") * F.sum(1 - F.col("arrives"))).alias("pairs"))
+    return through.agg(F.sum("pairs")).first()[0] or 0
+
+
+def _after_move(starts: DataFrame, visits: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``starts``, and the ``visits`` carried one move further."""
+    arrivals = moves.join(visits.withColumnRenamed("node", "source"), "source").selectExpr("target", "visits * share")
+    return starts.union(arrivals).groupBy("node").agg(F.sum("visits").alias("visits"))
+
+
+def _doubled(starts: DataFrame, moves: DataFrame) -> list[DataFrame]:
+    """Starts and moves of twice the length that lead to the same visits."""
+
+    def twice() -> DataFrame:
+        first, second = moves.toDF("source", "via", "first"), moves.toDF("via", "target", "second")
+        paths = sharded_join(first, second, ["via"], "inner", PAIR_SHARD_ROWS).groupBy("source", "target")
+        return materialize(paths.agg(F.sum(F.col("first") * F.col("second")).alias("share")))
+
+    return side_by_side(moves.sparkSession, lambda: materialize(_after_move(starts, starts, moves)), twice)

@@ -1,152 +1,94 @@
-"""The network of shipping lanes that the tracks draw, and likely paths along it through a vessel's silences.
+"""The network of shipping lanes that the tracks draw.
 
-A *waypoint* is the mean position of the traffic in a small map cell. A *lane* leads from one waypoint to the
-next on some vessel's way, so every track is a path in the network.
+A *waypoint* is the mean position of the traffic in a small map cell, and a *link* leads from one to the next on some
+vessel's way. A *lane* is a chain of links without a branch. So every track runs along the network.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeline.functions.geo import EARTH_RADIUS_KM, KMH_PER_KNOT, Point, distance_km, interpolate, point, wrap_degrees
-from wakeline.functions.numbers import clamp
-from wakeline.functions.times import shift_time
-from wakeline.kernels import routing
-from wakeline.operators.core.joins import lookup_join
+from wakeline.functions.geo import KMH_PER_KNOT, distance_km, grid_cell, interpolate, point
+from wakeline.kernels import networks
 from wakeline.operators.port_lookup import with_port
-from wakeline.operators.tracks import MAX_SPEED_KMH, UNDER_WAY_KNOTS, with_plausible_legs
+from wakeline.operators.tracks import UNDER_WAY_KNOTS, with_plausible_legs
 from wakeline.schemas import POSITION
 from wakeline.sources.scratch import materialize
 
 CELLS_PER_DEGREE = 32
 STEP_KM = 1.5
+# Lanes end at the borders of tiles of this many cells a side, so a task's links are bounded by the map.
+TILE_CELLS = 64
 # The least number of distinct vessels on a lane of each class.
 LANE_CLASSES = {"main": 10, "regular": 2, "occasional": 1}
 
-# A gap is routed within the whole-degree tiles around its ends, with a margin of half its span for detours.
-MARGIN_DEGREES = (0.25, 3.0)
-# Over a wider gap the vessel could have gone anywhere, so it is bridged by the great circle.
-MAX_SPAN_DEGREES = 12
-GAPS_PER_TASK = 500
+_SIDES = ("source", "target")
+_WAYPOINT = ("waypoint", *POSITION, "port_id")
 
-_COLUMNS = 360 * CELLS_PER_DEGREE
-_REGION = ("west", "east", "south", "north")
 
+def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
+    """One row for each directed lane, with its two end waypoints and their ports, its length and its traffic.
 
-def waypoint_id(position: Point) -> Column:
-    """The number of the cell that holds a position."""
-    column = F.pmod(F.floor((position.longitude + 180) * CELLS_PER_DEGREE), F.lit(_COLUMNS))
-    return F.floor((position.latitude + 90) * CELLS_PER_DEGREE) * _COLUMNS + column
+    ``via`` lists the positions in between. ``transits`` and ``vessels`` are those of its least used link.
+    """
+    moves = materialize(_moves(fixes))
+    waypoints = materialize(_waypoints(moves, ports))
+    starts = waypoints.select(F.col("waypoint").alias("source"), F.struct(*_WAYPOINT).alias("from"))
+    ends = waypoints.select(F.col("waypoint").alias("target"), F.struct(*_WAYPOINT).alias("to"))
+    links = moves.where("source != target").select("source", "target", "transits", "vessels", "speed_kmh")
+    links = links.join(waypoints.selectExpr("waypoint AS target", "goes_on"), "target")
+    chained = links.groupBy(_tile(F.col("source"))).applyInPandas(
+        networks.chain_edges, StructType([*links.schema]).add("chain", "long").add("place", "long")
+    )
 
+    length, first, last = distance_km(point("from."), point("to.")), F.min_by("from", "place"), F.max_by("to", "place")
+    inner = F.when(F.col("place") > 0, F.struct("place", F.struct(*point("from.").named()).alias("position")))
+    lane_class = F.coalesce(*(F.when(F.min("vessels") >= least, name) for name, least in LANE_CLASSES.items()))
+    lanes = chained.join(starts, "source").join(ends, "target").groupBy(_tile(F.col("source")).alias("tile"), "chain")
+    return lanes.agg(
+        *(end[name].alias(f"{side}_{name}") for side, end in (("from", first), ("to", last)) for name in _WAYPOINT),
+        F.sum(length).alias("length_km"),
+        F.sum(length / F.greatest("speed_kmh", F.lit(UNDER_WAY_KNOTS * KMH_PER_KNOT))).alias("travel_hours"),
+        F.min("transits").alias("transits"),
+        F.min("vessels").alias("vessels"),
+        lane_class.alias("lane_class"),
+        F.sort_array(F.collect_list(inner))["position"].alias("via"),
+    ).drop("tile", "chain")
 
-def lane_network(fixes: DataFrame, ports: DataFrame) -> DataFrame:
-    """One row for each directed lane, with both waypoints and the ports they lie in, its length and its traffic.
 
-    ``only_mmsi`` names the vessel on a lane that no other sailed.
-    """
-    # Legs are walked in short steps, so that a lane joins adjacent cells however seldom a vessel reports.
+def _moves(fixes: DataFrame) -> DataFrame:
+    """The traffic from each cell to each other or itself, with the sums of the positions where it set out and ended."""
+    # Legs are walked in short steps, so that a link joins adjacent cells however seldom a vessel reports.
     legs = with_plausible_legs(fixes).where(F.col("plausible") & (F.col("distance_km") > 0))
     steps = legs.withColumn("steps", F.ceil(F.col("distance_km") / STEP_KM)).withColumn(
         "step", F.explode(F.sequence(F.lit(1), "steps"))
     )
     start, end = (interpolate(point("previous."), point(), (F.col("step") - back) / F.col("steps")) for back in (1, 0))
-    moves = materialize(
-        steps.select("mmsi", "speed_kmh", waypoint_id(start).alias("from_waypoint"), *end.named())
-        .groupBy("from_waypoint", waypoint_id(point()).alias("to_waypoint"))
+    return (
+        steps.select("mmsi", "speed_kmh", *start.named("source_"), *end.named("target_"))
+        .groupBy(*(grid_cell(point(f"{side}_"), CELLS_PER_DEGREE).alias(side) for side in _SIDES))
         .agg(
             F.count("*").alias("transits"),
             F.count_distinct("mmsi").alias("vessels"),
-            F.when(F.min("mmsi") == F.max("mmsi"), F.min("mmsi")).alias("only_mmsi"),
             F.avg("speed_kmh").alias("speed_kmh"),
-            *(F.sum(axis).alias(axis) for axis in POSITION),
+            *(F.sum(f"{side}_{axis}").alias(f"{side}_{axis}") for side in _SIDES for axis in POSITION),
         )
     )
-    means = ((F.sum(axis) / F.sum("transits")).alias(axis) for axis in POSITION)
-    waypoints = materialize(with_port(moves.groupBy(F.col("to_waypoint").alias("waypoint")).agg(*means), ports))
-    ends = [waypoints.toDF(*(f"{side}_{name}" for name in waypoints.columns)) for side in ("from", "to")]
-
-    length = distance_km(point("from_"), point("to_"))
-    lane_class = F.coalesce(*(F.when(F.col("vessels") >= least, name) for name, least in LANE_CLASSES.items()))
-    lanes = moves.where("from_waypoint != to_waypoint").join(ends[0], "from_waypoint").join(ends[1], "to_waypoint")
-    return lanes.select(
-        *ends[0].columns,
-        *ends[1].columns,
-        length.alias("length_km"),
-        (length / F.greatest("speed_kmh", F.lit(UNDER_WAY_KNOTS * KMH_PER_KNOT))).alias("travel_hours"),
-        "transits",
-        "vessels",
-        lane_class.alias("lane_class"),
-        "only_mmsi",
-    )
-
 
-def impute_routes(gaps: DataFrame, lanes: DataFrame) -> DataFrame:
-    """The likely path through each gap, as timed points from its first fix to its last.
 
-    ``method`` is ``lanes`` where other vessels' lanes lead from one end to the other without an undue detour,
-    ``direct`` for the great circle otherwise, and ``impossible`` if no vessel is as fast as the gap demands.
-    A task gets a limited number of gaps and the lanes of their surroundings, never the whole network.
-    """
-    gaps = materialize(gaps.select("*", *_surroundings()))
-    regions = gaps.groupBy(*_REGION).agg(F.ceil(F.count("*") / GAPS_PER_TASK).alias("shards"))
-    sharded = lookup_join(gaps, regions, _REGION).select(
-        *_REGION,
-        F.pmod(F.xxhash64("mmsi", "start_time"), F.col("shards")).alias("shard"),
-        "mmsi",
-        F.unix_seconds("start_time").alias("start_second"),
-        "seconds",
-        *point("start_").named("start_"),
-        *point("end_").named("end_"),
+def _waypoints(moves: DataFrame, ports: DataFrame) -> DataFrame:
+    """Each cell in which a step starts or ends, and whether all traffic that enters it just ``goes_on``."""
+    sides = (F.struct(F.col(side).alias("waypoint"), *point(f"{side}_").named()) for side in _SIDES)
+    before, after = (F.sort_array(F.collect_set(F.nullif(F.col(side), F.col("waypoint")))) for side in _SIDES)
+    one_way = (F.size(before) == 1) & (F.size(after) == 1) & (before != after)
+    two_way = (F.size(before) == 2) & (before == after)
+    cells = moves.select("*", F.inline(F.array(*sides))).groupBy("waypoint").agg(
+        *((F.sum(axis) / F.sum("transits")).alias(axis) for axis in POSITION),
+        ((one_way | two_way) & F.every(_tile(F.col("source")) == _tile(F.col("waypoint")))).alias("goes_on"),
     )
+    return with_port(cells, ports).withColumn("goes_on", F.col("goes_on") & F.isnull("port_id"))
 
-    def route(some_gaps: pd.DataFrame, chart: pd.DataFrame) -> pd.DataFrame:
-        return routing.route_gaps(some_gaps, chart, EARTH_RADIUS_KM, MAX_SPEED_KMH)
-
-    with_charts = sharded.groupBy(*_REGION, "shard").cogroup(_charts(regions, lanes).groupBy(*_REGION, "shard"))
-    paths = with_charts.applyInPandas(route, routing.PATH_SCHEMA)
-    start_time = F.timestamp_seconds("start_second")
-    return paths.select(
-        "mmsi",
-        start_time.alias("start_time"),
-        shift_time(start_time, F.col("seconds")).alias("end_time"),
-        "point_no",
-        shift_time(start_time, F.floor(F.col("seconds") * F.col("share") + 0.5)).alias("estimated_time"),
-        *POSITION,
-        "method",
-    )
 
-
-def _charts(regions: DataFrame, lanes: DataFrame) -> DataFrame:
-    """The lanes that start in each region, once for each ``shard`` of its gaps."""
-    tiles = (
-        regions.where("west <= east")
-        .withColumn("x", F.explode(F.sequence("west", "east")))
-        .withColumn("tile_y", F.explode(F.sequence("south", "north")))
-        .select(*_REGION, "shards", F.pmod("x", F.lit(360)).alias("tile_x"), "tile_y")
-    )
-    own_tile = {"tile_x": F.pmod(F.floor("from_longitude"), F.lit(360)), "tile_y": F.floor("from_latitude")}
-    return lookup_join(lanes.withColumns(own_tile), materialize(tiles), list(own_tile)).select(
-        *_REGION,
-        F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"),
-        *(f"{side}_{name}" for side in ("from", "to") for name in ("waypoint", *POSITION)),
-        "length_km",
-        "vessels",
-        F.coalesce("only_mmsi", F.lit(0)).alias("only_mmsi"),
-    )
-
-
-def _surroundings() -> list[Column]:
-    """The range of tiles around a gap, where ``east`` may run past the antimeridian; empty for a wide gap."""
-    start, end = point("start_"), point("end_")
-    eastward, northward = wrap_degrees(end.longitude - start.longitude), end.latitude - start.latitude
-    span = F.greatest(F.abs(eastward), F.abs(northward))
-    near, margin = span <= MAX_SPAN_DEGREES, clamp(span / 2, *MARGIN_DEGREES)
-    edges = (
-        pick(origin, origin + offset) + side * margin
-        for origin, offset in zip(start, (eastward, northward), strict=True)
-        for pick, side in ((F.least, -1), (F.greatest, 1))
-    )
-    return [
-        F.when(near, F.floor(edge)).otherwise(nowhere).alias(name)
-        for name, edge, nowhere in zip(_REGION, edges, (1, 0, 1, 0), strict=True)
-    ]
+def _tile(cell: Column) -> Column:
+    columns = 360 * CELLS_PER_DEGREE
+    return F.floor(cell / columns / TILE_CELLS) * columns + F.floor(cell % columns / TILE_CELLS)

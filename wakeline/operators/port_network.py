@@ -1,11 +1,10 @@
 """The network that passages between ports make."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import utc_day
 from wakeline.operators.core.graphs import page_rank
-from wakeline.operators.core.joins import PAIR_SHARD_ROWS, sharded_join
 from wakeline.operators.port_calls import ROUTE
 from wakeline.sources.scratch import materialize
 
@@ -28,18 +27,27 @@ def earliest_reach(passages: DataFrame) -> DataFrame:
     improved, and there are as many passes as the longest best chain has passages.
     """
     sailings = materialize(_useful_sailings(passages))
-    onward = sailings.withColumnRenamed("origin_id", "via")
-    single = sailings.groupBy(*ROUTE).agg(F.min("arrival").alias("earliest_arrival"))
+    single = materialize(sailings.groupBy(*ROUTE).agg(F.min("arrival").alias("earliest_arrival")))
     reached = improved = single.withColumn("direct", F.lit(True))
-    while not improved.isEmpty():
-        extended = (
-            sharded_join(onward, improved.withColumnRenamed("destination_id", "via"), ["via"], "inner", PAIR_SHARD_ROWS)
-            .where("departure >= earliest_arrival AND origin_id != destination_id")
-            .select(*ROUTE, "arrival")
-        )
-        merged = materialize(_earliest(reached, extended))
+    while True:
+        written = Observation()
+        merged = _earliest(reached, _extended(improved, single.select(*ROUTE), sailings))
+        merged = materialize(merged.observe(written, F.count_if("improved").alias("improved")))
         reached, improved = merged.drop("improved"), merged.where("improved")
-    return reached
+        if not written.get["improved"]:
+            return reached
+
+
+def _extended(chains: DataFrame, routes: DataFrame, sailings: DataFrame) -> DataFrame:
+    """Each chain's ``arrival`` by the best later sailing of each route onward, looked up as of the chain's end.
+
+    A chain is sorted in among a route's sailings instead of being paired with each of them.
+    """
+    waiting = chains.selectExpr("origin_id", "destination_id AS via", "earliest_arrival AS departure")
+    boardings = waiting.join(routes.withColumnRenamed("origin_id", "via"), "via").where("origin_id != destination_id")
+    timetable = sailings.withColumnRenamed("origin_id", "via").unionByName(boardings, allowMissingColumns=True)
+    no_earlier = Window.partitionBy("via", "destination_id").orderBy(F.desc("departure"))
+    return timetable.select(*ROUTE, F.min("arrival").over(no_earlier).alias("arrival")).dropna()
 
 
 def _earliest(reached: DataFrame, extended: DataFrame) -> DataFrame:
