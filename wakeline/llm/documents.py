@@ -2,19 +2,24 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Literal
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.functions.logic import is_true
 from wakeline.llm.kernels.ragged import replace_column
-from wakeline.operators.core.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
 DOC = "doc struct<id: bigint, digest: bigint>"
 WHITESPACE = r"\x20\x09-\x0D"
 
+# A slot of the Bloom filter is a row of 16 bytes, so at most 32 MiB are broadcast.
+FINDINGS_PER_SLOT = 4
+MAX_FILTER_SLOTS = 1 << 21
+
 
 def readable(column: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
@@ -36,10 +41,25 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), readable().alias("text"))
 
 
+def join_findings(rows: DataFrame, findings: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+    """Join documents to at most one row of findings for each ``doc``, without shuffling those that have none.
+
+    A Bloom filter of bounded size picks the documents that may have some. Beyond that size it just picks more.
+    """
+    findings = materialize(findings)
+    slots = min(1 + findings.count() // FINDINGS_PER_SLOT, MAX_FILTER_SLOTS)
+    slot = F.pmod(F.xxhash64("doc"), F.lit(slots)).alias("slot")
+    bits = F.expr("shiftleft(1L, hash(doc, 1)) | shiftleft(1L, hash(doc, 2))")
+    bloom_filter = F.broadcast(findings.groupBy(slot).agg(F.bit_or(bits).alias("bits")))
+    sifted = rows.select("*", slot).join(bloom_filter, "slot", "left")
+    picked = is_true(F.col("bits").bitwiseAND(bits) == bits)
+    joined = sifted.where(picked).select(rows.columns).join(findings.hint("merge"), "doc", how)
+    return joined if how == "inner" else joined.unionByName(sifted.where(~picked).select(rows.columns), True)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each document as the struct ``row``, where its names cannot clash, beside the findings for its ``doc``."""
-    rows = docs.select(F.struct("*").alias("row"), document_key())
-    return lookup_join(rows, materialize(findings), ["doc"], "left")
+    """Each document as the struct ``row``, where its names cannot clash, beside any findings for its ``doc``."""
+    return join_findings(docs.select(F.struct("*").alias("row"), document_key()), findings, "left")
 
 
 def text_bytes(rows: DataFrame) -> int:

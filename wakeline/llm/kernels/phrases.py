@@ -2,14 +2,14 @@
 
 import re
 from collections.abc import Iterator
-from itertools import compress
+from itertools import compress, pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from wakeline.llm.kernels.ragged import batch_of, blocks, changes, owners, slide
-from wakeline.llm.kernels.words import Words, split_words, window_hashes
+from wakeline.llm.kernels.ragged import batch_of, blocks, bounds_of, changes, owners, slide
+from wakeline.llm.kernels.words import split_words, window_hashes
 
 _SPACED_WORD = re.compile(r"\S+\s*", re.ASCII)
 
@@ -37,47 +37,55 @@ def quote_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch_of(block["doc"].take(text), keys, starts, pa.array(quoted, pa.string()))
 
 
-def confirm_phrases(wordings: pa.Table, width: int) -> pa.Table:
-    """The windows that occur under two ids, word for word, among stretches with a ``first_id`` and a ``last_id``.
+def find_repeats(shard: pa.Table, width: int) -> pa.Table:
+    """``doc``, ``start`` and ``end`` of each occurrence of a recurring phrase in a document after its first."""
+    ids = shard["doc"].combine_chunks().field("id").to_numpy()
+    shard, ids = shard.take(np.argsort(ids)), np.sort(ids)
+    words = split_words(shard["text"].combine_chunks())
+    # With one character for each word, passages can be sliced, hashed and matched as strings.
+    spelled = words.numbered()[0].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    stretches = [spelled[start:end] for start, end in pairwise(words.bounds.tolist())]
+
+    automaton = ahocorasick.Automaton()
+    for phrase, first_id in confirm_phrases(stretches, ids.tolist(), width):
+        automaton.add_word(phrase, (len(phrase), first_id))
+    automaton.make_automaton()
+    found = [
+        (row, start + last + 1 - length, start + last + 1)
+        for row, (stretch, start, doc_id) in enumerate(zip(stretches, shard["start"].to_pylist(), ids.tolist()))
+        if start is not None and len(automaton)
+        for last, (length, first_id) in automaton.iter(stretch)
+        if first_id < doc_id
+    ]
+    rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
+    return pa.table({"doc": shard["doc"].take(rows), "start": starts, "end": ends})
+
+
+def confirm_phrases(stretches: list[str], ids: list[int], width: int) -> Iterator[tuple[str, int]]:
+    """The passages that stretches with ascending ids hold under two ids, each with the first of those.
 
     Successive windows that never occur apart are merged into one phrase, so wherever a window occurs, its whole
     phrase does.
     """
-    wordings = wordings.sort_by("first_id")
-    words = split_words(wordings["text"].combine_chunks())
-    spelled, windows, seen = _spell(words), words.windows(width), {}
-    original = np.array([seen.setdefault(spelled[at : at + width], n) for n, at in enumerate(windows.tolist())])
-    wording = owners(words.bounds)[windows]
-    first_id, last_id = (wordings[name].to_numpy()[wording] for name in ("first_id", "last_id"))
+    id_ranges: dict[str, list[int]] = {}
+    for stretch, doc_id in zip(stretches, ids):
+        id_ranges.setdefault(stretch, [doc_id, doc_id])[1] = doc_id
+    wordings, seen = list(id_ranges), {}
+    windows = (wording[at : at + width] for wording in wordings for at in range(len(wording) - width + 1))
+    original = np.array([seen.setdefault(window, number) for number, window in enumerate(windows)])
+    bounds = bounds_of([len(wording) - width + 1 for wording in wordings])
+    owner = owners(bounds)
+    first_id, last_id = np.array(list(id_ranges.values()))[owner].T
 
     def count(among: np.ndarray) -> np.ndarray:
-        return np.bincount(among, minlength=len(windows))
+        return np.bincount(among, minlength=len(original))
 
     recurs = count(original[last_id > first_id[original]]) > 0
-    in_step = count(original[~changes(wording) & (original == np.roll(original, 1) + 1)])
+    in_step = count(original[~changes(owner) & (original == np.roll(original, 1) + 1)])
     continues = (in_step == count(original)) & (in_step == np.roll(count(original), 1))
-    firsts, lasts = np.flatnonzero(recurs & ~continues), np.flatnonzero(recurs & ~np.roll(continues, -1))
-    phrases = pa.array(words.passages(windows[firsts], windows[lasts] + width), pa.string())
-    return wordings.select(["key", "first_id"]).take(wording[firsts]).append_column("text", phrases)
-
-
-def find_repeats(phrases: pa.Table, stretches: pa.Table) -> pa.Table:
-    """``doc``, ``start`` and ``end`` of each occurrence of a phrase in a document after the phrase's first."""
-    words = split_words(pa.concat_arrays([table["text"].combine_chunks() for table in (phrases, stretches)]))
-    spelled, bounds = _spell(words), words.bounds.tolist()
-    automaton = ahocorasick.Automaton()
-    for start, end, first_id in zip(bounds, bounds[1:], phrases["first_id"].to_pylist()):
-        automaton.add_word(spelled[start:end], (end - start, first_id))
-    automaton.make_automaton()
-
-    ids, found = stretches["doc"].combine_chunks().field("id").to_pylist(), []
-    if len(phrases):
-        for row, (start, end, doc_id) in enumerate(zip(bounds[len(phrases) :], bounds[len(phrases) + 1 :], ids)):
-            hits = automaton.iter(spelled[start:end])
-            found += [(row, last + 1 - length, last + 1) for last, (length, first_id) in hits if first_id < doc_id]
-    rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
-    offsets = stretches["start"].to_numpy()[rows]
-    return pa.table({"doc": stretches["doc"].take(rows), "start": offsets + starts, "end": offsets + ends})
+    for first, last in zip(np.flatnonzero(recurs & ~continues), np.flatnonzero(recurs & ~np.roll(continues, -1))):
+        offset = bounds[owner[first]]
+        yield wordings[owner[first]][first - offset : last - offset + width], int(first_id[first])
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,8 +103,3 @@ def _cut(text: str, spans: list[dict] | None) -> tuple[int, int, str]:
     for span in spans:
         stays[span["start"] : span["end"]] = False
     return len(words), int((~stays).sum()), "".join(compress(words, stays.tolist()))
-
-
-def _spell(words: Words) -> str:
-    """One character for each word, so that passages can be sliced, hashed and matched as strings."""
-    return words.numbered()[0].astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")

@@ -2,7 +2,8 @@
 
 Running every document through every automaton would take quadratic time. So each window of words gets a key that
 depends on its words alone, the least hash of its shingles, and successive windows with one key form a *stretch*.
-Phrases are sharded by that key, and each stretch is streamed through the one automaton that can match in it.
+Stretches are sharded by that key. A shard confirms its recurring phrases, compiles them into an automaton, and streams
+its stretches through that, so every part of every document meets the one automaton that can match in it.
 Hashes only steer text to a shard. What is removed has been compared word for word.
 """
 
@@ -11,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import DOC, keyed_texts, readable, with_findings
-from wakeline.llm.kernels.phrases import anchor_stretches, confirm_phrases, cut_spans, find_repeats, quote_stretches
+from wakeline.llm.documents import DOC, join_findings, keyed_texts, readable, with_findings
+from wakeline.llm.kernels.phrases import anchor_stretches, cut_spans, find_repeats, quote_stretches
 from wakeline.operators.core.joins import lookup_join
 from wakeline.sources.scratch import materialize
 
@@ -43,8 +44,8 @@ def _repeats(docs: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("window_words must be positive")
     stretches = _split_crowded_keys(_shared_stretches(docs, width), width)
-    shards = 1 + stretches.count() // SHARD_STRETCHES
-    return _locate(_recurring_phrases(stretches, width, shards), stretches, shards)
+    shards = _in_shards(stretches).groupBy("shard")
+    return shards.applyInArrow(lambda shard: find_repeats(shard, width), f"{DOC}, start bigint, end bigint")
 
 
 def _with_shared_keys(stretches: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _shared_stretches(docs: DataFrame, width: int) -> DataFrame:
     anchor = partial(anchor_stretches, width=width, anchor_words=min(width, ANCHOR_WORDS))
     places = _with_shared_keys(materialize(rows.mapInArrow(anchor, f"{DOC}, key bigint, start bigint, end bigint")))
     listed = F.array_sort(F.collect_set(F.struct("key", "start", "end")), lambda a, b: (a.start - b.start).cast("int"))
-    wanted = lookup_join(rows, materialize(places.groupBy("doc").agg(listed.alias("stretches"))), ["doc"])
+    wanted = join_findings(rows, places.groupBy("doc").agg(listed.alias("stretches")))
     return _dealt(wanted.mapInArrow(quote_stretches, f"{DOC}, key bigint, start bigint, text string"))
 
 
@@ -84,20 +85,15 @@ def _split_crowded_keys(stretches: DataFrame, width: int) -> DataFrame:
     return lookup_join(stretches, crowded, ["key"], "left_anti").unionByName(_dealt(_with_shared_keys(windows)))
 
 
-def _recurring_phrases(stretches: DataFrame, width: int, shards: int) -> DataFrame:
-    """``key``, ``first_id`` and ``text`` of the passages that occur under two ids. Copies are folded first."""
-    wordings = stretches.groupBy("key", "text").agg(F.min("doc.id").alias("first_id"), F.max("doc.id").alias("last_id"))
-    sharded = wordings.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard")
-    return sharded.applyInArrow(lambda shard: confirm_phrases(shard, width), "key bigint, first_id bigint, text string")
-
+def _in_shards(stretches: DataFrame) -> DataFrame:
+    """Give each stretch a ``shard``. A hot key is dealt over several, and each also gets the key's wordings.
 
-def _locate(phrases: DataFrame, stretches: DataFrame, shards: int) -> DataFrame:
-    """Run each shard's stretches through its automaton. A hot key is dealt over shards that each get its phrases."""
+    Such a wording has its first ``doc`` and no ``start``.
+    """
     sizes = stretches.groupBy("key").agg(F.ceil(F.count("*") / SHARD_STRETCHES).cast("int").alias("parts"))
-    hot = materialize(sizes.where("parts > 1"))
-    phrases, stretches = (lookup_join(side, hot, ["key"], "left").fillna({"parts": 1}) for side in (phrases, stretches))
-    shard = F.pmod(F.xxhash64("key", "part"), F.lit(shards)).alias("shard")
-    copied = phrases.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(shard, "first_id", "text")
-    dealt = stretches.withColumn("part", F.pmod("lot", "parts")).select(shard.alias("shard"), "doc", "start", "text")
-    paired = copied.groupBy("shard").cogroup(dealt.groupBy("shard"))
-    return paired.applyInArrow(find_repeats, f"{DOC}, start bigint, end bigint")
+    sized = lookup_join(stretches, materialize(sizes.where("parts > 1")), ["key"], "left")
+    wordings = sized.where("parts > 1").groupBy("key", "parts", "text").agg(F.min("doc").alias("doc"))
+    copied = wordings.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    dealt = sized.withColumn("part", F.pmod("lot", "parts")).unionByName(copied, allowMissingColumns=True)
+    shards = 1 + stretches.count() // SHARD_STRETCHES
+    return dealt.select(F.pmod(F.xxhash64("key", "part"), F.lit(shards)).alias("shard"), "doc", "start", "text")
