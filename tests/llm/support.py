@@ -18,7 +18,7 @@ VOCABULARY = [first + second + third for first in ["", *SYLLABLES] for second in
 ZIPF_WEIGHTS = [1 / rank for rank in range(1, len(VOCABULARY) + 1)]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "row doc key spans rows shard run kept n_words fingerprint perplexity matches token_ids seed a.b".split()
+CLASHING_NAMES = "row doc key spans rows shard run kept n_words fingerprint perplexity token_ids seed a.b".split()
 
 
 def prose(seed: int, words: int) -> str:
@@ -46,7 +46,7 @@ ODD_ROWS = [
 
 def table_of(rows: Rows) -> pa.Table:
     """Ids and texts as a table of documents."""
-    schema = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+    schema = {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
     records = [{"doc_id": doc_id, "text": text, "lang": "xx", "n_chars": len(text or "")} for doc_id, text in rows]
     return pa.Table.from_pylist(records, pa.schema(schema))
 

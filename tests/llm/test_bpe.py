@@ -73,14 +73,16 @@ def test_a_window_grows_for_as_far_as_a_join_has_effects(spark):
     later_pairs_first = list(zip(letters, letters[1:]))[::-1]
     spellings = [bytes([byte]) for byte in range(256)] + [left + right for left, right in later_pairs_first]
     tokens = {spelling: number for number, spelling in enumerate(spellings)}
-    encoded = encode_texts(documents(spark, [(1, string.ascii_lowercase)]), BytePairs(tokens, later_pairs_first, {}), 13)
+    docs = documents(spark, [(1, string.ascii_lowercase)])
+    encoded = encode_texts(docs, BytePairs(tokens, later_pairs_first, {}), leaf_bytes=13)
     assert encoded.first().token_ids == [tokens[left + right] for left, right in later_pairs_first[::-2]]
 
 
 def test_any_ids_decode_like_the_library(spark, vocabulary, library):
     draw = random.Random(6)
     arrays = [[draw.randrange(limit) for _ in range(20)] for limit in (256, 60_000) for _ in range(50)] + [[50_256], []]
-    rows = spark.createDataFrame([*enumerate(arrays), (-1, None), (-2, [None, -5, 64])], "n long, token_ids array<long>")
+    odd = [(-1, None), (-2, [None, -5, 64])]
+    rows = spark.createDataFrame([*enumerate(arrays), *odd], "n long, token_ids array<long>")
     expected = [(n, library.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(arrays)]
     assert bag(decode_tokens(rows.selectExpr("*", "1 AS text"), vocabulary)) == bag([*expected, (-1, ""), (-2, "a")])
 

@@ -10,7 +10,8 @@ from wakeline.llm.kernels.chat_grammar import ChatTemplate, unescape
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|im_start|>", "\n", "<|im_end|>"), ChatTemplate("[[", "::", "]]")]
-FRAGMENTS = [*"#[]: \n\\}é😀", "### ", "</turn>", "</tu", "rn>", "<|im_start|>", "<|im_end|>", "\\u{23}", "\\u{", "ffffff"]
+FRAGMENTS = [*"#[]: \n\\}é😀", "### ", "</turn>", "</tu", "rn>", "<|im_start|>", "<|im_end|>"]
+FRAGMENTS += ["\\u{23}", "\\u{", "ffffff"]
 CONTENT = st.lists(st.sampled_from(FRAGMENTS), max_size=10).map("".join)
 
 

@@ -27,7 +27,8 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_nulls_repeats_and_clashing_columns(spark, tmp_path, name, stage):
-    docs = documents(spark, ODD_ROWS).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
+    nulls = {"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    docs = documents(spark, ODD_ROWS).withColumns(nulls)
     found = stage(spark, docs, write_folder(tmp_path, [], [(None, None), (1, "no such words")]))
     assert len(found.collect()) == SURVIVORS[name]
     assert found.dtypes == docs.dtypes or stage is STAGES[-1][1]

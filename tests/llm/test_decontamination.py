@@ -48,7 +48,7 @@ def dense(monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_BYTES", 200)
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 80)
     draw = random.Random(3)
-    rows, items = ([(n, " ".join(draw.choices("ab", k=draw.randrange(size)))) for n in range(size)] for size in (30, 14))
+    rows, items = ([(n, " ".join(draw.choices("ab", k=draw.randrange(top)))) for n in range(top)] for top in (30, 14))
     return rows, [*items, (99, "a unknown b")]
 
 

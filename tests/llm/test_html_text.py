@@ -37,7 +37,8 @@ LAYOUTS = {
     "<table>stray<tbody><tr><td><table><tr><td>a<td>b</table><td>c</div></table><td>d": "stray\na | b | c\n\nd",
 }
 TAGS = "p div b a li ul ol table tr td tbody caption pre h1 br dd select option form".split()
-SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<td colspan=2 rowspan=0>", "<td rowspan=2>", "@", " "]
+SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS)]
+SOUP += ["<td colspan=2 rowspan=0>", "<td rowspan=2>", "@", " "]
 
 
 def text_of(html):

@@ -44,7 +44,7 @@ def test_damaged_quotations_are_found_as_by_brute_force(spark):
 
 
 def test_each_template_is_told_from_its_kin(spark):
-    rows = [(number, f"{prose(1, 9)} {text.upper()}".replace(" ", "\n # ")) for number, (_, text) in enumerate(TEMPLATES)]
+    rows = [(n, f"{prose(1, 9)} {text.upper()}".replace(" ", "\n # ")) for n, (_, text) in enumerate(TEMPLATES)]
     found = find_licenses(documents(spark, rows), builtin_templates(spark)).select("doc_id", "licenses")
     assert bag(found) == bag((number, [license_id]) for number, (license_id, _) in enumerate(TEMPLATES))
 
@@ -57,7 +57,7 @@ def test_the_query_finds_the_notices_of_the_sample_and_nothing_else(spark, sampl
         "All rights reserved": "LicenseRef-All-Rights-Reserved",
         "the MIT License": "MIT",
     }
-    expected = [(n, ",".join(name for notice, name in notices.items() if notice in text)) for n, text in rows_in(sample)]
+    expected = [(n, ",".join(notices[notice] for notice in notices if notice in text)) for n, text in rows_in(sample)]
     assert bag(queries.license_notices(spark, sample).select("doc_id", "licenses")) == bag(expected)
 
 

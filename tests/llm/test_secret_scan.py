@@ -82,11 +82,12 @@ def test_held_out_identifiers_pass(spark, model):
 
 
 def test_overlapping_spans_get_one_mask(spark, model):
-    masked = {1: '😀 [SECRET]" and [SECRET]', 3: "send [SECRET] to get_default_connection_pool", 4: "[SECRET] é " * 20_000}
+    masked = {1: '😀 [SECRET]" and [SECRET]', 3: "send [SECRET] to get_default_connection_pool"}
+    masked |= {4: "[SECRET] é " * 20_000, 5: "[SECRET]"}
     docs = documents(spark, [ROWS[0], ROWS[2], ROWS[3], (5, "token=0123456789abcdef0123.x"), *ODD_ROWS])
     redacted = redact_secrets(docs, model)
     assert redacted.columns == docs.columns
-    assert bag(redacted.select("doc_id", "text")) == bag([*masked.items(), (5, "[SECRET]"), *ODD_ROWS])
+    assert bag(redacted.select("doc_id", "text")) == bag([*masked.items(), *ODD_ROWS])
 
 
 def test_nothing_is_found_after_masking(spark, model):

@@ -40,10 +40,8 @@ ROWS = [*enumerate([*edited_copies(1, 30), *edited_copies(2, 30), prose(3, 50),
 def test_the_query_matches_brute_force(spark, tmp_path):
     signed = [(doc_id, fingerprint_of(text)) for doc_id, text in ROWS]
     groups = groups_of({value for _, value in signed}, 4)
-    expected = [
-        (doc_id, f"{value:016x}", min((n for n, other in signed if other in groups[value] and n is not None), default=None))
-        for doc_id, value in signed
-    ]
+    least = {groups[value]: n for n, value in sorted((row for row in signed if row[0] is not None), reverse=True)}
+    expected = [(doc_id, f"{value:016x}", least.get(groups[value])) for doc_id, value in signed]
     assert max(map(len, groups.values())) > 2
     assert bag(queries.simhash_groups(spark, write_folder(tmp_path, ROWS))) == bag(expected)
 
@@ -72,7 +70,8 @@ def test_any_four_flipped_bits_spare_some_table(fingerprints, tables):
 
 def test_exactly_one_row_of_each_group_stays(spark, nothing_is_small):
     first, second, third = (prose(seed, 80) for seed in range(3))
-    rows = [(5, first), (2, first), (2, first), (None, first), (None, second), (None, second), (2, third), (8, None), (9, "")]
+    rows = [(5, first), (2, first), (2, first), (None, first), (None, second), (None, second)]
+    rows += [(2, third), (8, None), (9, "")]
     docs = documents(spark, rows + [(100 + number, first) for number in range(120)])
     kept = simhash.remove_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -19,8 +19,9 @@ PART_CHARS = 1 << 20
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), loss_roles: Collection[str] = ("assistant",)
 ) -> DataFrame:
-    """``conv_id``, ``part``, the rendered ``text`` and ``loss_spans``, from ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
+    The result has ``conv_id``, ``part``, the rendered ``text`` and its ``loss_spans``.
     Each text is parsed back and compared with its turns, and content that conflicts with the template is escaped
     until the two are identical. The spans cover the texts of ``loss_roles``, in code points from 0, end excluded.
 

@@ -73,8 +73,3 @@ def map_blocks(rows: DataFrame, column: str, kernel: Callable[[pa.Array], Sequen
     # mapInArrow misreads names with a dot, and binds its output by position.
     plain = rows.toDF(*(name if name == column else f"_{place}" for place, name in enumerate(rows.columns)))
     return plain.mapInArrow(partial(replace_column, column=column, kernel=kernel), schema)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, which Catalyst does not ensure inside array functions."""
-    return F.transform(F.array(value), body)[0]

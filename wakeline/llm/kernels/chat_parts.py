@@ -32,7 +32,9 @@ def render_parts(
     return _batches(parts(), schema)
 
 
-def digest_parts(batches: Iterator[pa.RecordBatch], schema: pa.Schema, template: ChatTemplate) -> Iterator[pa.RecordBatch]:
+def digest_parts(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, template: ChatTemplate
+) -> Iterator[pa.RecordBatch]:
     """Parse each conversation's parts, and digest its turns and the text under its loss mask."""
     conversations = groupby(_rows(batches), itemgetter("conv_id"))
     return _batches(({"conv_id": conv_id, **_digest(parts, template)} for conv_id, parts in conversations), schema)

@@ -53,7 +53,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass
 class Element:
-    """A node. ``visible`` is inherited and can be switched on again, but nothing inside is ``displayed`` if it is not."""
+    """A node. Its children inherit both flags. They can make themselves ``visible`` again, but not ``displayed``."""
 
     name: str
     attributes: dict[str, str] = field(default_factory=dict)

@@ -93,7 +93,9 @@ class Shards:
             merged = {"shard": row["shard"], **pack_sorted(keys[stored], counts[stored]), **fields}
             yield _rows([merged], [*_ARRAYS, ("frequent", pa.struct(_ARRAYS[1:])), ("tally", pa.binary())])
 
-    def ask(self, batches: Iterator[pa.RecordBatch], smoothing: Smoothing, frequent: Counts) -> Iterator[pa.RecordBatch]:
+    def ask(
+        self, batches: Iterator[pa.RecordBatch], smoothing: Smoothing, frequent: Counts
+    ) -> Iterator[pa.RecordBatch]:
         """Score the frequent bigrams of each run, and send the others to their shards with their texts' numbers.
 
         The run's ``roster``, its texts' other columns and their sums so far, travels in one more row.
@@ -102,7 +104,8 @@ class Shards:
             run = TaskContext.get().partitionId() << 32 | number
             order = np.argsort(keys, kind="stable")
             questions = [{**row, "run": run} for row in self._deal(keys[order], texts[order])]
-            rows = _rows([*questions, {"shard": hash((run,)) % self.count, "run": run}], [*_ARRAYS, ("run", pa.int64())])
+            carrier = {"shard": hash((run,)) % self.count, "run": run}
+            rows = _rows([*questions, carrier], [*_ARRAYS, ("run", pa.int64())])
             bounds = np.append(np.zeros(len(rows), np.int64), len(roster))
             yield rows.append_column("roster", lists(roster, bounds))
 
@@ -130,7 +133,8 @@ def answer(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[
             keys, texts = unpack_sorted(row)
             counts = look_up(table, keys)
             asking, text = np.unique(texts, return_inverse=True)
-            totals = [np.bincount(text, part) for part in (smoothing.surprisal(keys, counts), counts <= smoothing.left_out)]
+            surprisal, unseen = smoothing.surprisal(keys, counts), counts <= smoothing.left_out
+            totals = [np.bincount(text, surprisal), np.bincount(text, unseen)]
             replies.append({**row, **pack_sorted(asking, np.array(totals))})
         yield _rows(replies, batch.schema)
 

@@ -73,9 +73,9 @@ def score_texts(rows: DataFrame, model: LanguageModel) -> DataFrame:
     schema = StructType.fromDDL(f"{_ARRAYS}, run bigint").add("roster", roster)
     # Replies name a text by its place in a run, so a task that is run again must meet its texts in the same order.
     in_order = texts.sortWithinPartitions(F.xxhash64(F.to_json("row"), "text"))
-    questions = in_order.mapInArrow(partial(model.shards.ask, smoothing=model.smoothing, frequent=model.frequent), schema)
     replies = (
-        questions.unionByName(model.counts, allowMissingColumns=True)
+        in_order.mapInArrow(partial(model.shards.ask, smoothing=model.smoothing, frequent=model.frequent), schema)
+        .unionByName(model.counts, allowMissingColumns=True)
         .repartitionById(model.shards.count, "shard")
         .sortWithinPartitions(F.asc_nulls_first("run"))
         .mapInArrow(partial(ngram_shards.answer, smoothing=model.smoothing), schema)

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import keyed_texts, let, readable, with_findings
+from wakeline.functions.logic import let
+from wakeline.llm.documents import join_findings, keyed_texts, readable, with_findings
 from wakeline.llm.license_texts import TEMPLATES
 from wakeline.operators.core.columns import with_columns_once
 from wakeline.operators.core.joins import lookup_join
@@ -75,8 +76,8 @@ def find_licenses(
     """
     prepared = materialize(_prepare(templates))
     rows = keyed_texts(docs)
-    candidates = materialize(_candidate_passages(rows, prepared, min_containment, banding))
-    matches = _verified(lookup_join(rows, candidates, ["doc"]), prepared, min_containment)
+    candidates = _candidate_passages(rows, prepared, min_containment, banding)
+    matches = _verified(join_findings(rows, candidates), prepared, min_containment)
     found = with_findings(docs, matches.groupBy("doc").agg(let(F.collect_list("match"), _unbeaten).alias("matches")))
     matches = F.coalesce("matches", F.array())
     licenses = F.sort_array(F.array_distinct(matches["license"]))
@@ -129,7 +130,8 @@ def _candidate_passages(rows: DataFrame, templates: DataFrame, min_containment:
     That keeps a long template from being retrieved by every stock phrase in it.
     """
     quorum = (min_containment * F.size("wanted") / banding.window / 2).alias("quorum")
-    pieces = _band_keys(templates.select("template", "length", quorum, "shingles"), banding.piece, banding.piece, banding)
+    indexed = templates.select("template", "length", quorum, "shingles")
+    pieces = _band_keys(indexed, banding.piece, banding.piece, banding)
     shingled = with_columns_once(rows, {"shingles": _shingles(F.col("text"))}).drop("text")
     windows = _band_keys(shingled, banding.window, banding.step, banding)
     first = F.greatest(F.floor(F.col("start") / F.col("length")) - PASSAGE_LENGTHS + 1, F.lit(0))

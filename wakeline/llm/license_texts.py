@@ -32,7 +32,8 @@ _BSD_CONDITIONS = """
 
 _GNU_GRANT = """
     is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as
-    published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."""
+    published by the Free Software Foundation, either version {} of the License, or (at your option)
+    any later version."""
 
 # The passages in which the licenses grant their rights.
 _GRANTS = {

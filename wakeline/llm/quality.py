@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import WHITESPACE, document_key, let, map_blocks, readable
+from wakeline.functions.logic import is_true, let
+from wakeline.llm.documents import WHITESPACE, document_key, map_blocks, readable, with_findings
 from wakeline.llm.kernels.word_statistics import word_statistics
 from wakeline.llm.language_model import SCORES, LanguageModel, score_texts, train_language_model
 from wakeline.operators.core.joins import lookup_join
@@ -55,9 +56,9 @@ def remove_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged. Repeated rows share their verdict."""
-    rejected = materialize(_judged(docs, rules, model).where(~F.col("kept")).select("doc", "lang"))
-    rows = docs.select(F.struct("*").alias("row"), document_key(), readable("lang").alias("lang"))
-    return lookup_join(rows, rejected, ["doc", "lang"], "left_anti").select("row.*")
+    rejected = _judged(docs, rules, model).where(~F.col("kept"))
+    marked = with_findings(docs, rejected.groupBy("doc").agg(F.collect_set("lang").alias("langs")))
+    return marked.where(~is_true(F.array_contains("langs", readable("row.lang")))).select("row.*")
 
 
 def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -> DataFrame:

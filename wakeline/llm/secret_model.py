@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import let, readable
+from wakeline.functions.logic import let
+from wakeline.llm.documents import readable
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 TOKEN_CHARACTER = "[A-Za-z0-9+/_=-]"
@@ -108,7 +109,8 @@ def _pick(choices: Column, purpose: str) -> Column:
 def _random_string() -> Column:
     alphabet = _pick(F.lit(list(KEY_ALPHABETS)), "alphabet")
     places = F.sequence(F.lit(1), 16 + _draw(32, "length"))
-    return F.array_join(F.transform(places, lambda at: alphabet.substr(1 + _draw(F.length(alphabet), at), F.lit(1))), "")
+    characters = F.transform(places, lambda at: alphabet.substr(1 + _draw(F.length(alphabet), at), F.lit(1)))
+    return F.array_join(characters, "")
 
 
 def _identifier(words: Column) -> Column:

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.documents import let, readable, texts
+from wakeline.functions.logic import let
+from wakeline.llm.documents import readable, texts
 from wakeline.llm.secret_model import TOKEN_CHARACTER, SecretModel
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -39,10 +39,9 @@ def remove_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance
     Different texts under that id are decided by their hash. Of rows with the same id and text, any one stays.
     """
     members = _members(docs, shingle_words, max_distance)
-    keepers = members.where(F.col("doc") == F.col("keeper")).groupBy("doc").agg(F.count("*").alias("rows"))
-    marked = with_findings(docs, keepers)
-    repeated = marked.where(F.col("rows") > 1).dropDuplicates(["doc"])
-    return marked.where(F.col("rows") == 1).unionByName(repeated).select("row.*")
+    kept_rows = members.groupBy("doc").agg(F.count_if(F.col("doc") == F.col("keeper")).alias("rows"))
+    marked = with_findings(docs, kept_rows.where("rows != 1"))
+    return marked.where("rows IS NULL").unionByName(marked.where("rows > 1").dropDuplicates(["doc"])).select("row.*")
 
 
 def table_masks(fingerprints: int, max_distance: int) -> list[int]:

@@ -1,14 +1,14 @@
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words, least(len(words), 13) AS width
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), ahead AS MATERIALIZED (
     SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
     FROM (
-        SELECT row_no, is_item, id, least(len(words), 13) AS width,
-            unnest(words) AS word, unnest(range(len(words))) AS place
-        FROM texts
+        SELECT row_no, is_item, id, width, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts
     )
 ), windows AS MATERIALIZED (
     SELECT DISTINCT id::VARCHAR AS item, width, words FROM ahead WHERE is_item AND len(words) = width
