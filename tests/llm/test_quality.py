@@ -47,9 +47,10 @@ def test_the_bands_keep_good_documents_and_reject_bad_ones_that_the_counts_pass(
 def test_both_bands_reject_but_copies_move_neither(spark, copies):
     rare, plain = (500, drawn_from(range(10**6), 1)), (501, drawn_from(VOCABULARY[:8], 2))
     near_copies = [(1_000 + n, f"{prose(999, 200)} {VOCABULARY[n % 50]}") for n in range(copies)]
-    found = assess_quality(documents(spark, [*ORDINARY, rare, plain, *near_copies]))
+    copied_junk = [(502, drawn_from(range(10**6), 3))] * 5
+    found = assess_quality(documents(spark, [*ORDINARY, rare, plain, *copied_junk, *near_copies]))
     rejected = found.where("NOT kept").selectExpr("doc_id", "base_failed", "perplexity < min_perplexity")
-    assert bag(rejected) == bag([(500, False, False), (501, False, True)])
+    assert bag(rejected) == bag([(500, False, False), (501, False, True), *[(502, False, True)] * 5])
 
 
 def test_each_language_has_its_own_band(spark, nothing_is_small):

@@ -43,8 +43,9 @@ def assess_quality(
     and ``n_repeat_words``, the words in windows that occur twice or more. A text has ``base_failed`` if it is too
     short, as null and blank ones are, or too repetitive.
 
-    Any other is ``kept`` unless its perplexity is above ``max_perplexity`` or below ``min_perplexity``. A text that
-    is only predictable because the corpus has copies of it, and not by its choice of words, is left to deduplication.
+    Any other is ``kept`` unless its perplexity is above ``max_perplexity`` or below ``min_perplexity``. Copies in
+    the corpus make any text predictable, and must neither condemn nor save it. So the model's lower order, which they
+    do not affect, has a band too: a text goes if it is below both bands, or above either.
     ``model`` defaults to one of all the documents. Documents without a ``lang`` count as one language.
     """
     judged = _judged(docs, rules, model).withColumn("row", F.expr("explode(sequence(1, rows))"))
@@ -75,11 +76,13 @@ def _judged(docs: DataFrame, rules: QualityRules, model: LanguageModel | None) -
     slack = rules.noise / F.sqrt(F.greatest("n_words", F.lit(1)))
     too_plain = F.log("word_perplexity") < F.col("word_band.lower") - slack
     too_low = (F.col("perplexity") < F.col("min_perplexity")) & too_plain
+    too_strange = F.log("word_perplexity") > F.col("word_band.upper") + slack
+    too_high = (F.col("perplexity") > F.col("max_perplexity")) | too_strange
     return (
         lookup_join(scored, materialize(bands), ["lang"], "left")
         .withColumn("min_perplexity", F.exp(F.col("band.lower") - slack))
         .withColumn("max_perplexity", F.exp(F.col("band.upper") + slack))
-        .withColumn("kept", ~F.col("base_failed") & ~too_low & (F.col("perplexity") <= F.col("max_perplexity")))
+        .withColumn("kept", ~F.col("base_failed") & ~too_low & ~too_high)
     )
 
 
