@@ -87,6 +87,11 @@ def test_endless_unfinished_markup_is_read_once(fragment):
     assert text_of("shown &#" + fragment * 200_000).startswith("shown")
 
 
+def test_a_staircase_of_row_spans_keeps_its_text_at_a_bounded_width():
+    lines = text_of("<table>" + "<tr><td rowspan=0>@" * 3_000).splitlines()
+    assert len(lines) == 3_000 and max(map(len, lines)) < 500
+
+
 def test_the_query_keeps_every_shown_character_of_the_sample(spark, sample):
     pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
     found = [(row.page_id, "".join(row.text.split())) for row in queries.page_texts(spark, sample).collect()]

@@ -17,7 +17,8 @@ INDENTS = {"blockquote": "  ", "dd": "  "}
 COLUMN_GAP = " | "
 # Wider cells stick out of their column, so that one long text does not pad every row.
 MAX_COLUMN_WIDTH = 80
-MAX_COLUMN_SPAN = 1000
+# Cells further right do not reach into later rows, so that a staircase of them cannot make the padding quadratic.
+MAX_SPANNED_COLUMN = 100
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -157,8 +158,9 @@ def _place_cells(rows: list[list[Element]], verbatim: bool) -> Iterator[list[_Ce
         for cell in row:
             while column in covered and covered[column][0] > number:
                 column = covered[column][1]
-            end_column = column + min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            covered[column] = number + (_number(cell, "rowspan", 1) or len(rows)), end_column
+            end_column = column + max(_number(cell, "colspan", 1), 1)
+            if column < MAX_SPANNED_COLUMN:
+                covered[column] = number + (_number(cell, "rowspan", 1) or len(rows)), end_column
             cells.append(_Cell(column, end_column, _lay_out(cell.children, verbatim)))
             column = end_column
         yield cells
