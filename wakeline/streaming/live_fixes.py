@@ -19,7 +19,7 @@ from wakeline.operators.fixes import ARRIVAL, live_fixes, live_positions
 from wakeline.schemas import FIX_KEY, MOTION, MOTION_SCHEMA, ORIGIN_SCHEMA
 from wakeline.sources import files
 from wakeline.sources.scratch import materialize
-from wakeline.sources.tables import PartitionedTable
+from wakeline.sources.tables import FoldedTable, PartitionedTable
 from wakeline.streaming.hours import hourly_table, read_hours, with_hour
 from wakeline.streaming.runner import Trigger, for_each_batch
 
@@ -60,10 +60,13 @@ def live_fix_table(spark: SparkSession, root: str) -> PartitionedTable:
     return hourly_table(spark, f"{root}/live_fixes", _LIVE_FIX, "fix_day")
 
 
-def latest_position_table(spark: SparkSession, root: str) -> PartitionedTable:
-    """Each vessel's newest live fix, and the time of its oldest."""
+def latest_position_table(spark: SparkSession, root: str) -> FoldedTable:
+    """Each vessel's newest live fix, and the time of its oldest.
+
+    An upsert writes only its own vessels' rows. They replace the earlier ones on reading, and for good on compaction.
+    """
     schema = f"{_LIVE_FIX}, first_time timestamp, bucket int"
-    return PartitionedTable(spark, f"{root}/latest_positions", schema, ("bucket",))
+    return FoldedTable(spark, f"{root}/latest_positions", schema, ("bucket",), _latest)
 
 
 def start_live_fixes(
@@ -98,23 +101,20 @@ def start_latest_positions(records: DataFrame, root: str, trigger: Trigger = Non
     return for_each_batch(records, absorb, f"{root}/checkpoints/latest_positions", trigger)
 
 
-def merge_latest(table: PartitionedTable, positions: DataFrame) -> None:
-    """Fold live positions into the table of latest positions. Folding them in again changes nothing."""
+def merge_latest(table: FoldedTable, positions: DataFrame) -> None:
+    """Upsert live positions into the table of latest positions. Doing so again changes nothing."""
+    updates = _latest(positions.withColumn("first_time", F.col("fix_time")))
+    table.append(materialize(updates) if table.exists() else updates)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = F.min(F.struct(-F.unix_seconds("fix_time"), *ARRIVAL, "fix_time", *MOTION))
-        values = (newest[name].alias(name) for name in ("fix_time", *MOTION, *ARRIVAL))
-        return (
-            rows.groupBy("mmsi")
-            .agg(*values, F.min("first_time").alias("first_time"))
-            .withColumn("bucket", F.pmod(F.hash("mmsi"), F.lit(_VESSEL_BUCKETS)))
-        )
 
-    updates = latest(positions.withColumn("first_time", F.col("fix_time")))
-    if table.exists():
-        table.merge(materialize(updates), lambda stored, new: latest(stored.unionByName(new)))
-    else:
-        table.append(updates)
+def _latest(rows: DataFrame) -> DataFrame:
+    newest = F.min(F.struct(-F.unix_seconds("fix_time"), *ARRIVAL, "fix_time", *MOTION))
+    values = (newest[name].alias(name) for name in ("fix_time", *MOTION, *ARRIVAL))
+    return (
+        rows.groupBy("mmsi")
+        .agg(*values, F.min("first_time").alias("first_time"))
+        .withColumn("bucket", F.pmod(F.hash("mmsi"), F.lit(_VESSEL_BUCKETS)))
+    )
 
 
 def _update(view: LiveView, arrival: Arrival, number: int) -> None:
