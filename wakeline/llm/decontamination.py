@@ -16,7 +16,7 @@ from wakeline.llm.kernels.suffix_arrays import maximal_matches, record_matches
 from wakeline.sources.scratch import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 # The benchmark goes to the tasks in blocks of about this size, with one pass over the documents for each.
 BENCHMARK_BLOCK_BYTES = 4 << 20
 
