@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wakeline.concurrency import side_by_side
 from wakeline.kernels import networks
-from wakeline.operators.core.joins import PAIR_SHARD_ROWS, lookup_join, sharded_join
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, lookup_join, sharded_join, shuffled_lookup
 from wakeline.sources.scratch import materialize
 
 # Moves are doubled in length for as long as that joins at most this many pairs of them.
@@ -34,14 +34,14 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang every node's greater neighbours on its least neighbour."""
-    moved = lookup_join(links, _least_parents(links).withColumnRenamed("node", "parent"), ["parent"], "left")
+    moved = shuffled_lookup(links, _least_parents(links).withColumnRenamed("node", "parent"), ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang every node and its lesser neighbours on the least of them."""
     hung = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = lookup_join(links, _least_parents(links), ["node"])
+    moved = shuffled_lookup(links, _least_parents(links), ["node"])
     return moved.select(hung.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -32,6 +32,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         # A stream cannot be counted in advance, so all of its keys are split alike.
         shards = {"_shards": F.lit(STREAM_SHARDS)}
         return _join_shards(rows.withColumns(shards), lookup.withColumns(shards), on, how)
+    return shuffled_lookup(rows, lookup, on, how)
+
+
+def shuffled_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a lookup that grows with the rows. It is computed once, and never gathered in one place."""
     return sharded_join(rows, lookup, on, how, LOOKUP_SHARD_ROWS)
 
 
