@@ -78,5 +78,11 @@ def test_exactly_one_row_of_each_group_stays(spark, nothing_is_small):
     assert bag(kept.select("doc_id", "text")) == bag([(2, first), (None, second), (2, third), (8, None)])
 
 
+def test_the_table_of_fingerprints_is_not_broadcast_however_small(spark):
+    groups = simhash.near_duplicate_groups(documents(spark, [(seed, prose(seed, 20)) for seed in range(40)]))
+    assert len(groups.collect()) == 40
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).count() == 0

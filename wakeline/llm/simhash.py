@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.documents import keyed_texts, map_blocks, with_findings
 from wakeline.llm.kernels.fingerprints import link_tiles, simhash
 from wakeline.operators.core.graphs import connected_components
-from wakeline.operators.core.joins import lookup_join
+from wakeline.operators.core.joins import lookup_join, shuffled_lookup
 from wakeline.sources.scratch import materialize
 
 # Comparing two fingerprints costs far less than shuffling one, so buckets may hold this many by chance.
@@ -88,10 +88,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     signed = materialize(map_blocks(keyed_texts(docs), "text", kernel, "fingerprint bigint"))
     precedence = F.struct(F.isnull("doc.id").alias("nameless"), "doc")
     copies = materialize(signed.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
-    components = materialize(connected_components(close_links(copies, max_distance)))
-    grouped = lookup_join(copies, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "left")
-    keepers = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("group_first"))
-    decided = lookup_join(grouped, materialize(keepers), ["component"], "left").select(
+    components = connected_components(close_links(copies, max_distance)).withColumnRenamed("node", "fingerprint")
+    # Each of these tables grows with the corpus, so none is broadcast at any size.
+    linked = materialize(copies.join(components.hint("merge"), "fingerprint"))
+    keepers = linked.groupBy("component").agg(F.min("first").alias("group_first"))
+    grouped = shuffled_lookup(linked.drop("first"), keepers, ["component"])
+    decided = copies.join(grouped.hint("merge"), "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_first", "first")["doc"].alias("keeper")
     )
-    return lookup_join(signed, decided, ["fingerprint"])
+    return shuffled_lookup(signed, decided, ["fingerprint"])
