@@ -67,8 +67,16 @@ def test_odd_and_huge_conversations_read_back_whole(spark, monkeypatch, many_tas
         whole, _ = ChatTemplate().render(plain)
         expected.append((conv_id, len(rows), digest(transcript), len(loss), digest(loss), len(whole)))
     assert bag(chat_format.read_back(formatted)) == bag(expected)
+    assert bag(chat_format.round_trip(turns)) == bag(expected)
     assert formatted.where("conv_id = 1").count() > 10
 
 
+def test_a_divided_conversation_without_an_id_is_read_back_as_one(spark, many_tasks, nothing_is_small):
+    rows = [(None, 1_000 * turn, "assistant", "a") for turn in range(9)] + [(1, 0, "assistant", "b")]
+    found = chat_format.round_trip(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS key"))
+    assert bag(found.select("conv_id", "loss_sha256")) == bag([(None, digest("a" * 9)), (1, digest("b"))])
+
+
 def test_an_empty_table(spark):
     assert chat_format.read_back(chat_format.format_conversations(spark.createDataFrame([], SCHEMA))).count() == 0
+    assert chat_format.round_trip(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from wakeline.llm.documents import readable
 from wakeline.llm.kernels.chat_grammar import ChatTemplate
 from wakeline.llm.kernels.chat_parts import digest_parts, render_parts
+from wakeline.operators.core.joins import lookup_join
+from wakeline.sources.scratch import materialize
 
 SECTION_TURNS = 1024
 PART_CHARS = 1 << 20
@@ -31,9 +33,8 @@ def format_conversations(
     Turns are ordered by ``turn``, nulls last, and then by role and text; repeated rows all stay. A null role or text is
     empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
-    section = F.coalesce(F.expr(f"turn DIV {SECTION_TURNS}"), F.lit(2**63 - 1)).alias("section")
     ordered = (
-        turns.select("conv_id", section, "turn", readable("role").alias("role"), readable().alias("text"))
+        turns.select("conv_id", _section(), "turn", readable("role").alias("role"), readable().alias("text"))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
@@ -49,8 +50,30 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     the ``loss_chars`` under the mask, unescaped. ``formatted_chars`` is the length of the rendered text. A digest
     cannot be divided, so a conversation's parts stream through one task, a few at a time.
     """
+    return _digests(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), template)
+
+
+def round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_conversations`` and then ``read_back``, with the same result for any rows, in about half the shuffle.
+
+    A conversation within the first ``SECTION_TURNS`` turn numbers is read back by the task that rendered it.
+    """
+    # Unlike the id itself, a struct of it is a join key that matches null with null.
+    keyed = turns.select("conv_id", "turn", "role", "text", F.struct("conv_id").alias("key"))
+    long = materialize(keyed.where(_section() != 0).select("key").distinct())
+    whole, divided = (
+        format_conversations(lookup_join(keyed, long, ["key"], how), template) for how in ("left_anti", "left_semi")
+    )
+    return _digests(whole, template).unionByName(read_back(divided, template))
+
+
+def _section() -> Column:
+    return F.coalesce(F.expr(f"turn DIV {SECTION_TURNS}"), F.lit(2**63 - 1)).alias("section")
+
+
+def _digests(ordered: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Read back conversations whose parts follow each other within a task."""
     fields = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return _stream(ordered.select("conv_id", "text", "loss_spans"), partial(digest_parts, template=template), fields)
 
 
