@@ -13,7 +13,7 @@ from tests.support.geometry import km_between, offset
 from tests.support.rows import rows_of
 from wakeline.operators.core import graphs, joins, ordered
 from wakeline.operators.core.percentiles import exact_percentiles
-from wakeline.operators.core.spatial import nearby_candidates
+from wakeline.operators.core.spatial import nearby_candidates, nearby_pairs
 from wakeline.sources.tables import small_frame
 
 IN_BLOCKS = ordered.Ordering(("key",), "step", "block")
@@ -123,6 +123,9 @@ def test_every_close_pair_is_a_candidate_once_anywhere_on_the_globe(spark, reque
     close = {(a, b) for (a, p), (b, q) in itertools.product(enumerate(places), repeat=2) if km_between(p, q) <= 1}
     assert close <= set(found)
     assert len(set(found)) == len(found) < 5 * len(close)
+    once = rows_of(nearby_pairs(points, "id", [], 1.0).select("a.id", F.col("b.id").alias("other")))
+    assert {(a, b) for a, b in close if a < b} <= set(once)
+    assert len({(a, b) for a, b in once if a < b}) == len(once)
 
 
 @pytest.mark.usefixtures("many_tasks")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import KM_PER_DEGREE, Point, point
 from wakeline.functions.numbers import clamp
+from wakeline.operators.core.columns import with_columns_once
 from wakeline.operators.core.joins import PAIR_SHARD_ROWS, sharded_join
 
 MAP_CELL = ("cell_x", "cell_y")
@@ -85,12 +86,34 @@ def nearby_candidates(seekers: DataFrame, targets: DataFrame, on: Sequence[str],
     as the search circle, so a seeker visits about four and the candidates stay proportional to the true
     pairs. A crowded cell is split among tasks. ``targets`` is read more than once.
     """
+    grid = SphereGrid(2 * radius_km)
+    return _meet(grid.cover(seekers, point(), radius_km), targets.withColumn("cell", grid.cell(point())), on, radius_km)
+
 
-    def packed(side: DataFrame, name: str) -> Column:
-        return F.struct(*(column for column in side.columns if column not in on)).alias(name)
+def nearby_pairs(rows: DataFrame, key: str, on: Sequence[str], radius_km: float) -> DataFrame:
+    """``nearby_candidates`` of rows among themselves, where ``a`` has the lesser ``key``.
 
+    Of two rows in different cells only that in the lesser cell visits the other, so their pair is formed once.
+    """
     grid = SphereGrid(2 * radius_km)
-    visits = grid.cover(seekers, point(), radius_km).select(*on, "cell", packed(seekers, "a"))
-    homes = targets.select(*on, grid.cell(point()).alias("cell"), packed(targets, "b"))
+    homes = rows.withColumn("cell", grid.cell(point()))
+    onward = grid.cover(homes.withColumnRenamed("cell", "_home"), point(), radius_km).where("cell >= _home")
+    visits = onward.withColumn("_away", F.col("cell") > F.col("_home")).drop("_home")
+    met = _meet(visits, homes, on, radius_km).withColumnsRenamed({"a": "guest", "b": "host"})
+    guest, host = F.col("guest").dropFields("_away"), F.col("host")
+    in_order = guest[key] < host[key]
+    pairs = met.where(in_order | (F.col("guest._away") & (guest[key] > host[key])))
+    sides = {"a": F.when(in_order, guest).otherwise(host), "b": F.when(in_order, host).otherwise(guest)}
+    return with_columns_once(pairs, sides).select(*on, *sides)
+
+
+def _meet(visits: DataFrame, homes: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
+    """Each visit to a ``cell`` as ``a``, with each row that is at home there as ``b``."""
+    keys = [*on, "cell"]
+
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*keys, F.struct(*(column for column in side.columns if column not in keys)).alias(name))
+
     in_reach = F.abs(F.col("a.latitude") - F.col("b.latitude")) <= radius_km / KM_PER_DEGREE + _SLACK_DEGREES
-    return sharded_join(homes, visits, [*on, "cell"], "inner", PAIR_SHARD_ROWS).where(in_reach).drop("cell")
+    met = sharded_join(packed(homes, "b"), packed(visits, "a"), keys, "inner", PAIR_SHARD_ROWS)
+    return met.where(in_reach).drop("cell")

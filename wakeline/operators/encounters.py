@@ -8,7 +8,7 @@ from wakeline.functions.times import HOUR, MINUTE, floor_time, seconds_between,
 from wakeline.operators.core.graphs import connected_components
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.ordered import Ordering, label_runs
-from wakeline.operators.core.spatial import nearby_candidates
+from wakeline.operators.core.spatial import nearby_candidates, nearby_pairs
 from wakeline.operators.port_lookup import at_sea
 from wakeline.operators.tracks import GRID_SECONDS, is_under_way, latest_before_marks, resample
 from wakeline.schemas import FIX_KEY, POSITION
@@ -34,8 +34,7 @@ def vessel_encounters(fixes: DataFrame, ports: DataFrame) -> DataFrame:
     """Pairs that stayed together at sea for hours: a ``rendezvous`` in one place, or a ``convoy`` under way."""
     samples = materialize(at_sea(resample(fixes).drop("interpolated"), ports))
     together = (
-        nearby_candidates(samples, samples, ["grid_time"], TOGETHER_KM)
-        .where("a.mmsi < b.mmsi")
+        nearby_pairs(samples, "mmsi", ["grid_time"], TOGETHER_KM)
         .select(*_pair(), "grid_time", *point("a.").named(), distance_km(point("a."), point("b.")).alias("km"))
         .where(F.col("km") <= TOGETHER_KM)
         .withColumn("day", utc_day("grid_time"))
@@ -93,8 +92,8 @@ def collision_risk(fixes: DataFrame) -> DataFrame:
     tcpa = F.try_divide(-(x * u + y * v), u * u + v * v)
     # No distance in the plane is shorter than the chord, so a search a hair wider on the sphere misses none.
     return (
-        nearby_candidates(states, states, ["mark"], SCREEN_KM * 1.001)
-        .where((a["mmsi"] < b["mmsi"]) & (_length(*apart.values()) <= SCREEN_KM))
+        nearby_pairs(states, "mmsi", ["mark"], SCREEN_KM * 1.001)
+        .where(_length(*apart.values()) <= SCREEN_KM)
         .where(tcpa.between(0, GRID_SECONDS))
         .select(
             F.timestamp_seconds("mark").alias("check_time"),
