@@ -112,6 +112,15 @@ def test_percentiles_are_exact(spark):
         assert percentiles == pytest.approx(np.quantile(values, list(shares.values())))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_key_with_half_of_the_rows_is_looked_up_in_several_tasks(spark):
+    rows = spark.range(4_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    joined = joins.shuffled_lookup(rows, spark.range(4_000).selectExpr("id AS key", "-id AS value"), ["key"])
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found if row.value == -row.key) == list(range(4_000))
+    assert len({row.task for row in found if row.key == 0}) > 1
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_every_close_pair_is_a_candidate_once_anywhere_on_the_globe(spark, request, crowded):
     if crowded:

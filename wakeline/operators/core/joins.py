@@ -32,12 +32,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         # A stream cannot be counted in advance, so all of its keys are split alike.
         shards = {"_shards": F.lit(STREAM_SHARDS)}
         return _join_shards(rows.withColumns(shards), lookup.withColumns(shards), on, how)
-    return shuffled_lookup(rows, lookup, on, how)
+    return sharded_join(rows, lookup, on, how, LOOKUP_SHARD_ROWS)
 
 
 def shuffled_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """``lookup_join`` for a lookup that grows with the rows. It is computed once, and never gathered in one place."""
-    return sharded_join(rows, lookup, on, how, LOOKUP_SHARD_ROWS)
+    """``lookup_join`` for a lookup that grows with the rows. It is computed once, and never gathered in one place.
+
+    A key is split once it has more than a task's fair share of the ``rows``, which should be a stored table.
+    """
+    fair_share = 1 + rows.count() // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sharded_join(rows, lookup, on, how, min(fair_share, LOOKUP_SHARD_ROWS))
 
 
 def sharded_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str, shard_rows: int) -> DataFrame:
