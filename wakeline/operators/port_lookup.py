@@ -33,7 +33,7 @@ def with_port(positions: DataFrame, ports: DataFrame) -> DataFrame:
     # Cells suit the typical port, as long as the widest one is not cut into more than 128 across.
     cell_km = circles.agg(F.greatest(F.median("radius_km") / 8, F.max("radius_km") / 64)).first()[0] or 0.0
     grid = SphereGrid(max(min(_MAX_CELL_KM, cell_km), _MIN_CELL_KM))
-    index = (
+    index = materialize(
         grid.cover(circles, point(), F.col("radius_km"))
         .groupBy("cell")
         .agg(F.collect_list(F.struct("port_id", *POSITION, "radius_km")).alias("candidates"))

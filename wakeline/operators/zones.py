@@ -1,5 +1,7 @@
 """Sea zones: polygons with edges straight in longitude and latitude, whose inside follows the even-odd rule."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wakeline.operators.core.spatial import MAP_CELL, cover_box, flat_cell
 from wakeline.operators.fixes import TRACK
 from wakeline.operators.tracks import MAX_LEG_SECONDS, follows_within, with_recent_fix
 from wakeline.schemas import FIX_KEY, POSITION
+from wakeline.sources.scratch import materialize
 
 _PLACED_FIX = (*FIX_KEY, "fix_day", *POSITION)
 _CELLS_PER_DEGREE = 2
@@ -20,15 +23,28 @@ _STRIPS_PER_EDGE = 3
 _USUAL_EDGES = 4
 
 
-def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
+class ZoneIndex(NamedTuple):
+    """Zones prepared for lookups: their bounding boxes, and their edges by strip of latitude."""
+
+    boxes: DataFrame
+    edges: DataFrame
+
+
+def index_zones(zones: DataFrame) -> ZoneIndex:
+    """Build and store the index, so that a stream can use it for all of its batches."""
+    polygons = materialize(_polygons(zones))
+    return ZoneIndex(polygons.drop("edges"), materialize(_edges_by_strip(polygons)))
+
+
+def in_zones(positions: DataFrame, zones: DataFrame | ZoneIndex) -> DataFrame:
     """Each row once for each zone that holds it, with the zone's ``zone_id`` and ``speed_limit``.
 
     A grid finds the zones whose bounding box holds a position. Every zone is cut into strips of latitude,
     more of them the more edges it has, so a ray from the position is tested against a handful of edges even
     in an outline with thousands.
     """
-    polygons = _polygons(zones)
-    boxes = cover_box(polygons.drop("edges"), point("min_"), point("max_"), _CELLS_PER_DEGREE)
+    index = zones if isinstance(zones, ZoneIndex) else index_zones(zones)
+    boxes = cover_box(index.boxes, point("min_"), point("max_"), _CELLS_PER_DEGREE)
     in_box = all_of(F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in POSITION)
     candidates = (
         lookup_join(positions.withColumns(flat_cell(point(), _CELLS_PER_DEGREE)), boxes, MAP_CELL)
@@ -36,7 +52,7 @@ def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
         .select(*positions.columns, "zone_id", "speed_limit", _strip(F.col("latitude")).alias("strip"))
     )
     return (
-        lookup_join(candidates, _edges_by_strip(polygons), ["zone_id", "strip"])
+        lookup_join(candidates, index.edges, ["zone_id", "strip"])
         .where(_ray_crossings() % 2 == 1)
         .drop("strip", "edges")
     )
@@ -59,7 +75,7 @@ def zone_visits(fixes: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_transitions(fixes: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_transitions(fixes: DataFrame, zones: DataFrame | ZoneIndex) -> DataFrame:
     """The fixes at which a vessel is first seen inside a zone (``enter``) or outside it again (``exit``)."""
     # A fix inside counts +1 at its own time and -1 at the next fix's, which cancel while the vessel stays.
     changes = F.array(

@@ -12,7 +12,7 @@ from wakeline.functions.times import HOUR, floor_time, seconds_between, shift_ti
 from wakeline.operators import live
 from wakeline.operators.core.joins import join_within, lookup_join
 from wakeline.operators.encounters import CONTACT_SECONDS, CONTACT_WINDOW, close_contacts
-from wakeline.operators.zones import zone_transitions
+from wakeline.operators.zones import index_zones, zone_transitions
 from wakeline.sources.scratch import materialize
 from wakeline.sources.tables import FoldedTable, PartitionedTable
 from wakeline.streaming.hours import VESSEL_HOUR, VesselHours, hour_start, hourly_table, with_hour
@@ -73,7 +73,7 @@ class GeofenceTransitions:
         schema = "mmsi bigint, fix_time timestamp, zone_id bigint, transition string"
         self.table = hourly_table(spark, f"{root}/geofence_transitions", schema)
         self._hours = VesselHours(spark, f"{root}/state/geofence_transitions")
-        self._zones = zones
+        self._zones = index_zones(zones)
 
     def build(self, fixes: DataFrame, records: DataFrame) -> None:
         """Compute all transitions."""
