@@ -63,9 +63,10 @@ def test_archive_paths_follow_from_dates_and_back(check):
     check(archive_path, {datetime.date(2023, 12, 31): "raw/2023/ais-2023-12-31.csv.zst"}, "date")
     days = {
         "raw/2024/ais-2024-01-02.csv.zst": "2024 2024-01-02",
-        "ais-2024-01-02.csv": "2024 2024-01-02",
+        "raw/2024/ais-2024-01-02.csv": "2024 2024-01-02~raw%2F2024%2Fais-2024-01-02.csv",
+        "ais-2024-01-02.csv": "0 2024-01-02~ais-2024-01-02.csv",
         "raw/2023/ais-2024-01-02.csv.zst": "2023 2024-01-02",
-        "extra/x.csv": "0 file-extra%2Fx.csv",
+        "extra/x.csv": "0 ~extra%2Fx.csv",
     }
     check(lambda path: F.concat_ws(" ", *archive_day(path).values()), days)
 

@@ -63,6 +63,7 @@ def test_starting_at_the_latest_record_counts_for_the_first_run_only(job):
 
 
 def test_when_one_output_ends_the_other_is_stopped(job):
+    job.log(GOOD)
     accepting, rejecting = start_ingest(job.topic, job.lake)
     rejecting.stop()
     supervise(accepting, rejecting)
@@ -70,6 +71,7 @@ def test_when_one_output_ends_the_other_is_stopped(job):
 
 
 def test_an_interrupt_stops_both_outputs(job):
+    job.log(GOOD)
     queries = start_ingest(job.topic, job.lake)
     with pytest.raises(KeyboardInterrupt):
         threading.Timer(1, signal.pthread_kill, (threading.get_ident(), signal.SIGINT)).start()
