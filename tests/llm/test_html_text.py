@@ -36,6 +36,19 @@ LAYOUTS = {
     ),
     "<table>stray<tbody><tr><td><table><tr><td>a<td>b</table><td>c</div></table><td>d": "stray\na | b | c\n\nd",
 }
+STYLED = {
+    "<style>.ad, #x, U.y {display: none}</style>a<i class='b ad'>no</i><i id=x>no</i><u class=y>no</u><u>b": "ab",
+    "<i class=late>no</i><i class=LATE>a</i><style>@import 'x'; /* } */ .late {content: '}'; display: none": "a",
+    "<style>#k{display:block} .a{display:none} i{display:block}</style><i class=a>no</i>a<i class=a id=k>b</i>": "ab",
+    "<style>.a{display:none} .b{display:flex} .c{display:none}</style><i class='a b'>a</i><i class='b c'>no": "a",
+    "<style>i{display:none} b{display:none!important}</style><i style=display:inline>a<b style=display:inline>no": "a",
+    "<style>p{visibility:hidden} b{visibility:visible} u{display:inline}</style><u hidden>a</u><p>no<b>b": "a\n\nb",
+    "<style>nav i, i:not(.a, i, .b), i[x] {display:none} @media print {i {display:none}}</style><i>a": "a",
+    "<style>i, b, u {display:none} .open > i, p:hover b {display:block} @media x {u{display:block}}</style>"
+    "<i>a</i><b>no</b><u>b": "ab",
+    "<style media=print>i{display:none}</style><template><style>i{display:none}</style></template><i>a": "a",
+    "<!-- <style>i{display:none}</style> --><style>body, i::before {display:none}</style><body><i>a": "a",
+}
 TAGS = "p div b a li ul ol table tr td tbody caption pre h1 br dd select option form".split()
 SOUP = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS)]
 SOUP += ["<td colspan=2 rowspan=0>", "<td rowspan=2>", "@", " "]
@@ -70,6 +83,16 @@ def test_layout(html):
     assert text_of(html) == LAYOUTS[html]
 
 
+@pytest.mark.parametrize("html", STYLED)
+def test_style_sheets_hide_only_what_they_surely_select(html):
+    assert text_of(html) == STYLED[html]
+
+
+@pytest.mark.parametrize("fragment", ["{", "}", "/*", "'", "(", "a ", ".a", "b{display:none}", "a,"])
+def test_endless_style_sheets_are_read_once(fragment):
+    assert text_of("<i>shown</i>" * 1_000 + f"<style>{fragment * 30_000}{{display:none}}") == "shown" * 1_000
+
+
 @settings(max_examples=1_000)
 @given(st.lists(st.sampled_from(SOUP) | st.just("@"), max_size=40))
 def test_no_tag_soup_loses_visible_text(pieces):

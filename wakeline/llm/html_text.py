@@ -10,7 +10,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The rows with ``text`` in place of ``html`` and of any earlier ``text``.
 
     All that a reader would see is kept, navigation and footers included. Left out are the head, scripts, comments
-    and whatever ``hidden`` or an inline ``display`` or ``visibility`` hides; style sheets are not applied.
+    and whatever ``hidden``, ``display`` or ``visibility`` hides, inline or in the page's own style sheets. Their
+    rules hide by tag, class and id; where that depends on ancestors or on the screen, the text is kept.
 
     Paragraphs and headings are set off by an empty line, and other blocks by a line break. List items get a dash or
     their number and are indented by depth. Table cells are padded into columns. Preformatted text keeps its spacing.

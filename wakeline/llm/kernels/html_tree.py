@@ -6,6 +6,8 @@ from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
 
+from wakeline.llm.kernels.html_styles import StyleSheet
+
 # Element classes of the HTML standard's parsing rules and of its default style sheet.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -65,7 +67,14 @@ class Element:
 
 def build_tree(html: str) -> Element:
     """The body of a page, without comments and without whatever is not shown."""
-    builder, at = _Builder(), 0
+    unstyled = _parsed(html, StyleSheet())
+    # A style sheet also governs what comes before it, so a page with rules on visibility is read again.
+    styles = StyleSheet(unstyled.sheets)
+    return (_parsed(html, styles) if styles.certain else unstyled).stack[0]
+
+
+def _parsed(html: str, styles: StyleSheet) -> "_Builder":
+    builder, at = _Builder(styles), 0
     while markup := _MARKUP.search(html, at):
         builder.text(_decoded(html[at : markup.start()]))
         closing, name, attributes = markup.groups("")
@@ -78,8 +87,10 @@ def build_tree(html: str) -> Element:
                 raw = html[at : _RAW_ENDS[name].search(html, at).start()]
                 builder.text(_decoded(raw) if name == "textarea" else raw)
                 at += len(raw)
+                if name == "style":
+                    builder.sheet(raw, attributes)
     builder.text(_decoded(html[at:]))
-    return builder.stack[0]
+    return builder
 
 
 def _decoded(text: str) -> str:
@@ -87,10 +98,12 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _element(name: str, source: str, parent: Element) -> Element:
-    attributes = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(source))}
-    rules = (rule.partition(":") for rule in attributes.get("style", "").lower().split(";") if rule)
-    style = {key.strip(): value.partition("!")[0].strip() for key, _, value in rules}
+def _attributes(source: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _element(name: str, attributes: dict[str, str], parent: Element, styles: StyleSheet) -> Element:
+    style = styles.style_of(name, attributes)
     hidden = "hidden" in attributes or name == "dialog" and "open" not in attributes
     displayed = name not in NOT_DISPLAYED and style.get("display", "none" if hidden else "") != "none"
     visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
@@ -100,7 +113,9 @@ def _element(name: str, source: str, parent: Element) -> Element:
 class _Builder:
     """The stack of open elements, indexed by name so that no tag has to search it."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: StyleSheet) -> None:
+        self.styles = styles
+        self.sheets: list[str] = []
         self.stack = [Element("body")]
         self.depths: dict[str, list[int]] = defaultdict(list)
 
@@ -111,6 +126,11 @@ class _Builder:
         if text and self.stack[-1].displayed and self.stack[-1].visible:
             self._attach(text)
 
+    def sheet(self, rules: str, attributes: str) -> None:
+        if not self.is_open("template"):
+            on_any_screen = _attributes(attributes).get("media", "").strip().lower() in ("", "all", "screen")
+            self.sheets.append(rules if on_any_screen else f"@media {{{rules}}}")
+
     def start(self, name: str, attributes: str = "") -> None:
         if name in ("html", "head", "body") or name in TABLE_PARTS and not self.is_open("table"):
             return
@@ -123,7 +143,7 @@ class _Builder:
             self._close(HEADINGS, ())
         if name in CELLS and self._innermost(("tr",)) < self._innermost(("table",)):
             self.start("tr")
-        element = _element(name, attributes, self.stack[-1])
+        element = _element(name, _attributes(attributes), self.stack[-1], self.styles)
         if element.displayed:
             self._attach(element)
         closes_itself = attributes.endswith("/") and (name in ("svg", "math") or self._innermost(("svg", "math")))
