@@ -1,11 +1,14 @@
 """Token counts, encoding and decoding against the tokenizers library."""
 
+import base64
 import os
 import random
 import string
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -93,6 +96,17 @@ def test_empty_tables_and_texts(spark, vocabulary):
     assert bag(count_tokens(documents(spark, [(None, None)]), vocabulary)) == bag([(None, 0, 0, False)])
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "byte_bpe_multi_50k"])
+def test_rank_files_encode_like_tiktoken(sample, name):
+    path = Path(os.environ["TOKENIZER_DIR"], f"{name}.tiktoken")
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    encoding = tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    texts = [text or "" for _, text in (*rows_in(sample), *AWKWARD, *ODD_ROWS)]
+    found = lists(*load_vocabulary(str(path)).encode(pa.array(texts)))
+    assert found.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         load_vocabulary(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")

@@ -1,7 +1,9 @@
-"""Reading byte-level BPE vocabularies in the JSON format of the tokenizers library."""
+"""Reading byte-level BPE vocabularies in the JSON format of the tokenizers library, or as tiktoken rank files."""
 
+import base64
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 from wakeline.llm.kernels.bpe import BytePairs
@@ -12,9 +14,32 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 def load_vocabulary(path: str | None = None) -> BytePairs:
     """The vocabulary in a local file; by default ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``.
 
+    A ``.tiktoken`` file has no special tokens and names no split pattern; it gets that of ``kernels.pretokens``.
     Raises ``ValueError`` for other kinds of tokenizer, rather than give ids that differ from the library's.
     """
     path = path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}"
+    return _from_ranks(path) if path.endswith(".tiktoken") else _from_json(path)
+
+
+def _from_ranks(path: str) -> BytePairs:
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
+    merges = [_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get) if len(token) > 1]
+    return BytePairs(tokens=ranks, merges=merges, specials={})
+
+
+def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
+    """The two parts that the tokens of lower rank leave of a token's bytes."""
+    parts, own = [bytes([byte]) for byte in token], ranks[token]
+    while len(parts) > 2:
+        rank, at = min((ranks.get(left + right, own), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if rank >= own:
+            raise ValueError(f"{token!r} is not a merge of two earlier tokens")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts[0], parts[1]
+
+
+def _from_json(path: str) -> BytePairs:
     tokenizer = json.loads(Path(path).read_text(encoding="utf-8"))
     if not _is_plain_byte_level(tokenizer):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
