@@ -4,7 +4,8 @@ import pytest
 
 from tests.support.geometry import offset
 from tests.support.rows import Fix, defined_rows, fix_frame, rows_of
-from wakeline.operators.emissions import emission_inventory
+from wakeline.operators.emissions import emission_inventory, rated_engines, rated_inventory
+from wakeline.plans.inputs import SCHEMAS
 from wakeline.sources.tables import small_frame
 
 
@@ -20,13 +21,34 @@ def test_half_an_hour_at_rest_at_half_speed_and_at_design_speed(spark):
     assert [row.co2_kg for row in found] == pytest.approx([kg * 3.206 for kg in fuel])
 
 
-@pytest.mark.parametrize("query", ["emission_inventory"])
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_latest_usable_entry_of_a_hull_beats_the_figures_of_its_class(spark):
+    vessels = [(1, "IMO1234567", "cargo", 100), (2, None, "cargo", 100), (3, "IMO0000000", "cargo", None)]
+    vessels += [(4, "IMO1234567", "cargo", 100), (5, None, "tug", 30)]
+    hulls = [(1, "IMO1234567", 1.0, 10.0), (2, " imo1234567", 8000.0, float("nan")), (3, "IMO1234567", -5.0, 0.0)]
+    hulls += [(4, None, 1.0, 1.0), (5, "", 1.0, 1.0), (6, "IMO0000000", 1.0, 1.0)]
+    engines = rated_engines(
+        small_frame(spark, vessels, "mmsi bigint, imo string, vessel_class string, length int"),
+        small_frame(spark, hulls, SCHEMAS["hull_engines"]),
+        small_frame(spark, [("cargo", 200.0, 0.5, 20.0, 0.1, 0.05, 0.2, 0.6, 0.01, 0.0)], SCHEMAS["emission_factors"]),
+    )
+    speeds = {1: 5.0, 2: 10.0, 3: 0.0, 4: 15.0, 5: 5.0}
+    fixes = [Fix(n, 1800 * k, *offset((1, 1), k * sog * 0.926, 0), sog) for n, sog in speeds.items() for k in (0, 1)]
+    *rated, unrated = rows_of(rated_inventory(fix_frame(spark, fixes), engines))
+    kwh = [8000 * (0.05 + 1 / 8) / 2, 5000 * (0.05 + 1 / 8) / 2, 20_000 * 0.1 / 2, 8000 * 1.05 / 2]
+    assert [row.energy_kwh for row in rated] == pytest.approx(kwh)
+    assert [row.co2_kg + row.sox_kg for row in rated] == pytest.approx([0.6 * each for each in kwh])
+    assert [row.power_source for row in rated] == ["register", "class", "class", "register"]
+    assert (unrated.cruising_hours, unrated.energy_kwh, unrated.fuel_kg) == (0.5, None, None)
+
+
+@pytest.mark.parametrize("query", ["emission_inventory", "rated_emission_inventory"])
 def test_every_leg_is_accounted_for(result, folder):
     cells, legs = rows_of(result), defined_rows(folder, "track_legs", "plausible")
-    hours = sum(cell.stationary_hours + cell.manoeuvring_hours + cell.cruising_hours for cell in cells)
-    assert hours == pytest.approx(sum(leg.seconds for leg in legs) / 3600)
+    hours = [cell.stationary_hours + cell.manoeuvring_hours + cell.cruising_hours for cell in cells]
+    assert sum(hours) == pytest.approx(sum(leg.seconds for leg in legs) / 3600)
     assert sum(cell.distance_km for cell in cells) == pytest.approx(sum(leg.distance_km for leg in legs))
     assert len({cell[:4] for cell in cells}) == len(cells)
-    assert all((cell.fuel_kg > 0) == (sum(cell[5:8]) > 0) for cell in cells)
+    assert [cell.fuel_kg > 0 for cell in cells] == [each > 0 for each in hours]
     left_out = sum(leg.seconds for leg in defined_rows(folder, "track_legs", "NOT plausible")) / 3600
     assert sum(cell.unobserved_hours for cell in cells) == pytest.approx(left_out)

@@ -80,6 +80,7 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         "feed_messages": _feed(chance, recent),
         **_archive({row["file_path"] for row in reports}),
         **_places(),
+        **_engines(),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -230,3 +231,16 @@ def _places() -> dict[str, pa.Table]:
         "passage_lines": numbered("line_id", doubles("longitude_a latitude_a longitude_b latitude_b"), lines),
         "subscription_boxes": numbered("box_id", {"subscriber": "string", **bounds}, boxes),
     }
+
+
+def _engines() -> dict[str, pa.Table]:
+    hulls = itertools.product((None, "", "IMO0000000", "IMO9074729"), (5000.0, 0.0, -1.0, None), (14.0, NAN, None))
+    hull = pa.schema({"entry_id": "int64", "imo": "string", "main_kw": "double", "design_speed": "double"})
+    figures = {"usual_length": 50.0, "power_factor": 0.9, "design_speed": 12.0, "still_load": 0.05, "base_load": 0.07}
+    figures |= {"fuel_rate": 0.2, "co2_rate": 0.7, "nox_rate": NAN, "sox_rate": 0.0}
+    factor = pa.schema({"vessel_class": "string", **dict.fromkeys(figures, "double")})
+    classes = "cargo tanker passenger fishing tug pleasure other unknown".split()
+    return {
+        "hull_engines": table_of(hull, ((number, *entry) for number, entry in enumerate(hulls))),
+        "emission_factors": table_of(factor, ((name, *figures.values()) for name in classes)),
+    }

@@ -1,21 +1,25 @@
 """Fuel use and exhaust, estimated bottom-up from movement as in the IMO greenhouse gas studies.
 
 Main engine load follows the cube of speed, and auxiliary load the operating mode. AIS says nothing of
-engines, so installed power is estimated from class and length. The result suits maps and comparisons, not
-the accounts of a single ship.
+engines, so installed power is estimated from class and length, or taken from a register of hulls. The result suits
+maps and comparisons, not the accounts of a single ship.
 """
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.ais import imo_status, known_text
 from wakeline.functions.geo import KMH_PER_KNOT, interpolate, map_cell, point
 from wakeline.functions.numbers import clamp
 from wakeline.functions.times import HOUR
 from wakeline.operators.core.joins import lookup_join
 from wakeline.operators.core.spatial import MAP_CELL
 from wakeline.operators.tracks import with_legs
+from wakeline.sources.scratch import materialize
 
 
 class ShipProfile(NamedTuple):
@@ -47,6 +51,9 @@ AUXILIARY_FUEL_KG_PER_KWH = 0.217
 # Kilograms emitted for each kilogram of marine gas oil with 0.1 % sulphur.
 EXHAUST_PER_FUEL = {"co2_kg": 3.206, "nox_kg": 0.057, "sox_kg": 0.002, "pm_kg": 0.0009}
 CELLS_PER_DEGREE = 8
+# The columns of a table of factors: shares of main engine power, and kilograms for each kWh.
+LOADS = ("still_load", "base_load")
+RATES = {"fuel_kg": "fuel_rate", "co2_kg": "co2_rate", "nox_kg": "nox_rate", "sox_kg": "sox_rate"}
 
 
 def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
@@ -55,6 +62,59 @@ def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
     A leg counts for the day on which it ends and the cell of its midpoint. Nothing is estimated for a silence or a
     jump. Its time shows as ``unobserved_hours`` where the vessel is heard again.
     """
+    knots, hours, mode = F.col("knots"), F.col("hours"), F.col("mode")
+    load = clamp(LOAD_AT_DESIGN_SPEED * (knots / F.col("design_knots")) ** 3, IDLE_LOAD, 1.0)
+    main_kwh = F.sum(F.when(mode == "stationary", 0.0).otherwise(load * F.col("main_kw") * hours))
+    auxiliary_kwh = F.sum(_looked_up(mode, AUXILIARY_LOAD) * F.col("auxiliary_kw") * hours)
+    fuel = main_kwh * MAIN_FUEL_KG_PER_KWH + auxiliary_kwh * AUXILIARY_FUEL_KG_PER_KWH
+    exhaust = {name: fuel * factor for name, factor in EXHAUST_PER_FUEL.items()}
+    return _inventory(fixes, _engines(registry), {"energy_kwh": main_kwh + auxiliary_kwh, "fuel_kg": fuel, **exhaust})
+
+
+def rated_engines(registry: DataFrame, hulls: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each vessel's ``main_kw``, ``design_speed`` and ``power_source``, with the loads and rates of its class.
+
+    Each of the two figures comes from the hull's latest entry in ``hulls`` where it is finite and positive, or else
+    from the class's ``factors`` and the vessel's length. A vessel whose class has no factors stays, with nulls.
+    """
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(_positive(name).isNotNull(), F.col("entry_id"))).alias(f"listed_{name}")
+
+    # Most vessels have no hull number. Unlike null, the empty text is a key that can be split when it is hot.
+    imo = F.coalesce(known_text(F.col("imo")), F.lit("")).alias("imo")
+    numbered = hulls.withColumn("imo", imo).where(imo_status(F.col("imo")) != "absent")
+    listed = materialize(numbered.groupBy("imo").agg(latest("main_kw"), latest("design_speed")))
+    vessels = lookup_join(registry.select("mmsi", imo, "vessel_class", "length"), listed, ["imo"], "left")
+    estimated_kw = _positive("power_factor") * _length(_positive("usual_length")) ** 2
+    return lookup_join(vessels, factors, ["vessel_class"], "left").select(
+        "mmsi",
+        "vessel_class",
+        F.coalesce("listed_main_kw", estimated_kw).alias("main_kw"),
+        F.coalesce("listed_design_speed", _positive("design_speed")).alias("design_speed"),
+        F.when(F.isnull("listed_main_kw"), "class").otherwise("register").alias("power_source"),
+        *(F.when(F.col(name) == 0, 0.0).otherwise(_positive(name)).alias(name) for name in (*LOADS, *RATES.values())),
+    )
+
+
+def rated_inventory(fixes: DataFrame, engines: DataFrame) -> DataFrame:
+    """``emission_inventory`` by ``rated_engines`` instead of the planning figures, with their ``power_source``.
+
+    Under way, propulsion reaches full power at the design speed and comes on top of the base load. An estimate is
+    null if one of its legs lacks a figure; the hours and the distance are given all the same.
+    """
+    propulsion = F.when(F.isnotnull("design_speed"), F.least((F.col("knots") / F.col("design_speed")) ** 3, F.lit(1.0)))
+    load = F.when(F.col("mode") == "stationary", F.col("still_load")).otherwise(F.col("base_load") + propulsion)
+    kwh = F.when(F.col("hours") > 0, load * F.col("main_kw") * F.col("hours")).otherwise(0.0)
+    energy = F.when(F.every(kwh.isNotNull()), F.sum(kwh))
+    masses = {name: energy * F.first(rate) for name, rate in RATES.items()}
+    return _inventory(fixes, engines, {"energy_kwh": energy, **masses}, ["power_source"])
+
+
+def _inventory(
+    fixes: DataFrame, engines: DataFrame, estimates: dict[str, Column], labels: Sequence[str] = ()
+) -> DataFrame:
+    """Sum up the legs. The aggregates in ``estimates`` see a leg's ``knots``, ``hours``, ``mode`` and engine."""
     reported = F.coalesce((F.col("sog") + F.col("previous.sog")) / 2, F.col("speed_kmh") / KMH_PER_KNOT)
     observed = F.col("plausible").cast("int")
     legs = with_legs(fixes, ["sog"]).where("previous IS NOT NULL").select(
@@ -67,21 +127,15 @@ def emission_inventory(fixes: DataFrame, registry: DataFrame) -> DataFrame:
         reported.alias("knots"),
     )
     knots, hours, mode = F.col("knots"), F.col("hours"), F.col("mode")
-    load = clamp(LOAD_AT_DESIGN_SPEED * (knots / F.col("design_knots")) ** 3, IDLE_LOAD, 1.0)
-    main_kwh = F.sum(F.when(mode == "stationary", 0.0).otherwise(load * F.col("main_kw") * hours))
-    auxiliary_kwh = F.sum(_looked_up(mode, AUXILIARY_LOAD) * F.col("auxiliary_kw") * hours)
-    fuel = main_kwh * MAIN_FUEL_KG_PER_KWH + auxiliary_kwh * AUXILIARY_FUEL_KG_PER_KWH
     moving_mode = F.when(knots < CRUISING_KNOTS, "manoeuvring").otherwise("cruising")
     return (
-        lookup_join(legs, _engines(registry), ["mmsi"])
+        lookup_join(legs, engines, ["mmsi"])
         .withColumn("mode", F.when(knots < STATIONARY_KNOTS, "stationary").otherwise(moving_mode))
-        .groupBy("mmsi", "fix_day", *MAP_CELL, "vessel_class")
+        .groupBy("mmsi", "fix_day", *MAP_CELL, "vessel_class", *labels)
         .agg(
             *(F.sum(F.when(mode == name, hours).otherwise(0.0)).alias(f"{name}_hours") for name in AUXILIARY_LOAD),
             F.sum("distance_km").alias("distance_km"),
-            (main_kwh + auxiliary_kwh).alias("energy_kwh"),
-            fuel.alias("fuel_kg"),
-            *((fuel * factor).alias(name) for name, factor in EXHAUST_PER_FUEL.items()),
+            *(estimate.alias(name) for name, estimate in estimates.items()),
             F.sum("unobserved_hours").alias("unobserved_hours"),
         )
     )
@@ -91,8 +145,7 @@ def _engines(registry: DataFrame) -> DataFrame:
     def figure(name: str) -> Column:
         return _looked_up(F.col("vessel_class"), {kind: getattr(profile, name) for kind, profile in PROFILES.items()})
 
-    length = F.when(F.col("length").between(3, 460), F.col("length")).otherwise(figure("usual_length"))
-    main_kw = figure("main_kw_per_length_squared") * length**2
+    main_kw = figure("main_kw_per_length_squared") * _length(figure("usual_length")) ** 2
     return registry.select(
         "mmsi",
         "vessel_class",
@@ -102,5 +155,13 @@ def _engines(registry: DataFrame) -> DataFrame:
     )
 
 
+def _length(usual: Column) -> Column:
+    return F.when(F.col("length").between(3, 460), F.col("length")).otherwise(usual)
+
+
+def _positive(name: str) -> Column:
+    return F.when((F.col(name) > 0) & (F.col(name) < math.inf), F.col(name))
+
+
 def _looked_up(key: Column, values: dict[str, float]) -> Column:
     return F.coalesce(*(F.when(key == name, value) for name, value in values.items()))

@@ -82,3 +82,11 @@ def emission_inventory(spark: SparkSession, folder: Folder) -> DataFrame:
     inputs = Inputs(spark, folder)
     sizes = vessels.vessel_registry(inputs.clean()).select("mmsi", "vessel_class", "length")
     return emissions.emission_inventory(inputs.fixes(), materialize(sizes))
+
+
+def rated_emission_inventory(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The emission inventory by the folder's own register of engines and its exhaust rates for each class."""
+    inputs = Inputs(spark, folder)
+    registry = materialize(vessels.vessel_registry(inputs.clean()).select("mmsi", "imo", "vessel_class", "length"))
+    engines = emissions.rated_engines(registry, inputs.table("hull_engines"), inputs.table("emission_factors"))
+    return emissions.rated_inventory(inputs.fixes(), materialize(engines))

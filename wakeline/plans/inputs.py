@@ -29,6 +29,11 @@ SCHEMAS = {
         "zone_id bigint, zone_kind string, speed_limit double, ring array<struct<longitude: double, latitude: double>>"
     ),
     "passage_lines": "line_id bigint, longitude_a double, latitude_a double, longitude_b double, latitude_b double",
+    "hull_engines": "entry_id bigint, imo string, main_kw double, design_speed double",
+    "emission_factors": (
+        "vessel_class string, usual_length double, power_factor double, design_speed double, still_load double, "
+        "base_load double, fuel_rate double, co2_rate double, nox_rate double, sox_rate double"
+    ),
 }
 
 
