@@ -86,6 +86,14 @@ def test_a_large_lookup_is_joined_in_shards(spark, steps, how):
     assert_same_rows(joined, steps.join(lookup, "value", how))
 
 
+@pytest.mark.usefixtures("nothing_is_small", "many_tasks")
+def test_a_hot_null_key_is_spread_over_the_tasks(spark):
+    rows = spark.range(4_000).selectExpr("id", "if(id % 10 = 0, id, NULL) AS key")
+    joined = joins.lookup_join(rows, spark.range(50).toDF("key"), ["key"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000 and max(sizes) < 1_000
+
+
 def test_the_broadcast_check_sees_inside_arrays(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     few, many = (spark.range(3).select(F.array_repeat(F.struct(F.lit("x" * 50)), size)) for size in (5, 500))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from wakeline.functions.logic import any_of
 from wakeline.functions.times import slot
 from wakeline.sources.scratch import materialize
 
@@ -14,6 +15,8 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 LOOKUP_SHARD_ROWS = 1_000_000
 PAIR_SHARD_ROWS = 2_000
 STREAM_SHARDS = 16
+# Rows with a null key have no partners to copy, so they are dealt over more shards than there are tasks.
+NULL_KEY_SHARDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -55,7 +58,8 @@ def sharded_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: s
         return rows.join(partners.hint("merge"), list(on), how)
     hot = F.broadcast(hot) if fits_broadcast(hot) else hot.hint("merge")
     rows, partners = (side.join(hot, list(on), "left").fillna({"_shards": 1}) for side in (rows, partners))
-    return _join_shards(rows, partners, on, how)
+    shards = F.when(any_of(map(F.isnull, on)), NULL_KEY_SHARDS).otherwise(F.col("_shards"))
+    return _join_shards(rows.withColumn("_shards", shards), partners, on, how)
 
 
 def join_within(
