@@ -54,7 +54,7 @@ def similar_routes(fixes: DataFrame) -> DataFrame:
 def _with_leaders(tiles: DataFrame) -> DataFrame:
     """Each vessel that takes part, its number of ``cells``, and the least vessel with the same footprint."""
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "tile", "bits")) for seed in range(2)))
-    footprints = (
+    footprints = materialize(
         tiles.groupBy("mmsi")
         .agg(F.sum(F.bit_count("bits")).alias("cells"), digest.alias("digest"))
         .where(F.col("cells") >= MIN_CELLS)

@@ -69,7 +69,8 @@ def _signed(positions: DataFrame) -> DataFrame:
     )
     only_sign = F.when(F.min("call_sign") == F.max("call_sign"), F.min("call_sign")).alias("borrowed")
     same_name = ("mmsi", "vessel_name")
-    return lookup_join(distinct, distinct.groupBy(*same_name).agg(only_sign), same_name, "left").select(
+    signs = materialize(distinct.groupBy(*same_name).agg(only_sign))
+    return lookup_join(distinct, signs, same_name, "left").select(
         *FIX_KEY,
         *MOTION,
         F.xxhash64(*FIX_KEY, *POSITION).alias("report"),
