@@ -5,22 +5,18 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from xxhash import xxh3_64_intdigest
 
 from tests.llm.support import documents, prose, words_of
 from wakeline.llm import language_model
 from wakeline.llm.kernels import ngram_shards
-from wakeline.llm.kernels.kneser_ney import Bigrams, Smoothing
+from wakeline.llm.kernels.kneser_ney import Smoothing, census_of, tally_of
 
-WORD_BITS = 12
 CORPUS = list(enumerate([*(prose(seed, 20 + 7 * seed) for seed in range(40)), prose(3, 41), None, "lonely"]))
 
 
 def bigrams_of(text):
-    words = (1 + xxh3_64_intdigest(f"{word} ".encode()) % (2**WORD_BITS - 1) for word in words_of(text))
-    return list(pairwise([0, *words, 0]))
+    return list(pairwise(["", *words_of(text), ""]))
 
 
 def discounter(counts):
@@ -35,7 +31,7 @@ def textbook_perplexities(rows, leave_one_out):
     for (context, word), count in counts.items():
         followers.setdefault(context, Counter())[word] = count
     discount, word_discount = discounter(counts.values()), discounter(predecessors.values())
-    uniform = sum(map(word_discount, predecessors.values())) / 2**WORD_BITS
+    uniform = sum(map(word_discount, predecessors.values())) / (len(predecessors) + 1)
 
     def probability(context, word):
         after = followers.get(context, Counter()) - Counter({word: leave_one_out})
@@ -52,27 +48,43 @@ def textbook_perplexities(rows, leave_one_out):
 def test_perplexities_match_the_textbook(spark, monkeypatch, leave_one_out, sharded):
     if sharded:
         monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 6_000)
+        monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
         monkeypatch.setattr(language_model, "FREQUENT_BIGRAMS", 60)
         monkeypatch.setattr(language_model, "TALLIES_PER_TASK", 3)
         monkeypatch.setattr(ngram_shards, "RUN_KEYS", 100)
     rows = CORPUS if leave_one_out else [(1, prose(99, 200)), (2, "words never seen"), (3, None), CORPUS[5]]
-    model = language_model.train_language_model(documents(spark, CORPUS), leave_one_out, WORD_BITS)
+    model = language_model.train_language_model(documents(spark, CORPUS), leave_one_out)
     scored = language_model.score_texts(documents(spark, rows), model).select("doc_id", "perplexity")
     assert (model.counts.count() > 3) == sharded
     assert dict(scored.collect()) == pytest.approx(textbook_perplexities(rows, leave_one_out), rel=2e-3)
 
 
-@pytest.mark.parametrize("texts", [[prose(1, 3_000)], ["a a a a"], [""]])
-def test_the_probabilities_after_each_word_add_up_to_one(texts):
-    bigrams = Bigrams(8)
-    table = np.unique(bigrams.keys_of(pa.array(texts))[0], return_counts=True)
-    keys = np.arange(bigrams.space)
-    units = Smoothing(bigrams, bigrams.tally(*table), False).surprisal(keys, ngram_shards.look_up(table, keys))
-    totals = np.bincount(bigrams.words_of(keys)[0], np.exp(-units / ngram_shards.UNITS_PER_NAT))
-    assert totals == pytest.approx(1, rel=2e-3)
+def test_no_score_depends_on_where_the_words_are_kept(spark, monkeypatch):
+    def scores():
+        docs = documents(spark, CORPUS)
+        scored = language_model.score_texts(docs, language_model.train_language_model(docs, leave_one_out=True))
+        return sorted(scored.select("doc_id", *language_model.SCORES).collect())
+
+    expected = scores()
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 10_000)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 0)
+    assert scores() == expected
+
+
+@pytest.mark.parametrize("text", [prose(1, 3_000), "a a a a", ""], ids=["prose", "one word", "empty"])
+def test_the_probabilities_after_each_word_add_up_to_one(text):
+    words, numbers = np.unique(bigrams_of(text), return_inverse=True)
+    counts = np.zeros((len(words) + 1, len(words) + 1), np.int64)
+    np.add.at(counts, tuple(numbers.reshape(-1, 2).T), 1)
+    first, second = np.nonzero(counts)
+    tally = tally_of(len(words), first, counts[first, second], second)
+    smoothing = Smoothing(census_of(tally), False)
+    units = smoothing.surprisal(smoothing.weights(tally), np.indices(counts.shape), counts).sum(axis=0)
+    assert np.exp(-units / ngram_shards.UNITS_PER_NAT).sum(axis=1) == pytest.approx(1, rel=2e-3)
 
 
 def test_a_model_of_nothing_finds_all_words_equally_likely(spark):
-    model = language_model.train_language_model(documents(spark, []), word_bits=WORD_BITS)
+    model = language_model.train_language_model(documents(spark, []))
     scored = language_model.score_texts(documents(spark, [(1, "any words")]), model).first()
-    assert (scored.perplexity, scored.novelty) == pytest.approx((2**WORD_BITS, 1), rel=2e-3)
+    # Its whole vocabulary is the one unknown word.
+    assert (scored.perplexity, scored.novelty) == pytest.approx((1, 1), rel=2e-3)

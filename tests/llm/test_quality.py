@@ -53,6 +53,21 @@ def test_both_bands_reject_but_copies_move_neither(spark, copies):
     assert bag(rejected) == bag([(500, False, False), (501, False, True), *[(502, False, True)] * 5])
 
 
+@pytest.mark.parametrize("other_words", [0, 600_000])
+def test_the_same_junk_is_rejected_however_many_words_the_corpus_has(spark, other_words):
+    # Corrupted on purpose for this test: every third word is noise that occurs nowhere else.
+    junk = [
+        (seed, " ".join(word if n % 3 else f"zq{seed}x{n}" for n, word in enumerate(prose(seed, 600).split())))
+        for seed in range(500, 505)
+    ]
+    words = [f"w{n}" for n in range(other_words)] * 4
+    random.Random(1).shuffle(words)
+    foreign = [(1_000 + at, " ".join(words[at : at + 2_000])) for at in range(0, len(words), 2_000)]
+    docs = documents(spark, [*ORDINARY, *junk, *foreign]).withColumn("lang", F.expr("if(doc_id < 1000, 'xx', 'yy')"))
+    rejected = assess_quality(docs).where("NOT kept").select("doc_id")
+    assert bag(rejected) == bag((doc_id,) for doc_id, _ in junk)
+
+
 def test_each_language_has_its_own_band(spark, nothing_is_small):
     foreign = [(1_000 + seed, drawn_from(range(10**6), seed)) for seed in range(20)]
     mislabelled = (500, drawn_from(range(10**6), 99))

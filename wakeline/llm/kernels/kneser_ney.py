@@ -1,94 +1,76 @@
-"""Interpolated modified Kneser-Ney estimates for bigrams of hashed words.
+"""Interpolated modified Kneser-Ney estimates for bigrams.
 
 The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998).
 """
 
-from dataclasses import dataclass
-
 import numpy as np
-import pyarrow as pa
-
-from wakeline.llm.kernels.words import GOLDEN, split_words
 
 # The discounts of counts 0, 1, 2 and more, where a corpus is too small or too regular to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # Surprisals are whole numbers of these units, so that their sums do not depend on the order of adding.
-UNITS_PER_NAT = 256
+UNITS_PER_NAT = 512
 # A tally has these rows for each word: how many distinct words follow it once, twice, three times, four times and
 # more often; how often any word follows it; and how many distinct words it follows.
 TALLY_ROWS = 7
+CENSUS_SIZE = 10
 
 
-@dataclass(frozen=True)
-class Bigrams:
-    """Keys for pairs of words. A word is one of ``2 ** word_bits`` hash values, of which 0 is a text's start or end."""
-
-    word_bits: int
-
-    @property
-    def words(self) -> int:
-        """The size of the vocabulary."""
-        return 1 << self.word_bits
-
-    @property
-    def space(self) -> int:
-        """The number of possible keys."""
-        return self.words**2
+def tally_of(words: int, first: np.ndarray, counts: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The tally of distinct bigrams' ``first`` words, with their ``counts``, and ``second`` words. Tallies add up."""
+    by_count = np.bincount((np.minimum(counts, 5) - 1) * words + first, minlength=5 * words).reshape(5, words)
+    totals = np.bincount(first, counts, words).astype(np.int64)
+    return np.vstack([by_count, totals, np.bincount(second, minlength=words)])
 
-    def keys_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of each text's bigrams, spread evenly over the space by a reversible hash, and their bounds."""
-        words = split_words(texts)
-        chain = np.insert(1 + words.hashes() % (self.words - 1), words.bounds, 0)
-        keys = (chain[:-1] << self.word_bits | chain[1:]) * GOLDEN & self.space - 1
-        return keys.view(np.int64), words.bounds + np.arange(len(words.bounds))
 
-    def words_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first and the second word of each key."""
-        pairs = keys * pow(GOLDEN, -1, self.space) & self.space - 1
-        return pairs >> self.word_bits, pairs & self.words - 1
+def census_of(tally: np.ndarray) -> np.ndarray:
+    """The numbers of bigrams with counts 1 to 4, of words that follow 1 to 4 and more words, and of all bigrams.
 
-    def tally(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The tally of some distinct bigrams, flattened. Tallies of different bigrams add up."""
-        first, second = self.words_of(keys)
-        by_count = np.bincount((np.minimum(counts, 5) - 1) * self.words + first, minlength=5 * self.words)
-        totals = np.bincount(first, counts, self.words).astype(np.int64)
-        return np.concatenate([by_count, totals, np.bincount(second, minlength=self.words)])
+    The tally must be complete for its words. Censuses of different words add up.
+    """
+    words = np.bincount(np.minimum(tally[6], 5), minlength=6)[1:]
+    return np.concatenate([tally[:4].sum(axis=1), words, [tally[6].sum()]])
 
 
 class Smoothing:
-    """All of the model but the bigram counts. Its size is fixed by the vocabulary.
+    """The constants of a model, from the census of all its words. The words that it has never seen count as one more.
 
     With ``leave_one_out`` each bigram is estimated as if that occurrence had not been counted, which is how the
     training corpus itself is scored fairly.
     """
 
-    def __init__(self, bigrams: Bigrams, tally: np.ndarray, leave_one_out: bool) -> None:
-        rows = tally.reshape(TALLY_ROWS, -1)
-        by_count = rows[:5]
-        self.bigrams, self.left_out = bigrams, int(leave_one_out)
-        self.totals, self.predecessors = rows[5:].copy()
-        self.discounts = estimate_discounts(by_count[:4].sum(axis=1))
-        self.reserved = self.discounts[[1, 2, 3, 3, 3]] @ by_count
-        self.word_discounts = estimate_discounts(np.bincount(np.minimum(self.predecessors, 5), minlength=6)[1:5])
-        self.types = self.predecessors.sum() or 1
-        self.floor = (self.word_discounts.take(self.predecessors, mode="clip").sum() or 1) / bigrams.words
-
-    def surprisal(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Minus the logarithm of the probability of each second word after its first, given the bigram's count."""
-        first, second = self.bigrams.words_of(keys)
-        counts = np.maximum(counts, self.left_out)
-        seen, total = counts - self.left_out, self.totals[first] - self.left_out
-        discount = self.discounts.take(seen, mode="clip")
-        reserved = self.reserved[first] - self.discounts.take(counts, mode="clip") + discount
-        lower = self._continuation(self.predecessors[second] - self.left_out * (seen == 0))
-        return _in_units(np.where(total > 0, (seen - discount + reserved * lower) / np.maximum(total, 1), lower))
+    def __init__(self, census: np.ndarray, leave_one_out: bool) -> None:
+        bigrams, words, (types,) = np.split(census, [4, 9])
+        self.left_out, self.types = int(leave_one_out), types or 1
+        self.discounts, self.word_discounts = estimate_discounts(bigrams), estimate_discounts(words[:4])
+        self.floor = (self.word_discounts[[1, 2, 3, 3, 3]] @ words or 1) / (words.sum() + 1)
+
+    def weights(self, tally: np.ndarray) -> np.ndarray:
+        """For each word, and then for an unknown one: its total, the discounted part of that, and its predecessors."""
+        return np.pad([tally[5], self.discounts[[1, 2, 3, 3, 3]] @ tally[:5], tally[6]], [(0, 0), (0, 1)])
 
-    def word_surprisal(self, keys: np.ndarray) -> np.ndarray:
-        """The same for each second word by the lower order alone, which counts no bigram twice."""
-        return _in_units(self._continuation(self.predecessors[self.bigrams.words_of(keys)[1]]))
+    def surprisal(self, weights: np.ndarray, numbers: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Minus the logarithm of the probability of each second word after its first, as two rows that add up to it.
+
+        ``numbers`` are the words' places in ``weights``. For an unseen bigram each row depends on one word alone, so
+        the two can be computed apart. Any other bigram has all in the first row.
+        """
+        (totals, reserved, predecessors), (first, second) = weights, numbers
+        counts = np.maximum(counts, self.left_out)
+        seen, total = counts - self.left_out, totals[first] - self.left_out
+        discount, divisor = self.discounts.take(seen, mode="clip"), np.maximum(total, 1)
+        spare = reserved[first] - self.discounts.take(counts, mode="clip") + discount
+        backoff = np.where(total > 0, spare / divisor, 1)
+        lower = self._continuation(np.maximum(predecessors[second] - self.left_out * (seen == 0), 0))
+        whole = (seen - discount) / divisor + backoff * lower
+        return _in_units(np.array([np.where(seen > 0, whole, backoff), np.where(seen > 0, 1, lower)]))
+
+    def word_surprisal(self, weights: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The surprisal of each second word by the lower order alone, which counts no bigram twice."""
+        return _in_units(self._continuation(weights[2][second]))
 
     def _continuation(self, predecessors: np.ndarray) -> np.ndarray:
-        return (predecessors - self.word_discounts.take(predecessors, mode="clip") + self.floor) / self.types
+        discount = self.word_discounts.take(predecessors.astype(np.int64), mode="clip")
+        return (predecessors - discount + self.floor) / self.types
 
 
 def estimate_discounts(types: np.ndarray) -> np.ndarray:

@@ -1,32 +1,46 @@
-"""Counting and looking up bigrams in sorted hash arrays that are sharded by ranges of keys.
+"""Counting and looking up words and bigrams in sharded, sorted arrays.
 
-A row for each bigram would shuffle several times the corpus. So a task sorts the keys of a *run* of texts and sends
-each shard one row, with the gaps between its ``keys`` and their ``values`` packed into two or three bytes apiece.
+A row for each bigram would shuffle several times the corpus. So a task sorts the bigrams of a *run* of texts and sends
+each shard one row, with their ``keys`` and ``values`` packed into a few bytes apiece, and each ``rare`` word once.
+
+A rare word belongs to one shard, which gets every bigram with that word and so has its complete tally. The bigrams of
+two common words are spread over all shards, whose tallies of the common words are then added up.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 
-from wakeline.llm.kernels.kneser_ney import UNITS_PER_NAT, Bigrams, Smoothing
+from wakeline.llm.kernels.kneser_ney import TALLY_ROWS, UNITS_PER_NAT, Smoothing, census_of, tally_of
 from wakeline.llm.kernels.ragged import blocks, changes, lists, owners, sums
+from wakeline.llm.kernels.word_codes import HASHES, Numbering, word_chain
+from wakeline.llm.kernels.words import hash_pairs
 
 RUN_KEYS = 1 << 20
 RUN_TEXTS = 50_000
+# A run proposes a word as a common one if it has it this often.
+COMMON_FROM = 3
 
 Counts = tuple[np.ndarray, np.ndarray]
+_Whole = TypeVar("_Whole")
 _NO_COUNTS = (np.zeros(0, np.int64), np.zeros(0, np.int64))
-_ARRAYS = [("shard", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())]
+_SORTED = [("keys", pa.binary()), ("values", pa.binary())]
+_ARRAYS = [("shard", pa.int32()), ("rare", pa.binary()), *_SORTED]
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Compress numbers by byte plane, so that their unused high bytes cost nothing."""
-    return zstandard.compress(numbers.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress each byte plane of each row of numbers by itself, so that their unused high bytes cost nothing."""
+    rows = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
+    stream = zstandard.ZstdCompressor(1).compressobj(rows.nbytes)
+    planes = (row.view(np.uint8)[byte::8].tobytes() for byte in range(8) for row in rows)
+    packed = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*packed, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -63,56 +77,194 @@ def look_up(table: Counts, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shards:
-    """The division of the keys into ``count`` equal ranges, and the steps that send rows to and from those."""
+    """The division of words and bigrams into ``count`` shards, and the steps that count them there.
+
+    ``ranks`` has the hashes of the common words with their codes. It decides where a word is kept, and no score.
+    """
 
-    bigrams: Bigrams
     count: int
+    ranks: Counts = _NO_COUNTS
+
+    @property
+    def common(self) -> int:
+        """The number of common words, with the one for a text's start or end."""
+        return len(self.ranks[0]) + 1
+
+    def pairs_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bigrams of each text, and their bounds."""
+        hashes, bounds = word_chain(texts)
+        distinct, places = np.unique(hashes, return_inverse=True)
+        ranks = look_up(self.ranks, distinct)
+        codes = np.where(ranks > 0, ranks, distinct)[places]
+        return np.array([codes[:-1], codes[1:]]), bounds
+
+    def homes(self, pairs: np.ndarray) -> np.ndarray:
+        """The shards that answer for the first and for the second word of each pair. Only two rare words can differ."""
+        rare, own = pairs >= HASHES, self._owners(pairs)
+        spread = (hash_pairs(*pairs.view(np.uint64)) % self.count).view(np.int64)
+        return np.where(rare, own, np.where(rare[::-1], own[::-1], spread))
+
+    def propose_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of the words that recur in each run of texts, as a row for each shard."""
+        chains = (word_chain(block["text"])[0] for block in blocks(batches, "text"))
+        for words, counts in _runs((np.unique(chain[chain > 0], return_counts=True) for chain in chains), added):
+            places = np.flatnonzero(counts >= COMMON_FROM)
+            dealt = _by_shard(self._owners(words[places]), places)
+            yield _rows([{"shard": shard, **pack_sorted(words[at], counts[at])} for shard, at in dealt], _ARRAYS)
 
     def count_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The counts in each run of texts, as a row for each shard."""
-        run = []
-        for block in blocks(batches, "text"):
-            run.append(np.unique(self.bigrams.keys_of(block["text"])[0], return_counts=True))
-            if sum(len(keys) for keys, _ in run) >= RUN_KEYS:
-                yield _rows(self._deal(*added(run)), _ARRAYS)
-                run = []
-        yield _rows(self._deal(*added(run)), _ARRAYS)
+        """The counts of the bigrams in each run of texts, as a row for each shard."""
+        found = (self.pairs_of(block["text"])[0] for block in blocks(batches, "text"))
+        counted = (self._added([(pairs, np.ones(pairs.shape[1], np.int64))]) for pairs in found)
+        for run in _runs(counted, self._added):
+            yield _rows(self.deal(*run), _ARRAYS)
 
     def merge_runs(self, batches: Iterator[pa.RecordBatch], min_count: int, frequent: int) -> Iterator[pa.RecordBatch]:
-        """One shard's row of the model: its counts from ``min_count`` up, its ``frequent`` ones, and its tally."""
-        parts, waiting = [], 0
-        for row in _each_row(batches):
-            parts.append(unpack_sorted(row))
-            waiting += len(parts[-1][0])
-            if waiting >= RUN_KEYS:
-                parts, waiting = [added(parts)], 0
-        if parts:
-            keys, counts = added(parts)
-            stored, top = counts >= min_count, np.sort(np.argsort(-counts)[:frequent])
-            fields = {"frequent": pack_sorted(keys[top], counts[top]), "tally": pack(self.bigrams.tally(keys, counts))}
-            merged = {"shard": row["shard"], **pack_sorted(keys[stored], counts[stored]), **fields}
-            yield _rows([merged], [*_ARRAYS, ("frequent", pa.struct(_ARRAYS[1:])), ("tally", pa.binary())])
-
-    def ask(
-        self, batches: Iterator[pa.RecordBatch], smoothing: Smoothing, frequent: Counts
-    ) -> Iterator[pa.RecordBatch]:
+        """One shard's rows of the model.
+
+        The first has its counts from ``min_count`` up, its ``frequent`` ones, and its ``tally`` of the common words
+        with the census of its rare ones. The others have no ``rare``, and hold rare words with their tallies: all its
+        own, and copies for the shards that keep a count in which such a word comes second.
+        """
+        shard, (pairs, counts) = _merged(batches, self.unpack_pairs, self._added)
+        if shard is None:
+            return
+        numbering, homes, stored = Numbering.of(self.common, pairs), self.homes(pairs), counts >= min_count
+        (first, second), (leads, follows) = numbering.numbers(pairs), homes == shard
+        tally = tally_of(numbering.size, first[leads], counts[leads], second[follows])
+        common, rare = np.hsplit(tally, [self.common])
+        plain = np.flatnonzero((pairs < HASHES).all(axis=0))
+        top = np.sort(plain[np.argsort(-counts[plain])[:frequent]])
+        merged = {
+            "shard": shard,
+            **self._pack_pairs(pairs[:, stored], counts[stored]),
+            "frequent": pack_sorted(numbering.keys(pairs[:, top]), counts[top]),
+            "tally": pack(np.append(census_of(rare), common)),
+        }
+        lent = stored & ~leads
+        holders = [(shard, np.flatnonzero(rare.any(axis=0))), *_by_shard(homes[0][lent], second[lent] - self.common)]
+        words = [{"shard": holder, **pack_sorted(numbering.rare[at], rare[:, at])} for holder, at in holders]
+        yield _rows([merged, *words], [*_ARRAYS, ("frequent", pa.struct(_SORTED)), ("tally", pa.binary())])
+
+    def deal(self, pairs: np.ndarray, values: np.ndarray) -> list[dict]:
+        """Sorted pairs and their values as a row for each of their homes."""
+        first, second = self.homes(pairs)
+        split = np.flatnonzero(first != second)
+        dealt = _by_shard(np.append(first, second[split]), np.append(np.arange(len(values)), split))
+        return [{"shard": shard, **self._pack_pairs(pairs[:, at], values[at])} for shard, at in dealt]
+
+    def unpack_pairs(self, row: dict) -> Counts:
+        """The sorted pairs of a row, and their values."""
+        first, rest = unpack_sorted(row)
+        second, values = np.split(rest, 2)
+        return Numbering(self.common, np.cumsum(unpack(row["rare"]))).codes(np.array([first, second])), values.copy()
+
+    def _pack_pairs(self, pairs: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
+        numbering = Numbering.of(self.common, pairs)
+        first, second = numbering.numbers(pairs)
+        return {"rare": pack(np.diff(numbering.rare, prepend=0)), **pack_sorted(first, np.array([second, values]))}
+
+    def _added(self, parts: list[Counts]) -> Counts:
+        numbering = Numbering.of(self.common, *(pairs for pairs, _ in parts))
+        keys, counts = added((numbering.keys(pairs), counts) for pairs, counts in parts)
+        return numbering.pairs(keys), counts
+
+    def _owners(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes - HASHES) // -(-HASHES // self.count)
+
+
+@dataclass(frozen=True)
+class Scorer:
+    """The steps that score texts, with what every task has: the common words' ``weights`` and ``frequent`` bigrams."""
+
+    shards: Shards
+    smoothing: Smoothing
+    weights: np.ndarray
+    frequent: Counts
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Score the frequent bigrams of each run, and send the others to their shards with their texts' numbers.
 
         The run's ``roster``, its texts' other columns and their sums so far, travels in one more row.
         """
-        for number, (roster, keys, texts) in enumerate(_scored_runs(batches, smoothing, frequent)):
+        for number, (roster, asked) in enumerate(self._scored_runs(batches)):
             run = TaskContext.get().partitionId() << 32 | number
-            order = np.argsort(keys, kind="stable")
-            questions = [{**row, "run": run} for row in self._deal(keys[order], texts[order])]
-            carrier = {"shard": hash((run,)) % self.count, "run": run}
+            asked = asked.take(np.argsort(asked[0], kind="stable"), axis=1)
+            questions = [{**row, "run": run} for row in self.shards.deal(asked[:2], asked[2])]
+            carrier = {"shard": hash((run,)) % self.shards.count, "run": run}
             rows = _rows([*questions, carrier], [*_ARRAYS, ("run", pa.int64())])
             bounds = np.append(np.zeros(len(rows), np.int64), len(roster))
             yield rows.append_column("roster", lists(roster, bounds))
 
-    def _deal(self, keys: np.ndarray, values: np.ndarray) -> list[dict]:
-        shards = keys // -(-self.bigrams.space // self.count)
-        parts = pairwise([*np.flatnonzero(changes(shards)), len(keys)])
-        return [{"shard": shards[start], **pack_sorted(keys[start:end], values[start:end])} for start, end in parts]
+    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each question to a shard, whose rows of the model come first, by what it adds to each text's sums."""
+        model, reply = [], None
+        for batch in batches:
+            yield batch.filter(batch["keys"].is_null())
+            replies = []
+            for row in _each_row([batch.filter(batch["keys"].is_valid())]):
+                if row["run"] is None:
+                    model.append(row)
+                    continue
+                reply = reply or self._replier(model)
+                replies.append({**row, "rare": None, **pack_sorted(*reply(row))})
+            yield _rows(replies, batch.schema)
+
+    def _replier(self, model: list[dict]) -> Callable[[dict], Counts]:
+        """From a shard's rows of the model, the function that gives a question's texts and their sums."""
+        tallies = [unpack_sorted(row) for row in model if row["rare"] is None]
+        stored = [self.shards.unpack_pairs(row) for row in model if row["rare"] is not None]
+        numbering = Numbering.of(self.shards.common, *(codes for codes, _ in tallies + stored))
+        table = added((numbering.keys(pairs), counts) for pairs, counts in stored)
+        weights = np.pad(self.weights, [(0, 0), (0, len(numbering.rare))])
+        for words, tally in tallies:
+            weights[:, numbering.numbers(words)] = self.smoothing.weights(tally.reshape(TALLY_ROWS, -1))[:, :-1]
+
+        def reply(question: dict) -> Counts:
+            pairs, texts = self.shards.unpack_pairs(question)
+            numbers, here = numbering.numbers(pairs), self.shards.homes(pairs) == question["shard"]
+            counts = look_up(table, numbering.keys(pairs))
+            parts = (
+                self.smoothing.word_surprisal(weights, numbers[1]) * (here[1] & (pairs[1] >= HASHES)),
+                (self.smoothing.surprisal(weights, numbers, counts) * here).sum(axis=0),
+                (counts <= self.smoothing.left_out) & here[0],
+            )
+            asking, text = np.unique(texts, return_inverse=True)
+            return asking, np.array([np.bincount(text, part) for part in parts])
+
+        return reply
+
+    def _scored_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Each run's roster, and the pairs that are not frequent above the place in the roster that each belongs to."""
+        numbering, smoothing = Numbering.of(self.shards.common), self.smoothing
+        rosters, asked = [], []
+        for block in blocks(batches, "text"):
+            pairs, bounds = self.shards.pairs_of(block["text"])
+            numbers, keys = numbering.numbers(pairs), numbering.keys(pairs)
+            order = np.argsort(keys)
+            counts = np.zeros(len(keys), np.int64)
+            counts[order] = look_up(self.frequent, keys[order])
+            known, common = counts > 0, pairs[1] < HASHES
+            parts = {
+                "bigrams": np.diff(bounds),
+                "word_surprisal": sums(smoothing.word_surprisal(self.weights, numbers[1]) * common, bounds),
+                "surprisal": sums(smoothing.surprisal(self.weights, numbers, counts).sum(axis=0) * known, bounds),
+                "unseen": sums(known & (counts <= smoothing.left_out), bounds),
+            }
+            asked.append(np.vstack([pairs, owners(bounds) + sum(map(len, rosters))]).compress(~known, axis=1))
+            so_far = pa.record_batch(parts).to_struct_array()
+            rosters.append(pa.StructArray.from_arrays([block["row"], so_far], ["row", "sums"]))
+            if sum(part.shape[1] for part in asked) >= RUN_KEYS or sum(map(len, rosters)) >= RUN_TEXTS:
+                yield _emptied(rosters, pa.concat_arrays), _emptied(asked, np.hstack)
+        if rosters:
+            yield _emptied(rosters, pa.concat_arrays), _emptied(asked, np.hstack)
+
+
+def choose_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The commonest of the words that were proposed to one shard, with their counts."""
+    _, (words, counts) = _merged(batches, unpack_sorted, added)
+    top = np.sort(np.argsort(-counts)[:most])
+    yield _rows([pack_sorted(words[top], counts[top])], _SORTED)
 
 
 def add_tallies(rows: pa.Table) -> pa.Table:
@@ -120,66 +272,59 @@ def add_tallies(rows: pa.Table) -> pa.Table:
     return rows.select(["shard"])[:1].append_column("tally", [[pack(sum(map(unpack, rows["tally"].to_pylist())))]])
 
 
-def answer(batches: Iterator[pa.RecordBatch], smoothing: Smoothing) -> Iterator[pa.RecordBatch]:
-    """Replace each question to a shard, whose counts come first, by each text's surprisal and unseen bigrams."""
-    table = _NO_COUNTS
-    for batch in batches:
-        yield batch.filter(batch["keys"].is_null())
-        replies = []
-        for row in _each_row([batch.filter(batch["keys"].is_valid())]):
-            if row["run"] is None:
-                table = unpack_sorted(row)
-                continue
-            keys, texts = unpack_sorted(row)
-            counts = look_up(table, keys)
-            asking, text = np.unique(texts, return_inverse=True)
-            surprisal, unseen = smoothing.surprisal(keys, counts), counts <= smoothing.left_out
-            totals = [np.bincount(text, surprisal), np.bincount(text, unseen)]
-            replies.append({**row, **pack_sorted(asking, np.array(totals))})
-        yield _rows(replies, batch.schema)
-
-
 def settle(run: pa.Table) -> pa.Table:
     """A run's roster with the replies added in, as means over each text's bigrams."""
     roster = pa.Table.from_struct_array(run["roster"].combine_chunks().flatten())
-    bigrams, word_surprisal, *totals = (field.to_numpy() for field in roster["sums"].flatten())
+    bigrams, *totals = (field.to_numpy() for field in roster["sums"].flatten())
     totals = np.array(totals)
     for reply in _each_row(run.select(["keys", "values"]).drop_null().to_batches()):
         texts, values = unpack_sorted(reply)
-        totals[:, texts] += values.reshape(2, -1)
+        totals[:, texts] += values.reshape(3, -1)
+    word_surprisal, surprisal, unseen = totals
     means = {
-        "perplexity": np.exp(totals[0] / bigrams / UNITS_PER_NAT),
+        "perplexity": np.exp(surprisal / bigrams / UNITS_PER_NAT),
         "word_perplexity": np.exp(word_surprisal / bigrams / UNITS_PER_NAT),
-        "novelty": totals[1] / bigrams,
+        "novelty": unseen / bigrams,
     }
     return pa.table({"row": roster["row"], **means})
 
 
-def _scored_runs(
-    batches: Iterator[pa.RecordBatch], smoothing: Smoothing, frequent: Counts
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Each run's roster, the keys that are not frequent, and the place in the roster that each belongs to."""
-    rosters, asked = [], []
-    for block in blocks(batches, "text"):
-        keys, bounds = smoothing.bigrams.keys_of(block["text"])
-        order = np.argsort(keys)
-        counts = np.zeros(len(keys), np.int64)
-        counts[order] = look_up(frequent, keys[order])
-        known, rare = counts > 0, order[counts[order] == 0]
-        parts = {
-            "bigrams": np.diff(bounds),
-            "word_surprisal": sums(smoothing.word_surprisal(keys), bounds),
-            "surprisal": sums(smoothing.surprisal(keys, counts) * known, bounds),
-            "unseen": sums(known & (counts <= smoothing.left_out), bounds),
-        }
-        asked.append([keys[rare], owners(bounds)[rare] + sum(map(len, rosters))])
-        so_far = pa.record_batch(parts).to_struct_array()
-        rosters.append(pa.StructArray.from_arrays([block["row"], so_far], ["row", "sums"]))
-        if sum(len(keys) for keys, _ in asked) >= RUN_KEYS or sum(map(len, rosters)) >= RUN_TEXTS:
-            yield pa.concat_arrays(rosters), *np.hstack(asked)
-            rosters, asked = [], []
-    if rosters:
-        yield pa.concat_arrays(rosters), *np.hstack(asked)
+def _runs(parts: Iterable[Counts], add: Callable[[list[Counts]], Counts]) -> Iterator[Counts]:
+    """The sums of consecutive parts that have about ``RUN_KEYS`` counts together."""
+    run = []
+    for part in parts:
+        run.append(part)
+        if sum(len(counts) for _, counts in run) >= RUN_KEYS:
+            yield _emptied(run, add)
+    yield _emptied(run, add)
+
+
+def _merged(
+    batches: Iterator[pa.RecordBatch], read: Callable[[dict], Counts], add: Callable[[list[Counts]], Counts]
+) -> tuple[int | None, Counts]:
+    """The shard that the rows were sent to, if there are any, and their sum."""
+    shard, parts, waiting = None, [], 0
+    for row in _each_row(batches):
+        parts.append(read(row))
+        shard, waiting = row["shard"], waiting + len(parts[-1][1])
+        if waiting >= RUN_KEYS:
+            parts, waiting = [add(parts)], 0
+    return shard, add(parts)
+
+
+def _emptied(parts: list, join: Callable[[list], _Whole]) -> _Whole:
+    """Join the parts and empty their list, so that a run is not held twice while it is dealt out."""
+    whole = join(parts)
+    parts.clear()
+    return whole
+
+
+def _by_shard(shards: np.ndarray, places: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each shard with its distinct places, in order."""
+    both = np.sort(shards << 32 | places)
+    shards, places = np.divmod(both[changes(both)], 1 << 32)
+    parts = pairwise([*np.flatnonzero(changes(shards)), len(places)])
+    return [(shards[start], places[start:end]) for start, end in parts]
 
 
 def _rows(rows: list[dict], fields: Iterable) -> pa.RecordBatch:

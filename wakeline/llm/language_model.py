@@ -1,8 +1,8 @@
 """A modified Kneser-Ney bigram model that is counted by Spark over a whole corpus and grows with it.
 
-The counts are a table of sorted hash arrays, one row for each shard, and are never gathered. Scoring sends bigrams
-to the shards. Tasks only get the parts of a fixed size: some arrays over the vocabulary, and the most frequent
-bigrams, which would otherwise be hot keys.
+The bigram counts and the words' tallies are tables of sorted arrays, with rows for each shard, and are never gathered.
+Scoring sends bigrams to the shards. Tasks only get the commonest words and bigrams, which would otherwise be hot keys.
+How many those are changes no score.
 """
 
 from dataclasses import dataclass
@@ -15,50 +15,50 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wakeline.llm.documents import readable, text_bytes
 from wakeline.llm.kernels import ngram_shards
-from wakeline.llm.kernels.kneser_ney import TALLY_ROWS, Bigrams, Smoothing
-from wakeline.llm.kernels.ngram_shards import Counts, Shards
+from wakeline.llm.kernels.kneser_ney import CENSUS_SIZE, TALLY_ROWS, Smoothing, census_of
+from wakeline.llm.kernels.ngram_shards import Counts, Scorer, Shards
 from wakeline.sources.scratch import materialize
 
 TEXT_BYTES_PER_SHARD = 16 << 20
-# A range of this many keys fits a task however large the corpus, so there is no need for narrower shards.
-NARROWEST_SHARD = 1 << 21
+COMMON_WORDS = 1 << 18
 FREQUENT_BIGRAMS = 1 << 20
 TALLIES_PER_TASK = 32
 
 SCORES = ("perplexity", "word_perplexity", "novelty")
-_ARRAYS = "shard int, keys binary, values binary"
+_SORTED = "keys binary, values binary"
+_ARRAYS = f"shard int, rare binary, {_SORTED}"
 _SUMS = "bigrams bigint, word_surprisal bigint, surprisal bigint, unseen bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``counts`` of each of the ``shards``, and the small parts that go to every task."""
+    """Each shard's stored bigram ``counts`` and tallies of ``words``, and the ``scorer`` that goes to every task."""
 
-    shards: Shards
     counts: DataFrame
-    frequent: Counts
-    smoothing: Smoothing
+    words: DataFrame
+    scorer: Scorer
 
 
-def train_language_model(corpus: DataFrame, leave_one_out: bool = False, word_bits: int = 18) -> LanguageModel:
+def train_language_model(corpus: DataFrame, leave_one_out: bool = False) -> LanguageModel:
     """Count every bigram of every ``text``, including its start and its end.
 
-    Words are split at ASCII white space and hashed into a vocabulary of ``2 ** word_bits``, so rare ones share a
-    value. A model with ``leave_one_out`` is for scoring this corpus only. It need not store what was seen just once.
+    Words are split at ASCII white space and told apart by hashes of 62 bits, so the vocabulary grows with the corpus.
+    A model with ``leave_one_out`` is for scoring this corpus only. It need not store bigrams that were seen just once.
     """
-    if not 8 <= word_bits <= 22:
-        raise ValueError("word_bits must be between 8 and 22")
-    texts, bigrams = corpus.select(readable().alias("text")), Bigrams(word_bits)
-    shards = Shards(bigrams, 1 + min(text_bytes(corpus) // TEXT_BYTES_PER_SHARD, bigrams.space // NARROWEST_SHARD))
+    texts = corpus.select(readable().alias("text"))
+    shards = _with_common_words(texts, Shards(1 + text_bytes(corpus) // TEXT_BYTES_PER_SHARD))
     merge = partial(shards.merge_runs, min_count=1 + leave_one_out, frequent=FREQUENT_BIGRAMS // shards.count)
     table = materialize(
         texts.mapInArrow(shards.count_runs, _ARRAYS)
         .repartitionById(shards.count, "shard")
         .mapInArrow(merge, f"{_ARRAYS}, frequent struct<keys: binary, values: binary>, tally binary")
     )
-    frequent = ngram_shards.added(map(ngram_shards.unpack_sorted, table.select("frequent.*").toArrow().to_pylist()))
-    smoothing = Smoothing(bigrams, _total_tally(table, shards), leave_one_out)
-    return LanguageModel(shards, table.select("shard", "keys", "values"), frequent, smoothing)
+    counts, words = table.where(F.isnotnull("rare")), table.where(F.isnull("rare"))
+    census, tally = np.split(_total_tally(counts, shards), [CENSUS_SIZE])
+    tally = tally.reshape(TALLY_ROWS, -1)
+    smoothing = Smoothing(census + census_of(tally), leave_one_out)
+    scorer = Scorer(shards, smoothing, smoothing.weights(tally), _gathered(counts.select("frequent.*")))
+    return LanguageModel(counts.drop("frequent", "tally"), words.drop("frequent", "tally"), scorer)
 
 
 def score_texts(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -74,23 +74,35 @@ def score_texts(rows: DataFrame, model: LanguageModel) -> DataFrame:
     # Replies name a text by its place in a run, so a task that is run again must meet its texts in the same order.
     in_order = texts.sortWithinPartitions(F.xxhash64(F.to_json("row"), "text"))
     replies = (
-        in_order.mapInArrow(partial(model.shards.ask, smoothing=model.smoothing, frequent=model.frequent), schema)
-        .unionByName(model.counts, allowMissingColumns=True)
-        .repartitionById(model.shards.count, "shard")
+        in_order.mapInArrow(model.scorer.ask, schema)
+        .unionByName(model.counts.union(model.words), allowMissingColumns=True)
+        .repartitionById(model.scorer.shards.count, "shard")
         .sortWithinPartitions(F.asc_nulls_first("run"))
-        .mapInArrow(partial(ngram_shards.answer, smoothing=model.smoothing), schema)
+        .mapInArrow(model.scorer.answer, schema)
     )
     scores = StructType.fromDDL(", ".join(f"{name} double" for name in SCORES))
     scored = replies.groupBy("run").applyInArrow(ngram_shards.settle, StructType([texts.schema["row"], *scores]))
     return scored.select("row.*", *SCORES)
 
 
+def _with_common_words(texts: DataFrame, shards: Shards) -> Shards:
+    """The same shards, with a rank for each of the commonest words."""
+    choose = partial(ngram_shards.choose_words, most=-(-COMMON_WORDS // shards.count))
+    proposed = texts.mapInArrow(shards.propose_words, _ARRAYS).repartitionById(shards.count, "shard")
+    words, counts = _gathered(proposed.mapInArrow(choose, _SORTED))
+    return Shards(shards.count, (words, 1 + np.argsort(np.argsort(-counts))))
+
+
+def _gathered(rows: DataFrame) -> Counts:
+    return ngram_shards.added(map(ngram_shards.unpack_sorted, rows.toArrow().to_pylist()))
+
+
 def _total_tally(table: DataFrame, shards: Shards) -> np.ndarray:
-    """Add up the shards' tallies as a tree. Their sum has the same fixed size as each of them."""
+    """Add up the shards' tallies of the common words as a tree. Their sum has the same size as each of them."""
     tallies, remaining = table.select("shard", "tally"), shards.count
     while remaining > 1:
         branches = tallies.withColumn("shard", (F.col("shard") / TALLIES_PER_TASK).cast("int")).groupBy("shard")
         tallies = branches.applyInArrow(ngram_shards.add_tallies, "shard int, tally binary")
         remaining /= TALLIES_PER_TASK
     total = tallies.first()
-    return ngram_shards.unpack(total.tally) if total else np.zeros(TALLY_ROWS * shards.bigrams.words, np.int64)
+    return ngram_shards.unpack(total.tally) if total else np.zeros(CENSUS_SIZE + TALLY_ROWS * shards.common, np.int64)
