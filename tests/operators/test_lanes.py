@@ -7,7 +7,6 @@ import pytest
 
 from tests.support.geometry import km_between, offset, part_way, position
 from tests.support.rows import NEW_YEAR, Fix, as_fix, defined_rows, fix_frame, rows_of
-from wakeline.operators import gap_routes
 from wakeline.operators.anomalies import silences_under_way
 from wakeline.operators.gap_routes import impute_routes
 from wakeline.operators.lanes import lane_network
@@ -70,12 +69,22 @@ def test_a_dog_leg_of_twenty_degrees_is_followed(spark):
     assert min(km_between(position(point), (10, 10)) for point in path) < 1
 
 
-def test_the_one_precedent_in_busy_waters_is_found(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(gap_routes, "FIRST_PASSES", 1)
+def test_the_one_precedent_in_busy_waters_is_found(spark, nothing_is_small):
     local = [fix._replace(sog=0) for mmsi in range(10, 40) for fix in sail(mmsi, unheard=range(4000, 20_000))]
     assert {point.method for point in paths(spark, sail(1) + sail(2, unheard=range(3001, 21_000)) + local)} == {"lanes"}
 
 
+def test_the_best_precedent_wins_however_busy_the_waters_are(spark):
+    straight = [Fix(1, 1200 * n, 0.06 + n / 10, 0.06) for n in range(11)]
+    ends = straight[0], straight[-1]
+    bent = [fix._replace(latitude=0.06 + min(n, 10 - n) / 20) for n, fix in enumerate(straight)]
+    detours = [fix._replace(mmsi=mmsi) for mmsi in range(10, 50) for fix in bent]
+    moored = [ends[mmsi % 2]._replace(mmsi=mmsi, sog=0) for mmsi in range(100, 3_500)]
+    path = paths(spark, [*straight, *(fix._replace(mmsi=2) for fix in ends), *detours, *moored])
+    assert {(point.mmsi, point.method) for point in path} == {(2, "lanes")}
+    assert max(abs(point.latitude - 0.06) for point in path) < 1e-6
+
+
 def test_a_hidden_passage_is_found_again_along_the_lanes_of_others(spark):
     path = paths(spark, sail(1) + sail(2, unheard=range(3001, 21_000)))
     assert {point.method for point in path} == {"lanes"}

@@ -40,13 +40,9 @@ MAX_DETOUR = 2.0
 MISS_COST = 3.0
 DIRECT_STEP_KM = 10.0
 
-# Level n has every 8 ** n-th track. A gap starts at the level where its quieter end has about this many passes, and
-# goes down only while it finds no precedent. So gaps in busy waters are not paired with all the traffic there.
-LEVEL_RATIO = 8
-FIRST_PASSES = 200
-
 _GAP = ["mmsi", "start_time"]
 _TRACK = ["other", "segment_no"]
+_ROUTE = ["quiet_cells", "busy_cells", "direction"]
 _SIDES = ("start", "end")
 
 
@@ -100,7 +96,7 @@ def _timed(paths: DataFrame, fixes: DataFrame) -> DataFrame:
 
 
 def _passes(tracks: DataFrame) -> DataFrame:
-    """Each track's ``samples`` of each visit to a ``cell``, once for each ``level`` that has the track."""
+    """Each track's ``samples`` of each ``visit`` to a ``cell``. A visit's number counts the ``VISIT_KM`` sailed."""
     steps = F.greatest(F.ceil(F.col("leg_km") / SAMPLE_KM), F.lit(1))
     back, before = F.col("step") / steps, point_of(F.coalesce("previous", F.struct("fix_time", *POSITION)))
     log_km = (F.col("log_km") - back * F.col("leg_km")).alias("log_km")
@@ -110,71 +106,82 @@ def _passes(tracks: DataFrame) -> DataFrame:
     sampled = moving.withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1))).select(
         *_TRACK, log_km, "fix_time", *interpolate(point(), before, back).named()
     )
-    draw = (F.pmod(F.xxhash64(*_TRACK), F.lit(2**40)) + 1) / 2**40
     return (
         sampled.withColumn("cell", grid_cell(point(), CELLS_PER_DEGREE))
-        .groupBy(*_TRACK, "cell", F.floor(F.col("log_km") / VISIT_KM))
+        .groupBy(*_TRACK, "cell", F.floor(F.col("log_km") / VISIT_KM).alias("visit"))
         .agg(F.collect_list(F.struct("log_km", "fix_time", *POSITION)).alias("samples"))
-        .select(*_TRACK, "cell", "samples", F.explode(F.sequence(F.lit(0), _level(1 / draw))).alias("level"))
     )
 
 
-def _level(thinning: Column) -> Column:
-    return F.greatest(F.floor(F.log(float(LEVEL_RATIO), thinning)), F.lit(0))
-
-
 def _precedents(gaps: DataFrame, passes: DataFrame) -> DataFrame:
     """For each gap that has one, the ``other`` vessel and the ``start`` and ``end`` of its passage."""
-    traffic = materialize(passes.where("level = 0").groupBy("cell").count())
+    traffic = materialize(passes.groupBy("cell").count())
     for side in _SIDES:
         placed = gaps.withColumn("cell", grid_cell(point(f"{side}_"), CELLS_PER_DEGREE))
         gaps = lookup_join(placed, traffic.toDF("cell", side), ["cell"], "left").fillna({side: 0})
     forward = F.col("start") <= F.col("end")
     start, end = (F.struct(*point(f"{side}_").named()) for side in _SIDES)
-    state = materialize(
+    quiet, busy = F.when(forward, start).otherwise(end), F.when(forward, end).otherwise(start)
+    placed = materialize(
         gaps.select(
             *_GAP,
             "distance_km",
-            "seconds",
+            F.least(MAX_DETOUR * F.col("distance_km"), MAX_SPEED_KMH * F.col("seconds") / HOUR).alias("longest_km"),
             F.when(forward, 1).otherwise(-1).alias("direction"),
-            F.when(forward, start).otherwise(end).alias("quiet"),
-            F.when(forward, end).otherwise(start).alias("busy"),
-            _level(F.least(*_SIDES) / FIRST_PASSES).alias("level"),
-        )
+            quiet.alias("quiet"),
+            busy.alias("busy"),
+        ).withColumns({f"{end}_cells": _cells_around(end) for end in ("quiet", "busy")})
     )
-    found = []
-    for level in range(state.agg(F.max("level")).first()[0] or 0, -1, -1):
-        searching = state.where(F.col("level") >= level).drop("level")
-        found.append(materialize(_best_fits(searching, passes.where(F.col("level") == level).drop("level"))))
-        state = state.join(found[-1], _GAP, "left_anti")
-    return reduce(DataFrame.union, found)
+    routes = placed.groupBy(*_ROUTE).agg(F.max("longest_km").alias("longest_km"))
+    return _best_fits(placed, _passages(routes, passes))
+
+
+def _cells_around(end: str) -> Column:
+    half = (-0.5 / CELLS_PER_DEGREE, 0.5 / CELLS_PER_DEGREE)
+    corners = (Point(F.col(f"{end}.longitude") + x, F.col(f"{end}.latitude") + y) for x in half for y in half)
+    return F.array(*(grid_cell(corner, CELLS_PER_DEGREE) for corner in corners))
+
 
+def _passages(routes: DataFrame, passes: DataFrame) -> DataFrame:
+    """Every track that links the cells at a route's two ends, with its ``quiet_samples`` and ``busy_samples`` there.
+
+    The gaps with the same end cells share one route. So the traffic that passes only one end is met once for all of
+    them, and only at the quieter end.
+    """
+
+    def visits(end: str) -> DataFrame:
+        return passes.withColumnsRenamed({name: f"{end}_{name}" for name in ("cell", "visit", "samples")})
+
+    starts = routes.withColumn("quiet_cell", F.explode("quiet_cells"))
+    apart = (F.col("busy_visit") - F.col("quiet_visit")) * F.col("direction")
+    return (
+        sharded_join(starts, visits("quiet").drop("quiet_samples"), ["quiet_cell"], "inner", PAIR_SHARD_ROWS)
+        .withColumn("busy_cell", F.explode("busy_cells"))
+        .join(visits("busy").hint("merge"), [*_TRACK, "busy_cell"])
+        .where((apart >= 0) & ((apart - 1) * VISIT_KM <= F.col("longest_km")))
+        .join(visits("quiet").hint("merge"), [*_TRACK, "quiet_cell", "quiet_visit"])
+        .select(*_ROUTE, "other", "quiet_samples", "busy_samples")
+    )
 
-def _best_fits(gaps: DataFrame, passes: DataFrame) -> DataFrame:
-    """Find the tracks near each gap's quiet end, look for those at its busy end, and keep the one that fits best."""
 
-    def cells_around(end: str) -> Column:
-        half = (-0.5 / CELLS_PER_DEGREE, 0.5 / CELLS_PER_DEGREE)
-        corners = (Point(F.col(f"{end}.longitude") + x, F.col(f"{end}.latitude") + y) for x in half for y in half)
-        return F.explode(F.array(*(grid_cell(corner, CELLS_PER_DEGREE) for corner in corners)))
+def _best_fits(gaps: DataFrame, passages: DataFrame) -> DataFrame:
+    """Hold each gap against all the passages of its route, and keep the one that fits best."""
 
     def nearest(end: str) -> Column:
         def measured(sample: Column) -> Column:
             return F.struct(distance_km(point_of(sample), point(f"{end}.")).alias("km"), sample.alias("at"))
 
-        return F.array_min(F.transform("samples", measured))
+        return F.explode(F.array(F.array_min(F.transform(f"{end}_samples", measured))))
 
-    met = sharded_join(gaps.withColumn("cell", cells_around("quiet")), passes, ["cell"], "inner", PAIR_SHARD_ROWS)
-    met = met.where("other != mmsi").withColumn("here", nearest("quiet")).drop("samples")
     miss = F.col("here.km") + F.col("there.km")
     length = (F.col("there.at.log_km") - F.col("here.at.log_km")) * F.col("direction")
-    longest = F.least(MAX_DETOUR * F.col("distance_km"), MAX_SPEED_KMH * F.col("seconds") / HOUR)
     start, end = F.least("here.at", "there.at").alias("start"), F.greatest("here.at", "there.at").alias("end")
     return (
-        met.withColumn("cell", cells_around("busy"))
-        .join(passes, [*_TRACK, "cell"])
-        .withColumn("there", F.explode(F.array(nearest("busy"))))
-        .where((length > 0) & (length <= longest) & (miss <= MAX_MISS * F.col("distance_km")))
+        sharded_join(gaps, passages, _ROUTE, "inner", PAIR_SHARD_ROWS)
+        .where("other != mmsi")
+        .withColumn("here", nearest("quiet"))
+        .withColumn("there", nearest("busy"))
+        .where((length > 0) & (length <= F.col("longest_km")) & (miss <= MAX_MISS * F.col("distance_km")))
         .groupBy(*_GAP)
         .agg(F.min(F.struct(length + MISS_COST * miss, "other", start, end)).alias("best"))
         .select(*_GAP, "best.other", "best.start", "best.end")
