@@ -49,6 +49,30 @@ def test_each_template_is_told_from_its_kin(spark):
     assert bag(found) == bag((number, [license_id]) for number, (license_id, _) in enumerate(TEMPLATES))
 
 
+def test_every_notice_is_found_where_it_stands(spark):
+    wording = dict(TEMPLATES)
+    two, three = "BSD-2-Clause", "BSD-3-Clause"
+    rows, expected = [], []
+    for names in ([three, two], [two, three], [three, two, three], ["MIT"] * 3, ["GPL-2.0", "LGPL-3.0", "GPL-3.0"]):
+        for words_between in (0, 7, 60, 500):
+            text, matches = "", []
+            for name in names:
+                text += f" {prose(1, words_between)} {wording[name]}"
+                end = len(shingles_of(text))
+                matches.append((end - len(shingles_of(wording[name])), end + 2, name, 1.0))
+            expected.append((len(rows), sorted(set(names)), matches))
+            rows.append((len(rows), text))
+    assert bag(find_licenses(documents(spark, rows), builtin_templates(spark))) == bag(expected)
+
+
+def test_a_rearranged_notice_is_one_match_and_a_repeated_name_is_two(spark):
+    words = dict(TEMPLATES)["MIT"].split()
+    rearranged = " ".join(words[30:] + words[:30])
+    found = find_licenses(documents(spark, [(1, rearranged), (2, "the MIT License " * 2)]), builtin_templates(spark))
+    twice = [(0, 3, "MIT", 1.0), (3, 6, "MIT", 1.0)]
+    assert bag(found) == bag([(1, ["MIT"], brute_force(rearranged)), (2, ["MIT"], twice)])
+
+
 def test_the_query_finds_the_notices_of_the_sample_and_nothing_else(spark, sample):
     notices = {
         "Apache License": "Apache-2.0",

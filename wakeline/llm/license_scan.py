@@ -6,7 +6,7 @@ Words are runs of letters and digits in lower case, so punctuation, comment mark
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.logic import let
@@ -67,9 +67,9 @@ def find_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, its sorted ``licenses``, and the ``matches`` behind them in the order of the text.
 
-    A template matches if some passage holds ``min_containment`` of its distinct shingles. Its best passage, the first
-    on a tie, gives ``start`` and ``end`` in words from 0, ``license`` and ``containment``. A match yields to one that
-    overlaps it and has more shingles found less missing, so kindred licenses are told apart; equally good ones stay.
+    A template matches wherever a passage holds ``min_containment`` of its distinct shingles. Each occurrence gives
+    ``start`` and ``end`` in words from 0, ``license`` and ``containment``. A match yields to one that overlaps it
+    and has more shingles found less missing, so kindred licenses are told apart; equally good ones stay.
 
     Null and empty texts match nothing. Templates without a ``license`` or of under three words are ignored, and
     repeated ones count once.
@@ -77,8 +77,8 @@ def find_licenses(
     prepared = materialize(_prepare(templates))
     rows = keyed_texts(docs)
     candidates = _candidate_passages(rows, prepared, min_containment, banding)
-    matches = _verified(join_findings(rows, candidates), prepared, min_containment)
-    found = with_findings(docs, matches.groupBy("doc").agg(let(F.collect_list("match"), _unbeaten).alias("matches")))
+    verified = _verified(join_findings(rows, candidates), prepared, min_containment)
+    found = with_findings(docs, _settled(_occurrences(verified, min_containment)))
     matches = F.coalesce("matches", F.array())
     licenses = F.sort_array(F.array_distinct(matches["license"]))
     return found.select("row.doc_id", licenses.alias("licenses"), matches.alias("matches"))
@@ -150,33 +150,111 @@ def _candidate_passages(rows: DataFrame, templates: DataFrame, min_containment:
 
 
 def _verified(candidates: DataFrame, templates: DataFrame, min_containment: float) -> DataFrame:
-    """``doc`` and its best ``match`` for each template that one of its passages contains."""
+    """Each passage that contains its ``template``, with the number of shingles ``wanted`` and its ``hits`` in order.
+
+    A hit is a shingle ``at`` a place in the ``doc``, with its ``first`` and ``last`` place in the template.
+    """
     passages = (
         with_columns_once(candidates, {"shingles": _shingles(F.col("text"))})
         .select("doc", "shingles", F.inline("passages"))
         .withColumn("shingles", F.slice("shingles", F.col("offset") + 1, F.col("length") * PASSAGE_LENGTHS))
     )
-    shared = F.array_intersect("shingles", "wanted")
-    containment = F.size("shared") / F.size("wanted")
+    shared = F.size(F.array_intersect("shingles", "wanted"))
+    shingles = (
+        lookup_join(passages, templates.select("template", "license", "wanted"), ["template"])
+        .where(shared / F.size("wanted") >= min_containment)
+        .withColumn("wanted", F.size("wanted"))
+        .select("doc", "template", "license", "wanted", "offset", F.posexplode("shingles").alias("place", "shingle"))
+    )
+    places = (
+        templates.select("template", F.posexplode("shingles").alias("place", "shingle"))
+        .groupBy("template", "shingle")
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    )
+    hit = F.struct((F.col("offset") + F.col("place")).alias("at"), "first", "last")
+    return (
+        lookup_join(shingles, places, ["template", "shingle"])
+        .groupBy("doc", "template", "license", "wanted", "offset")
+        .agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    )
+
+
+def _occurrences(passages: DataFrame, min_containment: float) -> DataFrame:
+    """``doc`` and a ``match`` for each occurrence in the passages, of which one may hold several or parts of them.
+
+    A run of hits in the template's order is an occurrence if it holds enough of it. So are the ``scattered`` hits
+    before, between or after those runs, as when the clauses of a notice are rearranged.
+    """
+    hits, count = F.col("hits"), F.size("hits")
+
+    def between(cuts: Column) -> Column:
+        lows = F.slice(cuts, 1, F.size(cuts) - 1)
+        return F.transform(lows, lambda low, n: F.struct(low.alias("low"), cuts[n + 1].alias("high")))
+
+    def within(stretch: Column) -> Column:
+        return F.slice(hits, stretch["low"] + 1, stretch["high"] - stretch["low"])
+
+    def enough(stretch: Column) -> Column:
+        return F.size(F.array_distinct(within(stretch)["first"])) / F.col("wanted") >= min_containment
+
+    def stretches(cuts: Column) -> Column:
+        return F.filter(let(F.sort_array(F.array_union(F.array(F.lit(0), count), cuts)), between), enough)
+
+    restarts = F.filter(F.sequence(F.lit(1), count), lambda n: F.get(hits, n)["last"] <= hits[n - 1]["first"])
+    found, shared = F.col("found"), F.array_distinct("found.first")
+    final = F.array_position("found.first", F.element_at(shared, -1)) - 1
     match = F.struct(
-        (F.col("offset") + F.array_position("shingles", F.col("shared")[0]) - 1).alias("start"),
-        (F.col("offset") + F.array_position("shingles", F.element_at("shared", -1)) - 1 + SHINGLE_WORDS).alias("end"),
+        found[0]["at"].cast("bigint").alias("start"),
+        (found[final]["at"].cast("bigint") + SHINGLE_WORDS).alias("end"),
         "license",
-        containment.alias("containment"),
-        (2 * F.size("shared") - F.size("wanted")).alias("merit"),
+        (F.size(shared) / F.col("wanted")).alias("containment"),
+        (2 * F.size(shared) - F.col("wanted")).alias("merit"),
+        (~F.array_contains("runs.low", F.col("stretch.low"))).alias("scattered"),
+        "template",
     )
     return (
-        lookup_join(passages, templates.select("template", "license", "wanted"), ["template"])
-        .withColumn("shared", shared)
-        .where((F.size("shared") > 0) & (containment >= min_containment))
-        .groupBy("doc", "template")
-        .agg(F.max_by(match, F.struct(containment, -F.col("offset"))).alias("match"))
+        with_columns_once(passages, {"runs": stretches(restarts)})
+        .withColumn("stretch", F.explode(stretches(F.concat("runs.low", "runs.high"))))
+        .withColumn("found", within(F.col("stretch")))
+        .select("doc", match.alias("match"))
+    )
+
+
+def _settled(occurrences: DataFrame) -> DataFrame:
+    """Each ``doc`` with its ``matches``. They are compared only within a location, a chain of overlapping ones."""
+    in_order = Window.partitionBy("doc").orderBy("match")
+    reached = F.max("match.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        occurrences.withColumn("apart", F.col("match.start") >= reached)
+        .withColumn("location", F.count_if("apart").over(in_order))
+        .groupBy("doc", "location")
+        .agg(let(_merged(F.collect_set("match")), _unbeaten).alias("matches"))
+        .groupBy("doc")
+        .agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
     )
 
 
+def _overlap(one: Column, other: Column) -> Column:
+    return (other["start"] < one["end"]) & (one["start"] < other["end"])
+
+
+def _merged(matches: Column) -> Column:
+    """The matches, best first, without those that overlap a better one of their own template that stays."""
+
+    def ranked(match: Column) -> Column:
+        return F.struct(match["scattered"], -match["merit"], match["end"] - match["start"], match.alias("match"))
+
+    def add(kept: Column, match: Column) -> Column:
+        taken = F.exists(kept, lambda other: (other["template"] == match["template"]) & _overlap(other, match))
+        return F.when(taken, kept).otherwise(F.array_append(kept, match))
+
+    best_first = F.sort_array(F.transform(matches, ranked))["match"]
+    return let(best_first, lambda each: F.aggregate(each, F.slice(each, 1, 0), add))
+
+
 def _unbeaten(matches: Column) -> Column:
     def beats(other: Column, match: Column) -> Column:
-        return (other["start"] < match["end"]) & (match["start"] < other["end"]) & (other["merit"] > match["merit"])
+        return _overlap(other, match) & (other["merit"] > match["merit"])
 
     winners = F.filter(matches, lambda match: ~F.exists(matches, lambda other: beats(other, match)))
-    return F.sort_array(F.transform(winners, lambda match: match.dropFields("merit")))
+    return F.transform(winners, lambda match: match.dropFields("merit", "scattered", "template"))
