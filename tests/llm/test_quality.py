@@ -68,6 +68,17 @@ def test_the_same_junk_is_rejected_however_many_words_the_corpus_has(spark, othe
     assert bag(rejected) == bag((doc_id,) for doc_id, _ in junk)
 
 
+@pytest.mark.parametrize("vocabulary", [20_000, 600_000])
+def test_unknown_words_do_not_inherit_the_counts_of_a_large_vocabulary(spark, vocabulary):
+    words = [f"w{n}" for n in range(vocabulary)] * 4
+    random.Random(1).shuffle(words)
+    ordinary = [(at, " ".join(words[at : at + 2_000])) for at in range(0, len(words), 2_000)]
+    # Junk made up for this test: none of its words occurs anywhere else.
+    junk = (-1, " ".join(f"zq{n}" for n in range(2_000)))
+    rejected = assess_quality(documents(spark, [*ordinary, junk])).where("NOT kept").select("doc_id")
+    assert bag(rejected) == bag([(-1,)])
+
+
 def test_each_language_has_its_own_band(spark, nothing_is_small):
     foreign = [(1_000 + seed, drawn_from(range(10**6), seed)) for seed in range(20)]
     mislabelled = (500, drawn_from(range(10**6), 99))
