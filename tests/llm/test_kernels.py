@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from wakeline.llm.decontamination import WORD
 from wakeline.llm.kernels import ngram_shards, phrases, ragged, suffix_arrays
 from wakeline.llm.kernels.fingerprints import simhash
-from wakeline.llm.kernels.kneser_ney import Bigrams
 from wakeline.llm.kernels.word_statistics import word_statistics
 from wakeline.llm.kernels.words import ALPHANUMERIC_LOWER, split_words
 
@@ -43,7 +42,7 @@ def test_blocks_with_hardly_any_words(texts):
     counts = [len(text.split()) for text in texts]
     assert (simhash(block["text"], 4)[0] != 0).tolist() == list(map(bool, counts))
     assert np.array(word_statistics(block["text"], 5)).tolist() == [counts, counts, [0] * len(texts)]
-    assert (np.diff(Bigrams(8).keys_of(block["text"])[1]) - 1).tolist() == counts
+    assert (np.diff(ngram_shards.Shards(1).pairs_of(block["text"])[1]) - 1).tolist() == counts
     assert sum(map(len, phrases.anchor_stretches([block], 50, 8))) == 0
     tests = pa.table({"item_id": [1, 2], "text": ["a", "x y"]})
     assert sum(map(len, suffix_arrays.maximal_matches([block], tests, 100, 13))) == any(counts)
