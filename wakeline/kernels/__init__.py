@@ -6,7 +6,7 @@ the package installed.
 
 from pyspark import cloudpickle
 
-from wakeline.kernels import networks, thinning
+from wakeline.kernels import networks, passages, thinning
 
-for _module in (networks, thinning):
+for _module in (networks, passages, thinning):
     cloudpickle.register_pickle_by_value(_module)

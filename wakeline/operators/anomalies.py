@@ -93,7 +93,7 @@ def sensor_checks(fixes: DataFrame) -> DataFrame:
 def silences_under_way(fixes: DataFrame, longer_than: int = GAP_SECONDS) -> DataFrame:
     """The long legs that begin with the vessel moving."""
     return (
-        with_legs(fixes, ["sog"])
+        with_legs(_ends_of_periods(fixes, max(longer_than, 1)), ["sog"])
         .where((F.col("seconds") > longer_than) & (F.col("previous.sog") >= GAP_KNOTS))
         .select(
             "mmsi",
@@ -107,6 +107,15 @@ def silences_under_way(fixes: DataFrame, longer_than: int = GAP_SECONDS) -> Data
     )
 
 
+def _ends_of_periods(fixes: DataFrame, seconds: int) -> DataFrame:
+    """A vessel's first and last fix in each period of ``seconds``. No longer silence can begin or end between them."""
+    fields = ("fix_time", *POSITION, "sog")
+    first, last = (F.struct(*(pick(name, "fix_time").alias(name) for name in fields)) for pick in (F.min_by, F.max_by))
+    ends = F.when(F.count("*") > 1, F.array(first, last)).otherwise(F.array(first))
+    periods = fixes.groupBy(*VESSEL_DAY, slot("fix_time", seconds)).agg(ends.alias("ends"))
+    return periods.select(*VESSEL_DAY, F.inline("ends"))
+
+
 def reporting_gaps(fixes: DataFrame) -> DataFrame:
     """Vessels that went dark under way, with the number of ``others_heard`` there in the following hour.
 

@@ -1,15 +1,19 @@
 """Likely paths through a vessel's silences, copied from other vessels that sailed between the same two places.
 
-Such a passage is the gap's *precedent*. It is found by joins on the map cells at the gap's two ends, so the work does
+Such a passage is the gap's *precedent*. It is sought in the map cells at the gap's two ends, so the work does
 not depend on how far apart those are. The precedent gives the path its shape, and the vessel's own speed the timing.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wakeline.functions.geo import (
+    EARTH_RADIUS_KM,
     KMH_PER_KNOT,
     Point,
     bearing,
@@ -23,7 +27,8 @@ from wakeline.functions.geo import (
 )
 from wakeline.functions.numbers import clamp
 from wakeline.functions.times import DAY, HOUR, shift_time
-from wakeline.operators.core.joins import PAIR_SHARD_ROWS, join_within, lookup_join, sharded_join
+from wakeline.kernels.passages import Measures, best_passages
+from wakeline.operators.core.joins import PAIR_SHARD_ROWS, join_within, lookup_join
 from wakeline.operators.core.ordered import with_running_sum
 from wakeline.operators.fixes import TRACK
 from wakeline.operators.tracks import MAX_SPEED_KMH, UNDER_WAY_KNOTS, with_segments
@@ -39,10 +44,12 @@ MAX_DETOUR = 2.0
 # Of two passages the shorter one is the better. A kilometre by which one misses an end counts this many.
 MISS_COST = 3.0
 DIRECT_STEP_KM = 10.0
+# These two divide the work and change no path. A task that searches takes this many times the rows of one that pairs.
+SEARCH_GAIN = 125
+AREAS_PER_DEGREE = 1
 
 _GAP = ["mmsi", "start_time"]
 _TRACK = ["other", "segment_no"]
-_ROUTE = ["quiet_cells", "busy_cells", "direction"]
 _SIDES = ("start", "end")
 
 
@@ -114,78 +121,62 @@ def _passes(tracks: DataFrame) -> DataFrame:
 
 
 def _precedents(gaps: DataFrame, passes: DataFrame) -> DataFrame:
-    """For each gap that has one, the ``other`` vessel and the ``start`` and ``end`` of its passage."""
+    """For each gap that has one, the ``other`` vessel and the ``start`` and ``end`` of its passage.
+
+    The gaps of an area share the passes at their ends. Where those are many, the tracks are dealt into shards.
+    """
+    passes = passes.dropna(subset=_TRACK)
     traffic = materialize(passes.groupBy("cell").count())
+    gaps = materialize(_placed(gaps.dropna(subset=_GAP), traffic))
+    around = gaps.select("area", F.explode(F.concat("start_cells", "end_cells")).alias("cell")).distinct()
+    shards = F.ceil(F.sum("count").over(Window.partitionBy("area")) / (SEARCH_GAIN * PAIR_SHARD_ROWS))
+    cells = materialize(lookup_join(around, traffic, ["cell"]).select("area", "cell", shards.alias("shards")))
+    copied = lookup_join(gaps, cells.drop("cell").distinct(), ["area"])
+    return _best_fits(
+        copied.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))),
+        lookup_join(passes, cells, ["cell"]).withColumn("shard", F.pmod(F.xxhash64(*_TRACK), F.col("shards"))),
+    )
+
+
+def _placed(gaps: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Each gap's ends, the cells there and its limits. Its ``area`` is at the busier end, so less traffic is copied."""
     for side in _SIDES:
         placed = gaps.withColumn("cell", grid_cell(point(f"{side}_"), CELLS_PER_DEGREE))
         gaps = lookup_join(placed, traffic.toDF("cell", side), ["cell"], "left").fillna({side: 0})
-    forward = F.col("start") <= F.col("end")
-    start, end = (F.struct(*point(f"{side}_").named()) for side in _SIDES)
-    quiet, busy = F.when(forward, start).otherwise(end), F.when(forward, end).otherwise(start)
-    placed = materialize(
-        gaps.select(
-            *_GAP,
-            "distance_km",
-            F.least(MAX_DETOUR * F.col("distance_km"), MAX_SPEED_KMH * F.col("seconds") / HOUR).alias("longest_km"),
-            F.when(forward, 1).otherwise(-1).alias("direction"),
-            quiet.alias("quiet"),
-            busy.alias("busy"),
-        ).withColumns({f"{end}_cells": _cells_around(end) for end in ("quiet", "busy")})
+    start, end = (grid_cell(point(f"{side}_"), AREAS_PER_DEGREE) for side in _SIDES)
+    return gaps.select(
+        *_GAP,
+        F.when(F.col("start") <= F.col("end"), end).otherwise(start).alias("area"),
+        F.least(MAX_DETOUR * F.col("distance_km"), MAX_SPEED_KMH * F.col("seconds") / HOUR).alias("longest_km"),
+        (MAX_MISS * F.col("distance_km")).alias("miss_km"),
+        *(f"{side}_{axis}" for side in _SIDES for axis in POSITION),
+        *(_cells_around(point(f"{side}_")).alias(f"{side}_cells") for side in _SIDES),
     )
-    routes = placed.groupBy(*_ROUTE).agg(F.max("longest_km").alias("longest_km"))
-    return _best_fits(placed, _passages(routes, passes))
 
 
-def _cells_around(end: str) -> Column:
+def _cells_around(position: Point) -> Column:
     half = (-0.5 / CELLS_PER_DEGREE, 0.5 / CELLS_PER_DEGREE)
-    corners = (Point(F.col(f"{end}.longitude") + x, F.col(f"{end}.latitude") + y) for x in half for y in half)
+    corners = (Point(position.longitude + x, position.latitude + y) for x in half for y in half)
     return F.array(*(grid_cell(corner, CELLS_PER_DEGREE) for corner in corners))
 
 
-def _passages(routes: DataFrame, passes: DataFrame) -> DataFrame:
-    """Every track that links the cells at a route's two ends, with its ``quiet_samples`` and ``busy_samples`` there.
-
-    The gaps with the same end cells share one route. So the traffic that passes only one end is met once for all of
-    them, and only at the quieter end.
-    """
-
-    def visits(end: str) -> DataFrame:
-        return passes.withColumnsRenamed({name: f"{end}_{name}" for name in ("cell", "visit", "samples")})
-
-    starts = routes.withColumn("quiet_cell", F.explode("quiet_cells"))
-    apart = (F.col("busy_visit") - F.col("quiet_visit")) * F.col("direction")
-    return (
-        sharded_join(starts, visits("quiet").drop("quiet_samples"), ["quiet_cell"], "inner", PAIR_SHARD_ROWS)
-        .withColumn("busy_cell", F.explode("busy_cells"))
-        .join(visits("busy").hint("merge"), [*_TRACK, "busy_cell"])
-        .where((apart >= 0) & ((apart - 1) * VISIT_KM <= F.col("longest_km")))
-        .join(visits("quiet").hint("merge"), [*_TRACK, "quiet_cell", "quiet_visit"])
-        .select(*_ROUTE, "other", "quiet_samples", "busy_samples")
-    )
-
-
-def _best_fits(gaps: DataFrame, passages: DataFrame) -> DataFrame:
-    """Hold each gap against all the passages of its route, and keep the one that fits best."""
+def _best_fits(gaps: DataFrame, passes: DataFrame) -> DataFrame:
+    """Search the passes of each ``area`` and ``shard`` for its gaps, and keep each gap's best fit of all shards."""
+    sample = F.col("samples")[0]
+    passage = passes.select(F.lit(0.0).alias("cost"), "other", *(sample.alias(side) for side in _SIDES))
+    schema = StructType([*gaps.select(*_GAP).schema, *passage.schema])
+    arrow_schema, measures = to_arrow_schema(schema), Measures(EARTH_RADIUS_KM, CELLS_PER_DEGREE, VISIT_KM, MISS_COST)
 
-    def nearest(end: str) -> Column:
-        def measured(sample: Column) -> Column:
-            return F.struct(distance_km(point_of(sample), point(f"{end}.")).alias("km"), sample.alias("at"))
+    def search(its_gaps: pa.Table, its_passes: pa.Table) -> pa.Table:
+        return best_passages(its_gaps, its_passes, measures).cast(arrow_schema)
 
-        return F.explode(F.array(F.array_min(F.transform(f"{end}_samples", measured))))
+    def by_shard(rows: DataFrame) -> GroupedData:
+        shard = F.shiftleft("area", 32) + F.col("shard")
+        return rows.withColumn("shard", shard).drop("area", "shards").groupBy("shard")
 
-    miss = F.col("here.km") + F.col("there.km")
-    length = (F.col("there.at.log_km") - F.col("here.at.log_km")) * F.col("direction")
-    start, end = F.least("here.at", "there.at").alias("start"), F.greatest("here.at", "there.at").alias("end")
-    return (
-        sharded_join(gaps, passages, _ROUTE, "inner", PAIR_SHARD_ROWS)
-        .where("other != mmsi")
-        .withColumn("here", nearest("quiet"))
-        .withColumn("there", nearest("busy"))
-        .where((length > 0) & (length <= F.col("longest_km")) & (miss <= MAX_MISS * F.col("distance_km")))
-        .groupBy(*_GAP)
-        .agg(F.min(F.struct(length + MISS_COST * miss, "other", start, end)).alias("best"))
-        .select(*_GAP, "best.other", "best.start", "best.end")
-    )
+    fits = by_shard(gaps).cogroup(by_shard(passes)).applyInArrow(search, schema)
+    best = fits.groupBy(*_GAP).agg(F.min(F.struct(*passage.columns)).alias("best"))
+    return best.select(*_GAP, "best.other", "best.start", "best.end")
 
 
 def _along_precedent(routed: DataFrame, tracks: DataFrame) -> tuple[DataFrame, Column, Point]:
