@@ -1,6 +1,8 @@
 """The sharded model against the textbook formulas on dictionaries."""
 
 import math
+import os
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -11,7 +13,9 @@ from tests.llm.support import documents, prose, words_of
 from wakeline.llm import language_model
 from wakeline.llm.kernels import ngram_shards
 from wakeline.llm.kernels.kneser_ney import Smoothing, census_of, tally_of
+from wakeline.sources.scratch import materialize
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CORPUS = list(enumerate([*(prose(seed, 20 + 7 * seed) for seed in range(40)), prose(3, 41), None, "lonely"]))
 
 
@@ -71,6 +75,27 @@ def test_no_score_depends_on_where_the_words_are_kept(spark, monkeypatch):
     assert scores() == expected
 
 
+def test_training_leaves_no_shuffled_counts_on_disk(spark):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        walked = (entry for folder in folders for entry in os.walk(folder))
+        return {f"{folder}/{name}" for folder, _, names in walked for name in names if name.endswith(".data")}
+
+    def bytes_left():
+        return sum(spark._jvm.java.io.File(path).length() for path in shuffle_files() - earlier)
+
+    docs = materialize(documents(spark, CORPUS))
+    earlier, settings = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    model = language_model.train_language_model(docs)
+    deadline = time.monotonic() + 2
+    while bytes_left() >= 2_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert bytes_left() < 2_000
+    assert spark.conf.get(SHUFFLE_CLEANUP) == settings
+    assert language_model.score_texts(docs, model).count() == len(CORPUS)
+
+
 @pytest.mark.parametrize("text", [prose(1, 3_000), "a a a a", ""], ids=["prose", "one word", "empty"])
 def test_the_probabilities_after_each_word_add_up_to_one(text):
     words, numbers = np.unique(bigrams_of(text), return_inverse=True)

@@ -17,7 +17,7 @@ from wakeline.llm.documents import readable, text_bytes
 from wakeline.llm.kernels import ngram_shards
 from wakeline.llm.kernels.kneser_ney import CENSUS_SIZE, TALLY_ROWS, Smoothing, census_of
 from wakeline.llm.kernels.ngram_shards import Counts, Scorer, Shards
-from wakeline.sources.scratch import materialize
+from wakeline.sources.scratch import materialize, short_lived_shuffles
 
 TEXT_BYTES_PER_SHARD = 16 << 20
 COMMON_WORDS = 1 << 18
@@ -46,13 +46,15 @@ def train_language_model(corpus: DataFrame, leave_one_out: bool = False) -> Lang
     A model with ``leave_one_out`` is for scoring this corpus only. It need not store bigrams that were seen just once.
     """
     texts = corpus.select(readable().alias("text"))
-    shards = _with_common_words(texts, Shards(1 + text_bytes(corpus) // TEXT_BYTES_PER_SHARD))
-    merge = partial(shards.merge_runs, min_count=1 + leave_one_out, frequent=FREQUENT_BIGRAMS // shards.count)
-    table = materialize(
-        texts.mapInArrow(shards.count_runs, _ARRAYS)
-        .repartitionById(shards.count, "shard")
-        .mapInArrow(merge, f"{_ARRAYS}, frequent struct<keys: binary, values: binary>, tally binary")
-    )
+    # Scoring shuffles about as much again, so the two must not lie on disk together.
+    with short_lived_shuffles(corpus.sparkSession):
+        shards = _with_common_words(texts, Shards(1 + text_bytes(corpus) // TEXT_BYTES_PER_SHARD))
+        merge = partial(shards.merge_runs, min_count=1 + leave_one_out, frequent=FREQUENT_BIGRAMS // shards.count)
+        table = materialize(
+            texts.mapInArrow(shards.count_runs, _ARRAYS)
+            .repartitionById(shards.count, "shard")
+            .mapInArrow(merge, f"{_ARRAYS}, frequent struct<keys: binary, values: binary>, tally binary")
+        )
     counts, words = table.where(F.isnotnull("rare")), table.where(F.isnull("rare"))
     census, tally = np.split(_total_tally(counts, shards), [CENSUS_SIZE])
     tally = tally.reshape(TALLY_ROWS, -1)

@@ -31,6 +31,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action inside as it ends; for results that are stored or collected.
+
+    Otherwise those files fill the executors' disks until the driver happens to collect its garbage.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy.
 
