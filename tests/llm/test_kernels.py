@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from wakeline.llm.decontamination import WORD
 from wakeline.llm.kernels import ngram_shards, phrases, ragged, suffix_arrays
 from wakeline.llm.kernels.fingerprints import simhash
+from wakeline.llm.kernels.word_codes import HASHES, word_hashes
 from wakeline.llm.kernels.word_statistics import word_statistics
 from wakeline.llm.kernels.words import ALPHANUMERIC_LOWER, split_words
 
@@ -36,6 +37,34 @@ def test_packing_loses_nothing(numbers):
     assert ngram_shards.unpack(ngram_shards.pack(np.array(numbers, np.int64))).tolist() == numbers
 
 
+def test_bigrams_take_hardly_more_room_in_many_shards_than_in_few():
+    words = np.arange(1, 1 << 16)
+    pairs = np.unique(np.random.default_rng(1).choice(words, (2, 400_000)), axis=1)
+
+    def room(count):
+        shards = ngram_shards.Shards(count, (HASHES + words, words))
+        rows = shards.deal(pairs, np.ones(pairs.shape[1], np.int64))
+        received = np.hstack([shards.unpack_pairs(row)[0] for row in rows])
+        assert np.array_equal(received[:, np.lexsort(received[::-1])], pairs)
+        return sum(len(row[field]) for row in rows for field in ("rare", "keys", "values"))
+
+    assert room(200) < 1.15 * room(3)
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "\0", "é", "abcdefgh", "12345678", " "])).map("".join)))
+def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
+    words = " ".join(texts).split()
+    hashes = word_hashes(split_words(pa.array(texts or [""]))).tolist()
+    assert hashes == [word_hashes(split_words(pa.array([word])))[0] for word in words]
+    assert len(set(hashes)) == len(set(words))
+
+
+def test_windows_with_equal_hashes_are_not_taken_for_repeats(monkeypatch):
+    monkeypatch.setattr(f"{word_statistics.__module__}.hash_pairs", lambda first, second: np.zeros_like(first))
+    texts = pa.array(["a b c d e f g", "a b c d e x a b c d e y", "a b c d e f g"])
+    assert word_statistics(texts, 5)[2].tolist() == [0, 10, 0]
+
+
 @pytest.mark.parametrize("texts", [[""], ["", " \n", ""], ["a"], ["a b c"]])
 def test_blocks_with_hardly_any_words(texts):
     block = pa.record_batch({"doc": range(len(texts)), "text": texts})

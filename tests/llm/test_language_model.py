@@ -4,6 +4,8 @@ import math
 import os
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -96,6 +98,30 @@ def test_training_leaves_no_shuffled_counts_on_disk(spark):
     assert language_model.score_texts(docs, model).count() == len(CORPUS)
 
 
+def test_scoring_has_only_a_part_of_its_shuffle_on_disk_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 200_000)
+    monkeypatch.setattr(language_model, "FREQUENT_BIGRAMS", 60)
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        sizes = {}
+        for folder, _, names in (entry for folder in folders for entry in os.walk(folder)):
+            with suppress(FileNotFoundError):
+                sizes |= {name: os.path.getsize(f"{folder}/{name}") for name in names if name.endswith(".data")}
+        return sizes
+
+    docs = materialize(documents(spark, [(seed, prose(seed, 400)) for seed in range(300)]))
+    model = language_model.train_language_model(docs, leave_one_out=True)
+    earlier, written, peak = shuffle_files(), {}, 0
+    with ThreadPoolExecutor(1) as pool:
+        scoring = pool.submit(lambda: language_model.score_texts(docs, model).collect())
+        while wait([scoring], 0.01).not_done:
+            present = {name: size for name, size in shuffle_files().items() if name not in earlier}
+            written, peak = written | present, max(peak, sum(present.values()))
+    assert sorted(row.doc_id for row in scoring.result()) == list(range(300))
+    assert 0 < peak < sum(written.values()) / 2
+
+
 @pytest.mark.parametrize("text", [prose(1, 3_000), "a a a a", ""], ids=["prose", "one word", "empty"])
 def test_the_probabilities_after_each_word_add_up_to_one(text):
     words, numbers = np.unique(bigrams_of(text), return_inverse=True)

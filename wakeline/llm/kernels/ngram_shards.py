@@ -4,22 +4,26 @@ A row for each bigram would shuffle several times the corpus. So a task sorts th
 each shard one row, with their ``keys`` and ``values`` packed into a few bytes apiece, and each ``rare`` word once.
 
 A rare word belongs to one shard, which gets every bigram with that word and so has its complete tally. The bigrams of
-two common words are spread over all shards, whose tallies of the common words are then added up.
+two common words are spread over all shards, whose tallies of the common words are then added up. Such a bigram's shard
+and first word give the remainder of its second word by the number of shards, so only the quotient is sent. That saves
+more as the shards multiply and the keys of a row lie further apart.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 
 from wakeline.llm.kernels.kneser_ney import TALLY_ROWS, UNITS_PER_NAT, Smoothing, census_of, tally_of
 from wakeline.llm.kernels.ragged import blocks, changes, lists, owners, sums
-from wakeline.llm.kernels.word_codes import HASHES, Numbering, word_chain
+from wakeline.llm.kernels.word_codes import HASHES, Numbering, pair_keys, word_chain
 from wakeline.llm.kernels.words import hash_pairs
 
 RUN_KEYS = 1 << 20
@@ -38,7 +42,12 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress each byte plane of each row of numbers by itself, so that their unused high bytes cost nothing."""
     rows = np.ascontiguousarray(np.atleast_2d(numbers), "<i8")
     stream = zstandard.ZstdCompressor(1).compressobj(rows.nbytes)
-    planes = (row.view(np.uint8)[byte::8].tobytes() for byte in range(8) for row in rows)
+    used = np.bitwise_or.reduce(rows, axis=1).tolist()
+    planes = (
+        row.view(np.uint8)[byte::8].copy() if bits >> 8 * byte else bytes(len(row))
+        for byte in range(8)
+        for row, bits in zip(rows, used)
+    )
     packed = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*packed, stream.flush()])
 
@@ -62,8 +71,9 @@ def added(parts: Iterable[Counts]) -> Counts:
     """The distinct keys of all parts in order, with the sums of their values."""
     keys, values = map(np.concatenate, zip(_NO_COUNTS, *parts))
     order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(changes(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(values[order], firsts)
+    keys = keys[order]
+    firsts = np.flatnonzero(changes(keys))
+    return keys[firsts], sums(values[order], np.append(firsts, len(keys)))
 
 
 def look_up(table: Counts, keys: np.ndarray) -> np.ndarray:
@@ -92,17 +102,20 @@ class Shards:
 
     def pairs_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bigrams of each text, and their bounds."""
-        hashes, bounds = word_chain(texts)
-        distinct, places = np.unique(hashes, return_inverse=True)
-        ranks = look_up(self.ranks, distinct)
-        codes = np.where(ranks > 0, ranks, distinct)[places]
+        codes, bounds = word_chain(texts)
+        places = self._common_words.get_indexer(codes)
+        common = np.flatnonzero(places >= 0)
+        codes[common] = self.ranks[1][places[common]]
         return np.array([codes[:-1], codes[1:]]), bounds
 
     def homes(self, pairs: np.ndarray) -> np.ndarray:
         """The shards that answer for the first and for the second word of each pair. Only two rare words can differ."""
-        rare, own = pairs >= HASHES, self._owners(pairs)
-        spread = (hash_pairs(*pairs.view(np.uint64)) % self.count).view(np.int64)
-        return np.where(rare, own, np.where(rare[::-1], own[::-1], spread))
+        homes = np.tile(self._remainders(pairs[1] - self._offsets(pairs[0])), (2, 1))
+        first, second = map(np.flatnonzero, pairs >= HASHES)
+        of_first, of_second = self._owners(pairs[0][first]), self._owners(pairs[1][second])
+        homes[0][second], homes[1][first] = of_second, of_first
+        homes[0][first], homes[1][second] = of_first, of_second
+        return homes
 
     def propose_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of the words that recur in each run of texts, as a row for each shard."""
@@ -115,8 +128,7 @@ class Shards:
     def count_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of the bigrams in each run of texts, as a row for each shard."""
         found = (self.pairs_of(block["text"])[0] for block in blocks(batches, "text"))
-        counted = (self._added([(pairs, np.ones(pairs.shape[1], np.int64))]) for pairs in found)
-        for run in _runs(counted, self._added):
+        for run in _runs(found, self._counted):
             yield _rows(self.deal(*run), _ARRAYS)
 
     def merge_runs(self, batches: Iterator[pa.RecordBatch], min_count: int, frequent: int) -> Iterator[pa.RecordBatch]:
@@ -137,7 +149,7 @@ class Shards:
         top = np.sort(plain[np.argsort(-counts[plain])[:frequent]])
         merged = {
             "shard": shard,
-            **self._pack_pairs(pairs[:, stored], counts[stored]),
+            **self._pack_pairs(pairs.compress(stored, axis=1), counts[stored]),
             "frequent": pack_sorted(numbering.keys(pairs[:, top]), counts[top]),
             "tally": pack(np.append(census_of(rare), common)),
         }
@@ -151,24 +163,44 @@ class Shards:
         first, second = self.homes(pairs)
         split = np.flatnonzero(first != second)
         dealt = _by_shard(np.append(first, second[split]), np.append(np.arange(len(values)), split))
-        return [{"shard": shard, **self._pack_pairs(pairs[:, at], values[at])} for shard, at in dealt]
+        return [{"shard": shard, **self._pack_pairs(pairs.take(at, axis=1), values[at])} for shard, at in dealt]
 
     def unpack_pairs(self, row: dict) -> Counts:
         """The sorted pairs of a row, and their values."""
         first, rest = unpack_sorted(row)
         second, values = np.split(rest, 2)
+        remainders = self._remainders(row["shard"] + self._offsets(first))
+        second = np.where(np.maximum(first, second) < self.common, second * self.count + remainders, second)
         return Numbering(self.common, np.cumsum(unpack(row["rare"]))).codes(np.array([first, second])), values.copy()
 
+    @cached_property
+    def _common_words(self) -> pd.Index:
+        return pd.Index(self.ranks[0])
+
     def _pack_pairs(self, pairs: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
         numbering = Numbering.of(self.common, pairs)
         first, second = numbering.numbers(pairs)
+        second = np.where(np.maximum(first, second) < self.common, second // self.count, second)
         return {"rare": pack(np.diff(numbering.rare, prepend=0)), **pack_sorted(first, np.array([second, values]))}
 
+    def _counted(self, parts: list[np.ndarray]) -> Counts:
+        numbering = Numbering.of(self.common, *parts)
+        keys = np.concatenate([np.zeros(0, np.int64), *map(numbering.keys, parts)])
+        keys, counts = np.unique(keys, return_counts=True)
+        return numbering.pairs(keys), counts
+
     def _added(self, parts: list[Counts]) -> Counts:
         numbering = Numbering.of(self.common, *(pairs for pairs, _ in parts))
         keys, counts = added((numbering.keys(pairs), counts) for pairs, counts in parts)
         return numbering.pairs(keys), counts
 
+    def _offsets(self, codes: np.ndarray) -> np.ndarray:
+        return (hash_pairs(codes.view(np.uint64), np.uint64(0)) >> 2).view(np.int64)
+
+    def _remainders(self, numbers: np.ndarray) -> np.ndarray:
+        # NumPy vectorises the division by a scalar, but not its remainder.
+        return numbers - numbers // self.count * self.count
+
     def _owners(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes - HASHES) // -(-HASHES // self.count)
 
@@ -189,7 +221,8 @@ class Scorer:
         """
         for number, (roster, asked) in enumerate(self._scored_runs(batches)):
             run = TaskContext.get().partitionId() << 32 | number
-            asked = asked.take(np.argsort(asked[0], kind="stable"), axis=1)
+            first = Numbering.of(self.shards.common, asked[0]).numbers(asked[0])
+            asked = asked.take(np.sort(first << 32 | np.arange(len(first))) & (1 << 32) - 1, axis=1)
             questions = [{**row, "run": run} for row in self.shards.deal(asked[:2], asked[2])]
             carrier = {"shard": hash((run,)) % self.shards.count, "run": run}
             rows = _rows([*questions, carrier], [*_ARRAYS, ("run", pa.int64())])
@@ -223,7 +256,7 @@ class Scorer:
         def reply(question: dict) -> Counts:
             pairs, texts = self.shards.unpack_pairs(question)
             numbers, here = numbering.numbers(pairs), self.shards.homes(pairs) == question["shard"]
-            counts = look_up(table, numbering.keys(pairs))
+            counts = look_up(table, pair_keys(numbers))
             parts = (
                 self.smoothing.word_surprisal(weights, numbers[1]) * (here[1] & (pairs[1] >= HASHES)),
                 (self.smoothing.surprisal(weights, numbers, counts) * here).sum(axis=0),
@@ -237,21 +270,25 @@ class Scorer:
     def _scored_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """Each run's roster, and the pairs that are not frequent above the place in the roster that each belongs to."""
         numbering, smoothing = Numbering.of(self.shards.common), self.smoothing
+        word_surprisals = np.append(smoothing.word_surprisal(self.weights, np.arange(numbering.size)), 0)
         rosters, asked = [], []
         for block in blocks(batches, "text"):
             pairs, bounds = self.shards.pairs_of(block["text"])
-            numbers, keys = numbering.numbers(pairs), numbering.keys(pairs)
+            numbers = numbering.numbers(pairs)
+            keys = pair_keys(numbers)
             order = np.argsort(keys)
             counts = np.zeros(len(keys), np.int64)
             counts[order] = look_up(self.frequent, keys[order])
-            known, common = counts > 0, pairs[1] < HASHES
+            known = np.flatnonzero(counts)
+            surprisals = smoothing.surprisal(self.weights, numbers.take(known, axis=1), counts[known]).sum(axis=0)
+            known_bounds = np.searchsorted(known, bounds)
             parts = {
                 "bigrams": np.diff(bounds),
-                "word_surprisal": sums(smoothing.word_surprisal(self.weights, numbers[1]) * common, bounds),
-                "surprisal": sums(smoothing.surprisal(self.weights, numbers, counts).sum(axis=0) * known, bounds),
-                "unseen": sums(known & (counts <= smoothing.left_out), bounds),
+                "word_surprisal": sums(word_surprisals[numbers[1]], bounds),
+                "surprisal": sums(surprisals, known_bounds),
+                "unseen": sums(counts[known] <= smoothing.left_out, known_bounds),
             }
-            asked.append(np.vstack([pairs, owners(bounds) + sum(map(len, rosters))]).compress(~known, axis=1))
+            asked.append(np.vstack([pairs, owners(bounds) + sum(map(len, rosters))]).compress(counts == 0, axis=1))
             so_far = pa.record_batch(parts).to_struct_array()
             rosters.append(pa.StructArray.from_arrays([block["row"], so_far], ["row", "sums"]))
             if sum(part.shape[1] for part in asked) >= RUN_KEYS or sum(map(len, rosters)) >= RUN_TEXTS:
@@ -289,12 +326,12 @@ def settle(run: pa.Table) -> pa.Table:
     return pa.table({"row": roster["row"], **means})
 
 
-def _runs(parts: Iterable[Counts], add: Callable[[list[Counts]], Counts]) -> Iterator[Counts]:
-    """The sums of consecutive parts that have about ``RUN_KEYS`` counts together."""
+def _runs(parts: Iterable[Counts | np.ndarray], add: Callable[[list], Counts]) -> Iterator[Counts]:
+    """The sums of consecutive parts that have about ``RUN_KEYS`` counts, or pairs, together."""
     run = []
     for part in parts:
         run.append(part)
-        if sum(len(counts) for _, counts in run) >= RUN_KEYS:
+        if sum(len(each[1]) for each in run) >= RUN_KEYS:
             yield _emptied(run, add)
     yield _emptied(run, add)
 
@@ -322,7 +359,8 @@ def _emptied(parts: list, join: Callable[[list], _Whole]) -> _Whole:
 def _by_shard(shards: np.ndarray, places: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each shard with its distinct places, in order."""
     both = np.sort(shards << 32 | places)
-    shards, places = np.divmod(both[changes(both)], 1 << 32)
+    both = both[changes(both)]
+    shards, places = both >> 32, both & (1 << 32) - 1
     parts = pairwise([*np.flatnonzero(changes(shards)), len(places)])
     return [(shards[start], places[start:end]) for start, end in parts]
 

@@ -5,23 +5,51 @@ are called *rare*. Code 0 is a text's start or end. *Pairs* are two rows of code
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from wakeline.llm.kernels.words import split_words
+from wakeline.llm.kernels.ragged import changes, ranges
+from wakeline.llm.kernels.words import Words, hash_pairs, split_words
 
 # There are this many hashes, and they begin here, above all ranks.
 HASHES = 1 << 62
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """A 64-bit hash of each word, by array operations alone.
+
+    It is the sum over the word's pieces of eight bytes, each hashed with its distance from the word's end.
+    """
+    eight_bytes_at = np.ndarray(len(words.joined) + 1, "<u8", words.joined + bytes(8), strides=1)
+
+    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - starts).view(np.uint64)
+        pieces = eight_bytes_at[starts] << 64 - 8 * np.minimum(left, 8)
+        return hash_pairs(hash_pairs(pieces, np.uint64(0)), left)
+
+    starts, ends = words.starts[:-1], words.starts[1:] - 1
+    hashes, long = hashed(starts, ends), np.flatnonzero(ends - starts > 8)
+    further = (ends[long] - starts[long] - 1) // 8
+    word = np.repeat(long, further)
+    np.add.at(hashes, word, hashed(starts[word] + 8 * ranges(np.ones_like(long), further), ends[word]))
+    return hashes
+
+
 def word_chain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words with a 0 around each text, and the bounds of each text's bigrams."""
     words = split_words(texts)
-    hashes = (words.hashes() >> 2).view(np.int64) + HASHES
+    hashes = (word_hashes(words) >> 2).view(np.int64) + HASHES
     return np.insert(hashes, words.bounds, 0), words.bounds + np.arange(len(words.bounds))
 
 
+def pair_keys(numbers: np.ndarray) -> np.ndarray:
+    """One key for each pair of words, from their numbers in a ``Numbering``."""
+    return numbers[0] << 32 | numbers[1]
+
+
 @dataclass(frozen=True)
 class Numbering:
     """Consecutive numbers for the ``common`` ranks and some sorted ``rare`` words, so that a pair fits one key."""
@@ -32,7 +60,8 @@ class Numbering:
     @classmethod
     def of(cls, common: int, *codes: np.ndarray) -> "Numbering":
         """The numbering that has all these codes."""
-        return cls(common, np.unique(np.concatenate([np.zeros(0, np.int64), *(c[c >= HASHES] for c in codes)])))
+        rare = np.sort(np.concatenate([np.zeros(0, np.int64), *(np.extract(c >= HASHES, c) for c in codes)]))
+        return cls(common, rare[changes(rare)])
 
     @property
     def size(self) -> int:
@@ -41,23 +70,27 @@ class Numbering:
 
     def numbers(self, codes: np.ndarray) -> np.ndarray:
         """The number of each code."""
-        numbers, rare = np.minimum(codes, self.size), codes >= HASHES
+        numbers = np.minimum(codes, self.size)
         if len(self.rare):
-            places = np.searchsorted(self.rare, codes[rare])
-            known = self.rare.take(places, mode="clip") == codes[rare]
-            numbers[rare] = np.where(known, self.common + places, self.size)
+            rare = np.flatnonzero(codes >= HASHES)
+            places = self._rare_words.get_indexer(codes.take(rare))
+            numbers.put(rare, np.where(places >= 0, self.common + places, self.size))
         return numbers
 
     def codes(self, numbers: np.ndarray) -> np.ndarray:
         """The inverse of ``numbers``."""
-        codes, rare = numbers.copy(), numbers >= self.common
-        codes[rare] = self.rare[numbers[rare] - self.common]
+        codes, rare = numbers.copy(), np.flatnonzero(numbers >= self.common)
+        codes.put(rare, self.rare[numbers.take(rare) - self.common])
         return codes
 
     def keys(self, pairs: np.ndarray) -> np.ndarray:
         """A key for each pair. Keys sort as their pairs do."""
-        return self.numbers(pairs[0]) << 32 | self.numbers(pairs[1])
+        return pair_keys(self.numbers(pairs))
 
     def pairs(self, keys: np.ndarray) -> np.ndarray:
         """The inverse of ``keys``."""
         return self.codes(np.array([keys >> 32, keys & (1 << 32) - 1]))
+
+    @cached_property
+    def _rare_words(self) -> pd.Index:
+        return pd.Index(self.rare)

@@ -4,23 +4,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wakeline.llm.kernels.ragged import byte_strings, owners, slide, sums
-from wakeline.llm.kernels.words import split_words
+from wakeline.llm.kernels.ragged import byte_strings, changes, owners, slide, sums
+from wakeline.llm.kernels.word_codes import word_hashes
+from wakeline.llm.kernels.words import Words, hash_pairs, split_words, window_hashes
 
 
 def word_statistics(texts: pa.Array, window_words: int) -> list[np.ndarray]:
     """Each text's words, the code points in them, and the words in windows that it holds twice or more."""
     words = split_words(texts)
     joined = byte_strings(words.joined, words.starts[words.bounds]).view(pa.large_string())
-    windows = words.windows(window_words)
-    wordings = slide(words.numbered()[0], window_words, _number_pairs)[windows]
-    within_text = _number_pairs(owners(words.bounds)[windows], wordings)
-    repeated = windows[np.bincount(within_text)[within_text] > 1]
-    covered = np.zeros(words.bounds[-1], bool)
-    covered[repeated[:, None] + np.arange(window_words)] = True
+    windows, text_of = _suspects(words, window_words)
+    places = np.flatnonzero(_covered(words, windows, window_words))
+    numbers = byte_strings(words.joined, words.starts).take(places).dictionary_encode().indices.to_numpy()
+    wordings = slide(numbers, window_words, _number_pairs)[np.searchsorted(places, windows)]
+    within_text = _number_pairs(text_of, wordings)
+    covered = _covered(words, windows[np.bincount(within_text)[within_text] > 1], window_words)
     return [words.counts, pc.utf8_length(joined).to_numpy() - words.counts, sums(covered, words.bounds)]
 
 
+def _suspects(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose hash recurs in their text, and those texts. Only these need comparing word by word."""
+    windows = words.windows(width)
+    text_of = owners(words.bounds)[windows]
+    hashes = hash_pairs(window_hashes(word_hashes(words), width)[windows], text_of.view(np.uint64))
+    in_order = np.sort(hashes)
+    recurs = pc.is_in(hashes, pa.array(in_order[~changes(in_order)])).to_numpy(zero_copy_only=False)
+    return windows[recurs], text_of[recurs]
+
+
+def _covered(words: Words, windows: np.ndarray, width: int) -> np.ndarray:
+    """Whether each word lies in one of the windows."""
+    covered = np.zeros(words.bounds[-1], bool)
+    covered[windows[:, None] + np.arange(width)] = True
+    return covered
+
+
 def _number_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """Small numbers that are equal exactly where both arrays are."""
     return pa.array(first.astype(np.int64) << 32 | second).dictionary_encode().indices.to_numpy()

@@ -6,9 +6,10 @@ How many those are changes no score.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -23,6 +24,8 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 COMMON_WORDS = 1 << 18
 FREQUENT_BIGRAMS = 1 << 20
 TALLIES_PER_TASK = 32
+# With this many, scoring needs less disk than training. Each one scans the texts and shuffles the model again.
+SCORING_PASSES = 3
 
 SCORES = ("perplexity", "word_perplexity", "novelty")
 _SORTED = "keys binary, values binary"
@@ -69,22 +72,37 @@ def score_texts(rows: DataFrame, model: LanguageModel) -> DataFrame:
     - ``perplexity`` over the words and the end of the text. A null or blank text has only its end.
     - ``word_perplexity``, the same by the lower order alone. Copies of a text in the corpus do not change it.
     - ``novelty``, the share of its bigrams that the model has not seen elsewhere.
+
+    The scores are computed and stored at once, a part of the texts at a time, so only that part's bigrams are on disk.
     """
     texts = rows.select(F.struct("*").dropFields("text", *SCORES).alias("row"), readable().alias("text"))
+    passes = min(SCORING_PASSES, model.scorer.shards.count)
+    part = F.pmod(F.xxhash64("text"), F.lit(passes))
+    # As a part of each step's function, the scorer would be copied to every executor's disk once for each step.
+    scorer = rows.sparkSession.sparkContext.broadcast(model.scorer)
+    try:
+        with short_lived_shuffles(rows.sparkSession):
+            scored = [materialize(_scored(texts.where(part == number), model, scorer)) for number in range(passes)]
+    finally:
+        scorer.destroy()
+    return reduce(DataFrame.union, scored).select("row.*", *SCORES)
+
+
+def _scored(texts: DataFrame, model: LanguageModel, scorer: Broadcast[Scorer]) -> DataFrame:
+    """The ``row`` of each text with its scores."""
     roster = ArrayType(StructType([texts.schema["row"]]).add("sums", StructType.fromDDL(_SUMS)))
     schema = StructType.fromDDL(f"{_ARRAYS}, run bigint").add("roster", roster)
     # Replies name a text by its place in a run, so a task that is run again must meet its texts in the same order.
     in_order = texts.sortWithinPartitions(F.xxhash64(F.to_json("row"), "text"))
     replies = (
-        in_order.mapInArrow(model.scorer.ask, schema)
+        in_order.mapInArrow(lambda batches: scorer.value.ask(batches), schema)
         .unionByName(model.counts.union(model.words), allowMissingColumns=True)
         .repartitionById(model.scorer.shards.count, "shard")
         .sortWithinPartitions(F.asc_nulls_first("run"))
-        .mapInArrow(model.scorer.answer, schema)
+        .mapInArrow(lambda batches: scorer.value.answer(batches), schema)
     )
     scores = StructType.fromDDL(", ".join(f"{name} double" for name in SCORES))
-    scored = replies.groupBy("run").applyInArrow(ngram_shards.settle, StructType([texts.schema["row"], *scores]))
-    return scored.select("row.*", *SCORES)
+    return replies.groupBy("run").applyInArrow(ngram_shards.settle, StructType([texts.schema["row"], *scores]))
 
 
 def _with_common_words(texts: DataFrame, shards: Shards) -> Shards:
