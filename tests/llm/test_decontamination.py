@@ -84,6 +84,21 @@ def test_contaminated_documents_go_and_the_rest_stay_as_they_are(spark, nothing_
     assert bag(kept) == bag(row for row in docs.collect() if row.doc_id not in (1, 3, 6, 7))
 
 
+@pytest.mark.parametrize("operator", [decontamination.contamination, decontamination.remove_contaminated])
+def test_no_regular_expression_runs_over_the_documents(spark, operator):
+    judged = operator(documents(spark, ROWS), benchmark(spark, ITEMS))
+    assert "regexp" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_damaged_bytes_count_as_letters_in_sizes_and_in_verdicts(spark):
+    # Invalid UTF-8, made up for the test. The item is a twentieth of the first text, and less of the second.
+    rows = [(words, b"Short item here" + b",a\xffb" * (words - 4) + b" \xc3") for words in (60, 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    judged = decontamination.contamination(docs, benchmark(spark, ITEMS))
+    assert bag(judged) == bag([(60, 60, 3, 3, [2], True), (61, 61, 3, 3, [2], False)])
+    assert bag(decontamination.remove_contaminated(docs, benchmark(spark, ITEMS)).select("doc_id")) == bag([(61,)])
+
+
 def test_empty_tables(spark):
     assert decontamination.contamination(documents(spark, []), benchmark(spark, ITEMS)).count() == 0
     assert decontamination.remove_contaminated(documents(spark, ROWS), benchmark(spark, [])).count() == len(ROWS)

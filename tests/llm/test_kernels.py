@@ -13,7 +13,7 @@ from wakeline.llm.kernels import ngram_shards, phrases, ragged, suffix_arrays
 from wakeline.llm.kernels.fingerprints import simhash
 from wakeline.llm.kernels.word_codes import HASHES, word_hashes
 from wakeline.llm.kernels.word_statistics import word_statistics
-from wakeline.llm.kernels.words import ALPHANUMERIC_LOWER, split_words
+from wakeline.llm.kernels.words import ALPHANUMERIC_LOWER, count_words, split_words
 
 
 @given(st.lists(st.text(), min_size=2))
@@ -24,6 +24,12 @@ def test_a_slice_of_any_texts_splits_like_the_pattern(texts):
     assert ragged.lists(pa.array(words.passages(every, every + 1), pa.binary()), words.bounds).to_pylist() == expected
 
 
+@given(st.lists(st.text() | st.text("aZ9é _\0"), min_size=2))
+def test_a_slice_of_any_texts_is_counted_like_the_pattern(texts):
+    (counts,) = count_words(pa.array(texts)[1:], ALPHANUMERIC_LOWER)
+    assert counts.tolist() == [len(re.findall(WORD, text)) for text in texts[1:]]
+
+
 @given(st.lists(st.text(max_size=30)), st.integers(1, 40))
 def test_blocks_hold_every_row_once_and_are_small_but_for_their_last(texts, size):
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})

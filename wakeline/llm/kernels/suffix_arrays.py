@@ -46,7 +46,7 @@ class Shard:
     def __init__(self, block: pa.RecordBatch, items: Items) -> None:
         words = split_words(block["text"], ALPHANUMERIC_LOWER)
         numbers, vocabulary = words.numbered()
-        self.docs = block["doc"]
+        self.docs, self.sizes = block["doc"], words.counts
         self.firsts = words.bounds[:-1] + np.arange(len(block))
         self.symbols = np.insert(numbers, words.bounds[1:], len(vocabulary) + np.arange(len(block)))
         self.order = suffix_array(self.symbols)
@@ -91,10 +91,10 @@ class Shard:
         for part in portions(counts, LOCATIONS_AT_ONCE):
             yield self.order[ranges(low[part], counts[part])], np.repeat(suffixes[part], counts[part])
 
-    def locate(self, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """The document of each place, and the word within it."""
+    def locate(self, places: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The document of each place, the word within it, and how many words that document has."""
         text = np.searchsorted(self.firsts, places, side="right") - 1
-        return self.docs.take(text), places - self.firsts[text]
+        return self.docs.take(text), places - self.firsts[text], self.sizes[text]
 
 
 def maximal_matches(

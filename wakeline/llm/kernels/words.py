@@ -66,6 +66,15 @@ def split_words(texts: pa.Array, table: bytes = SPACED) -> Words:
     )
 
 
+def count_words(texts: pa.Array, table: bytes = SPACED) -> tuple[np.ndarray]:
+    """The number of words that ``split_words`` finds in each text, without building them."""
+    data, bounds = flat_bytes(texts)
+    in_word = np.frombuffer(data.translate(table), np.uint8) != SPACE
+    may_begin = np.concatenate([[True], ~in_word])
+    may_begin[bounds] = True
+    return (np.diff(np.searchsorted(np.flatnonzero(in_word & may_begin[:-1]), bounds)),)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of each run of ``width`` hashed words."""
     return slide(hashes, width, hash_pairs)
